@@ -6,7 +6,7 @@ A *period* is a reporting month, written as its 15th. Nothing here reads the clo
 from __future__ import annotations
 
 import calendar
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -45,6 +45,12 @@ def reporting_period(run_date: date) -> date:
     return period_of(add_days(run_date, -REPORTING_LAG_DAYS))
 
 
+def is_one_of(column: str, days: Iterable[date]) -> Column:
+    """``isin`` for a date column, built in one call to the JVM however many days there are."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+
+
 @dataclass(frozen=True)
 class DateRange:
     """The days from ``first`` to ``last``, both included. A missing end is open."""

@@ -1,9 +1,26 @@
-"""Checks on whole columns."""
+"""Operations on whole columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
+
+from caremill.functions.times import drop_time_zone
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the declared columns and types. What is missing or does not fit is null; zoned times become UTC."""
+
+    def value(field: StructField) -> Column:
+        if field.name not in rows.columns:
+            return F.lit(None)
+        is_zoned = isinstance(rows.schema[field.name].dataType, TimestampType)
+        return drop_time_zone(field.name) if is_zoned else F.col(field.name)
+
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
+    return rows.select(*(value(field).try_cast(field.dataType).alias(field.name) for field in schema))
 
 
 def null_counts(rows: DataFrame, key: str) -> DataFrame:

@@ -47,41 +47,54 @@ def earliest_wins(batch: DataFrame, key: Sequence[str], turn: str = "run_date")
     return marked.where(or_default(F.col(turn) == F.col("_first_turn"), True)).drop(*parts, "_first_turn")
 
 
-def unseen_lately(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], time: str, months: int = 1, turn: str = "run_date"
-) -> DataFrame:
+def unseen_lately(batch: DataFrame, stored: DataFrame, key: Sequence[str], time: str, months: int = 1) -> DataFrame:
     """Drop a row if its key was loaded, before its run, with ``time`` at most ``months`` months before the run.
 
     A dropped row does not prolong the memory, so whether a run loads a key depends on what every earlier run decided.
-    Rows are first reduced to one entry per key and run; the list that is then walked per key is bounded by the
-    calendar, however many rows share the key.
+    Only a key's distinct days are gathered for that: a set bounded by the calendar, however many rows share the key.
     """
     keyed, parts = _with_key(batch, key)
-    day = F.to_date(time).alias("day")
-    offers = keyed.select(*parts, F.col(turn).alias("run"), day)
-    history = _with_key(stored, key)[0].select(*parts, F.lit(None).cast("date").alias("run"), day)
-    per_run = offers.unionByName(history).groupBy(*parts, "run").agg(F.max("day").alias("day"))
-    per_key = per_run.groupBy(*parts).agg(F.sort_array(F.collect_list(F.struct("run", "day"))).alias("_offers"))
-    refused = per_key.where(F.size("_offers") > 1).select(
-        *parts, F.explode(_refused_runs(F.col("_offers"), months)).alias(turn)
-    )
-    return splittable_join(keyed, refused, [*parts, turn], "left_anti", nulls_match=True).drop(*parts)
-
-
-def _refused_runs(offers: Column, months: int) -> Column:
-    """Walk one key's ``(run, day)`` entries, oldest first. The stored history comes first, as an entry with no run."""
-
-    def state(loaded_day: Column, refused: Column) -> Column:
-        return F.struct(loaded_day.alias("loaded_day"), refused.alias("refused"))
-
-    def decide(before: Column, offer: Column) -> Column:
-        remembered = before["loaded_day"] >= F.add_months(offer["run"], -months)
-        refuse = state(before["loaded_day"], F.array_append(before["refused"], offer["run"]))
-        load = state(F.greatest(before["loaded_day"], offer["day"]), before["refused"])
-        return F.when(remembered, refuse).otherwise(load)
-
-    start = state(F.lit(None).cast("date"), F.array().cast("array<date>"))
-    return F.aggregate(offers, start, decide, lambda end: end["refused"])
+    history = _with_key(stored, key)[0].select(*parts, _offer(None, time))
+    offers = keyed.select(*parts, _offer("run_date", time)).unionByName(history)
+    per_key = offers.groupBy(*parts).agg(F.collect_set("_offer").alias("_offers")).where(F.size("_offers") > 1)
+    refused_runs = F.array_except(F.col("_offers")["run"], _accepted(F.col("_offers"), months)["run"])
+    refused = per_key.select(*parts, F.explode(refused_runs).alias("run_date"))
+    return splittable_join(keyed, refused, [*parts, "run_date"], "left_anti", nulls_match=True).drop(*parts)
+
+
+def first_arrivals(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], order_by: Sequence[str], months: int = 1
+) -> DataFrame:
+    """:func:`unseen_lately` for rows that come one by one, ordered by arrival time and then the rest of ``order_by``.
+
+    Only a key's first row of a day can pass, so again at most one entry per key and day is gathered.
+    """
+    time = order_by[0]
+    keyed, parts = _with_key(rows, key)
+    first = F.min_by(F.struct(*rows.columns), F.struct(*order_by)).alias("_row")
+    history = _with_key(stored, key)[0].groupBy(*parts).agg(F.max(time).alias(time)).select(*parts, _offer(None, time))
+    daily = keyed.groupBy(*parts, _offer(time, time)).agg(first).unionByName(history, allowMissingColumns=True)
+    offers = F.collect_list(F.col("_offer").withField("row", F.col("_row"))).alias("_offers")
+    passed = F.when(F.size("_offers") == 1, F.col("_offers")).otherwise(_accepted(F.col("_offers"), months))
+    decided = daily.groupBy(*parts).agg(offers).select(F.inline(passed))
+    return decided.where(F.col("run").isNotNull()).select("row.*")
+
+
+def _offer(run: str | None, time: str) -> Column:
+    """A key being offered to a run with a row of some day. What is already stored is an offer without a run."""
+    run_date = F.lit(None).cast("date") if run is None else F.to_date(run)
+    return F.struct(run_date.alias("run"), F.to_date(time).alias("day")).alias("_offer")
+
+
+def _accepted(offers: Column, months: int) -> Column:
+    """Walk one key's offers, the stored ones first and then run by run, keeping those that no earlier one blocks."""
+
+    def decide(accepted: Column, offer: Column) -> Column:
+        last = F.try_element_at(accepted, F.lit(-1))
+        blocked = ~last["run"].eqNullSafe(offer["run"]) & (last["day"] >= F.add_months(offer["run"], -months))
+        return F.when(blocked, accepted).otherwise(F.array_append(accepted, offer))
+
+    return F.aggregate(F.sort_array(offers), F.slice(offers, 1, 0), decide)
 
 
 def apply_corrections(rows: DataFrame, corrections: DataFrame, on: Sequence[str], marker: str = "changed") -> DataFrame:

@@ -53,3 +53,10 @@ def take_until(rows: DataFrame, keys: Keys, position: str, stop: Column) -> Data
     stops = rows.where(stop).groupBy(*key_list(keys)).agg(F.min(position).alias("_stop"))
     marked = lookup(rows, stops, keys)
     return marked.where(F.col("_stop").isNull() | (F.col(position) < F.col("_stop"))).drop("_stop")
+
+
+def drop_ends(rows: DataFrame, keys: Keys, position: str, head: int, tail: int) -> DataFrame:
+    """Each key's rows without the first ``head`` and the last ``tail``. ``position`` counts from 1 without gaps."""
+    lengths = rows.groupBy(*key_list(keys)).agg(F.max(position).alias("_length"))
+    inside = F.col(position).between(head + 1, F.col("_length") - tail)
+    return lookup(rows, lengths, keys).where(inside).drop("_length")

@@ -7,8 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.functions.base import or_default
-
 
 def with_totals(detail: DataFrame, keys: Sequence[str], labels: Mapping[str, str]) -> DataFrame:
     """Add one total row per combination of ``keys``.
@@ -18,20 +16,25 @@ def with_totals(detail: DataFrame, keys: Sequence[str], labels: Mapping[str, str
     measures = [name for name in detail.columns if name not in (*keys, *labels)]
     grouped = detail.groupingSets([[*keys, *labels], list(keys)], *keys, *labels)
     summed = grouped.agg(F.grouping_id().alias("_collapsed"), *(F.sum(name).alias(name) for name in measures))
-    shown = (F.when(F.col("_collapsed") > 0, label).otherwise(F.col(name)).alias(name) for name, label in labels.items())
+    is_total = F.col("_collapsed") > 0
+    shown = (F.when(is_total, label).otherwise(F.col(name)).alias(name) for name, label in labels.items())
     return summed.select(*keys, *shown, *measures)
 
 
-def for_every_value(detail: DataFrame, keys: Sequence[str], column: str, values: Column) -> DataFrame:
-    """Give each combination of ``keys`` exactly one row for every entry of the short array ``values``.
+def for_every_value(
+    detail: DataFrame, keys: Sequence[str], column: str, values: Column, total: str | None = None
+) -> DataFrame:
+    """Give each combination of ``keys`` one row for every entry of the short array ``values``, and a ``total`` row.
 
-    ``detail`` has at most one row per ``keys`` and ``column``; its other columns are measures. Missing rows get
-    zeros, and rows with any other value of ``column`` are left out. Without keys, even an empty input gets its rows.
+    The other columns of ``detail`` are summed. Missing rows get zeros, and rows with any other value of ``column``
+    count nowhere. Without keys, even an empty input gets its rows.
     """
     measures = [name for name in detail.columns if name not in (*keys, column)]
-    entry = F.when(F.array_contains(values, F.col(column)), F.struct(column, F.struct(*measures)))
-    entries = detail.select(*keys, entry.alias("_entry"))
-    found = entries.groupBy(*keys).agg(F.map_from_entries(F.collect_list("_entry")).alias("_found"))
-    grid = found.withColumn("_values", values).select(*keys, "_found", F.explode("_values").alias(column))
-    grid = grid.withColumn("_measures", F.try_element_at("_found", column))
-    return grid.select(*keys, column, *(or_default(F.col("_measures")[name], 0).alias(name) for name in measures))
+    if not keys:
+        detail = detail.unionByName(detail.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)
+    listed = detail.withColumnRenamed(column, "_own").withColumn("_values", values)
+    shown = F.col("_values") if total is None else F.array_append("_values", total)
+    counts_here = F.array_contains("_values", F.col("_own")) & F.col(column).isin(F.col("_own"), F.lit(total))
+    spread = listed.withColumn(column, F.explode(shown)).withColumn("_counts", counts_here)
+    sums = (F.expr(f"coalesce(sum(`{name}`) FILTER (WHERE _counts), 0) AS `{name}`") for name in measures)
+    return spread.groupBy(*keys, column).agg(*sums)

@@ -31,7 +31,7 @@ class Goals:
     improvement_days: int = 335
 
     def outcome(self) -> Column:
-        """Judge a member by ``age`` and by the ``first`` and ``last`` reading, each a struct of ``at`` and ``value``."""
+        """Judge a member by ``age`` and the ``first`` and ``last`` reading, each a struct of ``at`` and ``value``."""
         age, first, last = F.col("age"), F.col("first.value"), F.col("last.value")
         target = F.when(age < self.elderly_from_age, self.target).when(age.isNotNull(), self.elderly_target)
         # The higher the starting point, the larger the drop that counts as progress.
@@ -50,7 +50,7 @@ GOALS = Goals()
 
 def _tests(lab_results: DataFrame) -> DataFrame:
     """HbA1c results. ``reading`` is null where the result is no number, as when it came as an attachment."""
-    tests = lab_results.where(F.col("panel").isNull() & (F.col("test_name") == HBA1C) & F.col("validated_at").isNotNull())
+    tests = lab_results.where(F.col("panel").isNull() & (F.col("test_name") == HBA1C))
     value = numbers.lab_reading("result")
     reading = F.when(value.isNotNull(), F.struct(F.col("validated_at").alias("at"), value.alias("value")))
     return tests.select("member_id", "validated_at", reading.alias("reading"))
@@ -83,9 +83,9 @@ def trend(members: DataFrame, lab_results: DataFrame, goals: Goals = GOALS) -> D
     A reading is sent to the dozen periods whose year it falls in, so all months come from one equi-join.
     """
     day = F.to_date("validated_at")
-    periods = F.sequence(times.period_of(day), times.period_of(F.date_add(day, programme.LAB_DAYS)), F.expr("INTERVAL 1 MONTH"))
-    spread = _tests(lab_results).select("member_id", "reading", F.explode(periods).alias("period"))
-    readings = spread.groupBy("period", "member_id").agg(*_ends())
+    months_ahead = F.sequence(F.lit(0), times.calendar_months(day, F.date_add(day, programme.LAB_DAYS)))
+    spread = _tests(lab_results).withColumn("ahead", F.explode(months_ahead))
+    readings = spread.groupBy(F.add_months(times.period_of(day), "ahead").alias("period"), "member_id").agg(*_ends())
     diabetics = current_listings(members, ["age", "diabetes"]).where(F.col("diabetes") == 1)
     judged = diabetics.join(readings, ["period", "member_id"], "left").withColumn("outcome", goals.outcome())
     counts = judged.groupBy("period").agg(

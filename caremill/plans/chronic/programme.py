@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from caremill.dates import DateRange, add_days, add_months, month_end, month_start
 from caremill.functions.base import any_of, flag
-from caremill.plans.population.bands import ADULTS
-from caremill.plans.population.denominators import site_populations
+from caremill.operators.stacking import stack
+from caremill.plans.population.bands import ADULTS, count_bands
 from caremill.plans.population.snapshots import roster_of
 from caremill.sources.codebook import Codebook
 
@@ -105,10 +105,10 @@ def by_coverage() -> dict[str, Column]:
 def site_totals(
     patients: DataFrame, measures: dict[str, Column], codebook: Codebook, period: date, members: DataFrame | None = None
 ) -> DataFrame:
-    """The number of ``patients`` and each measure's sum, for every site and overall; with ``members``, ``adults`` too."""
+    """``patients`` and each measure's sum, for every site and overall. Given ``members``, ``adults`` as well."""
     sums = (F.sum(value).alias(name) for name, value in measures.items())
     per_site = patients.groupBy("site_code").agg(F.count("*").alias("patients"), *sums)
     if members is not None:
-        adults = site_populations(members.where(F.col("period") == period), codebook, [ADULTS])
-        per_site = per_site.join(adults.select("site_code", ADULTS.name), "site_code", "full")
+        enrolled = codebook.at_sites(members.where(F.col("period") == period), main_only=True)
+        per_site = stack([per_site, count_bands(enrolled, ["site_code"], [ADULTS])])
     return codebook.site_report(per_site, []).select(F.lit(period).alias("period"), "*")

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremill.concurrency import map_together
 from caremill.dates import reporting_period
 from caremill.operators.joins import drop_matching
 from caremill.plans.chronic import diabetes, hypertension, screening, utilization
@@ -132,12 +133,11 @@ def publish_chronic_care(inputs: Inputs, warehouse: Warehouse, run_date: date) -
     The files come first because writing them again is harmless; the job is then done when its tables are.
     """
     month = Month(inputs, run_date)
-    pending = [table for table in TABLES if warehouse.due(table, month.period)]
-    if not pending:
+    due = map_together(inputs.spark, lambda table: warehouse.due(table, month.period), TABLES)
+    if not any(due):
         return 0
     with ExitStack() as held:
         for shared in (month.diabetics, month.screened, month.diabetes_registry, month.hypertension_registry):
             held.enter_context(cached(shared))
-        month.save_cohort(warehouse)
-        month.export_outreach(warehouse)
-        return sum(month.publish(table, warehouse) for table in pending)
+        map_together(inputs.spark, lambda export: export(warehouse), (month.save_cohort, month.export_outreach))
+        return sum(map_together(inputs.spark, lambda table: month.publish(table, warehouse), TABLES))

@@ -27,9 +27,10 @@ def checklist(members: DataFrame, lab_results: DataFrame, codebook: Codebook, pe
         "member_id", F.coalesce("panel", "test_name").alias("exam"), F.col("panel").isNotNull().alias("is_panel")
     )
     kidney = splittable_join(results, codebook.side(names), ["exam", "is_panel"], "inner")
-    done = kidney.groupBy("member_id").agg(*(F.max(flag(F.col("list_name") == test)).alias(test) for test in KIDNEY_TESTS))
+    had = (F.max(flag(F.col("list_name") == test)).alias(test) for test in KIDNEY_TESTS)
     patients = programme.cohort(members, period, CONDITIONS, programme.CONTACT_COLUMNS)
-    return patients.join(done, "member_id", "left").fillna(0, KIDNEY_TESTS).withColumn("all_tests", F.least(*KIDNEY_TESTS))
+    checked = patients.join(kidney.groupBy("member_id").agg(*had), "member_id", "left").fillna(0, KIDNEY_TESTS)
+    return checked.withColumn("all_tests", F.least(*KIDNEY_TESTS))
 
 
 def totals(screened: DataFrame, members: DataFrame, codebook: Codebook, period: date) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from caremill.concurrency import map_together
 from caremill.dates import ALL_DATES, DateRange, Dates, reporting_period
 from caremill.plans.chronic import publish
 from caremill.plans.dental import facts as dental
@@ -11,6 +12,7 @@ from caremill.plans.encounters import audit, facts, referrals
 from caremill.plans.feeds import clinical, files, systems
 from caremill.plans.maternal import family_planning, prenatal
 from caremill.plans.population import roster_files
+from caremill.plans.scratch import Job
 from caremill.sources.inputs import Inputs
 from caremill.storage import Warehouse
 
@@ -43,32 +45,51 @@ def close_day(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES
     return sum(job(inputs, warehouse, run_dates) for job in jobs)
 
 
+def _count_population(inputs: Inputs, warehouse: Warehouse, periods: Dates) -> int:
+    """Count each month from its roster files or, where there are none, from its mailed archives."""
+    jobs = (roster_files.load_population_bands, roster_files.load_archived_population_bands)
+    return sum(job(inputs, warehouse, periods) for job in jobs)
+
+
 def close_month(inputs: Inputs, warehouse: Warehouse, run_date: date) -> int:
     """Close the reporting month: delivered files first, then populations, facts and indicators.
 
     The insurer sends its member lists at the start of the month they are for, so those of the run date's own month
-    are taken in as well. Returns the number of rows written.
+    are taken in as well. The jobs of one stage run side by side, and a failure stops the stages after it. Returns
+    the number of rows written.
     """
     period = reporting_period(run_date)
     delivered = DateRange(period, max(period, run_date))
-    steps = (
+    deliveries = (
         (roster_files.unpack_roster_archives, delivered),
         (roster_files.load_roster_members, delivered),
         (files.load_member_marks, delivered),
         (files.MEMBER_HISTORY.load, delivered),
         (files.PROGRAM_VISITS.load, period),
         (systems.load_sick_leave, run_date),
-        (roster_files.load_population_bands, period),
+    )
+    populations = (
+        (_count_population, delivered),
         (roster_files.load_new_member_bands, period),
         (roster_files.load_dental_population, period),
         (audit.refresh_denominators, run_date),
+    )
+    monthly_facts = (
         (facts.load_demographics, period),
         (referrals.load_referrals, period),
         (dental.load_activity, period),
         (dental.load_finished_treatments, period),
+    )
+    indicators = (
+        (publish.publish_chronic_care, run_date),
         (prenatal.load_summary, period),
         (prenatal.load_ratio, run_date),
         (family_planning.load_cohort, run_date),
-        (publish.publish_chronic_care, run_date),
     )
-    return sum(job(inputs, warehouse, dates) for job, dates in steps)
+
+    def run(step: tuple[Job, Dates]) -> int:
+        job, dates = step
+        return job(inputs, warehouse, dates)
+
+    stages = (deliveries, populations, monthly_facts, indicators)
+    return sum(sum(map_together(inputs.spark, run, stage)) for stage in stages)

@@ -89,7 +89,8 @@ def visit_days(dental_records: DataFrame, periods: DateRange = ALL_DATES) -> Dat
     known = keyed.where(is_real_member("member_id") & periods.whole_months(TREATMENT_MONTHS_BEFORE).covers("day"))
     # A month's days fit in the bits of one integer, so distinct days need no shuffle of their own.
     days_seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("day")))
-    monthly = known.groupBy("member_id", times.period_of("day").alias("month")).agg(F.bit_count(days_seen).alias("days"))
+    month = times.period_of("day").alias("month")
+    monthly = known.groupBy("member_id", month).agg(F.bit_count(days_seen).alias("days"))
     looking_back = F.array(*(F.add_months("month", ahead) for ahead in range(TREATMENT_MONTHS_BEFORE + 1)))
     spread = monthly.select("member_id", F.explode(looking_back).alias("period"), "days")
     wanted = spread.where(periods.whole_months().covers("period"))

@@ -9,7 +9,6 @@ from caremill.dates import ALL_DATES, DateRange, Dates, add_months
 from caremill.functions import times
 from caremill.functions.base import or_default
 from caremill.operators.incremental import earliest_wins, new_keys
-from caremill.operators.joins import broadcast_if_small, lookup
 from caremill.plans.encounters import visits
 from caremill.plans.population import denominators
 from caremill.plans.workforce.providers import profiles, with_provider
@@ -29,12 +28,11 @@ ENCOUNTER_AUDIT = Table(
 )
 OTHER_MONTHS = Table("encounter_audit_other_months", SCHEMAS["encounters"])
 
-_FIGURES = ("site_population", "overall_population")
-
 
 def described(encounters: DataFrame, staff: DataFrame, codebook: Codebook) -> DataFrame:
-    """Encounters with their period, site name and visit class, and their provider's site and title."""
-    placed = codebook.with_site(encounters.withColumn("period", times.period_of("ts")), "site_name")
+    """Encounters with their period and visit class, their site's name and projection, and their provider's post."""
+    projected = denominators.projected_headcount().alias("projected_population")
+    placed = codebook.with_site(encounters.withColumn("period", times.period_of("ts")), "site_name", projected)
     return with_provider(visits.with_visit_class(placed, codebook), profiles(staff), "provider_site", "provider_title")
 
 
@@ -45,10 +43,12 @@ def audited(encounters: DataFrame, members: DataFrame, staff: DataFrame, codeboo
     """
     populations = denominators.borrow_last_month(denominators.site_populations(members, codebook))
     counted = denominators.with_populations(described(encounters, staff, codebook), populations.drop("roster_period"))
-    projected = codebook.with_site(counted, denominators.projected_headcount().alias("projected"))
-    return projected.withColumns(
-        {"site_population": F.coalesce("projected", "site_population"), "age_years": or_default(visits.stated_age(), 0)}
-    ).drop("projected")
+    return counted.withColumns(
+        {
+            "site_population": F.coalesce("projected_population", "site_population"),
+            "age_years": or_default(visits.stated_age(), 0),
+        }
+    )
 
 
 def load_encounter_audit(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES) -> int:
@@ -73,11 +73,11 @@ def load_encounter_audit(inputs: Inputs, warehouse: Warehouse, run_dates: Dates
 
 def with_current_populations(facts: DataFrame, populations: DataFrame) -> DataFrame:
     """Reset both figures of the facts whose site has been counted differently since. ``changed`` tells which."""
-    current = broadcast_if_small(populations.withColumnsRenamed({name: f"current_{name}" for name in _FIGURES}))
-    compared = lookup(facts, current, ["period", "site_code"])
-    stale = or_default(F.col("current_site_population") != F.col("site_population"), False)
-    figures = {name: F.when(stale, F.col(f"current_{name}")).otherwise(F.col(name)) for name in _FIGURES}
-    return compared.withColumns({**figures, "changed": stale}).drop(*(f"current_{name}" for name in _FIGURES))
+    stored = {name: f"stored_{name}" for name in ("site_population", "overall_population")}
+    compared = denominators.with_populations(facts.withColumnsRenamed(stored), populations)
+    stale = (F.col("site_population") > 0) & ~F.col("site_population").eqNullSafe(F.col("stored_site_population"))
+    figures = {name: F.when(stale, F.col(name)).otherwise(F.col(before)) for name, before in stored.items()}
+    return compared.withColumns({**figures, "changed": stale}).drop(*stored.values())
 
 
 def refresh_denominators(

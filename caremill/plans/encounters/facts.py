@@ -86,8 +86,8 @@ def demographics(
     excluded_sites: Sequence[str] = SITES_WITHOUT_DEMOGRAPHICS,
 ) -> DataFrame:
     """Classified visits of women and men, each with the site's population of that age band, and of band and sex."""
-    site = F.col("site_code")
-    eligible = visits.dated(encounters).where(F.col("sex").isin("F", "M") & site.isNotNull() & ~site.isin(*excluded_sites))
+    at_shown_site = F.col("site_code").isNotNull() & ~F.col("site_code").isin(*excluded_sites)
+    eligible = visits.dated(encounters).where(F.col("sex").isin("F", "M") & at_shown_site)
     aged = eligible.withColumn("age_years", visits.stated_age()).withColumn("age_band", age_group("age_years"))
     shown = aged.where(F.col("age_band").isin([band.name for band in bands]))
     classes = codebook.per_code("visit_class", "service_code", F.min("caption").alias("visit_class"))

@@ -57,18 +57,16 @@ def utilization(encounters: DataFrame, members: DataFrame, codebook: Codebook) -
     by_class = classified.groupBy("period", "visit_class", "site_code").agg(F.sum("count").alias("visits"))
 
     rosters = broadcast_if_small(denominators.borrow_last_month(denominators.site_populations(members, codebook)))
-    per_site = rosters.select("period", "site_code", "site_population")
-    per_month = rosters.select("period", "roster_period", "overall_population").distinct()
-    report = lookup(with_all_sites(by_class, ["period", "visit_class"]), per_site, ["period", "site_code"])
-    enrolled = F.when(F.col("site_code") == ALL_SITES, F.col("overall_population")).otherwise(F.col("site_population"))
-    return lookup(report, per_month, "period").select(
+    per_month = rosters.where(F.col("site_code") == ALL_SITES).select("period", "roster_period")
+    report = lookup(with_all_sites(by_class, ["period", "visit_class"]), per_month, "period")
+    return lookup(report, rosters.drop("roster_period"), ["period", "site_code"]).select(
         "period",
         "site_code",
         "visit_class",
         "visits",
         "roster_period",
-        or_default(enrolled, 0).alias("population"),
-        F.try_divide(F.col("visits") * 1000, enrolled).alias("per_thousand"),
+        or_default("site_population", 0).alias("population"),
+        F.try_divide(F.col("visits") * 1000, "site_population").alias("per_thousand"),
     )
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremill.concurrency import map_together
 from caremill.dates import ALL_DATES, Dates
 from caremill.functions import numbers, times
 from caremill.plans.feeds.feed import Feed
@@ -120,7 +121,7 @@ DENTAL = (_dental_feed("visit", "visit_key"), _dental_feed("procedure", "detail_
 
 def load_dental(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES) -> int:
     """Load last week's dental visits and their procedures, each into its own table."""
-    return sum(feed.load(inputs, warehouse, run_dates) for feed in DENTAL)
+    return sum(map_together(inputs.spark, lambda feed: feed.load(inputs, warehouse, run_dates), DENTAL))
 
 
 _STAFF_COLUMNS = """staff_id bigint, provider_id string, first_names string, last_names string, state string,

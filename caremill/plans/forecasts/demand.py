@@ -50,7 +50,7 @@ def forecast(daily: DataFrame, codebook: Codebook, period: date) -> DataFrame:
     )
     pattern = past.agg(F.array(*weekday_shares)).scalar()
     days = F.explode(F.sequence(F.lit(start), F.lit(month_end(period)))).alias("visit_date")
-    grid = codebook.for_every_site(levels, [], main_only=True).select("*", days)
+    grid = codebook.site_report(levels, [], main_only=True, total=None).select("*", days)
     return grid.join(daily, ["site_code", "visit_date"], "left").select(
         "site_code",
         "visit_date",

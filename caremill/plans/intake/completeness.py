@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.dates import ALL_DATES, DateRange, Dates
+from caremill.concurrency import map_together
+from caremill.dates import ALL_DATES, DateRange, Dates, is_one_of
 from caremill.operators.columns import null_counts
 from caremill.sources.inputs import Inputs
 from caremill.storage import Warehouse
@@ -24,9 +25,13 @@ def publish_complete_rosters(inputs: Inputs, warehouse: Warehouse, periods: Date
     periods_by_layout = defaultdict(list)
     for period, kept in verdicts.where("kept").groupBy("period").agg(F.collect_set("column_name")).collect():
         periods_by_layout[tuple(name for name in members.columns if name in kept)].append(period)
-    for layout, same_layout in periods_by_layout.items():
-        writer = members.where(F.col("period").isin(same_layout)).select(*layout).write.partitionBy("period")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{warehouse.exports.uri}/{FOLDER}")
+
+    def write(layout: tuple[str, ...]) -> None:
+        rosters = members.where(is_one_of("period", periods_by_layout[layout])).select(*layout)
+        writer = rosters.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("period").parquet(f"{warehouse.exports.uri}/{FOLDER}")
+
+    map_together(inputs.spark, write, list(periods_by_layout))
     return verdicts
 
 

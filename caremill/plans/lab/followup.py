@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.dates import ALL_DATES, DateRange, Dates, add_days, add_months
+from caremill.dates import ALL_DATES, DateRange, Dates, add_days, add_months, is_one_of
 from caremill.functions import times
 from caremill.operators.joins import splittable_join
 from caremill.plans.lab.invoice import LAB_INVOICE
@@ -41,7 +41,8 @@ def reportable_results(lab_results: DataFrame, pathologies: Sequence[str]) -> Da
     """The distinct results of both feeds that have a value and a normal range, with their ``report_date``."""
     usable = (F.col("result") != NO_RESULT) & (F.col("ref_min") != NO_RANGE) & F.col("validated_at").isNotNull()
     wanted = F.col("pathology").isin(*pathologies) & (F.col("authorization_no") != NO_AUTHORIZATION)
-    return lab_results.where(usable & wanted).select(F.to_date("validated_at").alias("report_date"), *_RESULT).distinct()
+    results = lab_results.where(usable & wanted).select(*_RESULT).distinct()
+    return results.withColumn("report_date", F.to_date("validated_at"))
 
 
 def in_house_orders(lab_lines: DataFrame, staff: DataFrame) -> DataFrame:
@@ -99,7 +100,6 @@ def export_reports(
         return no_rows(warehouse.spark, FOLLOWUP_REPORT.schema)
     days = DateRange(ready[0], ready[-1])
     found = reports(inputs.lab_results, inputs.lab_lines, inputs.members, inputs.staff, days, pathologies)
-    rows, _ = warehouse.save(found.where(F.col("report_date").isin(ready)))
-    warehouse.export(FOLLOWUP_REPORT, rows)
-    FOLLOWUP_REPORT.require_written(warehouse.exports, rows)
+    rows, _ = warehouse.save(found.where(is_one_of("report_date", ready)))
+    FOLLOWUP_REPORT.write_and_check(warehouse.exports, rows)
     return rows

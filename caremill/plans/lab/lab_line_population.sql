@@ -7,7 +7,7 @@ WITH listed AS (FROM {{main_listings}}), budget AS (FROM {{budget_attainment}}),
     SELECT j ->> 'member_id' AS member_id, try_cast(j ->> 'percentile' AS DOUBLE) AS percentile
     FROM {{feed_objects}}
     WHERE feed = 'risk'
-    QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY record_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY j ->> 'member_id' ORDER BY record_id DESC) = 1
 )
 SELECT line_id, site, coalesce(site_name, site) AS enrolled_site, coalesce(at_site, 0) AS site_population,
        coalesce(overall, 0) AS overall_population, coalesce(net_income, 0) AS site_income,

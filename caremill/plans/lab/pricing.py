@@ -53,7 +53,8 @@ def allergen_charges(allergen_sheets: DataFrame) -> DataFrame:
 
 def priced(lines: DataFrame, charges: DataFrame, codebook: Codebook) -> DataFrame:
     """Add ``tariff``, ``price``, ``cost`` and ``section``. Allergen charges replace the price, but never the cost."""
-    costs = codebook.per_code("test_cost", "test_code", F.max("amount").alias("cost"), F.min("caption").alias("section"))
+    cost, section = F.max("amount").alias("cost"), F.min("caption").alias("section")
+    costs = codebook.per_code("test_cost", "test_code", cost, section)
     referred_out = F.col("test_code").isin(*REFERRED_OUT_TESTS)
     listed = lookup(with_tariff(lines, codebook), costs, "test_code").withColumns(
         {

@@ -77,6 +77,13 @@ def lab_price_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(price_review.LINE_PRICES).drop("period")
 
 
+def lab_invoice_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full invoice fact as the relational store holds it, after the hand-edited prices have been merged in."""
+    warehouse = run(invoice.load_lab_invoice, spark, data_dir)
+    price_review.correct_prices(Inputs(spark, data_dir), warehouse)
+    return invoice.LAB_INVOICE.declared(warehouse.relational.read(invoice.LAB_INVOICE))
+
+
 def latest_lab_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's most recent numeric value of every single lab test."""
     return results.latest_readings(Inputs(spark, data_dir).lab_results)

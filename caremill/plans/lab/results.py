@@ -17,7 +17,8 @@ QUANTILE_ACCURACY = 2_000
 def latest_readings(lab_results: DataFrame) -> DataFrame:
     """Each member's most recent numeric value of every single test. At equal times, the greater value counts."""
     single_tests = lab_results.where(F.col("panel").isNull() & is_real_member("member_id"))
-    readings = single_tests.select("member_id", "test_name", "validated_at", numbers.lab_reading("result").alias("reading"))
+    reading = numbers.lab_reading("result").alias("reading")
+    readings = single_tests.select("member_id", "test_name", "validated_at", reading)
     latest = ["validated_at", "reading"]
     return last_per_key(readings.dropna(), ["member_id", "test_name"], latest, latest)
 

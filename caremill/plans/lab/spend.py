@@ -18,8 +18,8 @@ NO_PROVIDER = ("", "0")
 def by_provider(lab_lines: DataFrame, encounters: DataFrame, codebook: Codebook) -> DataFrame:
     """Monthly spend at tariff per ordering provider, per service they delivered and as a share of the month's."""
     keys = ["period", "provider_id"]
-    ordered = lab_lines.where(~F.col("provider_id").isin(*NO_PROVIDER)).withColumn("period", times.period_of("file_date"))
-    lines = with_tariff(ordered, codebook)
+    ordered = lab_lines.where(~F.col("provider_id").isin(*NO_PROVIDER))
+    lines = with_tariff(ordered, codebook).withColumn("period", times.period_of("file_date"))
     spend = lines.groupBy(*keys).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_no").alias("order_count"),

@@ -70,7 +70,8 @@ def _history(encounters: DataFrame, staff: DataFrame, feed_records: DataFrame, p
     }
     evidence = [rows.select("member_id", F.lit(1).alias(name)) for name, rows in flagged.items()]
     evidence.append(nurse_visits.select("member_id", F.col("ts").alias("last_nurse_visit")))
-    return stack(evidence).groupBy("member_id").agg(*(F.max(name).alias(name) for name in ("last_nurse_visit", *_FLAGS)))
+    highest = (F.max(name).alias(name) for name in ("last_nurse_visit", *_FLAGS))
+    return stack(evidence).groupBy("member_id").agg(*highest)
 
 
 def load_cohort(inputs: Inputs, warehouse: Warehouse, run_date: date) -> int:

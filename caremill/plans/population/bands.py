@@ -82,18 +82,10 @@ ADULTS = Band("adults", youngest=18)
 
 
 def count_bands(listings: DataFrame, keys: Sequence[str], bands: Sequence[Band]) -> DataFrame:
-    """Per ``keys``, one column for each band that counts its listings, aged from ``birth_date`` to ``period``.
-
-    Listings are first counted by age and sex, so the bands are tested on a few hundred rows per key rather than on
-    every member.
-    """
-    age = times.completed_years("birth_date", "period").alias("_age")
-    by_age = [age] if any(band.youngest is not None or band.oldest is not None for band in bands) else []
-    by_sex = ["sex"] if any(band.sex for band in bands) else []
-    headcounts = listings.groupBy(*keys, *by_age, *by_sex).count()
-    age, sex, count = F.col("_age"), F.col("sex"), F.col("count")
-    sums = (F.sum(F.when(band.holds(age, sex), count).otherwise(0)).alias(band.name) for band in bands)
-    return headcounts.groupBy(*keys).agg(*sums)
+    """Per ``keys``, one column for each band that counts its listings, aged from ``birth_date`` to ``period``."""
+    aged = listings.withColumn("_age", times.completed_years("birth_date", "period"))
+    age, sex = F.col("_age"), F.col("sex")
+    return aged.groupBy(*keys).agg(*(F.count_if(band.holds(age, sex)).alias(band.name) for band in bands))
 
 
 def band_columns(bands: Sequence[Band]) -> str:

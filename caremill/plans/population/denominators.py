@@ -15,17 +15,16 @@ from pyspark.sql import functions as F
 from caremill.dates import ALL_DATES, DateRange, Dates
 from caremill.operators.joins import broadcast_if_small, lookup
 from caremill.plans.population.bands import Band, count_bands
-from caremill.sources.codebook import Codebook
+from caremill.sources.codebook import ALL_SITES, Codebook, with_all_sites
 
 # A site without a roster is taken to have grown by this much since it was last counted by hand.
 PROJECTED_GROWTH_PERCENT = 5
 
 
 def site_populations(members: DataFrame, codebook: Codebook, bands: Sequence[Band] = ()) -> DataFrame:
-    """Per ``period`` and main site: ``site_population``, a column per band, and the month's ``overall_population``."""
+    """``site_population`` and a column per band, for each ``period`` and main site and for all of them together."""
     counts = count_bands(members, ["period", "site_code"], [Band("site_population"), *bands])
-    overall = F.sum("site_population").over(Window.partitionBy("period"))
-    return codebook.at_sites(counts, main_only=True).withColumn("overall_population", overall)
+    return with_all_sites(codebook.at_sites(counts, main_only=True), ["period"])
 
 
 def borrow_last_month(populations: DataFrame) -> DataFrame:
@@ -43,11 +42,10 @@ def with_populations(rows: DataFrame, populations: DataFrame, period: str = "per
     ``overall_population`` depends on the month alone, so rows of other sites get it too.
     """
     populations = broadcast_if_small(populations.withColumnRenamed("period", period))
-    keys = [period, "site_code"]
-    per_site = populations.drop("overall_population")
-    placed = lookup(rows, per_site, keys, {name: 0 for name in per_site.columns if name not in keys})
-    overall = populations.select(period, "overall_population").distinct()
-    return lookup(placed, overall, period, {"overall_population": 0})
+    keys, is_total = [period, "site_code"], F.col("site_code") == ALL_SITES
+    zeros = {name: 0 for name in populations.columns if name not in keys}
+    overall = populations.where(is_total).select(period, F.col("site_population").alias("overall_population"))
+    return lookup(lookup(rows, populations.where(~is_total), keys, zeros), overall, period, {"overall_population": 0})
 
 
 def projected_headcount() -> Column:
@@ -59,7 +57,7 @@ def projected_headcount() -> Column:
 def counted_or_projected(members: DataFrame, codebook: Codebook) -> DataFrame:
     """A denominator for every month and site: counted where there is a roster, else projected from its history."""
     counts = members.groupBy("period", "site_code").agg(F.count("*").alias("listed"))
-    every_site = codebook.for_every_site(counts, ["period"])
+    every_site = codebook.site_report(counts, ["period"], total=None)
     sites = codebook.with_site(every_site, "is_main", projected_headcount().alias("projected"))
     counted = F.when(F.col("is_main"), F.col("listed"))
     return sites.select(

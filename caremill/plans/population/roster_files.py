@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 from caremill.dates import ALL_DATES, DateRange, Dates, add_months, period_of
 from caremill.functions import times
 from caremill.operators.joins import drop_matching, lookup
+from caremill.operators.picks import drop_ends
 from caremill.plans.population.bands import DENTAL_BANDS, REPORT_BANDS, Band, band_columns, count_bands
-from caremill.runs import Monthly
+from caremill.runs import Monthly, Runs
 from caremill.sources import archives, delimited, landed
 from caremill.sources.codebook import Codebook
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
 
 ROSTER_ENCODING = "ISO-8859-1"
+HEADER_LINES, TRAILER_LINES = 1, 2
 ROSTER_FIELDS = ("member_id", "name", "last_name", "sex", "birth_date", "roster_name", "policy_holder_id")
 BOTH_SEXES = "M - F"
 
+# All that a count needs of a parsed roster, and so all that is worth caching.
+_COUNTED = ("period", "roster_name", "sex", "birth_date", "reject")
+
 ROSTER_MEMBERS = Table(
     "roster_members",
     """file_path string, line_no bigint, period date, member_id string, name string, last_name string, sex string,
@@ -47,7 +52,16 @@ DENTAL_POPULATION = Table(
 def read_rosters(files: DataFrame, months: DateRange = ALL_DATES) -> DataFrame:
     """The member lines of the months' roster files, between each file's header line and its two trailer lines."""
     rosters = landed.in_month_folders(files, "roster", months).withColumn("period", landed.folder_period())
-    lines = delimited.read_lines(rosters, ROSTER_ENCODING, header=1, trailer=2)
+    return _parse(delimited.read_lines(rosters, ROSTER_ENCODING, header=HEADER_LINES, trailer=TRAILER_LINES))
+
+
+def read_unpacked_rosters(archive_lines: DataFrame) -> DataFrame:
+    """:func:`read_rosters` for rosters that came in archives. ``file_path`` then ends in the entry's name."""
+    lines = archive_lines.withColumn("file_path", F.concat_ws("/", "file_path", "entry")).drop("entry")
+    return _parse(drop_ends(lines, "file_path", "line_no", HEADER_LINES, TRAILER_LINES))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
     return delimited.parse_quoted(lines, ROSTER_FIELDS).withColumn("birth_date", times.day_first_date("birth_date"))
 
 
@@ -100,10 +114,19 @@ def unpack_roster_archives(inputs: Inputs, warehouse: Warehouse, periods: Dates
 def load_population_bands(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES) -> int:
     """Append each month's population report: 45 age and sex bands per site."""
     runs = warehouse.due(POPULATION_BANDS, periods)
-    if not runs:
-        return 0
-    with warehouse.screened(POPULATION_BANDS.name, read_rosters(inputs.landed_files, runs.days)) as records:
-        return warehouse.append(POPULATION_BANDS, runs.take(site_bands(records, inputs.codebook), "period"))
+    return _append_bands(read_rosters(inputs.landed_files, runs.days), inputs.codebook, warehouse, runs) if runs else 0
+
+
+def load_archived_population_bands(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES) -> int:
+    """Append the population report of each month that has none yet, from its unpacked archives."""
+    runs = warehouse.due(POPULATION_BANDS, periods)
+    lines = warehouse.read(ROSTER_ARCHIVE_LINES).where(runs.days.covers("period"))
+    return _append_bands(read_unpacked_rosters(lines), inputs.codebook, warehouse, runs) if runs else 0
+
+
+def _append_bands(parsed: DataFrame, codebook: Codebook, warehouse: Warehouse, runs: Runs) -> int:
+    with warehouse.screened(POPULATION_BANDS.name, parsed.select(*_COUNTED)) as records:
+        return warehouse.append(POPULATION_BANDS, runs.take(site_bands(records, codebook), "period"))
 
 
 def load_new_member_bands(inputs: Inputs, warehouse: Warehouse, period: date) -> int:
@@ -113,7 +136,7 @@ def load_new_member_bands(inputs: Inputs, warehouse: Warehouse, period: date) ->
     if not runs:
         return 0
     parsed = read_rosters(inputs.landed_files, runs.days.whole_months(months_before=1))
-    with warehouse.screened(NEW_MEMBER_BANDS.name, parsed) as records:
+    with warehouse.screened(NEW_MEMBER_BANDS.name, parsed.select("member_id", *_COUNTED)) as records:
         report = site_bands(newcomers(records, period), inputs.codebook, keys=[]).withColumn("period", F.lit(period))
         return warehouse.append(NEW_MEMBER_BANDS, runs.take(report, "period"))
 
@@ -123,6 +146,7 @@ def load_dental_population(inputs: Inputs, warehouse: Warehouse, periods: Dates
     runs = warehouse.due(DENTAL_POPULATION, periods)
     if not runs:
         return 0
-    with warehouse.screened(DENTAL_POPULATION.name, read_rosters(inputs.landed_files, runs.days)) as records:
+    parsed = read_rosters(inputs.landed_files, runs.days)
+    with warehouse.screened(DENTAL_POPULATION.name, parsed.select("member_id", *_COUNTED)) as records:
         report = site_bands(records.where(F.col("member_id").isNotNull()), inputs.codebook, DENTAL_BANDS)
         return warehouse.append(DENTAL_POPULATION, runs.take(report.withColumn("sex", F.lit(BOTH_SEXES)), "period"))

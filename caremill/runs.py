@@ -110,11 +110,7 @@ class Runs:
         """The days of data that these runs cover."""
         return self.cadence.days_taken(self.run_dates)
 
-    def include(self, run_date: str) -> Column:
-        inside = self.run_dates.covers(run_date)
-        return inside & ~F.col(run_date).isin(sorted(self.done)) if self.done else inside
-
     def take(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows these runs take, judged by the column ``time``, each with the ``run_date`` that takes it."""
         offered = rows.where(self.days.covers(time)).withColumn("run_date", self.cadence.taken_on(F.to_date(time)))
-        return offered.where(self.include("run_date"))
+        return offered.where(self.run_dates.covers("run_date") & ~dates.is_one_of("run_date", self.done))

@@ -43,14 +43,12 @@ class Codebook:
         """Add columns of the row's site; null for an unknown ``site_code``."""
         return lookup(rows, self.side(self.sites.select("site_code", *columns)), "site_code")
 
-    def for_every_site(self, per_site: DataFrame, keys: Sequence[str], *, main_only: bool = False) -> DataFrame:
-        """Measures per ``keys`` and ``site_code``, with a row of zeros for each site that has none."""
+    def site_report(
+        self, per_site: DataFrame, keys: Sequence[str], *, main_only: bool = False, total: str | None = ALL_SITES
+    ) -> DataFrame:
+        """Lay out measures per ``keys`` and ``site_code`` as a report: every site, zeros included, and their sum."""
         codes = self._site_codes(main_only).agg(F.collect_list("site_code")).scalar()
-        return for_every_value(per_site, keys, "site_code", codes)
-
-    def site_report(self, per_site: DataFrame, keys: Sequence[str], *, main_only: bool = False) -> DataFrame:
-        """:meth:`for_every_site`, plus the sum over those sites."""
-        return with_all_sites(self.for_every_site(per_site, keys, main_only=main_only), keys)
+        return for_every_value(per_site, keys, "site_code", codes, total)
 
     def entries(self, *list_names: str) -> DataFrame:
         return self.code_lists.where(F.col("list_name").isin(*list_names))

@@ -24,7 +24,7 @@ def read_lines(files: DataFrame, encoding: str, *, header: int = 0, trailer: int
     """
     kept = [name for name in files.columns if name != "file_bytes"]
     content = F.when(F.length("file_bytes") > 0, landed.decoded(encoding))
-    cut = landed.spread(files).select(*kept, parsing.once(split_lines(content)).alias("_lines"))
+    cut = files.select(*kept, parsing.once(split_lines(content)).alias("_lines"))
     body = F.slice("_lines", header + 1, F.greatest(F.array_size("_lines") - header - trailer, F.lit(0)))
     unreadable = F.array(F.lit(None).cast("string"))
     lines = cut.select(*kept, F.posexplode(F.coalesce(body, unreadable)).alias("_index", "line"))

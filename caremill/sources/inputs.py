@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from caremill.operators.columns import conform
 from caremill.sources.codebook import Codebook
 from caremill.sources.schemas import SCHEMAS
 from caremill.storage.folders import Folder
@@ -23,7 +24,7 @@ class Inputs:
 
     Any table can be given as a DataFrame instead, for instance a catalog table, a JDBC view
     (:meth:`~caremill.storage.jdbc.JdbcStore.scan`) or a tree of delivered files
-    (:func:`~caremill.sources.landed.read_folder`).
+    (:func:`~caremill.sources.landed.read_folder`). It is then cast to the declared schema.
     """
 
     encounters = _source("encounters", "One delivered service.")
@@ -47,7 +48,7 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         if name in self._given:
-            return self._given[name]
+            return conform(self._given[name], StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def path(self, name: str) -> str:

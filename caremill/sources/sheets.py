@@ -17,7 +17,7 @@ SHEET_FIELDS = "columns array<string>, rows array<array<string>>"
 def read_sheets(files: DataFrame) -> DataFrame:
     """One row per file: ``file_path``, ``columns``, ``rows`` and ``reject``. An error payload is rejected."""
     sheet = parsing.once(parsing.json_object(landed.decoded(), SHEET_FIELDS))
-    parsed = landed.spread(files).select("file_path", sheet.alias("_sheet"))
+    parsed = files.select("file_path", sheet.alias("_sheet"))
     columns, rows = F.col("_sheet.columns"), F.col("_sheet.rows")
     readable = parsing.parsed_well("_sheet") & columns.isNotNull() & rows.isNotNull()
     return parsed.select("file_path", columns, rows, rejects.reject_file(~readable))
@@ -63,7 +63,7 @@ def _numbered_rows(sheets: DataFrame, carried: str) -> DataFrame:
 def read_listings(files: DataFrame) -> DataFrame:
     """One row per file that should hold a JSON array: ``file_path``, ``items`` and ``reject``."""
     items = parsing.once(parsing.json_items(landed.decoded())).alias("items")
-    return landed.spread(files).select("file_path", items).select("*", rejects.reject_file(F.col("items").isNull()))
+    return files.select("file_path", items).select("*", rejects.reject_file(F.col("items").isNull()))
 
 
 def listed_objects(listings: DataFrame, names: Sequence[str]) -> DataFrame:

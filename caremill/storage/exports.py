@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from caremill.storage.folders import Folder
 from caremill.storage.table import no_rows, write_counted
@@ -24,6 +24,9 @@ _FORMAT = {
 }
 _READING = {"multiLine": True, "nullValue": "\x00", "mode": "FAILFAST"}
 
+REPORTS_PER_TASK = 64
+ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Export:
@@ -39,13 +42,22 @@ class Export:
 
     def write(self, root: Folder, rows: DataFrame) -> int:
         """Write the reports that ``rows`` fall in, replacing earlier versions of those and touching no others."""
+        return write_counted(self._as_text(rows).hint("rebalance", *self.folders), partial(self._save, root))
 
-        def write_files(counted: DataFrame) -> None:
-            writer = counted.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **_FORMAT)
-            writer.partitionBy(*self.folders).csv(f"{root.uri}/{self.name}")
+    def write_and_check(self, root: Folder, rows: DataFrame) -> None:
+        """:meth:`write` for rows that are cheap to read again, failing unless every report is there afterwards.
 
-        declared = rows.select(*(self._as_written(field.name, field.dataType.typeName()) for field in self.schema))
-        return write_counted(declared.hint("rebalance", *self.folders), write_files)
+        Knowing the reports beforehand also lets a backfill of many small ones create its files in parallel.
+        """
+        reports = rows.groupBy(*self.folders).count().collect()
+        if not reports:
+            return
+        tasks = 1 + max(len(reports) // REPORTS_PER_TASK, sum(report["count"] for report in reports) // ROWS_PER_TASK)
+        self._save(root, self._as_text(rows).repartitionByRange(tasks, *self.folders, F.xxhash64(*self.schema.names)))
+        for report in reports:
+            path = "/".join([self.name, *(f"{column}={report[column]}" for column in self.folders)])
+            if not (root / path).exists():
+                raise FileNotFoundError(f"the report {root.uri}/{path} was not written")
 
     def read(self, root: Folder) -> DataFrame:
         schema, folder = self.schema, root / self.name
@@ -53,14 +65,11 @@ class Export:
             return no_rows(root.spark, schema)
         return root.spark.read.schema(schema).options(**_FORMAT, **_READING).csv(folder.uri).select(*schema.names)
 
-    def require_written(self, root: Folder, rows: DataFrame) -> None:
-        """Fail unless every report that ``rows`` fall in is there."""
-        for report in rows.select(*self.folders).distinct().collect():
-            path = "/".join([self.name, *(f"{column}={value}" for column, value in report.asDict().items())])
-            if not (root / path).exists():
-                raise FileNotFoundError(f"the report {root.uri}/{path} was not written")
-
-    @staticmethod
-    def _as_written(name: str, type_name: str) -> Column:
+    def _as_text(self, rows: DataFrame) -> DataFrame:
         # The CSV writer would cut timestamps to milliseconds.
-        return F.col(name).cast("string") if type_name == "timestamp_ntz" else F.col(name)
+        times = [field.name for field in self.schema if isinstance(field.dataType, TimestampNTZType)]
+        return rows.select(*self.schema.names).withColumns({name: F.col(name).cast("string") for name in times})
+
+    def _save(self, root: Folder, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **_FORMAT)
+        writer.partitionBy(*self.folders).csv(f"{root.uri}/{self.name}")

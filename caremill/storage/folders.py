@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,7 +21,9 @@ class Folder:
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.uri}/{name}")
+        child = copy.copy(self)
+        child.uri, child._path = f"{self.uri}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     @property
     def qualified_uri(self) -> str:

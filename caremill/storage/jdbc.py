@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -50,15 +51,16 @@ class JdbcStore:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> JdbcStore:
-        """A new in-memory Derby database inside Spark's own JVM, for trials. No server is started.
+        """A new Derby database inside Spark's own JVM, for trials. No server is started.
 
         Executors in other processes could not see it, so a cluster has to be given a real database.
         """
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("an embedded database is visible to one process only; pass the URL of a real one")
-        log_file = shared_folder(spark).session_child() / "derby.log"
-        spark._jvm.System.setProperty("derby.stream.error.file", log_file.uri.removeprefix("file:"))
-        return cls(spark, f"jdbc:derby:memory:caremill_{uuid.uuid4().hex};create=true")
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        home = urlsplit(shared_folder(spark).session_child().qualified_uri)
+        medium = "directory" if home.scheme == "file" else "memory"
+        return cls(spark, f"jdbc:derby:{medium}:{home.path}/database;create=true")
 
     def scan(self, source: str, split_by: str | None = None) -> DataFrame:
         """Read a table, a view or ``(subquery) alias``; in parallel ranges if given a numeric or date column.

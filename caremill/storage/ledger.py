@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
@@ -37,11 +37,12 @@ class Ledger:
     def run_dates(self, target: str, store: str) -> set[date]:
         return {entry.run_date for entry in self.entries(target) if entry.store == store}
 
-    def record(self, target: str, store: str, load_no: int, rows_per_run: Mapping[date, int]) -> None:
-        """Log one load. Its entries share a file, so they appear together or not at all."""
+    def record(self, target: str, stores: Sequence[str], load_no: int, rows_per_run: Mapping[date, int]) -> None:
+        """Log one load into the given stores. Its entries share a file, so they appear together or not at all."""
         now = datetime.now(UTC).replace(tzinfo=None)
         entries = [
             {"store": store, "run_date": run_date, "load_no": load_no, "loaded_at": now, "row_count": row_count}
+            for store in stores
             for run_date, row_count in rows_per_run.items()
         ]
         if entries:

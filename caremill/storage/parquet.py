@@ -36,7 +36,7 @@ class ParquetStore:
     def append(self, table: Table, rows: DataFrame, load_no: int) -> int:
         """The load is written out of sight and becomes part of the table with a single rename."""
         partitions = [table.partition_by] if table.partition_by else []
-        load = _clustered(table, table.conform(rows.withColumn("load_no", F.lit(load_no))).drop("load_no"))
+        load = table.conform(rows.withColumn("load_no", F.lit(load_no))).drop("load_no")
         with (self.root / "_incoming").temporary_child() as incoming:
             staged = incoming / "load"
             written = write_counted(load, lambda counted: counted.write.partitionBy(*partitions).parquet(staged.uri))
@@ -53,12 +53,7 @@ class ParquetStore:
             writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*partitions).parquet(f"{self.root.uri}/{table.name}")
 
-        return write_counted(_clustered(table, table.conform(rows)), write)
+        return write_counted(table.conform(rows), write)
 
     def _load_folders(self, table: Table) -> list[str]:
         return [name for name in (self.root / table.name).names() if name.startswith("load_no=")]
-
-
-def _clustered(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring each partition's rows together in well-sized files. Rebalancing splits a large partition over tasks."""
-    return rows.hint("rebalance", table.partition_by) if table.partition_by else rows

@@ -44,9 +44,21 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the stored columns, in their order and types. A missing column is an error."""
-        return rows.selectExpr(
-            *(f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.stored_schema)
-        )
+        return self._exactly(rows, self.stored_schema)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together for well-sized files. Rebalancing splits a large one over tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    def declared(self, rows: DataFrame) -> DataFrame:
+        """The declared columns alone, without those that the stores add."""
+        return self._exactly(rows, self.schema)
+
+    def _exactly(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        missing = set(schema.names) - set(rows.columns)
+        if missing:
+            raise ValueError(f"the rows for {self.name} lack the columns {', '.join(sorted(missing))}")
+        return rows.to(schema)
 
 
 class Store(Protocol):
@@ -72,8 +84,7 @@ class Store(Protocol):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so that joins against it disappear."""
-    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.range(1).selectExpr(*columns).limit(0)
+    return spark.range(1).drop("id").limit(0).to(schema)
 
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:

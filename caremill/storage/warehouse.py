@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.dates import Dates
@@ -55,16 +55,14 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns; no rows if it was never loaded."""
-        return self.primary.read(table).select(*table.schema.names)
+        return table.declared(self.primary.read(table))
 
     def due(self, table: Table, run_dates: Dates) -> Runs:
         """The runs within ``run_dates`` that the table still has to load."""
         entries = self.recover(table)
         runs = Runs.of(table.cadence, run_dates)
         if table.gated:
-            # Stores are written in order, so a run is done once the last of them has logged it.
-            last_store = self._stores(table)[-1].name
-            runs = runs.without(entry.run_date for entry in entries if entry.store == last_store)
+            runs = runs.without(entry.run_date for entry in entries)
         if not runs:
             log.info("%s: skipped, the ledger already shows these runs", table.name)
         return runs
@@ -72,31 +70,35 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows, each with its ``run_date``, as one load and return their count. No rows, no load, no entry."""
         load_no = max(self.primary.loads(table), default=0) + 1
-        written = self.primary.append(table, rows, load_no)
+        runs = Observation()
+        watched = table.clustered(rows).observe(runs, F.min("run_date").alias("first"), F.max("run_date").alias("last"))
+        written = self.primary.append(table, watched, load_no)
         if written:
-            self._finish_load(table, load_no, self._stores(table))
+            # A load of a single run, the usual case, need not be counted again for the ledger.
+            rows_per_run = {runs.get["first"]: written} if runs.get["first"] == runs.get["last"] else None
+            self._finish_load(table, load_no, self._stores(table), rows_per_run)
         log.info("%s: appended %d rows", table.name, written)
         return written
 
     def replace(self, table: Table, rows: DataFrame, run_date: date) -> int:
-        """Replace the table in each store that has not had this run yet. No rows leave table and ledger alone."""
+        """Replace the table in its stores, unless this run is done already. No rows leave table and ledger alone.
+
+        Replacing twice does no harm, so the run is logged only when every store has been written.
+        """
+        if not self.due(table, run_date):
+            return 0
         run_date = table.cadence.run_date(run_date)
-        rows = rows.withColumns({"run_date": F.lit(run_date), "load_no": F.lit(REPLACED)})
-        written = 0
-        for store in self._stores(table):
-            if table.gated and run_date in self.ledger.run_dates(table.name, store.name):
-                continue
-            written = store.overwrite(table, rows)
-            if not written:
-                break
-            self.ledger.record(table.name, store.name, REPLACED, {run_date: written})
-            rows = store.read(table)
+        written = self.replace_partitions(table, rows.withColumn("run_date", F.lit(run_date)))
+        if written:
+            if table.mirrored:
+                self.relational.overwrite(table, self.primary.read(table))
+            self.ledger.record(table.name, [store.name for store in self._stores(table)], REPLACED, {run_date: written})
         log.info("%s: replaced with %d rows", table.name, written)
         return written
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> int:
         """Replace the warehouse partitions that ``rows``, each with its ``run_date``, fall in. Nothing is logged."""
-        return self.primary.overwrite(table, rows.withColumn("load_no", F.lit(REPLACED)))
+        return self.primary.overwrite(table, table.clustered(rows).withColumn("load_no", F.lit(REPLACED)))
 
     def update(self, table: Table, edit: Callable[[DataFrame], DataFrame], marker: str | None = None) -> int:
         """Change rows of a partitioned table in both stores, and return how many changed.
@@ -126,7 +128,7 @@ class Warehouse:
             self._rewrite(table, new_keys(touched, rows, key).unionByName(fresh))
 
     def recover(self, table: Table) -> list[Row]:
-        """Finish the entries, copies and rewrites that a stopped job left undone. Returns the table's ledger entries."""
+        """Finish the entries, copies and rewrites that a stopped job left undone, and return the table's entries."""
         entries = self.ledger.entries(table.name)
         logged = {(entry.store, entry.load_no) for entry in entries}
         for load_no in sorted(self.primary.loads(table)):
@@ -172,7 +174,7 @@ class Warehouse:
     def rejects(self, job: str) -> DataFrame:
         """What the job has set aside so far."""
         table = _rejects_table(job)
-        return self._rejects.read(table).select(*table.schema.names)
+        return table.declared(self._rejects.read(table))
 
     def export(self, export: Export, rows: DataFrame) -> int:
         return export.write(self.exports, rows)
@@ -193,17 +195,24 @@ class Warehouse:
     def _stores(self, table: Table) -> list[Store]:
         return [self.primary, self.relational] if table.mirrored else [self.primary]
 
-    def _finish_load(self, table: Table, load_no: int, stores: list[Store]) -> None:
+    def _finish_load(
+        self, table: Table, load_no: int, stores: Sequence[Store], rows_per_run: dict[date, int] | None = None
+    ) -> None:
+        """Copy a published load to the stores that lack it, and log it for each store that then has it."""
         rows = self.primary.read_load(table, load_no)
-        rows_per_run = dict(rows.groupBy("run_date").count().collect())
-        for store in stores:
-            if load_no not in store.loads(table):
-                store.append(table, rows, load_no)
-            self.ledger.record(table.name, store.name, load_no, rows_per_run)
+        rows_per_run = rows_per_run or dict(rows.groupBy("run_date").count().collect())
+        holding = []
+        try:
+            for store in stores:
+                if load_no not in store.loads(table):
+                    store.append(table, rows, load_no)
+                holding.append(store.name)
+        finally:
+            self.ledger.record(table.name, holding, load_no, rows_per_run)
 
     def _rewrite(self, table: Table, partitions: DataFrame) -> None:
         with (self.root / f"_rewrites/{table.name}").temporary_child(keep_on_error=True) as saved:
-            _write_and_read(table.conform(partitions), saved)
+            _write_and_read(table.conform(table.clustered(partitions)), saved)
             (saved / _READY).create()
             self._apply_rewrite(table, saved)
 

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from caremill.dates import DateRange, add_months
 from caremill.functions import times
 from caremill.operators import incremental
-from caremill.operators.picks import first_per_key
 from caremill.plans.encounters import audit, visits
 from caremill.plans.feeds.clinical import typed_encounters
 from caremill.plans.population.denominators import site_populations, with_populations
@@ -59,7 +58,7 @@ def ingest(stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def load(batch: DataFrame, _: int) -> None:
         warehouse.recover(INGESTED)
-        rows = typed_encounters(batch).select(*INGESTED.schema.names)
+        rows = INGESTED.declared(typed_encounters(batch))
         if warehouse.primary.loads(INGESTED):
             stored = incremental.within_key_range(warehouse.read(INGESTED), batch, "encounter_id")
             rows = incremental.new_keys(rows, stored, ["encounter_id"])
@@ -71,16 +70,9 @@ def ingest(stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def first_sent(arrivals: DataFrame, remembered: DataFrame) -> DataFrame:
     """The arrivals whose service did not already pass, here or among ``remembered``, within the month before."""
-    dated = arrivals.where(F.col("loaded_at").isNotNull()).withColumns(
-        {"service_day": F.to_date("ts"), "arrival_day": F.to_date("loaded_at")}
-    )
-    per_day = ["service_day", "order_no", "service_code", "arrival_day"]
-    kept = ["encounter_id", "ts", "member_id", "site_code", "loaded_at"]
-    candidates = first_per_key(dated, per_day, ["loaded_at", "encounter_id"], kept)
-    passed = incremental.unseen_lately(
-        candidates, remembered, visits.SERVICE_KEY, "loaded_at", MEMORY_MONTHS, turn="arrival_day"
-    )
-    return passed.withColumn("arrival_period", times.period_of("arrival_day"))
+    dated = arrivals.where(F.col("loaded_at").isNotNull()).withColumn("arrival_period", times.period_of("loaded_at"))
+    order = ["loaded_at", "encounter_id"]
+    return incremental.first_arrivals(FIRST_SENT.declared(dated), remembered, visits.SERVICE_KEY, order, MEMORY_MONTHS)
 
 
 def remembered_services(warehouse: Warehouse, today: date) -> DataFrame:

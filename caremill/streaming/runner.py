@@ -36,7 +36,7 @@ def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id:
     """Append a micro-batch to a table that only this stream writes, unless that batch is already there."""
     load_no = batch_id + 1
     if load_no not in warehouse.primary.loads(table):
-        warehouse.primary.append(table, rows.withColumn("run_date", F.current_date()), load_no)
+        warehouse.primary.append(table, table.clustered(rows).withColumn("run_date", F.current_date()), load_no)
 
 
 def drain(writer: DataStreamWriter) -> None:
