@@ -68,7 +68,7 @@ def period_of(time: ColumnOrName) -> Column:
 
 
 def month_name(day: ColumnOrName) -> Column:
-    return F.element_at(F.lit(list(SPANISH_MONTHS)), F.month(day))
+    return F.get(F.lit(list(SPANISH_MONTHS)), F.month(day) - 1)
 
 
 def month_number(name: ColumnOrName) -> Column:

@@ -2,39 +2,37 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremill.concurrency import map_together
-from caremill.dates import ALL_DATES, DateRange, Dates, is_one_of
+from caremill.dates import ALL_DATES, DateRange, Dates
 from caremill.operators.columns import null_counts
 from caremill.sources.inputs import Inputs
 from caremill.storage import Warehouse
 
-FOLDER = "complete_rosters"
-
 
 def publish_complete_rosters(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES) -> DataFrame:
     """Write each period's members with only its complete columns, and return the verdict on every column."""
     members = inputs.members.where(DateRange.of(periods).whole_months().covers("period"))
     verdicts, _ = warehouse.save(null_counts(members, "period").withColumn("kept", F.col("null_count") == 0))
-    # Months differ in their columns, so each distinct layout needs a write of its own.
-    periods_by_layout = defaultdict(list)
-    for period, kept in verdicts.where("kept").groupBy("period").agg(F.collect_set("column_name")).collect():
-        periods_by_layout[tuple(name for name in members.columns if name in kept)].append(period)
+    kept = dict(verdicts.where("kept").groupBy("period").agg(F.collect_set("column_name")).collect())
 
-    def write(layout: tuple[str, ...]) -> None:
-        rosters = members.where(is_one_of("period", periods_by_layout[layout])).select(*layout)
-        writer = rosters.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("period").parquet(f"{warehouse.exports.uri}/{FOLDER}")
+    # Months differ in their columns, so each is a table, and a write, of its own.
+    def write(period: date) -> None:
+        columns = [name for name in members.columns if name in kept[period]]
+        roster = members.where(F.col("period") == period).select(columns)
+        roster.write.mode("overwrite").parquet(_path(warehouse, period))
 
-    map_together(inputs.spark, write, list(periods_by_layout))
+    map_together(inputs.spark, write, kept)
     return verdicts
 
 
 def read_complete_roster(warehouse: Warehouse, period: date) -> DataFrame:
-    base = f"{warehouse.exports.uri}/{FOLDER}"
-    return warehouse.spark.read.option("basePath", base).parquet(f"{base}/period={period}")
+    return warehouse.spark.read.parquet(_path(warehouse, period))
+
+
+def _path(warehouse: Warehouse, period: date) -> str:
+    return f"{warehouse.exports.uri}/complete_rosters/{period}"
