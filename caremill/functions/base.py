@@ -35,6 +35,14 @@ def flag(condition: ColumnOrName) -> Column:
     return F.when(as_column(condition), 1).otherwise(0)
 
 
+def once(costly: Column) -> Column:
+    """Evaluate a costly expression exactly once per row. It has to be a column of its own, not part of another.
+
+    The optimiser copies an ordinary projection into every filter that uses it, but never copies a generator.
+    """
+    return F.explode(F.array(costly))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
 

@@ -64,7 +64,8 @@ def drop_time_zone(instant: ColumnOrName) -> Column:
 
 def period_of(time: ColumnOrName) -> Column:
     """The period, the 15th of the month, that a date or timestamp falls in."""
-    return F.date_add(F.trunc(as_column(time).cast("date"), "month"), PERIOD_DAY - 1)
+    day = as_column(time).cast("date")
+    return F.date_add(day, PERIOD_DAY - F.dayofmonth(day))
 
 
 def month_name(day: ColumnOrName) -> Column:

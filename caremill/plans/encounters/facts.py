@@ -15,7 +15,7 @@ from caremill.plans.encounters import visits
 from caremill.plans.population.bands import Band, count_bands
 from caremill.plans.workforce.providers import profiles, with_provider
 from caremill.runs import Monthly
-from caremill.sources.codebook import Codebook
+from caremill.sources.codebook import Caption, Codebook
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
 
@@ -90,7 +90,7 @@ def demographics(
     eligible = visits.dated(encounters).where(F.col("sex").isin("F", "M") & at_shown_site)
     aged = eligible.withColumn("age_years", visits.stated_age()).withColumn("age_band", age_group("age_years"))
     shown = aged.where(F.col("age_band").isin([band.name for band in bands]))
-    classes = codebook.per_code("visit_class", "service_code", F.min("caption").alias("visit_class"))
+    classes = codebook.per_code("service_code", visit_class=Caption("visit_class"))
     populations = broadcast_if_small(band_populations(members, codebook, bands))
     zeros = dict.fromkeys(("band_population", "women", "men"), 0)
     classified = splittable_join(shown, classes, "service_code", "inner")

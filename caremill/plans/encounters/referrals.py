@@ -13,7 +13,7 @@ from caremill.plans.population.bands import ADULTS, Band
 from caremill.plans.population.denominators import site_populations, with_populations
 from caremill.plans.workforce.providers import profiles, with_provider
 from caremill.runs import Monthly
-from caremill.sources.codebook import Codebook
+from caremill.sources.codebook import Caption, Codebook
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
 
@@ -36,7 +36,7 @@ def referrals(
     authorizations: DataFrame, encounters: DataFrame, members: DataFrame, staff: DataFrame, codebook: Codebook
 ) -> DataFrame:
     """Each referral with its specialty, its site's denominators that month and the referrer's status."""
-    specialties = codebook.per_code("specialty", "service_code", F.min("caption").alias("specialty"))
+    specialties = codebook.per_code("service_code", specialty=Caption("specialty"))
     printed = authorizations.where(F.col("printed_at").isNotNull())
     referred = splittable_join(printed, specialties, "service_code", "inner").withColumns(
         {

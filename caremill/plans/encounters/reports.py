@@ -14,7 +14,7 @@ from caremill.operators.joins import broadcast_if_small, lookup
 from caremill.operators.picks import top_per_key
 from caremill.plans.encounters import visits
 from caremill.plans.population import denominators
-from caremill.sources.codebook import ALL_SITES, Codebook, with_all_sites
+from caremill.sources.codebook import ALL_SITES, Caption, Codebook, with_all_sites
 
 # The service codes of each kind of consultation.
 CONSULTATIONS = {
@@ -80,7 +80,7 @@ def leading_diagnoses(encounters: DataFrame, codebook: Codebook, count: int = 10
     )
     leaders = top_per_key(per_diagnosis, keys, [F.desc("visits"), F.asc("diagnosis")], count)
     shared = leaders.join(diagnosed.groupBy(*keys).count(), keys).withColumn("share", F.col("visits") / F.col("count"))
-    named = codebook.with_caption(shared, "diagnosis", "icd10", "diagnosis_name")
+    named = codebook.with_listed(shared, "diagnosis", diagnosis_name=Caption("icd10"))
     return named.select(*keys, "place", "diagnosis", "diagnosis_name", "visits", "patients", "share")
 
 

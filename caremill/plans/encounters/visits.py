@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caremill.functions import numbers, times
 from caremill.functions.base import or_default
 from caremill.functions.codes import classify
-from caremill.sources.codebook import Codebook
+from caremill.sources.codebook import Caption, Codebook
 
 # A service that is sent again gets a new id, but keeps its day, order and code.
 SERVICE_KEY = ("date(ts)", "order_no", "service_code")
@@ -49,4 +49,4 @@ def stated_age() -> Column:
 
 
 def with_visit_class(rows: DataFrame, codebook: Codebook) -> DataFrame:
-    return codebook.with_caption(rows, "service_code", "visit_class", "visit_class", OTHER_VISIT_CLASS)
+    return codebook.with_listed(rows, "service_code", visit_class=Caption("visit_class", OTHER_VISIT_CLASS))

@@ -20,11 +20,11 @@ from caremill.sources.parsing import text_fields
 from caremill.sources.schemas import MARKS
 from caremill.storage import Table, Warehouse
 
-# The 45 fields of a risk-mark line, by position. The last two are not in use.
+# The 45 fields of a risk-mark line, by position.
 MARK_FILE_FIELDS = (
     "id_type", "member_id", "last_name", "second_last_name", "first_name", "second_name", "sex", "phone", "age",
     "age_unit", "site_code", "site_name", "scheme", "pay_band", "provider_id", *MARKS[:4], "diabetes_since", *MARKS[4:],
-    "mobile", "address", "email", "birth_date", None, None,
+    "mobile", "address", "email", "birth_date", "unused_1", "unused_2",
 )
 
 MEMBER_MARKS = Table(
@@ -58,9 +58,10 @@ def load_member_marks(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL
     if not runs:
         return 0
     lines = delimited.read_lines(landed.in_month_folders(inputs.landed_files, "marks", runs.days), "UTF-8")
+    marks = delimited.parse_lines(lines, MARK_FILE_FIELDS, separator=";", quote="")
     lists = workbooks.read_workbooks(landed.in_month_folders(inputs.landed_files, "insulin", runs.days))
     with (
-        warehouse.screened(MEMBER_MARKS.name, delimited.parse_plain(lines, MARK_FILE_FIELDS, ";")) as records,
+        warehouse.screened(MEMBER_MARKS.name, marks) as records,
         warehouse.screened(MEMBER_MARKS.name, lists) as insulin_rows,
     ):
         return warehouse.append(MEMBER_MARKS, runs.take(member_marks(records, insulin_rows), "period"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caremill.functions import times
 from caremill.operators.joins import flag_matching, override
 from caremill.operators.picks import first_per_key, latest_first, nulls_last
-from caremill.sources.codebook import Codebook
+from caremill.sources.codebook import Caption, Codebook
 
 OTHER_CONDITION = "OTRAS PATOLOGIAS"
 
@@ -32,10 +32,11 @@ def attributed(lines: DataFrame, authorizations: DataFrame, encounters: DataFram
     """
     as_typed = lines.withColumns({"year": F.year("file_date"), "diagnosis": F.col("diagnosis_text")})
     ordered = override(as_typed, authorized_orders(authorizations), _ORDER_KEY).drop("year")
-    named = codebook.with_caption(ordered, "diagnosis", "icd10", "diagnosis_name")
-    grouped = codebook.with_caption(named, "diagnosis", "condition", "health_condition", OTHER_CONDITION)
+    named = codebook.with_listed(
+        ordered, "diagnosis", diagnosis_name=Caption("icd10"), health_condition=Caption("condition", OTHER_CONDITION)
+    )
     seen = encounters.withColumn("period", times.period_of("ts"))
-    return flag_matching(grouped, seen, ["period", "member_id", "provider_id"], "attended").withColumns(
+    return flag_matching(named, seen, ["period", "member_id", "provider_id"], "attended").withColumns(
         {
             "provider_name": F.upper("provider_name"),
             "diagnosis_name": F.coalesce("diagnosis_name", "diagnosis_text"),

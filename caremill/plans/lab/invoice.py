@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caremill.dates import ALL_DATES, Dates
@@ -16,6 +18,8 @@ from caremill.sources import landed, sheets
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 LAB_INVOICE = Table(
     "lab_invoice",
     """line_id bigint, period date, order_no string, authorization_no string, member_id string, sex string,
@@ -71,7 +75,11 @@ def load_lab_invoice(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = AL
 
         lines = pricing.billed_lines(runs.take(inputs.lab_lines, "file_date"))
         lines = attribution.attributed(lines, authorizations, encounters, codebook)
-        lines = pricing.priced(lines, charges, codebook)
+        unpriced = Observation()
+        lines = pricing.priced(lines, charges, codebook).observe(unpriced, F.count_if(F.col("price") == 0).alias("n"))
         lines = placement.placed(lines, inputs.members, attainment, inputs.feed_records, codebook, days)
         lines = with_ordering_provider(lines, inputs.staff, provider_roles)
-        return warehouse.append(LAB_INVOICE, with_typed_cells(lines))
+        written = warehouse.append(LAB_INVOICE, with_typed_cells(lines))
+    if written and unpriced.get["n"]:
+        log.warning("%s: %d lines have no price; their tests need a tariff", LAB_INVOICE.name, unpriced.get["n"])
+    return written

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from caremill.dates import ALL_DATES, Dates
 from caremill.functions import numbers, times
+from caremill.functions.base import once
 from caremill.operators.incremental import apply_corrections
 from caremill.operators.joins import drop_matching
 from caremill.operators.picks import last_per_key
 from caremill.plans.lab import pricing
 from caremill.plans.lab.invoice import LAB_INVOICE
 from caremill.runs import MONDAY, Daily, Runs, Weekly
-from caremill.sources import landed, parsing, rejects, workbooks
+from caremill.sources import landed, rejects, workbooks
 from caremill.sources.codebook import Codebook
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
@@ -42,9 +43,10 @@ CORRECTIONS_JOB = "lab_price_correction"
 
 def week_reports(lab_lines: DataFrame, codebook: Codebook, run_dates: Dates = ALL_DATES) -> DataFrame:
     """The priced lines of each Monday's report. It runs from Sunday to Sunday, so a Sunday's line is in two."""
-    entered = lab_lines.withColumn("entered_at", parsing.once(times.day_first_timestamp("entered_at")))
+    entered = lab_lines.withColumn("entered_at", once(times.day_first_timestamp("entered_at")))
     weekly = Runs.of(REVIEW_WEEK, run_dates).take(entered, "entered_at").withColumnRenamed("run_date", "report_date")
-    return pricing.with_tariff(weekly, codebook, "price").withColumn("birth_date", times.day_first_date("birth_date"))
+    at_tariff = codebook.with_listed(weekly, "test_code", price=pricing.TARIFF)
+    return at_tariff.withColumn("birth_date", times.day_first_date("birth_date"))
 
 
 def export_week(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES) -> int:
@@ -58,7 +60,7 @@ def load_line_prices(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = AL
     if not runs:
         return 0
     lines = pricing.billed_lines(runs.take(inputs.lab_lines, "file_date"))
-    at_tariff = pricing.with_tariff(lines, inputs.codebook, "price")
+    at_tariff = inputs.codebook.with_listed(lines, "test_code", price=pricing.TARIFF)
     return warehouse.append(LINE_PRICES, at_tariff.withColumn("corrected", F.lit(False)))
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremill.functions import numbers, text, times
-from caremill.functions.base import or_default
-from caremill.operators.joins import lookup, override
+from caremill.functions.base import once, or_default
+from caremill.operators.joins import override
 from caremill.sources import landed, sheets
-from caremill.sources.codebook import Codebook
+from caremill.sources.codebook import Amount, Caption, Codebook
 
 FOLDER = "allergens"
 
+TARIFF, COST, SECTION = Amount("tariff", default=0), Amount("test_cost"), Caption("test_cost")
+
 # The cells of a row of the billing workbook.
 LINE_CELLS = (
     "order_no", "authorization_no", "member_id", "sex", "birth_date", "age_text", "entered_at", "site",
@@ -30,33 +32,28 @@ def billed_lines(lab_lines: DataFrame) -> DataFrame:
     return lab_lines.dropna(how="all", subset=LINE_CELLS).withColumn("period", times.period_of("file_date"))
 
 
-def with_tariff(lines: DataFrame, codebook: Codebook, name: str = "tariff") -> DataFrame:
-    """Add the highest listed price of the line's test, or 0."""
-    tariffs = codebook.per_code("tariff", "test_code", F.max("amount").alias(name))
-    return lookup(lines, tariffs, "test_code", {name: 0})
-
-
 def read_allergen_sheets(files: DataFrame) -> DataFrame:
     return sheets.read_sheets(landed.under(files, FOLDER))
 
 
 def allergen_charges(allergen_sheets: DataFrame) -> DataFrame:
     """The ``total`` per month, order and test. An allergy panel is billed per allergen, on sheets kept by hand."""
-    charges = sheets.named_rows(allergen_sheets, ["order_no", "entered_on", "test_code", "amount"]).select(
+    rows = sheets.named_rows(allergen_sheets, ["order_no", "entered_on", "test_code", "amount"])
+    charge = F.struct(
         times.period_of(times.iso_date("entered_on")).alias("period"),
         text.null_if_in(text.strip_float_suffix("order_no"), ["", "nan"]).alias("order_no"),
         text.strip_float_suffix("test_code").alias("test_code"),
         or_default(numbers.signed_integer("amount"), 0).alias("amount"),
     )
-    return charges.dropna().groupBy("period", "order_no", "test_code").agg(F.sum("amount").alias("total"))
+    charges = rows.select(once(charge).alias("charge")).select("charge.*").dropna()
+    return charges.groupBy("period", "order_no", "test_code").agg(F.sum("amount").alias("total"))
 
 
 def priced(lines: DataFrame, charges: DataFrame, codebook: Codebook) -> DataFrame:
     """Add ``tariff``, ``price``, ``cost`` and ``section``. Allergen charges replace the price, but never the cost."""
-    cost, section = F.max("amount").alias("cost"), F.min("caption").alias("section")
-    costs = codebook.per_code("test_cost", "test_code", cost, section)
+    known = codebook.with_listed(lines, "test_code", tariff=TARIFF, cost=COST, section=SECTION)
     referred_out = F.col("test_code").isin(*REFERRED_OUT_TESTS)
-    listed = lookup(with_tariff(lines, codebook), costs, "test_code").withColumns(
+    listed = known.withColumns(
         {
             "price": F.col("tariff"),
             "cost": F.coalesce("cost", F.when(referred_out, F.col("tariff")).otherwise(0)),

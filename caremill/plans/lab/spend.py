@@ -9,7 +9,7 @@ from caremill.functions import times
 from caremill.functions.base import or_default
 from caremill.operators.joins import lookup
 from caremill.plans.encounters import visits
-from caremill.plans.lab.pricing import with_tariff
+from caremill.plans.lab.pricing import TARIFF
 from caremill.sources.codebook import Codebook
 
 NO_PROVIDER = ("", "0")
@@ -19,7 +19,7 @@ def by_provider(lab_lines: DataFrame, encounters: DataFrame, codebook: Codebook)
     """Monthly spend at tariff per ordering provider, per service they delivered and as a share of the month's."""
     keys = ["period", "provider_id"]
     ordered = lab_lines.where(~F.col("provider_id").isin(*NO_PROVIDER))
-    lines = with_tariff(ordered, codebook).withColumn("period", times.period_of("file_date"))
+    lines = codebook.with_listed(ordered, "test_code", tariff=TARIFF).withColumn("period", times.period_of("file_date"))
     spend = lines.groupBy(*keys).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_no").alias("order_count"),

@@ -62,7 +62,7 @@ def read_unpacked_rosters(archive_lines: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    return delimited.parse_quoted(lines, ROSTER_FIELDS).withColumn("birth_date", times.day_first_date("birth_date"))
+    return delimited.parse_lines(lines, ROSTER_FIELDS).withColumn("birth_date", times.day_first_date("birth_date"))
 
 
 def with_site_code(records: DataFrame, codebook: Codebook) -> DataFrame:

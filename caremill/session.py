@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+COMPILE_LONG_METHODS = "-XX:-DontCompileHugeMethods"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,8 +16,10 @@ SETTINGS = {
     # A hot key is worth splitting even when the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # The JVM never compiles a longer method to machine code, so such a stage is faster without fusing.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A chain of lookups is fused into one long method, which the JVM would otherwise only interpret.
+    "spark.executor.defaultJavaOptions": COMPILE_LONG_METHODS,
+    # A task holds a few months at most, so it can write them side by side instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes wide plans several times slower to build.

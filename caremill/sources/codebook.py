@@ -20,6 +20,31 @@ def with_all_sites(per_site: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_totals(per_site, keys, {"site_code": ALL_SITES})
 
 
+@dataclass(frozen=True)
+class Caption:
+    """A code's caption in a list; the smallest, if the code is listed more than once."""
+
+    list_name: str
+    default: str | None = None
+
+    def aggregate(self) -> Column:
+        return F.min(F.when(F.col("list_name") == self.list_name, F.col("caption")))
+
+
+@dataclass(frozen=True)
+class Amount:
+    """A code's amount in a list; the greatest, if the code is listed more than once."""
+
+    list_name: str
+    default: int | None = None
+
+    def aggregate(self) -> Column:
+        return F.max(F.when(F.col("list_name") == self.list_name, F.col("amount")))
+
+
+ListValue = Caption | Amount
+
+
 @dataclass(frozen=True)
 class Codebook:
     """A *main* site is one for which the insurer sends a roster. A code may repeat in a list.
@@ -58,16 +83,16 @@ class Codebook:
         codes = self.entries(*list_names).select(F.col("code").alias(column))
         return rows.join(self.side(codes), column, "left_semi")
 
-    def with_caption(
-        self, rows: DataFrame, column: str, list_name: str, alias: str, default: str | None = None
-    ) -> DataFrame:
-        """Add the smallest caption that the list has for ``column``."""
-        captions = self.per_code(list_name, column, F.min("caption").alias(alias))
-        return lookup(rows, captions, column, None if default is None else {alias: default})
+    def per_code(self, column: str, **values: ListValue) -> DataFrame:
+        """One row for each code, named ``column``, of the lists that ``values`` come from, ready to be joined."""
+        entries = self.entries(*(value.list_name for value in values.values()))
+        picked = (value.aggregate().alias(name) for name, value in values.items())
+        return self.side(entries.groupBy(F.col("code").alias(column)).agg(*picked))
 
-    def per_code(self, list_name: str, column: str, *aggregates: Column) -> DataFrame:
-        """A list reduced to one row per code, with the code under the name ``column``, ready to be joined."""
-        return self.side(self.entries(list_name).groupBy(F.col("code").alias(column)).agg(*aggregates))
+    def with_listed(self, rows: DataFrame, column: str, **values: ListValue) -> DataFrame:
+        """Add what any number of lists say about the code in ``column``, in a single join."""
+        defaults = {name: value.default for name, value in values.items() if value.default is not None}
+        return lookup(rows, self.per_code(column, **values), column, defaults)
 
     def _site_codes(self, main_only: bool) -> DataFrame:
         return (self.sites.where("is_main") if main_only else self.sites).select("site_code")

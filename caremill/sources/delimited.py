@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.functions.text import null_if_empty
+from caremill.functions.base import once
 from caremill.sources import landed, parsing, rejects
 
 
@@ -24,7 +24,7 @@ def read_lines(files: DataFrame, encoding: str, *, header: int = 0, trailer: int
     """
     kept = [name for name in files.columns if name != "file_bytes"]
     content = F.when(F.length("file_bytes") > 0, landed.decoded(encoding))
-    cut = files.select(*kept, parsing.once(split_lines(content)).alias("_lines"))
+    cut = files.select(*kept, once(split_lines(content)).alias("_lines"))
     body = F.slice("_lines", header + 1, F.greatest(F.array_size("_lines") - header - trailer, F.lit(0)))
     unreadable = F.array(F.lit(None).cast("string"))
     lines = cut.select(*kept, F.posexplode(F.coalesce(body, unreadable)).alias("_index", "line"))
@@ -32,21 +32,16 @@ def read_lines(files: DataFrame, encoding: str, *, header: int = 0, trailer: int
     return lines.select(*kept, line_no.alias("line_no"), "line")
 
 
-def parse_quoted(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Split comma-separated lines, which may use quotes, into the named text columns. Empty fields are null."""
-    parsed = lines.withColumn("_fields", parsing.once(parsing.csv_record("line", parsing.text_fields(names))))
-    values = {name: F.col("_fields")[name] for name in names}
-    return _records(parsed, values, parsing.parsed_well("_fields"))
+def parse_lines(lines: DataFrame, names: Sequence[str], separator: str = ",", quote: str = '"') -> DataFrame:
+    """Replace ``line`` by the named text columns and ``reject``. Empty fields are null and nothing is trimmed.
 
-
-def parse_plain(lines: DataFrame, names: Sequence[str | None], separator: str) -> DataFrame:
-    """Split unquoted lines into the named text columns; ``None`` skips a field. Empty fields are null."""
-    parsed = lines.withColumn("_fields", parsing.once(F.split("line", f"\\{separator}")))
-    values = {name: null_if_empty(F.get("_fields", index)) for index, name in enumerate(names) if name}
-    return _records(parsed, values, F.array_size("_fields") == len(names))
-
-
-def _records(parsed: DataFrame, values: dict[str, Column], well_formed: Column) -> DataFrame:
+    A quote inside a quoted field is doubled. An empty ``quote`` means that the file uses no quoting.
+    """
+    record = parsing.csv_record("line", parsing.text_fields(names), separator, quote)
+    well_formed = parsing.parsed_well("_record")
     reason = F.when(F.col("line").isNull(), rejects.UNREADABLE_FILE).when(~well_formed, "wrong number of fields")
-    marked = parsed.withColumns({**values, "reject": rejects.reject(reason, "file_path", "line_no", "line")})
-    return marked.drop("line", "_fields")
+    return lines.withColumn("_record", once(record)).select(
+        *(name for name in lines.columns if name != "line"),
+        *(f"_record.{name}" for name in names),
+        rejects.reject(reason, "file_path", "line_no", "line"),
+    )

@@ -12,20 +12,14 @@ from caremill.functions.base import ColumnOrName, as_column
 _UNPARSED = "_unparsed"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_BLANKS = " \t\r\n"
+# Beyond about this many fields the CSV parser fails the job, instead of marking the line as malformed.
+_MAX_SEPARATORS = 20_000
 
 
 def text_fields(names: Iterable[str]) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
-def once(parse: Column) -> Column:
-    """Evaluate a costly expression exactly once per row.
-
-    The optimiser copies an ordinary projection into every filter that uses it, but never copies a generator.
-    """
-    return F.explode(F.array(parse))
-
-
 def json_object(text: ColumnOrName, fields: str) -> Column:
     """Parse a JSON object with the DDL ``fields``. Test the result with :func:`parsed_well`."""
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": _UNPARSED}
@@ -37,11 +31,13 @@ def json_items(text: ColumnOrName) -> Column:
     return F.from_json(_if_enclosed(text, "[", "]"), "array<string>", _STRICT_JSON)
 
 
-def csv_record(line: ColumnOrName, fields: str) -> Column:
-    """Parse a comma-separated line with doubled quotes. It is :func:`parsed_well` only with exactly these fields."""
-    options = {"escape": '"', "columnNameOfCorruptRecord": _UNPARSED}
+def csv_record(line: ColumnOrName, fields: str, separator: str, quote: str) -> Column:
+    """Parse a delimited line. It is :func:`parsed_well` only with exactly the DDL ``fields``."""
+    options = {"sep": separator, "quote": quote, "escape": quote, "columnNameOfCorruptRecord": _UNPARSED}
     line = as_column(line)
-    return F.from_csv(F.when(line != "", line), f"{fields}, {_UNPARSED} string", options)
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
+    within_reach = (F.octet_length(line) < _MAX_SEPARATORS) | (separators < _MAX_SEPARATORS)
+    return F.from_csv(F.when((line != "") & within_reach, line), f"{fields}, {_UNPARSED} string", options)
 
 
 def parsed_well(record: str) -> Column:

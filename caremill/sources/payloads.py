@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremill.functions.base import once
 from caremill.sources import parsing, rejects
 
 FieldReader = Callable[[Column], Column]
@@ -28,7 +29,7 @@ class Payload:
     def parse(self, feed_records: DataFrame) -> DataFrame:
         """``record_id``, the typed fields and ``reject`` for every record of the feed."""
         record = parsing.json_object("payload", parsing.text_fields(self.fields))
-        parsed = feed_records.where(F.col("feed") == self.feed).withColumn("_record", parsing.once(record))
+        parsed = feed_records.where(F.col("feed") == self.feed).withColumn("_record", once(record))
         typed = parsed.withColumns({name: read(F.col("_record")[name]) for name, read in self.fields.items()})
         reason = F.coalesce(
             F.when(~parsing.parsed_well("_record"), "not a JSON object"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremill.functions import text
-from caremill.functions.base import or_default
+from caremill.functions.base import once, or_default
 from caremill.sources import landed, parsing, rejects
 
 SHEET_FIELDS = "columns array<string>, rows array<array<string>>"
@@ -16,7 +16,7 @@ SHEET_FIELDS = "columns array<string>, rows array<array<string>>"
 
 def read_sheets(files: DataFrame) -> DataFrame:
     """One row per file: ``file_path``, ``columns``, ``rows`` and ``reject``. An error payload is rejected."""
-    sheet = parsing.once(parsing.json_object(landed.decoded(), SHEET_FIELDS))
+    sheet = once(parsing.json_object(landed.decoded(), SHEET_FIELDS))
     parsed = files.select("file_path", sheet.alias("_sheet"))
     columns, rows = F.col("_sheet.columns"), F.col("_sheet.rows")
     readable = parsing.parsed_well("_sheet") & columns.isNotNull() & rows.isNotNull()
@@ -62,14 +62,14 @@ def _numbered_rows(sheets: DataFrame, carried: str) -> DataFrame:
 
 def read_listings(files: DataFrame) -> DataFrame:
     """One row per file that should hold a JSON array: ``file_path``, ``items`` and ``reject``."""
-    items = parsing.once(parsing.json_items(landed.decoded())).alias("items")
+    items = once(parsing.json_items(landed.decoded())).alias("items")
     return files.select("file_path", items).select("*", rejects.reject_file(F.col("items").isNull()))
 
 
 def listed_objects(listings: DataFrame, names: Sequence[str]) -> DataFrame:
     """``file_path``, ``position`` from 1 and the named text fields of each object in the listings."""
     items = listings.select("file_path", F.posexplode("items").alias("_index", "_item"))
-    parsed = items.withColumn("_object", parsing.once(parsing.json_object("_item", parsing.text_fields(names))))
+    parsed = items.withColumn("_object", once(parsing.json_object("_item", parsing.text_fields(names))))
     fields = (F.col("_object")[name].alias(name) for name in names)
     return parsed.where(parsing.parsed_well("_object")).select(
         "file_path", (F.col("_index") + 1).alias("position"), *fields

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from caremill.functions.base import once
 from caremill.operators.joins import lookup
 from caremill.sources import landed, rejects, unzipping
 
@@ -50,9 +51,7 @@ def by_header(
     headers = rows.where(F.col("row_no") == HEADER_ROW).select(*tab, F.transform("cells", normalise).alias("_names"))
     indexes = F.transform(F.lit(list(names)), lambda name: (F.array_position("_names", name) - 1).cast("int"))
     located = lookup(rows.where(F.col("row_no") > HEADER_ROW), headers.select(*tab, indexes.alias("_indexes")), tab)
-
-    def cell(place: int) -> Column:
-        index = F.col("_indexes")[place]
-        return F.when(index >= 0, F.get("cells", index)).otherwise(missing)
-
-    return located.select("file_path", "row_no", *(cell(place).alias(name) for place, name in enumerate(names)))
+    known = F.coalesce("_indexes", F.array_repeat(F.lit(-1), len(names)))
+    picked = F.transform(known, lambda index: F.when(index >= 0, F.get("cells", index)).otherwise(missing))
+    values = (F.col("_picked")[place].alias(name) for place, name in enumerate(names))
+    return located.withColumn("_picked", once(picked)).select("file_path", "row_no", *values)

@@ -100,7 +100,9 @@ def raw_workbook(tabs: dict[str, str], shared_items: str = "") -> bytes:
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     listed = "".join(f'<sheet name="{name}" r:id="t{number}"/>' for number, name in enumerate(tabs))
-    links = "".join(f'<Relationship Id="t{n}" Type="{kinds}/worksheet" Target="/xl/t{n}.xml"/>' for n in range(len(tabs)))
+    links = "".join(
+        f'<Relationship Id="t{n}" Type="{kinds}/worksheet" Target="/xl/t{n}.xml"/>' for n in range(len(tabs))
+    )
     links += f'<Relationship Id="s" Type="{kinds}/sharedStrings" Target="strings.xml"/>'
     return archive(
         ("xl/workbook.xml", f'<workbook {main} xmlns:r="{kinds}"><sheets>{listed}</sheets></workbook>'),

@@ -66,9 +66,13 @@ def test_publishing_to_a_database_resumes_after_a_failed_write(spark, small_data
 
 def test_the_next_month_replaces_registries_and_adds_only_new_periods(warehouse):
     visit = {"site_code": "1", "service_code": "70302", "provider_name": "ÑUÑO", "member_id": "june"}
-    members = [{"period": JUNE, "member_id": "june", "diabetes": 1}, {"period": JULY, "member_id": "july", "diabetes": 1}]
+    members = [
+        {"period": JUNE, "member_id": "june", "diabetes": 1},
+        {"period": JULY, "member_id": "july", "diabetes": 1},
+    ]
     lists = [{"list_name": "diabetes_visit", "code": "70302"}]
-    for run_date, visited in ((RUN_DATE, ["2024-06-03"]), (day("2024-08-05"), ["2024-06-03", "2024-06-04", "2024-07-20"])):
+    known_by = {RUN_DATE: ["2024-06-03"], day("2024-08-05"): ["2024-06-03", "2024-06-04", "2024-07-20"]}
+    for run_date, visited in known_by.items():
         encounters = [visit | {"ts": at(moment)} for moment in visited]
         month = publish.Month(inputs_of(members=members, encounters=encounters, code_lists=lists), run_date)
         for table in (publish.SCREENING, publish.UTILIZATION):

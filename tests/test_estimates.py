@@ -67,7 +67,8 @@ def test_risk_scores_do_not_look_into_the_scored_quarter(spark, data_dir, wareho
         hospital_events=full.hospital_events.where("coalesce(admitted_at, authorized_at) < '2024-04-01'"),
     )
     with_future, without = (
-        dict(hospital_risk.rank_members(inputs, warehouse, MARCH).drop("had_event").collect()) for inputs in (full, blind)
+        dict(hospital_risk.rank_members(inputs, warehouse, MARCH).drop("had_event").collect())
+        for inputs in (full, blind)
     )
     assert with_future == pytest.approx(without)
 
@@ -80,8 +81,8 @@ def test_a_member_is_scored_even_with_nothing_to_learn_from(warehouse):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_demand_forecast_beats_the_flat_baseline(spark, data_root, scale):
-    tables = duck(str(data_root / scale))
-    counts = {r[:2]: r[2] for r in tables.sql("SELECT site_code, ts::DATE, count(*) FROM encounters GROUP BY ALL").fetchall()}
+    daily = duck(str(data_root / scale)).sql("SELECT site_code, ts::DATE, count(*) FROM encounters GROUP BY ALL")
+    counts = {row[:2]: row[2] for row in daily.fetchall()}
     forecasts = queries.visit_demand_forecast(spark, str(data_root / scale)).collect()
     assert len({row[:2] for row in forecasts}) == len(forecasts) == 5 * 30
     assert all(row.actual == counts.get(row[:2], 0) and row.forecast >= 0 for row in forecasts)

@@ -65,7 +65,7 @@ def test_the_audit_borrows_last_months_roster_until_its_own_arrives(warehouse):
 
 
 def test_only_the_rosters_that_a_range_can_use_are_read(spark):
-    members = inputs_of(members=[row for period in (day("2024-01-15"), APRIL, JUNE) for row in listings(period, "1")]).members
+    members = inputs_of(members=[{"period": period} for period in (day("2024-01-15"), APRIL, JUNE)]).members
     assert snapshots.rosters_in_force(members, DateRange(day("2024-05-02"), day("2024-06-01"))) == [APRIL, JUNE]
     assert snapshots.rosters_in_force(members, DateRange.of(day("2023-12-31"))) == []
 

@@ -20,7 +20,9 @@ def evaluate(function, values: list, data_type: str = "string") -> list:
 
 
 TEXT_CASES = {
-    numbers.digits: {"42": 42, "007": 7, "nul": None, "-1": None, "4.0": None, " 37": None, "5\n": None, "9" * 10: None},
+    numbers.digits: {
+        "42": 42, "007": 7, "nul": None, "-1": None, "4.0": None, " 37": None, "5\n": None, "9" * 10: None,
+    },
     numbers.digits_within: {"34 Años": 34, "39A": 39, "1 y 2": 12, "Años": None, "9" * 10: None, "٣": None},
     numbers.signed_integer: {"-5": -5, "+5": 5, "5.0": None, "": None},
     numbers.grouped_integer: {"1.234.567": 1234567, "-8.000": -8000, "#REF!": None},
@@ -37,7 +39,9 @@ TEXT_CASES = {
         "2024-02-29": day("2024-02-29"), "2023-02-29": None, "0000-00-00": None, "0000-01-01": None, "2024-2-1": None,
         "2024-02-01 10:00:00": None,
     },
-    times.iso_timestamp: {"2023-09-03 00:30:00": at("2023-09-03 00:30"), "2024-02-01": None, "2024-02-01 24:00:00": None},
+    times.iso_timestamp: {
+        "2023-09-03 00:30:00": at("2023-09-03 00:30"), "2024-02-01": None, "2024-02-01 24:00:00": None,
+    },
     times.day_first_date: {"1/2/2024": day("2024-02-01"), "31/02/2024": None, "1985-03-04": None, "1/2/24": None},
     times.day_first_timestamp: {"3/9/2023 00:30:00": at("2023-09-03 00:30"), "3/9/2023": None},
     times.workbook_date: {

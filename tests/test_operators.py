@@ -65,7 +65,8 @@ def test_totals_and_zero_rows():
     assert rows_of(totals.for_every_value(detail, ["month"], "site", sites, "ALL")) == bag(
         [(1, "a", 2), (1, "b", 0), (1, "ALL", 2), (2, "a", 0), (2, "b", 0), (2, "ALL", 0)]
     )
-    assert rows_of(totals.for_every_value(detail.drop("month").limit(0), [], "site", sites)) == bag([("a", 0), ("b", 0)])
+    nothing = detail.drop("month").limit(0)
+    assert rows_of(totals.for_every_value(nothing, [], "site", sites)) == bag([("a", 0), ("b", 0)])
 
 
 def test_stacked_tables_keep_their_origin():
@@ -109,8 +110,8 @@ def test_key_checks_equal_loading_run_by_run(seed):
 @pytest.mark.parametrize("seed", range(3))
 def test_first_arrivals_equal_a_walk_over_the_rows(seed):
     chance = random.Random(seed)
-    start = at("2024-01-25")
-    rows = [(start + timedelta(hours=12 * chance.randrange(300)), n, chance.choice(["a", "b", None])) for n in range(200)]
+    start, keys = at("2024-01-25"), ["a", "b", None]
+    rows = [(start + timedelta(hours=12 * chance.randrange(300)), n, chance.choice(keys)) for n in range(200)]
     history = [(at("2024-01-20"), -1, "a")]
     passed = []
     for row in sorted(rows):

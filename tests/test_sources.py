@@ -58,10 +58,10 @@ def test_roster_files_lose_header_and_trailers_and_set_bad_lines_aside():
 
 
 def test_plain_lines_need_exactly_their_fields_and_valid_text():
-    files = files_of({"a": 'x;"ñ;z\n;;\nx;y\n'.encode(), "b": b"x;y;\xc3"})
-    parsed = delimited.parse_plain(delimited.read_lines(files, "UTF-8"), ["p", "q", None], ";")
-    assert rows_of(accepted(parsed), "line_no", "p", "q") == bag([(1, "x", '"ñ'), (2, None, None)])
-    assert rows_of(rejected(parsed), "source", "position") == bag([("a", 3), ("b", None)])
+    files = files_of({"a": 'x\\;"ñ;z\n;;\nx;y\n'.encode(), "b": b"x;y;\xc3", "c": b";" * 30_000 + b"\n \n"})
+    parsed = delimited.parse_lines(delimited.read_lines(files, "UTF-8"), ["p", "q", "r"], separator=";", quote="")
+    assert rows_of(accepted(parsed), "line_no", "p", "q") == bag([(1, "x\\", '"ñ'), (2, None, None)])
+    assert rows_of(rejected(parsed), "source", "position") == bag([("a", 3), ("b", None), ("c", 1), ("c", 2)])
 
 
 def test_sheet_columns_are_found_by_name():
@@ -70,7 +70,9 @@ def test_sheet_columns_are_found_by_name():
     parsed = sheets.read_sheets(files_of(files))
     assert values_of(rejected(parsed), "source") == ["cut", "error", "latin", "null"]
     named = sheets.named_rows(accepted(parsed), {"a": "A - Año", "b": "B", "c": "absent"})
-    assert rows_of(named.drop("file_path")) == bag([(1, "a1", "b1", None), (2, None, "b2", None), (3, None, None, None)])
+    assert rows_of(named.drop("file_path")) == bag(
+        [(1, "a1", "b1", None), (2, None, "b2", None), (3, None, None, None)]
+    )
     first_row = sheets.cells(accepted(parsed)).where("row_no = 1")
     assert rows_of(first_row, "column_no", "column_name", "cell") == bag([(1, "b", "b1"), (2, "a_ano", "a1")])
 
@@ -82,7 +84,11 @@ def test_listings_must_be_arrays_and_skip_items_that_are_no_objects():
 
 
 def test_workbook_cells_are_exact_text():
-    shared = "<si><t> a &amp; b </t></si><si><r><t>ri</t></r><r><t>ch_x000D_</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    shared = (
+        "<si><t> a &amp; b </t></si>"
+        "<si><r><t>ri</t></r><r><t>ch_x000D_</t></r><rPh><t>hint</t></rPh></si>"
+        "<si><t/></si>"
+    )
     rows = (
         '<row r="1"><c r="B1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c><c r="D1" t="s"><v>2</v></c></row>'
         '<row r="2"><c r="A2"/></row>'
@@ -123,14 +129,17 @@ def test_archive_lines():
     flipped[150] ^= 1
     parsed = archives.read_archives(files_of({"good": good, "flipped": bytes(flipped), "empty": b"", "null": None}))
     lines = archives.entry_lines(accepted(parsed), "ISO-8859-1")
-    assert rows_of(lines, "entry", "line_no", "line") == bag([("a", 1, "ñ"), ("a", 2, ""), ("a", 3, "x\ry"), ("b", 1, "end")])
+    assert rows_of(lines, "entry", "line_no", "line") == bag(
+        [("a", 1, "ñ"), ("a", 2, ""), ("a", 3, "x\ry"), ("b", 1, "end")]
+    )
     assert values_of(rejected(parsed), "source") == ["empty", "flipped", "null"]
 
 
 def test_line_numbers_run_on_across_the_blocks_of_a_large_entry():
     numbers = range(1, unzipping.BLOCK_BYTES // 3)
     parsed = archives.read_archives(files_of({"big": archive(("a", "".join(f"{n}\r\n" for n in numbers)))}))
-    assert rows_of(archives.entry_lines(accepted(parsed), "UTF-8"), "line_no", "line") == bag((n, str(n)) for n in numbers)
+    lines = archives.entry_lines(accepted(parsed), "UTF-8")
+    assert rows_of(lines, "line_no", "line") == bag((n, str(n)) for n in numbers)
 
 
 def test_a_folder_tree_serves_as_landed_files(spark, tmp_path):
