@@ -13,6 +13,7 @@ from caremill.plans.closes import jobs as closes
 from caremill.plans.dental import facts as dental
 from caremill.plans.encounters import audit, facts, referrals
 from caremill.plans.feeds import catch_up, clinical, files, systems
+from caremill.plans.forecasts import demand, hospital_risk
 from caremill.plans.intake import completeness, mail
 from caremill.plans.lab import followup, invoice, price_review
 from caremill.plans.maternal import family_planning, prenatal
@@ -23,7 +24,6 @@ from caremill.sources import landed
 from caremill.sources.inputs import Inputs
 from caremill.storage import JdbcStore, Warehouse
 
-# These take one date or a range. A monthly job among them takes each month that a date falls in.
 RANGE_JOBS: dict[str, Job] = {
     "daily_close": closes.close_day,
     "feed_encounters": clinical.ENCOUNTERS.load,
@@ -37,7 +37,7 @@ RANGE_JOBS: dict[str, Job] = {
     "feed_payments": systems.load_payments,
     "feed_invoices": systems.INVOICES.load,
     "feed_imaging_star": systems.load_imaging_star,
-    "feed_sick_leave": systems.SICK_LEAVE.load,
+    "feed_sick_leave": systems.load_sick_leave,
     "feed_member_marks": files.load_member_marks,
     "feed_member_history": files.MEMBER_HISTORY.load,
     "feed_appointments": files.APPOINTMENTS.load,
@@ -64,7 +64,6 @@ RANGE_JOBS: dict[str, Job] = {
     "diabetic_cohorts": cohort_files.save_cohorts,
 }
 
-# These take the one day on which they run, except new_member_bands, which takes a day of the month it counts.
 SINGLE_DATE_JOBS: dict[str, Job] = {
     "monthly_close": closes.close_month,
     "feed_staff": clinical.refresh_staff,
@@ -74,6 +73,8 @@ SINGLE_DATE_JOBS: dict[str, Job] = {
     "prenatal_ratio": prenatal.load_ratio,
     "family_planning_cohort": family_planning.load_cohort,
     "chronic_care": publish.publish_chronic_care,
+    "hospital_risk": hospital_risk.rank_members,
+    "visit_forecast": demand.forecast_month,
 }
 
 JOBS = RANGE_JOBS | SINGLE_DATE_JOBS

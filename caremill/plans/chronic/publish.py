@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caremill.concurrency import map_together
 from caremill.dates import reporting_period
+from caremill.operators.caching import cached
 from caremill.operators.joins import drop_matching
 from caremill.plans.chronic import diabetes, hypertension, screening, utilization
 from caremill.plans.chronic.cohort_files import DIABETIC_COHORT
@@ -22,7 +23,6 @@ from caremill.runs import Monthly
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
 from caremill.storage.exports import Export
-from caremill.storage.warehouse import cached
 
 
 def _table(name: str, columns: str, counts: str = "") -> Table:

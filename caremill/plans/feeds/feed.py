@@ -14,6 +14,8 @@ from caremill.runs import Runs
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -30,7 +32,7 @@ class Feed:
     table: Table
     source: Callable[[Inputs, DateRange], DataFrame]
     time: str
-    shape: Callable[[DataFrame], DataFrame] | None = None
+    shape: Transform | None = None
     key: tuple[str, ...] = ()
     memory_months: int | None = None
     turn: str = "run_date"

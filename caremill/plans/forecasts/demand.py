@@ -6,17 +6,31 @@ growth; the pattern from a longer span and from all sites together, since a smal
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.dates import DateRange, add_days, month_end, month_start
+from caremill.dates import DateRange, add_days, month_end, month_start, period_of
 from caremill.functions.base import or_default
+from caremill.plans.forecasts import quality
+from caremill.runs import Monthly
 from caremill.sources.codebook import Codebook
-
-log = logging.getLogger(__name__)
+from caremill.sources.inputs import Inputs
+from caremill.storage import Table, Warehouse
+
+VISIT_FORECAST = Table(
+    "visit_forecast",
+    "period date, site_code string, visit_date date, actual bigint, forecast double, baseline double",
+    Monthly(),
+    partition_by="period",
+)
+FORECAST_QUALITY = Table(
+    "visit_forecast_quality",
+    "period date, forecast_error double, baseline_error double",
+    Monthly(),
+    partition_by="period",
+)
 
 PATTERN_WEEKS = 26
 LEVEL_WEEKS = 8
@@ -60,10 +74,12 @@ def forecast(daily: DataFrame, codebook: Codebook, period: date) -> DataFrame:
     )
 
 
-def report_errors(forecasts: DataFrame) -> Row:
-    """Log and return the total absolute error of the ``forecast`` and of the ``baseline``."""
-    errors = forecasts.agg(
-        *(or_default(F.sum(F.abs(F.col(name) - F.col("actual"))), 0.0).alias(name) for name in ("forecast", "baseline"))
-    ).first()
-    log.info("visit demand: total absolute error %.1f, against %.1f for the flat baseline", *errors)
-    return errors
+def forecast_month(inputs: Inputs, warehouse: Warehouse, period: date) -> int:
+    """Store the month's forecast, and its total absolute error so far beside that of the baseline."""
+    period = period_of(period)
+    with warehouse.staging_table(daily_services(inputs.encounters, inputs.codebook, period)) as (daily, _):
+        written = warehouse.replace_period(VISIT_FORECAST, forecast(daily, inputs.codebook, period), period)
+    stored = warehouse.read(VISIT_FORECAST).where(F.col("period") == period)
+    errors = (F.sum(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in ("forecast", "baseline"))
+    quality.report(warehouse, FORECAST_QUALITY, period, **stored.agg(*errors).first().asDict())
+    return written

@@ -6,7 +6,6 @@ predictors are age, sex, the insurer's risk marks and the use of clinics and hos
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,15 +14,20 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.dates import DateRange, add_months, month_end, month_start
+from caremill.dates import DateRange, add_months, month_end, month_start, period_of
 from caremill.functions.base import flag, or_default
+from caremill.operators.caching import cached
+from caremill.plans.forecasts import quality
 from caremill.plans.population.snapshots import roster_of
+from caremill.runs import Monthly
 from caremill.sources.inputs import Inputs
 from caremill.sources.schemas import MARKS
-from caremill.storage import Warehouse
-from caremill.storage.warehouse import cached
+from caremill.storage import Table, Warehouse
 
-log = logging.getLogger(__name__)
+HOSPITAL_RISK = Table(
+    "hospital_risk", "period date, member_id string, had_event int, risk double", Monthly(), partition_by="period"
+)
+RISK_QUALITY = Table("hospital_risk_quality", "period date, area_under_roc double", Monthly(), partition_by="period")
 
 HORIZON_MONTHS = 3
 HISTORY_MONTHS = 6
@@ -80,20 +84,20 @@ def score(model: LogisticRegressionModel, members: DataFrame) -> DataFrame:
     return model.transform(_vectorised(members)).select("member_id", "had_event", risk)
 
 
-def report_quality(scored: DataFrame) -> float | None:
-    """Log and return the area under the ROC curve; none while only one outcome has been seen."""
+def area_under_roc(scored: DataFrame) -> float | None:
+    """How well the risks rank the outcomes; none while the quarter shows only one of them."""
     if scored.select("had_event").distinct().count() < 2:
-        log.info("hospital risk: the scored quarter does not show both outcomes yet")
         return None
-    area = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="had_event").evaluate(scored)
-    log.info("hospital risk: held-out area under the ROC curve %.3f", area)
-    return area
+    return BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="had_event").evaluate(scored)
 
 
-def rank_members(inputs: Inputs, warehouse: Warehouse, period: date) -> DataFrame:
-    """Train on the quarter that ends with the period, save the model, and score the period's members with it."""
+def rank_members(inputs: Inputs, warehouse: Warehouse, period: date) -> int:
+    """Train on the quarter that ends with the period, save the model, and store its scores of the period's members."""
+    period = period_of(period)
     path = f"{warehouse.root.uri}/models/hospital_risk/{period}"
     train(examples(inputs, add_months(period, -HORIZON_MONTHS))).write().overwrite().save(path)
-    scored, _ = warehouse.save(score(LogisticRegressionModel.load(path), examples(inputs, period)))
-    report_quality(scored)
-    return scored
+    scored = score(LogisticRegressionModel.load(path), examples(inputs, period))
+    written = warehouse.replace_period(HOSPITAL_RISK, scored, period)
+    held_out = warehouse.read(HOSPITAL_RISK).where(F.col("period") == period)
+    quality.report(warehouse, RISK_QUALITY, period, area_under_roc=area_under_roc(held_out))
+    return written

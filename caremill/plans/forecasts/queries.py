@@ -8,21 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caremill.dates import add_months, reporting_period
 from caremill.plans.forecasts import demand, hospital_risk
-from caremill.plans.scratch import DEFAULT_RUN_DATE
-from caremill.sources.inputs import Inputs
-from caremill.storage import Warehouse
+from caremill.plans.scratch import DEFAULT_RUN_DATE, run
 
 
 def hospital_risk_model(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each member's predicted risk of a hospital event in the quarter just ended, beside what happened."""
     period = add_months(reporting_period(run_date), -hospital_risk.HORIZON_MONTHS)
-    return hospital_risk.rank_members(Inputs(spark, data_dir), Warehouse.scratch(spark), period)
+    return run(hospital_risk.rank_members, spark, data_dir, period).read(hospital_risk.HOSPITAL_RISK).drop("period")
 
 
 def visit_demand_forecast(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The forecast of daily services per main site for the month just ended, beside the actual counts."""
-    inputs, period = Inputs(spark, data_dir), reporting_period(run_date)
-    daily, _ = Warehouse.scratch(spark).save(demand.daily_services(inputs.encounters, inputs.codebook, period))
-    forecasts = demand.forecast(daily, inputs.codebook, period)
-    demand.report_errors(forecasts)
-    return forecasts.drop("baseline")
+    warehouse = run(demand.forecast_month, spark, data_dir, reporting_period(run_date))
+    return warehouse.read(demand.VISIT_FORECAST).drop("period", "baseline")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caremill.dates import ALL_DATES, Dates
 from caremill.functions import times
+from caremill.operators.caching import cached
 from caremill.operators.incremental import earliest_wins
 from caremill.operators.joins import drop_matching
 from caremill.operators.picks import first_per_key
@@ -14,7 +15,6 @@ from caremill.sources import landed, sheets
 from caremill.sources.codebook import Codebook
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
-from caremill.storage.warehouse import cached
 
 DETECTIONS = Table(
     "expected_deliveries",

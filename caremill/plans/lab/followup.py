@@ -45,19 +45,28 @@ def reportable_results(lab_results: DataFrame, pathologies: Sequence[str]) -> Da
     return results.withColumn("report_date", F.to_date("validated_at"))
 
 
-def in_house_orders(lab_lines: DataFrame, staff: DataFrame) -> DataFrame:
-    """One row per authorization, member and in-house provider, with the days it was billed on.
+def reachable_orders(lab_lines: DataFrame, members: DataFrame, staff: DataFrame, days: DateRange) -> DataFrame:
+    """Per report ``month`` and authorization: each enrolled member and in-house provider, and the days billed.
 
-    An order has a line per test and a result per value. Reducing the lines first keeps the join from pairing every
-    line with every result, only for the pairs to be thrown away again.
+    An order has a line per test and a result per value. Reducing and filtering the lines first, and keying them by
+    the two months whose reports can use them, keeps the join from making pairs that would only be thrown away.
     """
-    orders = lab_lines.groupBy("authorization_no", "member_id", "provider_id").agg(
-        F.collect_set("file_date").alias("billed_on")
+    billed = lab_lines.where(days.map(lambda day: add_months(day, -1), lambda day: day).covers("file_date"))
+    own_month = times.period_of("file_date")
+    orders = (
+        billed.withColumn("month", F.explode(F.array(own_month, F.add_months(own_month, 1))))
+        .where(days.whole_months().covers("month"))
+        .groupBy("month", "authorization_no", "member_id", "provider_id")
+        .agg(F.collect_set("file_date").alias("billed_on"))
     )
-    reachable = F.when(F.col("provider_state") == ACTIVE_STATE, F.col("provider_email")).alias("provider_email")
+    work_email = F.when(F.col("provider_state") == ACTIVE_STATE, F.col("provider_email")).alias("provider_email")
     in_house = profiles(staff).where(F.col("provider_site") != EXTERNAL)
-    contacts = in_house.select("provider_id", "provider_site", "provider_title", reachable)
-    return splittable_join(orders, contacts, "provider_id", "inner")
+    providers = in_house.select("provider_id", "provider_site", "provider_title", work_email)
+    periods = snapshots.rosters_in_force(members, days)
+    listings = snapshots.current_listings(members.where(is_one_of("period", periods)), ["mobile", "email"])
+    staffed = splittable_join(orders, providers, "provider_id", "inner")
+    dated = staffed.withColumn("period", snapshots.roster_in_force(periods, F.col("month")))
+    return splittable_join(dated, listings.withColumn("email", F.upper("email")), ["period", "member_id"], "inner")
 
 
 def reports(
@@ -70,15 +79,11 @@ def reports(
 ) -> DataFrame:
     """The results validated on ``days`` that an in-house provider ordered, within a month, for an enrolled member."""
     results = reportable_results(lab_results.where(days.covers("validated_at")), pathologies)
-    billed = lab_lines.where(days.map(lambda day: add_months(day, -1), lambda day: day).covers("file_date"))
-    ordered = splittable_join(results, in_house_orders(billed, staff), "authorization_no", "inner").where(
-        F.exists("billed_on", lambda day: day.between(F.add_months("report_date", -1), F.col("report_date")))
-    )
-    periods = snapshots.rosters_in_force(members, days)
-    listings = snapshots.current_listings(members.where(F.col("period").isin(periods)), ["mobile", "email"])
-    dated = ordered.withColumn("period", snapshots.roster_in_force(periods, times.period_of("report_date")))
-    enrolled = splittable_join(dated, listings, ["period", "member_id"], "inner")
-    return enrolled.withColumn("email", F.upper("email")).select(*FOLLOWUP_REPORT.schema.names)
+    monthly = results.withColumn("month", times.period_of("report_date"))
+    orders = reachable_orders(lab_lines, members, staff, days)
+    recently = F.exists("billed_on", lambda day: day.between(F.add_months("report_date", -1), F.col("report_date")))
+    matched = splittable_join(monthly, orders, ["month", "authorization_no"], "inner").where(recently)
+    return matched.select(*FOLLOWUP_REPORT.schema.names)
 
 
 def export_reports(

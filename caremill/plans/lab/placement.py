@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.dates import ALL_DATES, DateRange
+from caremill.dates import ALL_DATES, DateRange, is_one_of
 from caremill.functions.numbers import decimal_number
 from caremill.operators.joins import broadcast_if_small, lookup, override
 from caremill.operators.picks import last_per_key
@@ -32,7 +32,7 @@ def with_enrolment(lines: DataFrame, members: DataFrame, codebook: Codebook, day
     ``days`` bounds the lines' dates, so that only the rosters they can use are read.
     """
     periods = snapshots.rosters_in_force(members, days)
-    rosters = members.where(F.col("period").isin(periods))
+    rosters = members.where(is_one_of("period", periods))
     dated = lines.withColumn("roster_period", snapshots.roster_in_force(periods, F.col("period")))
     listings = snapshots.current_listings(rosters, ["site_code"]).withColumnRenamed("period", "roster_period")
     enrolled = codebook.with_site(lookup(dated, listings, ["roster_period", "member_id"]), "site_name")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.dates import ALL_DATES, DateRange, add_months, period_of
+from caremill.dates import ALL_DATES, DateRange, add_months, is_one_of, period_of
 from caremill.functions.base import or_default
 from caremill.operators.picks import last_per_key
 
@@ -54,7 +54,7 @@ def churn(members: DataFrame) -> DataFrame:
     periods = roster_periods(members)
     compared = [period for period in periods if add_months(period, -1) in periods]
     listings = members.where(F.col("member_id").isNotNull()).withColumn("lag", F.explode(F.lit([0, 1])))
-    aligned = listings.withColumn("period", F.add_months("period", "lag")).where(F.col("period").isin(compared))
+    aligned = listings.withColumn("period", F.add_months("period", "lag")).where(is_one_of("period", compared))
 
     def site_at(lag: int) -> Column:
         return F.max_by(or_default("site_code", UNKNOWN_SITE), F.when(F.col("lag") == lag, F.col("row_id")))

@@ -15,7 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot key is worth splitting even when the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A chain of lookups is fused into one long method, which the JVM would otherwise only interpret.
     "spark.executor.defaultJavaOptions": COMPILE_LONG_METHODS,
     # A task holds a few months at most, so it can write them side by side instead of sorting its rows first.

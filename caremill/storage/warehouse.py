@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from caremill.dates import Dates
 from caremill.functions.base import any_of
+from caremill.operators.caching import cached
 from caremill.operators.incremental import new_keys
 from caremill.operators.stacking import stack
 from caremill.runs import Runs
@@ -100,6 +101,10 @@ class Warehouse:
         """Replace the warehouse partitions that ``rows``, each with its ``run_date``, fall in. Nothing is logged."""
         return self.primary.overwrite(table, table.clustered(rows).withColumn("load_no", F.lit(REPLACED)))
 
+    def replace_period(self, table: Table, rows: DataFrame, period: date) -> int:
+        """:meth:`replace_partitions` with rows that all belong to one period."""
+        return self.replace_partitions(table, rows.withColumns({"period": F.lit(period), "run_date": F.lit(period)}))
+
     def update(self, table: Table, edit: Callable[[DataFrame], DataFrame], marker: str | None = None) -> int:
         """Change rows of a partitioned table in both stores, and return how many changed.
 
@@ -230,13 +235,3 @@ def _write_and_read(rows: DataFrame, folder: Folder) -> tuple[DataFrame, int]:
 
 def _rejects_table(job: str) -> Table:
     return Table(job, rejects.COLUMNS)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the block. Their lineage stays, so a lost executor only costs a recompute."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

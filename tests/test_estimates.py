@@ -12,7 +12,7 @@ from caremill.crosscheck import statement
 from caremill.plans.encounters.queries import approx_members_served
 from caremill.plans.forecasts import demand, hospital_risk, queries
 from caremill.plans.lab.queries import approx_lab_turnaround
-from tests.support import day, duck, inputs_of, rows_of, values_of
+from tests.support import bag, day, duck, inputs_of, rows_of, values_of
 
 MARCH, JUNE = day("2024-03-15"), day("2024-06-15")
 
@@ -58,7 +58,7 @@ def test_the_risk_model_beats_age_alone_and_is_calibrated(spark, data_root, scal
     assert both.risk.mean() == pytest.approx(both.had_event.mean(), abs=0.05)
 
 
-def test_risk_scores_do_not_look_into_the_scored_quarter(spark, data_dir, warehouse):
+def test_risk_scores_ignore_the_scored_quarter_and_their_quality_is_reported(spark, data_dir, warehouse):
     full = Inputs(spark, data_dir)
     blind = Inputs(
         spark,
@@ -66,16 +66,21 @@ def test_risk_scores_do_not_look_into_the_scored_quarter(spark, data_dir, wareho
         encounters=full.encounters.where("ts < '2024-04-01'"),
         hospital_events=full.hospital_events.where("coalesce(admitted_at, authorized_at) < '2024-04-01'"),
     )
-    with_future, without = (
-        dict(hospital_risk.rank_members(inputs, warehouse, MARCH).drop("had_event").collect())
-        for inputs in (full, blind)
-    )
-    assert with_future == pytest.approx(without)
+    risks = []
+    for inputs in (blind, full):
+        hospital_risk.rank_members(inputs, warehouse, MARCH)
+        risks.append(dict(warehouse.read(hospital_risk.HOSPITAL_RISK).select("member_id", "risk").collect()))
+    assert risks[0] == pytest.approx(risks[1])
+
+    scored = warehouse.read(hospital_risk.HOSPITAL_RISK).toPandas()
+    reported = values_of(warehouse.read(hospital_risk.RISK_QUALITY), "area_under_roc")
+    assert reported == [pytest.approx(area_under_roc(scored.risk, scored.had_event))]
 
 
 def test_a_member_is_scored_even_with_nothing_to_learn_from(warehouse):
     inputs = inputs_of(members=[{"period": MARCH, "member_id": "m"}, {"period": MARCH}])
-    (risk,) = values_of(hospital_risk.rank_members(inputs, warehouse, MARCH), "risk")
+    hospital_risk.rank_members(inputs, warehouse, MARCH)
+    (risk,) = values_of(warehouse.read(hospital_risk.HOSPITAL_RISK), "risk")
     assert 0 <= risk <= 1
 
 
@@ -94,10 +99,14 @@ def test_the_demand_forecast_beats_the_flat_baseline(spark, data_root, scale):
     assert error < sum(abs(baseline(row.site_code) - row.actual) for row in forecasts)
 
 
-def test_the_demand_forecast_does_not_look_into_its_month(spark, small_data_dir):
-    inputs = Inputs(spark, small_data_dir)
-    with_future, without = (
-        demand.forecast(demand.daily_services(encounters, inputs.codebook, JUNE), inputs.codebook, JUNE).drop("actual")
-        for encounters in (inputs.encounters, inputs.encounters.where("ts < '2024-06-01'"))
-    )
-    assert rows_of(with_future) == rows_of(without)
+def test_the_demand_forecast_ignores_its_month_and_its_error_is_reported(spark, small_data_dir, warehouse):
+    full = Inputs(spark, small_data_dir)
+    forecasts = []
+    for inputs in (Inputs(spark, small_data_dir, encounters=full.encounters.where("ts < '2024-06-01'")), full):
+        demand.forecast_month(inputs, warehouse, JUNE)
+        forecasts.append(rows_of(warehouse.read(demand.VISIT_FORECAST).drop("actual")))
+    assert forecasts[0] == forecasts[1]
+
+    stored = warehouse.read(demand.VISIT_FORECAST).toPandas()
+    errors = [float((stored[name] - stored.actual).abs().sum()) for name in ("forecast", "baseline")]
+    assert rows_of(warehouse.read(demand.FORECAST_QUALITY)) == bag([(JUNE, *errors)])

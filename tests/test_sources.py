@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from caremill import DateRange, Inputs
 from caremill.functions import text
@@ -64,6 +65,14 @@ def test_plain_lines_need_exactly_their_fields_and_valid_text():
     assert rows_of(rejected(parsed), "source", "position") == bag([("a", 3), ("b", None), ("c", 1), ("c", 2)])
 
 
+def test_the_lines_of_a_large_file_are_shared_between_tasks():
+    numbers = range(1, 500_000)
+    lines = delimited.read_lines(files_of({"big": "".join(f"{n}\n" for n in numbers).encode()}), "UTF-8", trailer=1)
+    in_place = F.count_if(F.col("line_no") == F.col("line")).alias("in_place")
+    counts = values_of(lines.groupBy(F.spark_partition_id()).agg(in_place), "in_place")
+    assert sum(counts) == len(numbers) - 1 and len(counts) > 1
+
+
 def test_sheet_columns_are_found_by_name():
     good = sheet(["B", "A - Año"], ["b1", "a1", "beyond"], ["b2"], [])
     files = {"good": good, "error": b'{"error": "quota"}', "cut": good[:-9], "null": None, "latin": b'{"\xf1": 1}'}
