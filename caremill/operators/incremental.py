@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.functions.base import or_default
+from caremill.functions.base import all_of, or_default
 from caremill.operators.joins import drop_matching, lookup, splittable_join
 
 
@@ -97,12 +97,19 @@ def _accepted(offers: Column, months: int) -> Column:
     return F.aggregate(F.sort_array(offers), F.slice(offers, 1, 0), decide)
 
 
-def apply_corrections(rows: DataFrame, corrections: DataFrame, on: Sequence[str], marker: str = "changed") -> DataFrame:
+def apply_corrections(
+    rows: DataFrame, corrections: DataFrame, on: Sequence[str], marker: str | None = None
+) -> DataFrame:
     """Update, never insert: matched rows take the other columns of ``corrections``, nulls included.
 
-    ``corrections`` has one row per key. The boolean column ``marker`` tells which rows were matched.
+    ``corrections`` has one row per key. A matched row's boolean column ``marker``, if there is one, is set as well.
+    The added column ``changed`` tells which rows now differ, so applying the same corrections again changes none.
     """
+    if marker:
+        corrections = corrections.withColumn(marker, F.lit(True))
     edited = {name: f"_new_{name}" for name in corrections.columns if name not in on}
-    side = corrections.withColumnsRenamed(edited).withColumn(marker, F.lit(True))
-    values = {name: F.when(F.col(marker), F.col(new)).otherwise(F.col(name)) for name, new in edited.items()}
-    return lookup(rows, side, on, {marker: False}).withColumns(values).drop(*edited.values())
+    side = corrections.withColumnsRenamed(edited).withColumn("_matched", F.lit(True))
+    same = all_of(F.col(name).eqNullSafe(F.col(new)) for name, new in edited.items())
+    changed = F.col("_matched").isNotNull() & ~same
+    values = {name: F.when(changed, F.col(new)).otherwise(F.col(name)) for name, new in edited.items()}
+    return lookup(rows, side, on).withColumns({**values, "changed": changed}).drop("_matched", *edited.values())

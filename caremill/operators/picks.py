@@ -27,9 +27,11 @@ def last_per_key(rows: DataFrame, keys: Keys, order_by: Order, columns: Sequence
 
 def _pick(by: Callable[..., Column], rows: DataFrame, keys: Keys, order_by: Order, columns: Sequence[str]) -> DataFrame:
     # An aggregate, unlike a window, sends one row per key and task into the shuffle, so a hot key costs nothing.
-    order = order_by if isinstance(order_by, str) else F.struct(*order_by)
-    picked = rows.groupBy(*key_list(keys)).agg(by(F.struct(*columns), order).alias("_picked"))
-    return picked.select(*key_list(keys), "_picked.*")
+    groups = rows.groupBy(*key_list(keys))
+    if isinstance(order_by, str):
+        # Column by column, so that Spark never reads those that go unused later.
+        return groups.agg(*(by(name, order_by).alias(name) for name in columns))
+    return groups.agg(by(F.struct(*columns), F.struct(*order_by)).alias("_row")).select(*key_list(keys), "_row.*")
 
 
 def nulls_last(*columns: str) -> list[Column]:

@@ -95,6 +95,7 @@ class Month:
         return hypertension.registry(*self._events(), self.codebook, self.period)
 
     def rows(self, table: Table) -> DataFrame:
+        """What one of the seven tables gets this month."""
         inputs, context = self.inputs, (self.codebook, self.period)
         plans: dict[Table, Callable[[], DataFrame]] = {
             SCREENING: lambda: self.screened,
@@ -108,18 +109,18 @@ class Month:
         return plans[table]()
 
     def publish(self, table: Table, warehouse: Warehouse) -> int:
-        """Write one of the seven tables to each store that has not had it this month."""
+        """Write one of the seven tables, unless it is done. The diabetes registry also saves its cohort as files."""
         if not warehouse.due(table, self.period):
             return 0
+        if table is DIABETES_REGISTRY:
+            warehouse.export(DIABETIC_COHORT, self.diabetics)
         if table in REGISTRIES:
             return warehouse.replace(table, self.rows(table), self.period)
         lacking = drop_matching(self.rows(table), warehouse.read(table), "period")
         return warehouse.append(table, lacking.withColumn("run_date", F.lit(self.period)))
 
-    def save_cohort(self, warehouse: Warehouse) -> int:
-        return warehouse.export(DIABETIC_COHORT, self.diabetics)
-
     def export_outreach(self, warehouse: Warehouse) -> int:
+        """Write the month's lists of diabetic members to call, one folder per list."""
         lists = diabetes.outreach(self.diabetics, self.inputs.encounters, self.codebook, self.period)
         return warehouse.export(OUTREACH_LISTS, lists)
 
@@ -139,5 +140,5 @@ def publish_chronic_care(inputs: Inputs, warehouse: Warehouse, run_date: date) -
     with ExitStack() as held:
         for shared in (month.diabetics, month.screened, month.diabetes_registry, month.hypertension_registry):
             held.enter_context(cached(shared))
-        map_together(inputs.spark, lambda export: export(warehouse), (month.save_cohort, month.export_outreach))
+        month.export_outreach(warehouse)
         return sum(map_together(inputs.spark, lambda table: month.publish(table, warehouse), TABLES))

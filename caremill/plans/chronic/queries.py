@@ -15,10 +15,8 @@ from caremill.storage import Table, Warehouse
 
 
 def _published(table: Table, spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    month, warehouse = publish.Month(Inputs(spark, data_dir), run_date), Warehouse.scratch(spark)
-    if table is publish.DIABETES_REGISTRY:
-        month.save_cohort(warehouse)
-    month.publish(table, warehouse)
+    warehouse = Warehouse.scratch(spark)
+    publish.Month(Inputs(spark, data_dir), run_date).publish(table, warehouse)
     return warehouse.read(table)
 
 

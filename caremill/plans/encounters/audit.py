@@ -90,4 +90,9 @@ def refresh_denominators(
     """
     recent = DateRange(DateRange.of(run_dates).first).map(lambda day: add_months(day, -1)).covers("period")
     populations = denominators.site_populations(inputs.members.where(recent), inputs.codebook)
-    return warehouse.update(table, lambda facts: with_current_populations(facts.where(recent), populations), marker)
+
+    def refreshed(facts: DataFrame) -> DataFrame:
+        current = with_current_populations(facts.where(recent), populations)
+        return current.withColumn(marker, F.col(marker) | F.col("changed")) if marker else current
+
+    return warehouse.update(table, refreshed)

@@ -17,18 +17,26 @@ ENCOUNTER_ARRIVALS = Table(
 )
 
 
+def _stored_mark(warehouse: Warehouse) -> tuple[str | None, int]:
+    """The newest arrival time and run number. Each load is newer than all before it, so only the last is read."""
+    loads = warehouse.primary.loads(ENCOUNTER_ARRIVALS)
+    if not loads:
+        return None, 0
+    last_load = warehouse.primary.read_load(ENCOUNTER_ARRIVALS, max(loads))
+    # The time travels as text, because a Python datetime would be given the machine's time zone on its way back.
+    return tuple(last_load.agg(F.max("loaded_at").cast("string"), F.max("run_no")).first())
+
+
 def load_new_arrivals(inputs: Inputs, warehouse: Warehouse, run_date: date, run_no: int | None = None) -> int:
     """Append the encounters that arrived after the table's high-water mark, so missed days catch up by themselves.
 
     Each row records the mark its run started from, and that run's number: by default the highest stored plus one.
     """
     warehouse.recover(ENCOUNTER_ARRIVALS)
-    # The mark travels as text, because a Python datetime would be given the machine's time zone on its way back.
-    stored = warehouse.read(ENCOUNTER_ARRIVALS).agg(F.max("loaded_at").cast("string"), F.max("run_no"))
-    newest, last_run_no = stored.first()
+    newest, last_run_no = _stored_mark(warehouse)
     mark = F.lit(newest).cast("timestamp_ntz")
     arrived = inputs.encounters.where(F.col("loaded_at") > mark if newest else F.col("loaded_at").isNotNull())
     if run_no is None:
-        run_no = (last_run_no or 0) + 1
+        run_no = last_run_no + 1
     stamps = {"run_no": F.lit(run_no), "mark": mark, "run_date": F.lit(run_date)}
     return warehouse.append(ENCOUNTER_ARRIVALS, arrived.withColumns(stamps))

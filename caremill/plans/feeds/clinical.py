@@ -33,6 +33,7 @@ def with_clock_times(dental_records: DataFrame) -> DataFrame:
     return dental_records.withColumns({"starts": times.clock_text("starts_s"), "ends": times.clock_text("ends_s")})
 
 
+# Delivered services. The id alone guards against doubles, so a day may be loaded again to pick up stragglers.
 ENCOUNTERS = Feed(
     Table(
         "feed_encounters",
@@ -51,6 +52,7 @@ ENCOUNTERS = Feed(
     unique=True,
 )
 
+# Authorized tests and referrals. A reprint within a month is the same authorization; a later one is a renewal.
 AUTHORIZATIONS = Feed(
     Table(
         "feed_authorizations",
@@ -65,6 +67,7 @@ AUTHORIZATIONS = Feed(
     memory_months=1,
 )
 
+# Single-test lab results. Two equal rows may be two real results, so there is no key and only the gate protects them.
 LAB_RESULTS = Feed(
     Table(
         "feed_lab_results",
@@ -77,6 +80,7 @@ LAB_RESULTS = Feed(
     time="inserted_at",
 )
 
+# Hospital stays and emergency visits, which the insurer often reports again in the following weeks.
 ADMISSIONS = Feed(
     Table(
         "feed_admissions",

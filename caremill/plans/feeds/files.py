@@ -85,6 +85,7 @@ def member_history(workbook_rows: DataFrame) -> DataFrame:
     )
 
 
+# One snapshot of all members and their marks per month, kept to follow the population over the years.
 MEMBER_HISTORY = Feed(
     Table(
         "feed_member_history",
@@ -112,6 +113,7 @@ def appointments(workbook_rows: DataFrame) -> DataFrame:
     )
 
 
+# Booked appointments. Workbooks are sent again with additions, so the first that lists an appointment counts.
 APPOINTMENTS = Feed(
     Table(
         "feed_appointments",
@@ -143,6 +145,7 @@ def program_visits(workbook_rows: DataFrame) -> DataFrame:
     )
 
 
+# The visits of a care programme that keeps its own monthly workbooks.
 PROGRAM_VISITS = Feed(
     Table(
         "feed_program_visits",

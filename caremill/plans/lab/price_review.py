@@ -77,7 +77,7 @@ def ambiguous_workbooks(edited: DataFrame) -> DataFrame:
 
 
 def correct_prices(inputs: Inputs, warehouse: Warehouse, table: Table = LAB_INVOICE, marker: str | None = None) -> int:
-    """Set the edited prices on the stored lines, and return how many lines were matched. Nothing is inserted.
+    """Set the edited prices on the stored lines, and return how many lines changed. Nothing is inserted.
 
     Workbooks apply in the order of their paths, so the last one wins. ``marker`` names a column in which the table
     remembers its corrected lines.
@@ -91,4 +91,4 @@ def correct_prices(inputs: Inputs, warehouse: Warehouse, table: Table = LAB_INVO
         with warehouse.staging_table(final) as (staged, count):
             if not count:
                 return 0
-            return warehouse.update(table, lambda lines: apply_corrections(lines, staged, CORRECTION_KEY), marker)
+            return warehouse.update(table, lambda lines: apply_corrections(lines, staged, CORRECTION_KEY, marker))

@@ -48,6 +48,10 @@ class Weekly:
     span: int = 7
     lag: int = 1
 
+    def __post_init__(self) -> None:
+        if self.span < 7:
+            raise ValueError("a weekly run of fewer than seven days would leave days that no run takes")
+
     def run_date(self, day: date) -> date:
         return dates.add_days(day, self.weekday - day.weekday())
 
@@ -92,7 +96,8 @@ class Runs:
 
     def without(self, days: Iterable[date]) -> Runs:
         """Leave out each run that shares its day, week or month with one of ``days``."""
-        return replace(self, done=self.done | {self.cadence.run_date(day) for day in days})
+        closed = {self.cadence.run_date(day) for day in days}
+        return replace(self, done=self.done | {run_date for run_date in closed if run_date in self.run_dates})
 
     def __bool__(self) -> bool:
         first, last = self.run_dates.first, self.run_dates.last

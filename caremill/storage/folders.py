@@ -17,8 +17,9 @@ class Folder:
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(path)
 
     def __truediv__(self, name: str) -> Folder:
         child = copy.copy(self)
@@ -28,7 +29,7 @@ class Folder:
     @property
     def qualified_uri(self) -> str:
         """The absolute form with its scheme, as Spark reports the paths of files."""
-        return self._fs.makeQualified(self._path).toString()
+        return self._path.toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -17,6 +17,8 @@ from caremill.storage.table import REPLACED, Table, no_rows, write_counted
 INSERT_BATCH_ROWS = 20_000
 STAGING_ATTEMPTS = 3
 
+_SETTINGS = "spark.caremill.jdbc."
+
 
 class JdbcStore:
     """A :class:`~caremill.storage.table.Store` behind a JDBC URL.
@@ -44,10 +46,10 @@ class JdbcStore:
 
     @classmethod
     def configured(cls, spark: SparkSession) -> JdbcStore | None:
-        """The database in the session settings ``spark.caremill.jdbc.url``, ``.user`` and ``.password``, if any."""
-        url = spark.conf.get("spark.caremill.jdbc.url", None)
-        login = {key: spark.conf.get(f"spark.caremill.jdbc.{key}", None) for key in ("user", "password")}
-        return cls(spark, url, {key: value for key, value in login.items() if value}) if url else None
+        """The database at ``spark.caremill.jdbc.url``, if that is set. Its sibling settings are JDBC options."""
+        settings = spark.conf.getAll.items()
+        options = {key.removeprefix(_SETTINGS): value for key, value in settings if key.startswith(_SETTINGS)}
+        return cls(spark, options.pop("url"), options) if "url" in options else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> JdbcStore:
@@ -115,10 +117,11 @@ class JdbcStore:
         """The statement that makes room for the staged rows of an overwrite."""
         if not table.partition_by:
             return f"DELETE FROM {table.name}"
-        column = self._dialect.quoteIdentifier(table.partition_by)
+        load, part = (self._dialect.quoteIdentifier(name) for name in ("load_no", table.partition_by))
         return (
-            f"DELETE FROM {table.name} WHERE {column} IN (SELECT DISTINCT {column} FROM {staging})"
-            f" OR ({column} IS NULL AND EXISTS (SELECT 1 FROM {staging} WHERE {column} IS NULL))"
+            f"DELETE FROM {table.name} WHERE {load} IN (SELECT DISTINCT {load} FROM {staging})"
+            f" AND ({part} IN (SELECT DISTINCT {part} FROM {staging})"
+            f" OR {part} IS NULL AND EXISTS (SELECT 1 FROM {staging} WHERE {part} IS NULL))"
         )
 
     @contextmanager
@@ -158,7 +161,8 @@ class JdbcStore:
                 raise
 
     def _connect(self) -> closing[Any]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(self.properties)
-        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+        """A connection opened the way Spark opens its own, so that the same jars and options apply."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap(self.properties)
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
+        return closing(self._dialect.createConnectionFactory(options).apply(-1))

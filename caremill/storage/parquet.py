@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caremill.storage.folders import Folder
 from caremill.storage.table import REPLACED, Table, no_rows, write_counted
@@ -57,3 +58,13 @@ class ParquetStore:
 
     def _load_folders(self, table: Table) -> list[str]:
         return [name for name in (self.root / table.name).names() if name.startswith("load_no=")]
+
+
+def write_and_read(rows: DataFrame, folder: Folder) -> tuple[DataFrame, int]:
+    """Write rows into a new, empty folder, and return them as read back together with their count."""
+    written = write_counted(rows, lambda counted: counted.write.parquet(f"{folder.uri}/rows"))
+    return read_written(folder, rows.schema), written
+
+
+def read_written(folder: Folder, schema: StructType) -> DataFrame:
+    return folder.spark.read.schema(schema).parquet(f"{folder.uri}/rows")

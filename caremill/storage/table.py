@@ -79,7 +79,7 @@ class Store(Protocol):
         """Add one load, wholly or not at all, and return its row count. No rows, no load."""
 
     def overwrite(self, table: Table, rows: DataFrame) -> int:
-        """Replace the partitions that ``rows`` fall in, or the whole of an unpartitioned table. No rows, no change."""
+        """Replace each load's partitions that ``rows`` fall in, or a whole unpartitioned table. No rows, no change."""
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -25,13 +25,12 @@ from caremill.sources import rejects
 from caremill.storage.exports import Export
 from caremill.storage.folders import Folder, shared_folder
 from caremill.storage.ledger import Ledger
-from caremill.storage.parquet import ParquetStore
-from caremill.storage.table import REPLACED, Store, Table, write_counted
+from caremill.storage.parquet import ParquetStore, write_and_read
+from caremill.storage.rewrites import Rewrites
+from caremill.storage.table import REPLACED, Store, Table
 
 log = logging.getLogger(__name__)
 
-_READY, _APPLIED = "_ready", "_applied"
-
 
 class Warehouse:
     """Everything the jobs write, below one ``root`` folder.
@@ -105,32 +104,29 @@ class Warehouse:
         """:meth:`replace_partitions` with rows that all belong to one period."""
         return self.replace_partitions(table, rows.withColumns({"period": F.lit(period), "run_date": F.lit(period)}))
 
-    def update(self, table: Table, edit: Callable[[DataFrame], DataFrame], marker: str | None = None) -> int:
+    def update(self, table: Table, edit: Callable[[DataFrame], DataFrame]) -> int:
         """Change rows of a partitioned table in both stores, and return how many changed.
 
         ``edit`` maps the stored rows to their new versions, with a boolean column ``changed``. It may leave out whole
-        partitions, but no single rows. Only partitions with a change are written. The table is the only source of
-        their rows, so they are saved in full first, and if the job stops halfway :meth:`recover` finishes it from
-        that copy. ``marker`` names a boolean column of the table that stays true once a row has been changed.
+        partitions, but no single rows. Only the loads and partitions with a change are written.
         """
         self.recover(table)
         edited = edit(self.primary.read(table))
-        changes = dict(edited.where("changed").groupBy(table.partition_by).count().collect())
+        changes = edited.where("changed").groupBy("load_no", table.partition_by).count().collect()
         if not changes:
             return 0
-        partitions = edited.where(any_of(F.col(table.partition_by).eqNullSafe(value) for value in changes))
-        if marker:
-            partitions = partitions.withColumn(marker, F.col(marker) | F.col("changed"))
-        self._rewrite(table, partitions)
-        return sum(changes.values())
+        loads, partitions, counts = zip(*changes)
+        in_partitions = any_of(F.col(table.partition_by).eqNullSafe(value) for value in set(partitions))
+        self._rewrites(table).run(edited.where(F.col("load_no").isin(sorted(set(loads))) & in_partitions))
+        return sum(counts)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or update rows of a partitioned table by ``key``, as safely across a stop as :meth:`update`."""
+        """Insert or update rows of a partitioned table by ``key``."""
         self.recover(table)
         with cached(rows):
             touched = self.primary.read(table).join(rows, table.partition_by, "left_semi")
             fresh = rows.withColumns({"run_date": F.current_date(), "load_no": F.lit(REPLACED)})
-            self._rewrite(table, new_keys(touched, rows, key).unionByName(fresh))
+            self._rewrites(table).run(new_keys(touched, rows, key).unionByName(fresh))
 
     def recover(self, table: Table) -> list[Row]:
         """Finish the entries, copies and rewrites that a stopped job left undone, and return the table's entries."""
@@ -141,11 +137,7 @@ class Warehouse:
             if behind:
                 self._finish_load(table, load_no, behind)
                 entries = self.ledger.entries(table.name)
-        rewrites = self.root / f"_rewrites/{table.name}"
-        for name in rewrites.names():
-            marks = (rewrites / name).names()
-            if _READY in marks and _APPLIED not in marks:
-                self._apply_rewrite(table, rewrites / name)
+        self._rewrites(table).finish_stopped()
         return entries
 
     def inventory(self, tables: Sequence[Table]) -> DataFrame:
@@ -189,13 +181,13 @@ class Warehouse:
 
     def save(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Cut the lineage of an intermediate result, by a table that lasts as long as the application."""
-        return _write_and_read(rows, (self.root / "_staging").session_child())
+        return write_and_read(rows, (self.root / "_staging").session_child())
 
     @contextmanager
     def staging_table(self, rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
         """Hold rows in a table of their own, created for the block and dropped after it. Gives rows and count."""
         with (self.root / "_staging").temporary_child() as folder:
-            yield _write_and_read(rows, folder)
+            yield write_and_read(rows, folder)
 
     def _stores(self, table: Table) -> list[Store]:
         return [self.primary, self.relational] if table.mirrored else [self.primary]
@@ -215,22 +207,8 @@ class Warehouse:
         finally:
             self.ledger.record(table.name, holding, load_no, rows_per_run)
 
-    def _rewrite(self, table: Table, partitions: DataFrame) -> None:
-        with (self.root / f"_rewrites/{table.name}").temporary_child(keep_on_error=True) as saved:
-            _write_and_read(table.conform(table.clustered(partitions)), saved)
-            (saved / _READY).create()
-            self._apply_rewrite(table, saved)
-
-    def _apply_rewrite(self, table: Table, saved: Folder) -> None:
-        rows = self.spark.read.schema(table.stored_schema).parquet(f"{saved.uri}/rows")
-        for store in self._stores(table):
-            store.overwrite(table, rows)
-        (saved / _APPLIED).create()
-
-
-def _write_and_read(rows: DataFrame, folder: Folder) -> tuple[DataFrame, int]:
-    written = write_counted(rows, lambda counted: counted.write.parquet(f"{folder.uri}/rows"))
-    return folder.spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows"), written
+    def _rewrites(self, table: Table) -> Rewrites:
+        return Rewrites(table, self._stores(table), self.root / f"_rewrites/{table.name}")
 
 
 def _rejects_table(job: str) -> Table:

@@ -15,7 +15,8 @@ from caremill.storage.folders import Folder
 
 def arriving_encounters(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that land in the folder ``path``, oldest first, or of the one file it names."""
-    reader = spark.readStream.schema(SCHEMAS["encounters"])
+    # By default Spark ignores a file that is dated more than a week before the newest it has seen.
+    reader = spark.readStream.schema(SCHEMAS["encounters"]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).is_file():

@@ -135,9 +135,9 @@ def test_a_correction_workbook_with_a_repeated_key_is_rejected_whole(warehouse):
     assert price_review.correct_prices(inputs_of(), warehouse, price_review.LINE_PRICES) == 0
     assert data_files(warehouse.root.uri) == stored
 
-    for _ in range(2):
+    for changed in (2, 0):
         inputs = inputs_of(landed_files=landed(books))
-        price_review.correct_prices(inputs, warehouse, price_review.LINE_PRICES, "corrected")
+        assert price_review.correct_prices(inputs, warehouse, price_review.LINE_PRICES, "corrected") == changed
         assert rows_of(warehouse.read(price_review.LINE_PRICES), "order_no", "price", "corrected") == bag(
             [("1", 10, True), ("2", None, True), ("3", 0, False)]
         )

@@ -32,6 +32,7 @@ def test_an_override_keeps_the_own_value_but_a_correction_may_set_null():
     assert rows_of(joins.override(rows, side, "k")) == bag([("a", 10), ("b", 2), ("c", 3)])
     corrected = incremental.apply_corrections(rows, side, ["k"])
     assert rows_of(corrected) == bag([("a", 10, True), ("b", None, True), ("c", 3, False)])
+    assert not any(values_of(incremental.apply_corrections(corrected, side, ["k"]), "changed"))
 
 
 def test_a_summary_beyond_the_bound_is_not_broadcast(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caremill import DateRange, Inputs
 from caremill.operators import incremental, joins, picks
-from caremill.plans.chronic.publish import Month
+from caremill.plans.chronic.publish import HYPERTENSION_TOTALS, Month
 from caremill.plans.encounters import audit
 from caremill.plans.encounters import queries as encounters
 from caremill.plans.intake import mail
@@ -88,6 +88,11 @@ def test_the_registry_shuffles_each_input_once_and_only_after_reducing_it(cluste
     assert all("partial_" in operator for _, operator in below_shuffles)
 
 
+def test_totals_do_not_read_the_contact_details_of_the_registry(spark, small_data_dir, capsys):
+    Month(Inputs(spark, small_data_dir), RUN_DATE).rows(HYPERTENSION_TOTALS).explain("formatted")
+    assert not re.search("first_name|phone|mobile", capsys.readouterr().out)
+
+
 def test_all_bands_come_from_one_scan_of_the_asked_folders(spark, small_data_dir, capsys):
     inputs = Inputs(spark, small_data_dir)
     records = rejects.accepted(roster_files.read_rosters(inputs.landed_files, DateRange.of(day("2024-06-15"))))

@@ -24,13 +24,13 @@ class Inbox:
         self.spark, self.folder, self.tables = spark, folder, duck(data_dir)
         folder.mkdir()
 
-    def deliver(self, *parts: int) -> None:
+    def deliver(self, *parts: int, written_at: int = 1_700_000_000) -> None:
         for part in parts:
             turn = len(list(self.folder.iterdir()))
             path = self.folder / f"{turn}.parquet"
             cut = f"FROM encounters QUALIFY ntile({DELIVERIES}) OVER (ORDER BY loaded_at, encounter_id) = {part}"
             self.tables.sql(cut).write_parquet(str(path))
-            os.utime(path, (1_700_000_000 + turn, 1_700_000_000 + turn))
+            os.utime(path, (written_at + turn, written_at + turn))
 
     def stream(self, files_per_batch: int | None = 1):
         return arriving_encounters(self.spark, str(self.folder), files_per_batch)
@@ -52,11 +52,13 @@ def inbox(spark, data_dir, tmp_path) -> Inbox:
     return Inbox(spark, data_dir, tmp_path / "inbox")
 
 
-def test_ingest_loads_each_id_once(inbox, warehouse):
+def test_ingest_loads_each_id_once_however_old_its_file(inbox, warehouse):
     inbox.deliver(3, 3)
     with stopping(warehouse.ledger, "record", raises=StreamingQueryException):
         drain(encounters.ingest(inbox.stream(None), warehouse))
-    inbox.deliver(1, 4, 3, 2)
+    inbox.deliver(1, 4, 3)
+    drain(encounters.ingest(inbox.stream(), warehouse))
+    inbox.deliver(2, written_at=1_600_000_000)
     drain(encounters.ingest(inbox.stream(), warehouse))
     ids = inbox.tables.sql("SELECT encounter_id FROM encounters").fetchall()
     assert rows_of(warehouse.read(encounters.INGESTED), "encounter_id") == bag(ids)

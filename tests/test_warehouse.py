@@ -102,6 +102,17 @@ def test_an_update_rewrites_only_partitions_with_a_change(two_stores):
     assert_both_hold(two_stores, [*SOURCE[:2], (2, TUE, "filled")])
 
 
+def test_an_update_keeps_the_other_loads_of_the_same_partition(two_stores):
+    loads = [[(1, MON, "kept"), (2, None, "kept")], [(3, MON, None), (4, None, None)]]
+    for records in loads:
+        two_stores.append(FACTS, frame(FACTS.columns, records).withColumn("run_date", F.lit(WED)))
+    first_load = f"{two_stores.primary.root.uri}/facts/load_no=1"
+    before = data_files(first_load)
+    assert two_stores.update(FACTS, fill_gaps) == 2
+    assert data_files(first_load) == before
+    assert_both_hold(two_stores, [*loads[0], (3, MON, "filled"), (4, None, "filled")])
+
+
 def test_an_update_that_dies_with_a_partition_half_swapped_is_restored(two_stores):
     load(two_stores, DateRange())
     with stopping(two_stores.primary, "overwrite"):
