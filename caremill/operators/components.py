@@ -1,16 +1,16 @@
 """Connected components by randomised contraction.
 
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass
-every node is merged into whichever of itself and its neighbours hashes lowest. The graph shrinks by a constant factor
-whatever its shape, so even one long chain needs a logarithmic number of passes, each cheaper than the last. A node's
-neighbours are only ever aggregated, never gathered, so a hub is no hot spot.
+every node takes the name of whichever of itself and its neighbours hashes lowest, and nodes of one name merge. The
+graph shrinks by a constant factor whatever its shape, so even one long chain needs a logarithmic number of passes,
+each cheaper than the last. A node's neighbours are only ever aggregated, never gathered, so a hub is no hot spot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremill.operators.joins import lookup
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, save: Save) -> DataFrame:
     merges = []
     edges, remaining = save(_simple(links))
     while remaining:
-        merged_into, _ = save(_lowest_neighbour(edges, seed=len(merges)))
+        merged_into, _ = save(_lowest_neighbour(edges, pass_no=len(merges)))
         merges.append(merged_into)
         edges, remaining = save(_simple(_relabel(_relabel(edges, "a", merged_into), "b", merged_into)))
     if not merges:
@@ -44,10 +44,14 @@ def _simple(links: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in ("a", "b"))
-    offers = edges.select(F.least(*ends).alias("lower"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("lower")["node"].alias("component"))
+def _lowest_neighbour(edges: DataFrame, pass_no: int) -> DataFrame:
+    def drawn(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(pass_no), node).alias("draw"), F.col(node).alias("node"))
+
+    both_ways = edges.toDF("node", "neighbour").union(edges.select("b", "a"))
+    # In the first pass a node may not pick itself, so all the leaves of a hub merge at once, however many they are.
+    choice = F.least(drawn("neighbour"), drawn("node")) if pass_no else drawn("neighbour")
+    return both_ways.groupBy("node").agg(F.min(choice)["node"].alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -139,3 +139,16 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle_take_few_passes(warehouse)
     expected = [{node for link in shape for node in link} for shape in (cycle, hub, chain)]
     assert sorted(found.values(), key=len) == expected
     assert len(saves) < 50
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_components_of_a_random_graph_equal_merging_sets(warehouse, seed):
+    chance = random.Random(seed)
+    links = [tuple(map(str, chance.sample(range(150), 2))) for _ in range(90)]
+    expected = []
+    for link in map(set, links):
+        touching = [group for group in expected if group & link]
+        expected = [group for group in expected if not group & link] + [link.union(*touching)]
+    labels = connected_components(frame("a string, b string", links), warehouse.save)
+    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    assert values_of(found, "nodes") == sorted(map(sorted, expected))
