@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from caremill.dates import DateRange
 from caremill.plans.chronic import cohort_files, publish
@@ -35,6 +36,7 @@ RANGE_JOBS: dict[str, Job] = {
     "feed_cytology": systems.CYTOLOGY.load,
     "feed_queue_tickets": systems.QUEUE_TICKETS.load,
     "feed_payments": systems.load_payments,
+    "feed_payments_unkeyed": partial(systems.load_payments, check_keys=False),
     "feed_invoices": systems.INVOICES.load,
     "feed_imaging_star": systems.load_imaging_star,
     "feed_sick_leave": systems.load_sick_leave,
@@ -47,7 +49,6 @@ RANGE_JOBS: dict[str, Job] = {
     "roster_archives": roster_files.unpack_roster_archives,
     "roster_members": roster_files.load_roster_members,
     "population_bands": roster_files.load_population_bands,
-    "archived_population_bands": roster_files.load_archived_population_bands,
     "dental_population": roster_files.load_dental_population,
     "encounter_audit": audit.load_encounter_audit,
     "refresh_denominators": audit.refresh_denominators,
@@ -58,7 +59,8 @@ RANGE_JOBS: dict[str, Job] = {
     "dental_activity": dental.load_activity,
     "dental_controlled": dental.load_finished_treatments,
     "lab_invoice": invoice.load_lab_invoice,
-    "lab_followup": followup.export_reports,
+    "lab_followup_abnormal": partial(followup.export_reports, pathologies=[followup.ABNORMAL]),
+    "lab_followup_normal": partial(followup.export_reports, pathologies=[followup.NORMAL]),
     "lab_week_export": price_review.export_week,
     "lab_price_correction": lambda inputs, warehouse, _: price_review.correct_prices(inputs, warehouse),
     "diabetic_cohorts": cohort_files.save_cohorts,

@@ -45,12 +45,6 @@ def close_day(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES
     return sum(job(inputs, warehouse, run_dates) for job in jobs)
 
 
-def _count_population(inputs: Inputs, warehouse: Warehouse, periods: Dates) -> int:
-    """Count each month from its roster files or, where there are none, from its mailed archives."""
-    jobs = (roster_files.load_population_bands, roster_files.load_archived_population_bands)
-    return sum(job(inputs, warehouse, periods) for job in jobs)
-
-
 def close_month(inputs: Inputs, warehouse: Warehouse, run_date: date) -> int:
     """Close the reporting month: delivered files first, then populations, facts and indicators.
 
@@ -62,16 +56,16 @@ def close_month(inputs: Inputs, warehouse: Warehouse, run_date: date) -> int:
     delivered = DateRange(period, max(period, run_date))
     deliveries = (
         (roster_files.unpack_roster_archives, delivered),
-        (roster_files.load_roster_members, delivered),
         (files.load_member_marks, delivered),
         (files.MEMBER_HISTORY.load, delivered),
         (files.PROGRAM_VISITS.load, period),
         (systems.load_sick_leave, run_date),
     )
     populations = (
-        (_count_population, delivered),
+        (roster_files.load_roster_members, delivered),
+        (roster_files.load_population_bands, delivered),
         (roster_files.load_new_member_bands, period),
-        (roster_files.load_dental_population, period),
+        (roster_files.load_dental_population, delivered),
         (audit.refresh_denominators, run_date),
     )
     monthly_facts = (

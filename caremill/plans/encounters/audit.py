@@ -63,7 +63,7 @@ def load_encounter_audit(inputs: Inputs, warehouse: Warehouse, run_dates: Dates
     batch = runs.take(inputs.encounters, "loaded_at").where(visits.in_open_period())
     if not runs.is_single:
         batch = earliest_wins(batch, visits.SERVICE_KEY)
-    if warehouse.primary.loads(ENCOUNTER_AUDIT):
+    if warehouse.has_rows(ENCOUNTER_AUDIT):
         refresh_denominators(inputs, warehouse, runs.run_dates)
         # The key holds the service date, so only the stored partitions of the open months can match.
         batch = new_keys(batch, warehouse.read(ENCOUNTER_AUDIT).where(months.covers("period")), visits.SERVICE_KEY)

@@ -61,6 +61,6 @@ class Feed:
             return incremental.unseen_lately(batch, recent, self.key, self.time, self.memory_months)
         single_turn = runs.is_single and self.turn == "run_date"
         unseen = batch if self.unique or single_turn else incremental.earliest_wins(batch, self.key, self.turn)
-        if not warehouse.primary.loads(self.table):
+        if not warehouse.has_rows(self.table):
             return unseen
         return incremental.new_keys(unseen, incremental.within_key_range(stored, batch, self.key[0]), self.key)

@@ -47,7 +47,7 @@ def roster_archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_population_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 45 bands for the months whose rosters came by mail, as ZIP archives."""
     warehouse = run(roster_files.unpack_roster_archives, spark, data_dir)
-    roster_files.load_archived_population_bands(Inputs(spark, data_dir), warehouse)
+    roster_files.load_population_bands(Inputs(spark, data_dir), warehouse)
     return warehouse.read(roster_files.POPULATION_BANDS)
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from caremill.dates import ALL_DATES, DateRange, Dates, add_months, period_of
 from caremill.functions import times
-from caremill.operators.joins import drop_matching, lookup
+from caremill.operators.joins import broadcast_if_small, drop_matching, lookup
 from caremill.operators.picks import drop_ends
 from caremill.plans.population.bands import DENTAL_BANDS, REPORT_BANDS, Band, band_columns, count_bands
-from caremill.runs import Monthly, Runs
+from caremill.runs import Monthly
 from caremill.sources import archives, delimited, landed
 from caremill.sources.codebook import Codebook
 from caremill.sources.inputs import Inputs
@@ -49,20 +49,24 @@ DENTAL_POPULATION = Table(
 )
 
 
-def read_rosters(files: DataFrame, months: DateRange = ALL_DATES) -> DataFrame:
-    """The member lines of the months' roster files, between each file's header line and its two trailer lines."""
-    rosters = landed.in_month_folders(files, "roster", months).withColumn("period", landed.folder_period())
-    return _parse(delimited.read_lines(rosters, ROSTER_ENCODING, header=HEADER_LINES, trailer=TRAILER_LINES))
-
+def read_rosters(files: DataFrame, months: DateRange = ALL_DATES, unpacked: DataFrame | None = None) -> DataFrame:
+    """The member lines of the months' roster files, between each file's header line and its two trailer lines.
 
-def read_unpacked_rosters(archive_lines: DataFrame) -> DataFrame:
-    """:func:`read_rosters` for rosters that came in archives. ``file_path`` then ends in the entry's name."""
-    lines = archive_lines.withColumn("file_path", F.concat_ws("/", "file_path", "entry")).drop("entry")
-    return _parse(drop_ends(lines, "file_path", "line_no", HEADER_LINES, TRAILER_LINES))
+    A month without such files is read from ``unpacked``, the lines of the rosters that came in archives.
+    """
+    rosters = landed.in_month_folders(files, "roster", months).withColumn("period", landed.folder_period())
+    lines = delimited.read_lines(rosters, ROSTER_ENCODING, header=HEADER_LINES, trailer=TRAILER_LINES)
+    if unpacked is not None:
+        with_files = broadcast_if_small(rosters.select("period").distinct())
+        mailed = unpacked.where(months.whole_months().covers("period")).join(with_files, "period", "left_anti")
+        entries = mailed.withColumn("file_path", F.concat_ws("/", "file_path", "entry")).drop("entry")
+        lines = lines.unionByName(drop_ends(entries, "file_path", "line_no", HEADER_LINES, TRAILER_LINES))
+    return delimited.parse_lines(lines, ROSTER_FIELDS).withColumn("birth_date", times.day_first_date("birth_date"))
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    return delimited.parse_lines(lines, ROSTER_FIELDS).withColumn("birth_date", times.day_first_date("birth_date"))
+def _delivered_rosters(inputs: Inputs, warehouse: Warehouse, months: DateRange) -> DataFrame:
+    unpacked = warehouse.read(ROSTER_ARCHIVE_LINES) if warehouse.has_rows(ROSTER_ARCHIVE_LINES) else None
+    return read_rosters(inputs.landed_files, months, unpacked)
 
 
 def with_site_code(records: DataFrame, codebook: Codebook) -> DataFrame:
@@ -97,7 +101,7 @@ def newcomers(records: DataFrame, period: date) -> DataFrame:
 
 def load_roster_members(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES) -> int:
     """Store the months' rosters as one typed table. A month that is loaded again is replaced."""
-    parsed = read_rosters(inputs.landed_files, DateRange.of(periods))
+    parsed = _delivered_rosters(inputs, warehouse, DateRange.of(periods))
     with warehouse.screened(ROSTER_MEMBERS.name, parsed) as records:
         typed = typed_roster(records, inputs.codebook).withColumn("run_date", F.col("period"))
         return warehouse.replace_partitions(ROSTER_MEMBERS, typed)
@@ -114,19 +118,11 @@ def unpack_roster_archives(inputs: Inputs, warehouse: Warehouse, periods: Dates
 def load_population_bands(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES) -> int:
     """Append each month's population report: 45 age and sex bands per site."""
     runs = warehouse.due(POPULATION_BANDS, periods)
-    return _append_bands(read_rosters(inputs.landed_files, runs.days), inputs.codebook, warehouse, runs) if runs else 0
-
-
-def load_archived_population_bands(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES) -> int:
-    """Append the population report of each month that has none yet, from its unpacked archives."""
-    runs = warehouse.due(POPULATION_BANDS, periods)
-    lines = warehouse.read(ROSTER_ARCHIVE_LINES).where(runs.days.covers("period"))
-    return _append_bands(read_unpacked_rosters(lines), inputs.codebook, warehouse, runs) if runs else 0
-
-
-def _append_bands(parsed: DataFrame, codebook: Codebook, warehouse: Warehouse, runs: Runs) -> int:
+    if not runs:
+        return 0
+    parsed = _delivered_rosters(inputs, warehouse, runs.days)
     with warehouse.screened(POPULATION_BANDS.name, parsed.select(*_COUNTED)) as records:
-        return warehouse.append(POPULATION_BANDS, runs.take(site_bands(records, codebook), "period"))
+        return warehouse.append(POPULATION_BANDS, runs.take(site_bands(records, inputs.codebook), "period"))
 
 
 def load_new_member_bands(inputs: Inputs, warehouse: Warehouse, period: date) -> int:
@@ -135,7 +131,7 @@ def load_new_member_bands(inputs: Inputs, warehouse: Warehouse, period: date) ->
     runs = warehouse.due(NEW_MEMBER_BANDS, period)
     if not runs:
         return 0
-    parsed = read_rosters(inputs.landed_files, runs.days.whole_months(months_before=1))
+    parsed = _delivered_rosters(inputs, warehouse, runs.days.whole_months(months_before=1))
     with warehouse.screened(NEW_MEMBER_BANDS.name, parsed.select("member_id", *_COUNTED)) as records:
         report = site_bands(newcomers(records, period), inputs.codebook, keys=[]).withColumn("period", F.lit(period))
         return warehouse.append(NEW_MEMBER_BANDS, runs.take(report, "period"))
@@ -146,7 +142,7 @@ def load_dental_population(inputs: Inputs, warehouse: Warehouse, periods: Dates
     runs = warehouse.due(DENTAL_POPULATION, periods)
     if not runs:
         return 0
-    parsed = read_rosters(inputs.landed_files, runs.days)
+    parsed = _delivered_rosters(inputs, warehouse, runs.days)
     with warehouse.screened(DENTAL_POPULATION.name, parsed.select("member_id", *_COUNTED)) as records:
         report = site_bands(records.where(F.col("member_id").isNotNull()), inputs.codebook, DENTAL_BANDS)
         return warehouse.append(DENTAL_POPULATION, runs.take(report.withColumn("sex", F.lit(BOTH_SEXES)), "period"))

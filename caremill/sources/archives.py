@@ -23,5 +23,5 @@ def read_archives(files: DataFrame) -> DataFrame:
 def entry_lines(blocks: DataFrame, encoding: str) -> DataFrame:
     """Each ``line`` without its ending, and its ``line_no`` from 1 within the entry. Other columns are kept."""
     lines = F.posexplode(delimited.split_lines(landed.decoded(encoding, "block"))).alias("_index", "line")
-    numbered = blocks.select("*", lines).withColumn("line_no", F.col("first_line_no") + F.col("_index"))
+    numbered = landed.spread(blocks).select("*", lines).withColumn("line_no", F.col("first_line_no") + F.col("_index"))
     return numbered.drop("block", "first_line_no", "_index")

@@ -67,5 +67,5 @@ def decoded(encoding: str = "UTF-8", content: str = "file_bytes") -> Column:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Even out compressed files over tasks by size. Opening them costs far more per byte than this shuffle does."""
+    """Even out files, or blocks of them, over tasks by size. Unpacking costs far more per byte than this shuffle."""
     return files.hint("rebalance")

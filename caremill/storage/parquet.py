@@ -20,8 +20,11 @@ class ParquetStore:
     def create(self, table: Table) -> None:
         (self.root / table.name).create()
 
+    def has_rows(self, table: Table) -> bool:
+        return bool(self._load_folders(table))
+
     def read(self, table: Table) -> DataFrame:
-        if not self._load_folders(table):
+        if not self.has_rows(table):
             return no_rows(self.root.spark, table.stored_schema)
         return self.root.spark.read.schema(table.stored_schema).parquet(f"{self.root.uri}/{table.name}")
 

@@ -27,7 +27,7 @@ class Rewrites:
 
     def run(self, partitions: DataFrame) -> None:
         with self.folder.temporary_child(keep_on_error=True) as saved:
-            write_and_read(self.table.conform(self.table.clustered(partitions)), saved)
+            write_and_read(self.table.conform(partitions), saved)
             (saved / _READY).create()
             self._apply(saved)
 

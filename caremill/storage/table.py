@@ -46,10 +46,6 @@ class Table:
         """Exactly the stored columns, in their order and types. A missing column is an error."""
         return self._exactly(rows, self.stored_schema)
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together for well-sized files. Rebalancing splits a large one over tasks."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-
     def declared(self, rows: DataFrame) -> DataFrame:
         """The declared columns alone, without those that the stores add."""
         return self._exactly(rows, self.schema)

@@ -53,6 +53,9 @@ class Warehouse:
         """An empty warehouse in the cluster's shared checkpoint folder, which lasts as long as the application."""
         return cls(spark, shared_folder(spark).session_child().uri)
 
+    def has_rows(self, table: Table) -> bool:
+        return self.primary.has_rows(table)
+
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns; no rows if it was never loaded."""
         return table.declared(self.primary.read(table))
@@ -71,7 +74,7 @@ class Warehouse:
         """Add rows, each with its ``run_date``, as one load and return their count. No rows, no load, no entry."""
         load_no = max(self.primary.loads(table), default=0) + 1
         runs = Observation()
-        watched = table.clustered(rows).observe(runs, F.min("run_date").alias("first"), F.max("run_date").alias("last"))
+        watched = rows.observe(runs, F.min("run_date").alias("first"), F.max("run_date").alias("last"))
         written = self.primary.append(table, watched, load_no)
         if written:
             # A load of a single run, the usual case, need not be counted again for the ledger.
@@ -98,7 +101,7 @@ class Warehouse:
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> int:
         """Replace the warehouse partitions that ``rows``, each with its ``run_date``, fall in. Nothing is logged."""
-        return self.primary.overwrite(table, table.clustered(rows).withColumn("load_no", F.lit(REPLACED)))
+        return self.primary.overwrite(table, rows.withColumn("load_no", F.lit(REPLACED)))
 
     def replace_period(self, table: Table, rows: DataFrame, period: date) -> int:
         """:meth:`replace_partitions` with rows that all belong to one period."""

@@ -59,7 +59,7 @@ def ingest(stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def load(batch: DataFrame, _: int) -> None:
         rows = INGESTED.declared(typed_encounters(batch))
-        if warehouse.primary.loads(INGESTED):
+        if warehouse.has_rows(INGESTED):
             stored = incremental.within_key_range(warehouse.read(INGESTED), batch, "encounter_id")
             rows = incremental.new_keys(rows, stored, ["encounter_id"])
         # A file and its second delivery may well land in the same batch.

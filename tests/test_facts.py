@@ -13,7 +13,7 @@ from caremill.plans.lab import followup, invoice, price_review
 from caremill.plans.maternal import prenatal
 from caremill.plans.population import denominators, roster_files, snapshots
 from caremill.plans.population.bands import Band
-from tests.support import at, bag, data_files, day, duck, inputs_of, landed, rows_of, values_of, workbook
+from tests.support import archive, at, bag, data_files, day, duck, inputs_of, landed, rows_of, values_of, workbook
 
 APRIL, MAY, JUNE = day("2024-04-15"), day("2024-05-15"), day("2024-06-15")
 
@@ -81,10 +81,25 @@ def test_population_requests(spark):
     assert rows_of(answers.where("site_code = 'ALL'"), "period", "population") == bag([(MAY, 0), (JUNE, 1)])
 
 
-def test_a_roster_month_that_is_loaded_again_is_replaced(warehouse):
-    def roster(member_id: str) -> bytes:
-        return f"header\n{member_id},a,b,F,20/6/2024,NET NORTH,\nTOTAL\nEND".encode()
+def roster(*member_ids: str) -> bytes:
+    lines = (f"{member_id},a,b,F,20/6/2024,NET NORTH," for member_id in member_ids)
+    return "\n".join(["header", *lines, "TOTAL,1,,,,NET NORTH,", "END"]).encode()
+
+
+def test_mailed_archives_stand_in_only_for_a_month_without_roster_files(warehouse):
+    files = {
+        "roster/2024-05/a.txt": roster("stays"),
+        "archive/2024-05/a.zip": archive(("a.txt", roster("joins"))),
+        "archive/2024-06/a.zip": archive(("a.txt", roster("stays", "joins"))),
+    }
+    inputs = inputs_of(landed_files=landed(files))
+    roster_files.unpack_roster_archives(inputs, warehouse)
+    roster_files.load_new_member_bands(inputs, warehouse, JUNE)
+    newcomers = rows_of(warehouse.read(roster_files.NEW_MEMBER_BANDS), "site_code", "all_any")
+    assert newcomers == bag([("1", 1), ("2", 0), ("ALL", 1)])
+
 
+def test_a_roster_month_that_is_loaded_again_is_replaced(warehouse):
     first = {"roster/2024-05/a.txt": roster("may"), "roster/2024-06/a.txt": roster("wrong")}
     resent = {"roster/2024-05/a.txt": roster("ignored"), "roster/2024-06/a.txt": roster("june")}
     roster_files.load_roster_members(inputs_of(landed_files=landed(first)), warehouse)
