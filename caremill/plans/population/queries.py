@@ -11,7 +11,7 @@ from caremill.dates import ALL_DATES, Dates, reporting_period
 from caremill.plans.population import denominators, roster_files, snapshots
 from caremill.plans.population.households import households
 from caremill.plans.scratch import DEFAULT_RUN_DATE, run
-from caremill.sources import rejects
+from caremill.sources import landed, rejects
 from caremill.sources.inputs import Inputs
 from caremill.storage import Warehouse
 
@@ -47,7 +47,8 @@ def roster_archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_population_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 45 bands for the months whose rosters came by mail, as ZIP archives."""
     warehouse = run(roster_files.unpack_roster_archives, spark, data_dir)
-    roster_files.load_population_bands(Inputs(spark, data_dir), warehouse)
+    mailed = landed.under(Inputs(spark, data_dir).landed_files, "archive")
+    roster_files.load_population_bands(Inputs(spark, data_dir, landed_files=mailed), warehouse)
     return warehouse.read(roster_files.POPULATION_BANDS)
 
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows of one key compress well, so a hot partition stands out less in bytes than it does in work.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A hot key is worth splitting even when the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A chain of lookups is fused into one long method, which the JVM would otherwise only interpret.
