@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caremill.dates import ALL_DATES, DateRange, Dates
 from caremill.functions import numbers, text, times
+from caremill.functions.base import once
 from caremill.functions.codes import is_real_member
 from caremill.operators.joins import lookup
 from caremill.operators.picks import last_per_key
@@ -82,10 +83,9 @@ def visit_days(dental_records: DataFrame, periods: DateRange = ALL_DATES) -> Dat
     Member and day are taken from the visit key. Each month's count is sent on to the periods that look back on it,
     which replaces a range join by a sum.
     """
-    pieces = F.split("visit_key", "-")
-    keyed = dental_records.where(F.col("kind") == "procedure").select(
-        F.get(pieces, 2).alias("member_id"), times.iso_date(F.array_join(F.slice(pieces, 4, 3), "-")).alias("day")
-    )
+    keys = dental_records.where(F.col("kind") == "procedure").select(once(F.split("visit_key", "-")).alias("pieces"))
+    day = times.iso_date(F.array_join(F.slice("pieces", 4, 3), "-"))
+    keyed = keys.select(F.get("pieces", 2).alias("member_id"), once(day).alias("day"))
     known = keyed.where(is_real_member("member_id") & periods.whole_months(TREATMENT_MONTHS_BEFORE).covers("day"))
     # A month's days fit in the bits of one integer, so distinct days need no shuffle of their own.
     days_seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("day")))

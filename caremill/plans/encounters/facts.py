@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremill.dates import ALL_DATES, Dates
-from caremill.functions.base import or_default
+from caremill.functions.base import once, or_default
 from caremill.functions.codes import age_group
 from caremill.operators.joins import broadcast_if_small, lookup, splittable_join
 from caremill.plans.encounters import visits
@@ -88,7 +88,7 @@ def demographics(
     """Classified visits of women and men, each with the site's population of that age band, and of band and sex."""
     at_shown_site = F.col("site_code").isNotNull() & ~F.col("site_code").isin(*excluded_sites)
     eligible = visits.dated(encounters).where(F.col("sex").isin("F", "M") & at_shown_site)
-    aged = eligible.withColumn("age_years", visits.stated_age()).withColumn("age_band", age_group("age_years"))
+    aged = eligible.withColumn("age_years", once(visits.stated_age())).withColumn("age_band", age_group("age_years"))
     shown = aged.where(F.col("age_band").isin([band.name for band in bands]))
     classes = codebook.per_code("service_code", visit_class=Caption("visit_class"))
     populations = broadcast_if_small(band_populations(members, codebook, bands))

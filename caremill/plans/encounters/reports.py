@@ -41,9 +41,10 @@ def attendance(encounters: DataFrame, codebook: Codebook) -> DataFrame:
 def consultation_mix(encounters: DataFrame, codebook: Codebook) -> DataFrame:
     """Consultations per month, site, kind and age band, with a column for each sex."""
     consultations = codebook.at_sites(visits.of_services(visits.dated(encounters), CONSULTATIONS, "consultation"))
-    age_band = or_default(age_group(visits.stated_age()), "unknown").alias("age_band")
+    aged = consultations.withColumn("age", visits.stated_age())
+    age_band = or_default(age_group("age"), "unknown").alias("age_band")
     sex = or_default("sex", "")
-    return consultations.groupBy("period", "site_code", "consultation", age_band).agg(
+    return aged.groupBy("period", "site_code", "consultation", age_band).agg(
         F.count_if(sex == "F").alias("female"),
         F.count_if(sex == "M").alias("male"),
         F.count_if(~sex.isin("F", "M")).alias("other_sex"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremill.dates import DateRange, add_days, month_end, month_start, period_of
@@ -35,6 +35,8 @@ FORECAST_QUALITY = Table(
 PATTERN_WEEKS = 26
 LEVEL_WEEKS = 8
 BASELINE_WEEKS = 4
+# More than twice a busy day's services is taken for a bulk entry under one date, not for demand.
+BUSY_DAY_QUANTILE = 0.9
 
 
 def daily_services(encounters: DataFrame, codebook: Codebook, period: date) -> DataFrame:
@@ -50,16 +52,17 @@ def forecast(daily: DataFrame, codebook: Codebook, period: date) -> DataFrame:
     Only days before the month shape the forecast.
     """
     start = month_start(period)
-    past = daily.where(F.col("visit_date") < start)
+    busy_day = F.percentile("services", BUSY_DAY_QUANTILE).over(Window.partitionBy("site_code"))
+    past = daily.where(F.col("visit_date") < start).withColumn("demand", F.least("services", 2 * busy_day))
 
-    def mean_of_last(weeks: int) -> Column:
-        return F.sum(F.when(F.col("visit_date") >= add_days(start, -7 * weeks), F.col("services"))) / (7 * weeks)
+    def daily_mean(column: str, weeks: int) -> Column:
+        return F.sum(F.when(F.col("visit_date") >= add_days(start, -7 * weeks), F.col(column))) / (7 * weeks)
 
     levels = past.groupBy("site_code").agg(
-        mean_of_last(LEVEL_WEEKS).alias("level"), mean_of_last(BASELINE_WEEKS).alias("baseline")
+        daily_mean("demand", LEVEL_WEEKS).alias("level"), daily_mean("services", BASELINE_WEEKS).alias("baseline")
     )
     weekday_shares = (
-        F.try_divide(7 * F.sum(F.when(F.weekday("visit_date") == weekday, F.col("services"))), F.sum("services"))
+        F.try_divide(7 * F.sum(F.when(F.weekday("visit_date") == weekday, F.col("demand"))), F.sum("demand"))
         for weekday in range(7)
     )
     pattern = past.agg(F.array(*weekday_shares)).scalar()

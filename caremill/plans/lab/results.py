@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremill.functions import numbers, times
+from caremill.functions.base import once
 from caremill.functions.codes import is_real_member
 from caremill.operators.picks import last_per_key
 
@@ -17,7 +18,7 @@ QUANTILE_ACCURACY = 2_000
 def latest_readings(lab_results: DataFrame) -> DataFrame:
     """Each member's most recent numeric value of every single test. At equal times, the greater value counts."""
     single_tests = lab_results.where(F.col("panel").isNull() & is_real_member("member_id"))
-    reading = numbers.lab_reading("result").alias("reading")
+    reading = once(numbers.lab_reading("result")).alias("reading")
     readings = single_tests.select("member_id", "test_name", "validated_at", reading)
     latest = ["validated_at", "reading"]
     return last_per_key(readings.dropna(), ["member_id", "test_name"], latest, latest)

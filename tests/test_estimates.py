@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from datetime import timedelta
 
 import pandas as pd
 import pytest
@@ -12,7 +13,7 @@ from caremill.crosscheck import statement
 from caremill.plans.encounters.queries import approx_members_served
 from caremill.plans.forecasts import demand, hospital_risk, queries
 from caremill.plans.lab.queries import approx_lab_turnaround
-from tests.support import bag, day, duck, inputs_of, rows_of, values_of
+from tests.support import at, bag, day, duck, inputs_of, rows_of, values_of
 
 MARCH, JUNE = day("2024-03-15"), day("2024-06-15")
 
@@ -110,3 +111,12 @@ def test_the_demand_forecast_ignores_its_month_and_its_error_is_reported(spark,
     stored = warehouse.read(demand.VISIT_FORECAST).toPandas()
     errors = [float((stored[name] - stored.actual).abs().sum()) for name in ("forecast", "baseline")]
     assert rows_of(warehouse.read(demand.FORECAST_QUALITY)) == bag([(JUNE, *errors)])
+
+
+def test_a_bulk_entry_on_one_date_does_not_inflate_the_forecast(warehouse):
+    steady = [{"site_code": "1", "ts": at("2024-05-31 10:00") - timedelta(days=back)} for back in range(182)]
+    bulk = [{"site_code": "1", "ts": at("2024-04-20")}] * 1_000
+    demand.forecast_month(inputs_of(encounters=steady + bulk), warehouse, JUNE)
+    forecasts = warehouse.read(demand.VISIT_FORECAST)
+    assert values_of(forecasts.where("site_code = '1'"), "forecast") == pytest.approx([1] * 30, abs=0.1)
+    assert values_of(forecasts.where("site_code = '2'"), "forecast") == [0] * 30
