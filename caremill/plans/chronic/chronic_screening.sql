@@ -1,6 +1,7 @@
 WITH done AS (
     SELECT DISTINCT member_id, list_name
-    FROM lab_results JOIN code_lists ON code = coalesce(panel, test_name) AND (list_name = 'urinalysis') = (panel IS NOT NULL)
+    FROM lab_results JOIN code_lists ON code = coalesce(panel, test_name)
+        AND (list_name = 'urinalysis') = (panel IS NOT NULL)
     WHERE validated_at >= '2023-06-02' AND validated_at < '2024-07-01'
 )
 SELECT *, creatinine * urinalysis * microalbumin AS all_tests

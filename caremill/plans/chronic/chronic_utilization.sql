@@ -1,6 +1,7 @@
 SELECT period, coalesce(site_code, 'ALL') AS site_code, coalesce(folded, '') AS provider_name,
        count(*) FILTER (service_code IN ('70202', '70302', '8903056')) AS nurse_visits,
-       count(*) FILTER (service_code IN ('70200', '70201', '70300', '70301', '3000052', '3000054', '8902031', '8903018'))
+       count(*) FILTER (service_code IN ('70200', '70201', '70300', '70301', '3000052', '3000054', '8902031',
+           '8903018'))
            AS doctor_visits,
        count(member_id) AS all_visits
 FROM (SELECT *, translate(provider_name, 'ÁÉÍÓÚÑ', 'AEIOUN') AS folded FROM {{classified_encounters}})

@@ -6,8 +6,10 @@ FROM (
            sum(year_visits) AS year_visits, sum(admitted) AS admitted, sum(emergency) AS emergency,
            sum(month_nurse) FILTER (controlled = 1) AS month_nurse_controlled,
            sum(month_doctor) FILTER (controlled = 1) AS month_doctor_controlled,
-           sum(admitted) FILTER (covered = 1) AS admitted_covered, sum(emergency) FILTER (covered = 1) AS emergency_covered,
-           sum(admitted) FILTER (covered = 0) AS admitted_uncovered, sum(emergency) FILTER (covered = 0) AS emergency_uncovered
+           sum(admitted) FILTER (covered = 1) AS admitted_covered,
+           sum(emergency) FILTER (covered = 1) AS emergency_covered,
+           sum(admitted) FILTER (covered = 0) AS admitted_uncovered,
+           sum(emergency) FILTER (covered = 0) AS emergency_uncovered
     FROM sites LEFT JOIN {{diabetes_registry}} USING (site_code)
     GROUP BY ROLLUP (site_code)
 )

@@ -31,7 +31,7 @@ class Goals:
     improvement_days: int = 335
 
     def outcome(self) -> Column:
-        """Judge a member by ``age`` and the ``first`` and ``last`` reading, each a struct of ``at`` and ``value``."""
+        """Rate a member by ``age`` and the ``first`` and ``last`` reading, each a struct of ``at`` and ``value``."""
         age, first, last = F.col("age"), F.col("first.value"), F.col("last.value")
         target = F.when(age < self.elderly_from_age, self.target).when(age.isNotNull(), self.elderly_target)
         # The higher the starting point, the larger the drop that counts as progress.

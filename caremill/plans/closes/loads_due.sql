@@ -6,7 +6,8 @@ SELECT target, sink, run_date, max(seen) AS last_loaded_at,
 FROM (
     SELECT *, if(loaded_at::DATE <= run_date, loaded_at, NULL) AS seen
     FROM (
-        SELECT j ->> 'target' AS target, j ->> 'sink' AS sink, try_strptime(j ->> 'loaded_at', '%Y-%m-%d %H:%M:%S') AS loaded_at,
+        SELECT j ->> 'target' AS target, j ->> 'sink' AS sink,
+               try_strptime(j ->> 'loaded_at', '%Y-%m-%d %H:%M:%S') AS loaded_at,
                unnest([DATE '2024-06-19', DATE '2024-06-23', DATE '2024-07-01']) AS run_date
         FROM {{feed_objects}}
         WHERE feed = 'load_ledger'

@@ -10,4 +10,5 @@ SELECT encounter_id, period, site_code, member_id, sex, age AS age_years, servic
 FROM {{classified_encounters}}
 LEFT JOIN (SELECT *, count(*) AS of_sex FROM banded GROUP BY ALL) USING (period, site_code, age_band, sex)
 LEFT JOIN (SELECT * EXCLUDE (sex), count(*) AS of_band FROM banded GROUP BY ALL) USING (period, site_code, age_band)
-WHERE ts IS NOT NULL AND listed_class AND site_code NOT IN ('137705', '136420') AND sex IN ('F', 'M') AND age_band <> '6-14'
+WHERE ts IS NOT NULL AND listed_class AND site_code NOT IN ('137705', '136420') AND sex IN ('F', 'M')
+    AND age_band <> '6-14'

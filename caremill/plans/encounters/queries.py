@@ -30,6 +30,11 @@ def referral_facts(spark: SparkSession, data_dir: str, periods: Dates = ALL_DATE
     return run(referrals.load_referrals, spark, data_dir, periods).read(referrals.REFERRAL_FACTS)
 
 
+def referral_rates(spark: SparkSession, data_dir: str, periods: Dates = ALL_DATES) -> DataFrame:
+    """Referrals per thousand of the people each specialty serves, from the stored referral fact."""
+    return referrals.rates(referral_facts(spark, data_dir, periods), Inputs(spark, data_dir).codebook)
+
+
 def provider_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attended services per month, site and provider, with each provider's total."""
     inputs = Inputs(spark, data_dir)

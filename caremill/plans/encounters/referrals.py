@@ -31,6 +31,14 @@ REFERRAL_FACTS = Table(
 # Whom paediatrics, internal medicine and gynaecology serve. Obstetrics is set against the month's maternity patients.
 SERVED_BANDS = (Band("minors", oldest=17), ADULTS, Band("adult_women", youngest=18, sex="F"))
 
+# The referral codes of those specialties, by the population they serve. Any other serves the whole site.
+SERVED_BY = {
+    "minors": ("50130",),
+    "adults": ("50120",),
+    "adult_women": ("50140",),
+    "maternity": ("50380", "50382"),
+}
+
 
 def referrals(
     authorizations: DataFrame, encounters: DataFrame, members: DataFrame, staff: DataFrame, codebook: Codebook
@@ -52,6 +60,16 @@ def referrals(
     return with_provider(counted, profiles(staff), "provider_status", "provider_site", "provider_title")
 
 
+def rates(referral_facts: DataFrame, codebook: Codebook) -> DataFrame:
+    """Referrals per thousand of the people a specialty serves, by month, main site and referral code."""
+    own = (F.when(F.col("service_code").isin(*codes), F.col(served)) for served, codes in SERVED_BY.items())
+    at_main_sites = codebook.at_sites(referral_facts, main_only=True)
+    counts = at_main_sites.groupBy("period", "site_code", "service_code", "specialty").agg(
+        F.count("*").alias("referrals"), F.max(F.coalesce(*own, "site_population")).alias("population")
+    )
+    return counts.withColumn("per_thousand", F.try_divide(F.col("referrals") * 1000, "population"))
+
+
 def load_referrals(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES) -> int:
     """Append each month's specialist referrals to both stores."""
     runs = warehouse.due(REFERRAL_FACTS, periods)

@@ -1,5 +1,6 @@
 SELECT period, site_code,
-       (row_number() OVER (PARTITION BY period, site_code ORDER BY visits DESC, diagnosis))::INTEGER AS place, diagnosis,
+       (row_number() OVER (PARTITION BY period, site_code ORDER BY visits DESC, diagnosis))::INTEGER AS place,
+       diagnosis,
        (SELECT min(caption) FROM code_lists WHERE list_name = 'icd10' AND code = diagnosis) AS diagnosis_name,
        visits, patients, visits / sum(visits) OVER (PARTITION BY period, site_code) AS share
 FROM (

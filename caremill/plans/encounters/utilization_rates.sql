@@ -4,7 +4,8 @@ WITH listed AS (FROM {{main_listings}}), counts AS (
     WHERE ts IS NOT NULL AND is_main
     GROUP BY period, visit_class, ROLLUP (site_code)
 ), dated AS (
-    SELECT *, (SELECT max(m.period) FROM listed m WHERE m.period IN (c.period, c.period - INTERVAL 1 MONTH)) AS roster_period
+    SELECT *, (SELECT max(m.period) FROM listed m WHERE m.period IN (c.period, c.period - INTERVAL 1 MONTH))
+        AS roster_period
     FROM counts c
 )
 SELECT dated.*, coalesce(enrolled, 0) AS population, 1000 * visits / enrolled AS per_thousand

@@ -1,6 +1,7 @@
 -- Each key's loads form a chain: after one, the next is the first run that no longer remembers it.
 WITH RECURSIVE offered AS (
-    SELECT *, printed_at::DATE + gap::INTEGER AS run_date, dense_rank() OVER (ORDER BY authorization_no, service_code) AS k
+    SELECT *, printed_at::DATE + gap::INTEGER AS run_date,
+           dense_rank() OVER (ORDER BY authorization_no, service_code) AS k
     FROM (SELECT *, unnest(range(1, 9)) AS gap FROM authorizations)
     WHERE isodow(printed_at::DATE + gap::INTEGER) = 1
 ), runs AS (

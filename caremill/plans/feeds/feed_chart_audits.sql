@@ -4,7 +4,8 @@ WITH named AS (
     WHERE file_path LIKE 'audits/%'
 )
 SELECT file_path, row_no, stem AS auditor, try_strptime(c['date'], '%Y-%m-%d')::DATE AS visit_date,
-       try_strptime(c['audited_on'], '%Y-%m-%d')::DATE AS audited_on, coalesce(try_cast(c['year'] AS INTEGER), 0) AS year,
+       try_strptime(c['audited_on'], '%Y-%m-%d')::DATE AS audited_on,
+       coalesce(try_cast(c['year'] AS INTEGER), 0) AS year,
        c['exam'] AS exam, c['provider_id'] AS provider_id, c['chart_no'] AS chart_no,
        coalesce(try_cast(replace(c['score'], '%', '') AS DOUBLE) / 100, 0) AS score, c['remarks'] AS remarks
 FROM named

@@ -8,7 +8,8 @@ WITH ordered AS (
                                                              referrer_id NULLS LAST, referrer_name NULLS LAST) = 1
 )
 SELECT line_id, member_id, dx AS diagnosis,
-       coalesce((SELECT min(caption) FROM code_lists WHERE list_name = 'icd10' AND code = dx), diagnosis_text) AS diagnosis_name,
+       coalesce((SELECT min(caption) FROM code_lists WHERE list_name = 'icd10' AND code = dx),
+           diagnosis_text) AS diagnosis_name,
        coalesce((SELECT min(caption) FROM code_lists WHERE list_name = 'condition' AND code = dx),
                 'OTRAS PATOLOGIAS') AS health_condition,
        provider AS provider_id, shown_name AS provider_name,

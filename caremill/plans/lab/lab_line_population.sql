@@ -1,6 +1,7 @@
 WITH listed AS (FROM {{main_listings}}), budget AS (FROM {{budget_attainment}}), lines AS (
     SELECT line_id, member_id, if(year(file_date) = 2024, month(file_date), NULL) AS month_no,
-           coalesce((SELECT min(site_name) FROM sites WHERE roster_name = upper(trim(site, ' '))), upper(trim(site, ' '))) AS site,
+           coalesce((SELECT min(site_name) FROM sites WHERE roster_name = upper(trim(site, ' '))),
+               upper(trim(site, ' '))) AS site,
            (SELECT max(period) FROM (SELECT DISTINCT period FROM members) m WHERE m.period <= l.period) AS period
     FROM {{billed_lines}} l
 ), risk AS (

@@ -7,7 +7,8 @@ WITH lists AS (
            EXISTS (FROM encounters e WHERE e.member_id = m.member_id AND e.sex = 'F'
                    AND regexp_full_match(diagnosis, 'G40[0-69]'))::INTEGER AS mental_health,
            (SELECT max(ts) FROM encounters e WHERE e.member_id = m.member_id AND e.sex = 'F' AND ts > '2023-06-15'
-            AND provider_id IN (SELECT provider_id FROM staff WHERE title = 'ENFERMERA ASISTENCIAL')) AS last_nurse_visit,
+            AND provider_id IN (SELECT provider_id FROM staff WHERE title = 'ENFERMERA ASISTENCIAL'))
+                AS last_nurse_visit,
            EXISTS (FROM lists l WHERE l.member_id = m.member_id AND feed = 'planning_inactive'
                    AND reason <> 'Vasectomia')::INTEGER AS inactive,
            EXISTS (FROM lists l WHERE l.member_id = m.member_id AND feed = 'planning_contact'

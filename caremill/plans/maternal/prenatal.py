@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from caremill.dates import ALL_DATES, DateRange, Dates, reporting_period
 from caremill.functions import times
+from caremill.functions.codes import is_real_member
+from caremill.operators.joins import lookup
 from caremill.operators.picks import first_per_key
 from caremill.plans.encounters import visits
 from caremill.runs import Monthly
@@ -25,6 +27,7 @@ OBSTETRICS = {"Obstetricia": ("50380", "50382", "7000077")}
 PREGNANCY_TEST = "PRUEBA INMUNOLÓGICA DE EMBARAZO (HCG Cualitativa)"
 POSITIVE = "POSITIVO"
 PREGNANCY_MONTHS = 9
+INTAKE_WITHIN_DAYS = 84
 
 PRENATAL_SUMMARY = Table(
     "prenatal_summary",
@@ -82,6 +85,21 @@ def positive_tests(lab_results: DataFrame) -> DataFrame:
     return positive.select(period, "order_no", "member_id", "test_name", "result", "validated_at", "provider_name")
 
 
+def intake_after_test(lab_results: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Each member's first positive test of a month, and the first prenatal intake that followed it in good time.
+
+    Those without ``intake_on`` are the members to call. Only a member's distinct intake days are gathered, so tests
+    and visits are never paired up.
+    """
+    positive = positive_tests(lab_results).where(is_real_member("member_id"))
+    tested = positive.groupBy("period", "member_id").agg(F.to_date(F.min("validated_at")).alias("tested_on"))
+    intakes = visits.of_services(encounters, INTAKE, "programme")
+    intake_days = intakes.groupBy("member_id").agg(F.collect_set(F.to_date("ts")).alias("intake_days"))
+    in_time = F.filter("intake_days", lambda day: F.datediff(day, "tested_on").between(0, INTAKE_WITHIN_DAYS))
+    followed = lookup(tested, intake_days, "member_id").withColumn("intake_on", F.array_min(in_time))
+    return followed.withColumn("days_to_intake", F.datediff("intake_on", "tested_on")).drop("intake_days")
+
+
 def load_summary(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES) -> int:
     """Append each month's prenatal visit counts to both stores."""
     runs = warehouse.due(PRENATAL_SUMMARY, periods)

@@ -33,6 +33,12 @@ def positive_pregnancy_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return prenatal.positive_tests(Inputs(spark, data_dir).lab_results)
 
 
+def prenatal_intake_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each member with a positive pregnancy test, whether and how soon prenatal care began."""
+    inputs = Inputs(spark, data_dir)
+    return prenatal.intake_after_test(inputs.lab_results, inputs.encounters)
+
+
 def family_planning_cohort(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Women aged 14 to 49 who are young or at risk, with their last nurse visit and follow-up flags."""
     return run(family_planning.load_cohort, spark, data_dir, run_date).read(family_planning.FAMILY_PLANNING_COHORT)

@@ -3,12 +3,14 @@ WITH files AS (
     SELECT file_path, regexp_split_to_array(regexp_replace(body, '\r?\n$', ''), '\r?\n') AS lines
     FROM (
         SELECT file_path,
-               array_to_string([chr(('0x' || code)::INTEGER) FOR code IN regexp_extract_all(hex(file_bytes), '..')], '') AS body
+               array_to_string([chr(('0x' || code)::INTEGER) FOR code IN regexp_extract_all(hex(file_bytes), '..')],
+                   '') AS body
         FROM landed_files
         WHERE file_path LIKE 'roster/%'
     )
 ), numbered AS (
-    SELECT file_path, len(lines) AS line_count, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line FROM files
+    SELECT file_path, len(lines) AS line_count, generate_subscripts(lines, 1) AS line_no,
+           unnest(lines) AS line FROM files
 ), split AS (
     SELECT file_path, line_no, (split_part(file_path, '/', 2) || '-15')::DATE AS period,
            [nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')

@@ -19,16 +19,16 @@ def split_lines(text: Column) -> Column:
 def read_lines(files: DataFrame, encoding: str, *, header: int = 0, trailer: int = 0) -> DataFrame:
     """Each ``line`` between a file's header and trailer lines, with its ``line_no`` in the whole file.
 
-    An empty or undecodable file gives one row with a null line. The other columns of ``files`` are kept. Lines are
-    numbered within the file's own row, so no window or sort by file is needed. They are then dealt out over the
-    tasks, because files differ hugely in size and parsing a line costs several times as much as moving it.
+    A file that is empty, undecodable or too short even for those gives one row with a null line. The other columns of
+    ``files`` are kept. Lines are numbered within the file's own row, so no window or sort by file is needed. They are
+    then dealt out over the tasks, because files differ hugely in size and parsing a line costs more than moving it.
     """
     kept = [name for name in files.columns if name != "file_bytes"]
     content = F.when(F.length("file_bytes") > 0, landed.decoded(encoding))
     cut = files.select(*kept, once(split_lines(content)).alias("_lines"))
-    body = F.slice("_lines", header + 1, F.greatest(F.array_size("_lines") - header - trailer, F.lit(0)))
-    unreadable = F.array(F.lit(None).cast("string"))
-    lines = cut.select(*kept, F.posexplode(F.coalesce(body, unreadable)).alias("_index", "line"))
+    length = F.array_size("_lines") - header - trailer
+    body = F.when(length >= 0, F.slice("_lines", header + 1, length)).otherwise(F.array(F.lit(None).cast("string")))
+    lines = cut.select(*kept, F.posexplode(body).alias("_index", "line"))
     line_no = F.when(F.col("line").isNotNull(), F.col("_index").cast("bigint") + header + 1)
     return lines.select(*kept, line_no.alias("line_no"), "line").hint("rebalance", "file_path", "line_no")
 

@@ -58,12 +58,12 @@ def ingest(stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     warehouse.recover(INGESTED)
 
     def load(batch: DataFrame, _: int) -> None:
-        rows = INGESTED.declared(typed_encounters(batch))
+        # A file and its second delivery may well land in the same batch.
+        rows = INGESTED.declared(typed_encounters(batch)).dropDuplicates(["encounter_id"])
         if warehouse.has_rows(INGESTED):
             stored = incremental.within_key_range(warehouse.read(INGESTED), batch, "encounter_id")
-            rows = incremental.new_keys(rows, stored, ["encounter_id"])
-        # A file and its second delivery may well land in the same batch.
-        warehouse.append(INGESTED, rows.dropDuplicates(["encounter_id"]).withColumn("run_date", F.current_date()))
+            rows = rows.join(stored, "encounter_id", "left_anti")
+        warehouse.append(INGESTED, rows.withColumn("run_date", F.current_date()))
 
     return for_each_batch(stream, warehouse, INGESTED.name, load)
 

@@ -38,6 +38,22 @@ def test_loading_in_pieces_and_again_equals_one_catch_up(spark, data_dir, wareho
         assert sum(entry.row_count for entry in warehouse.ledger.entries(table.name)) == sum(counts) == len(expected)
 
 
+def test_a_feed_survives_the_loss_of_everything_it_had_cached(spark, small_data_dir, warehouse, monkeypatch):
+    context, append, lost = spark.sparkContext._jsc, warehouse.append, []
+
+    def lose_blocks_and_append(table, rows):
+        lost.extend(context.getPersistentRDDs())
+        for rdd_id in lost:
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return append(table, rows)
+
+    monkeypatch.setattr(warehouse, "append", lose_blocks_and_append)
+    systems.CYTOLOGY.load(Inputs(spark, small_data_dir), warehouse)
+    assert lost
+    expected = duck(small_data_dir).sql(statement("feed_cytology")).fetchall()
+    assert rows_of(warehouse.read(systems.CYTOLOGY.table)) == bag(expected)
+
+
 def cytology(cytology_id: str, recorded_on: str) -> dict:
     return {"cytology_id": cytology_id, "recorded_at": f"{recorded_on} 08:00:00"}
 

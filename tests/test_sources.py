@@ -46,6 +46,7 @@ def test_roster_files_lose_header_and_trailers_and_set_bad_lines_aside():
         "roster/2024-06/bare.txt": b"header\nTOTAL\nEND\n",
         "roster/2024-06/empty.txt": b"",
         "roster/2024-06/null.txt": None,
+        "roster/2024-06/error.txt": b'{"error": "quota"}',
         "roster/2024-07/later.txt": None,
     }
     parsed = roster_files.read_rosters(files_of(files), DateRange.of(day("2024-06-15")))
@@ -55,7 +56,7 @@ def test_roster_files_lose_header_and_trailers_and_set_bad_lines_aside():
             (6, "9", None, None, "M", None, "NET NORTH", "007"),
         ]
     )
-    assert values_of(rejected(parsed), "position") == [3, 4, 5, None, None]
+    assert values_of(rejected(parsed), "position") == [3, 4, 5, None, None, None]
 
 
 def test_plain_lines_need_exactly_their_fields_and_valid_text():
