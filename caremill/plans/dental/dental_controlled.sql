@@ -4,7 +4,8 @@ WITH keyed AS (
     FROM dental_records
     WHERE kind = 'procedure'
 ), employed AS (
-    SELECT * FROM staff WHERE state = '1' QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY staff_id DESC) = 1
+    SELECT * FROM staff WHERE state = '1'
+    QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY staff_id DESC) = 1
 )
 SELECT make_date(year(visit_date), month(visit_date), 15) AS period, visit_key, member_id, provider_id,
        if(staff_id IS NULL, '', concat(first_names, ' ', last_names)) AS provider_name,
