@@ -8,7 +8,7 @@ from __future__ import annotations
 import calendar
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,12 +30,15 @@ def month_end(day: date) -> date:
 
 
 def add_days(day: date, days: int) -> date:
-    return day + timedelta(days=days)
+    """Move by days, stopping at the ends of the calendar, which source systems use to mean "never"."""
+    return date.fromordinal(min(max(day.toordinal() + days, date.min.toordinal()), date.max.toordinal()))
 
 
 def add_months(day: date, months: int) -> date:
     """Move by calendar months, stopping at the end of a shorter month as Spark does."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    if not date.min.year <= year <= date.max.year:
+        return date.min if months < 0 else date.max
     last = month_end(date(year, month + 1, 1))
     return last.replace(day=min(day.day, last.day))
 
@@ -59,6 +62,9 @@ class DateRange:
     last: date | None = None
 
     def __post_init__(self) -> None:
+        for end in (self.first, self.last):
+            if end is not None and type(end) is not date:
+                raise TypeError(f"a range runs between dates, not {end!r}")
         if self.first and self.last and self.first > self.last:
             raise ValueError(f"the range starts on {self.first}, after its end on {self.last}")
 
@@ -85,12 +91,12 @@ class DateRange:
 
     def covers(self, column: str) -> Column:
         """Test a date or timestamp column. The raw column is compared, so the test reaches the scan."""
-        inside = F.col(column).isNotNull()
+        tests = [f"`{column}` IS NOT NULL"]
         if self.first:
-            inside &= F.col(column) >= F.lit(self.first)
+            tests.append(f"`{column}` >= DATE '{self.first}'")
         if self.last:
-            inside &= F.col(column) < F.lit(add_days(self.last, 1))
-        return inside
+            tests.append(f"`{column}` < date_add(DATE '{self.last}', 1)")
+        return F.expr(" AND ".join(tests))
 
 
 Dates = date | DateRange

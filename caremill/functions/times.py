@@ -59,7 +59,7 @@ def workbook_date(cell: ColumnOrName) -> Column:
 
 def drop_time_zone(instant: ColumnOrName) -> Column:
     """The UTC wall-clock time of a zone-aware timestamp."""
-    return F.convert_timezone(None, F.lit("UTC"), as_column(instant).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
 def period_of(time: ColumnOrName) -> Column:

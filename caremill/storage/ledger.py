@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Sequence
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caremill.functions.times import drop_time_zone
 from caremill.storage.folders import Folder
 from caremill.storage.table import no_rows
 
@@ -31,20 +32,18 @@ class Ledger:
         return self.folder.spark.read.schema(schema).parquet(self.folder.uri).select(*schema.names)
 
     def entries(self, target: str) -> list[Row]:
+        """One target's entries: a row for each run and store so far."""
         own = self.folder / f"target={target}"
         return own.spark.read.schema(ENTRY_COLUMNS).parquet(own.uri).collect() if own.exists() else []
 
     def run_dates(self, target: str, store: str) -> set[date]:
         return {entry.run_date for entry in self.entries(target) if entry.store == store}
 
-    def record(self, target: str, stores: Sequence[str], load_no: int, rows_per_run: Mapping[date, int]) -> None:
-        """Log one load into the given stores. Its entries share a file, so they appear together or not at all."""
-        now = datetime.now(UTC).replace(tzinfo=None)
-        entries = [
-            {"store": store, "run_date": run_date, "load_no": load_no, "loaded_at": now, "row_count": row_count}
-            for store in stores
-            for run_date, row_count in rows_per_run.items()
-        ]
-        if entries:
-            rows = self.folder.spark.createDataFrame(pa.Table.from_pylist(entries), StructType.fromDDL(ENTRY_COLUMNS))
-            rows.coalesce(1).write.mode("append").parquet(f"{self.folder.uri}/target={target}")
+    def record(self, target: str, stores: Sequence[str], rows: DataFrame) -> None:
+        """Log that the stores now hold a load, by counting its stored rows. All its entries share one file."""
+        if not stores:
+            return
+        entries = rows.groupBy("run_date", "load_no").agg(F.count("*").alias("row_count")).withColumns(
+            {"store": F.explode(F.lit(list(stores))), "loaded_at": drop_time_zone(F.current_timestamp())}
+        )
+        entries.coalesce(1).write.mode("append").parquet(f"{self.folder.uri}/target={target}")

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.dates import Dates
@@ -73,18 +73,14 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows, each with its ``run_date``, as one load and return their count. No rows, no load, no entry."""
         load_no = max(self.primary.loads(table), default=0) + 1
-        runs = Observation()
-        watched = rows.observe(runs, F.min("run_date").alias("first"), F.max("run_date").alias("last"))
-        written = self.primary.append(table, watched, load_no)
+        written = self.primary.append(table, rows, load_no)
         if written:
-            # A load of a single run, the usual case, need not be counted again for the ledger.
-            rows_per_run = {runs.get["first"]: written} if runs.get["first"] == runs.get["last"] else None
-            self._finish_load(table, load_no, self._stores(table), rows_per_run)
+            self._finish_load(table, load_no, self._stores(table))
         log.info("%s: appended %d rows", table.name, written)
         return written
 
     def replace(self, table: Table, rows: DataFrame, run_date: date) -> int:
-        """Replace the table in its stores, unless this run is done already. No rows leave table and ledger alone.
+        """Replace an unpartitioned table in its stores, unless this run is done. No rows leave everything alone.
 
         Replacing twice does no harm, so the run is logged only when every store has been written.
         """
@@ -93,9 +89,10 @@ class Warehouse:
         run_date = table.cadence.run_date(run_date)
         written = self.replace_partitions(table, rows.withColumn("run_date", F.lit(run_date)))
         if written:
+            stored = self.primary.read(table)
             if table.mirrored:
-                self.relational.overwrite(table, self.primary.read(table))
-            self.ledger.record(table.name, [store.name for store in self._stores(table)], REPLACED, {run_date: written})
+                self.relational.overwrite(table, stored)
+            self.ledger.record(table.name, [store.name for store in self._stores(table)], stored)
         log.info("%s: replaced with %d rows", table.name, written)
         return written
 
@@ -195,12 +192,9 @@ class Warehouse:
     def _stores(self, table: Table) -> list[Store]:
         return [self.primary, self.relational] if table.mirrored else [self.primary]
 
-    def _finish_load(
-        self, table: Table, load_no: int, stores: Sequence[Store], rows_per_run: dict[date, int] | None = None
-    ) -> None:
+    def _finish_load(self, table: Table, load_no: int, stores: Sequence[Store]) -> None:
         """Copy a published load to the stores that lack it, and log it for each store that then has it."""
         rows = self.primary.read_load(table, load_no)
-        rows_per_run = rows_per_run or dict(rows.groupBy("run_date").count().collect())
         holding = []
         try:
             for store in stores:
@@ -208,7 +202,7 @@ class Warehouse:
                     store.append(table, rows, load_no)
                 holding.append(store.name)
         finally:
-            self.ledger.record(table.name, holding, load_no, rows_per_run)
+            self.ledger.record(table.name, holding, rows)
 
     def _rewrites(self, table: Table) -> Rewrites:
         return Rewrites(table, self._stores(table), self.root / f"_rewrites/{table.name}")

@@ -54,6 +54,12 @@ def test_a_feed_survives_the_loss_of_everything_it_had_cached(spark, small_data_
     assert rows_of(warehouse.read(systems.CYTOLOGY.table)) == bag(expected)
 
 
+def test_dates_at_the_ends_of_the_calendar_do_not_break_a_catch_up(warehouse):
+    printed = [at("0001-01-01"), at("2024-06-04"), at("9999-12-31")]
+    inputs = inputs_of(authorizations=[{"printed_at": moment} for moment in printed])
+    assert [clinical.AUTHORIZATIONS.load(inputs, warehouse) for _ in range(2)] == [2, 0]
+
+
 def cytology(cytology_id: str, recorded_on: str) -> dict:
     return {"cytology_id": cytology_id, "recorded_at": f"{recorded_on} 08:00:00"}
 

@@ -91,6 +91,12 @@ def test_elapsed_time_ignores_midnights_and_clock_changes():
     assert tuple(spans.select(times.elapsed_days("a", "b"), times.elapsed_seconds("a", "b")).first()) == (1, 172_799)
 
 
+def test_dropping_the_zone_keeps_both_passes_of_a_repeated_hour_apart():
+    instants = ["2024-04-07 02:30:00Z", "2024-04-07 03:30:00Z"]
+    in_utc = evaluate(lambda v: times.drop_time_zone(F.to_timestamp(v)), instants)
+    assert in_utc == [at("2024-04-07 02:30"), at("2024-04-07 03:30")]
+
+
 def test_durations_as_text():
     assert evaluate(times.clock_text, [0, 86_399, 90_061, -1, None], "int") == [
         "00:00:00", "23:59:59", "01:01:01", "23:59:59", None,

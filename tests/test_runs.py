@@ -14,12 +14,20 @@ def test_months_are_added_like_spark_does():
     assert add_months(day("2024-01-15"), -13) == day("2022-12-15")
 
 
+def test_date_arithmetic_stops_at_the_ends_of_the_calendar():
+    first, last = day("0001-01-01"), day("9999-12-31")
+    assert (add_days(first, -1), add_months(first, -1)) == (first, first)
+    assert (add_days(last, 1), add_months(last, 1)) == (last, last)
+
+
 def test_a_run_reports_on_last_month_up_to_the_15th():
     assert reporting_period(day("2024-07-15")) == day("2024-06-15")
     assert reporting_period(day("2024-07-16")) == day("2024-07-15")
 
 
-def test_a_backwards_range_is_refused():
+def test_a_range_of_text_or_a_backwards_range_is_refused():
+    with pytest.raises(TypeError):
+        DateRange.of("2024-02-01")
     with pytest.raises(ValueError):
         DateRange(day("2024-02-01"), day("2024-01-01"))
 
