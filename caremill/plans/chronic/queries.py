@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremill.dates import ALL_DATES, Dates
+from caremill.dates import ALL_DATES, DateRange, Dates
 from caremill.plans.chronic import cohort_files, glycemia, publish
 from caremill.plans.scratch import DEFAULT_RUN_DATE, run
 from caremill.sources.inputs import Inputs
@@ -76,8 +76,10 @@ def outreach_lists(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_
 
 def cohort_snapshot_diff(spark: SparkSession, data_dir: str, periods: Dates = ALL_DATES) -> DataFrame:
     """Each month's diabetic cohort as saved to files, with those marked who were not in the month before's."""
-    warehouse = run(cohort_files.save_cohorts, spark, data_dir, periods)
-    return cohort_files.with_newcomers_marked(warehouse.read_export(cohort_files.DIABETIC_COHORT))
+    months = DateRange.of(periods).whole_months()
+    warehouse = run(cohort_files.save_cohorts, spark, data_dir, months.whole_months(months_before=1))
+    saved = warehouse.read_export(cohort_files.DIABETIC_COHORT)
+    return cohort_files.with_newcomers_marked(saved).where(months.covers("period"))
 
 
 def chronic_care_publish(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

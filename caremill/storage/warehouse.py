@@ -80,13 +80,15 @@ class Warehouse:
         return written
 
     def replace(self, table: Table, rows: DataFrame, run_date: date) -> int:
-        """Replace an unpartitioned table in its stores, unless this run is done. No rows leave everything alone.
+        """Replace an unpartitioned table in its stores. No rows leave table and ledger alone.
 
-        Replacing twice does no harm, so the run is logged only when every store has been written.
+        Nothing happens either if this run or a later one is done, so a backfill cannot put old content in place of
+        new. Replacing twice does no harm, so the run is logged only when every store has been written.
         """
-        if not self.due(table, run_date):
-            return 0
         run_date = table.cadence.run_date(run_date)
+        if any(entry.run_date >= run_date for entry in self.ledger.entries(table.name)):
+            log.info("%s: skipped, the ledger already shows this run or a later one", table.name)
+            return 0
         written = self.replace_partitions(table, rows.withColumn("run_date", F.lit(run_date)))
         if written:
             stored = self.primary.read(table)

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from caremill import Inputs, JdbcStore, Warehouse
 from caremill.crosscheck import statement
-from caremill.plans.chronic import cohort_files, publish
+from caremill.plans.chronic import cohort_files, publish, queries
 from caremill.plans.chronic.glycemia import HBA1C
 from tests.support import at, bag, day, duck, inputs_of, rows_of, stopping, values_of
 
@@ -53,6 +53,11 @@ def test_the_two_programmes_differ_on_the_last_instant_of_coverage(spark):
     assert values_of(month.hypertension_registry.where("covered = 1"), "member_id") == moments[1:3]
 
 
+def test_a_single_months_cohort_is_still_compared_with_the_month_before(spark, data_dir):
+    expected = duck(data_dir).sql(statement("cohort_snapshot_diff")).filter(f"period = '{JUNE}'").fetchall()
+    assert rows_of(queries.cohort_snapshot_diff(spark, data_dir, JUNE)) == bag(expected)
+
+
 def test_publishing_to_a_database_resumes_after_a_failed_write(spark, small_data_dir, tmp_path):
     inputs, warehouse = Inputs(spark, small_data_dir), Warehouse(spark, str(tmp_path), JdbcStore.embedded(spark))
     with stopping(warehouse.relational, "append", lambda table, *_: table is publish.DIABETES_TOTALS):

@@ -71,7 +71,7 @@ def test_a_load_whose_last_task_fails_publishes_nothing(spark, warehouse):
     assert not data_files(warehouse.root.uri)
 
 
-def test_replace_is_gated_and_an_empty_batch_truncates_nothing(two_stores):
+def test_replace_ignores_repeated_older_and_empty_runs(two_stores):
     table = Table("dimension", "id int", Weekly(), mirrored=True)
     next_week = day("2024-06-24")
     assert two_stores.replace(table, frame("id int", [(1,), (2,)]), WED) == 2
@@ -82,6 +82,7 @@ def test_replace_is_gated_and_an_empty_batch_truncates_nothing(two_stores):
     with stopping(two_stores.relational, "overwrite"):
         two_stores.replace(table, frame("id int", [(4,)]), next_week)
     two_stores.replace(table, frame("id int", [(4,)]), next_week)
+    assert two_stores.replace(table, frame("id int", [(5,)]), day("2024-06-10")) == 0
     assert_both_hold(two_stores, [(4,)], table)
     assert_logged(two_stores, {MON: 2, next_week: 1})
 
