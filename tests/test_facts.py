@@ -116,6 +116,15 @@ def test_the_overall_prenatal_ratio_divides_the_sums(spark):
     assert rows_of(report, "site_code", "ratio") == bag([("1", 3.0), ("2", None), ("ALL", 3.5)])
 
 
+def test_the_lab_invoice_checks_its_columns_and_reports_lines_without_a_price(spark, warehouse, caplog):
+    lines = [{"file_date": JUNE, "test_code": "known"}, {"file_date": JUNE, "test_code": "new"}, {"file_date": JUNE}]
+    inputs = inputs_of(lab_lines=lines, code_lists=[{"list_name": "tariff", "code": "known", "amount": 5}])
+    with pytest.raises(ValueError, match="lacks the required columns site"):
+        invoice.load_lab_invoice(Inputs(spark, lab_lines=inputs.lab_lines.drop("site")), warehouse)
+    assert invoice.load_lab_invoice(inputs, warehouse, day("2024-06-16")) == 2
+    assert "1 lines have no price" in caplog.text
+
+
 def test_follow_up_reports_wait_for_the_days_lab_invoice(warehouse):
     result = {"authorization_no": "A", "result": "9", "ref_min": "1", "validated_at": at("2024-06-03 10:00")}
     inputs = inputs_of(
