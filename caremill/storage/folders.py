@@ -48,6 +48,14 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a new file."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename_to(self, target: Folder) -> None:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.uri} to {target.uri}")
