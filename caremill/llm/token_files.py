@@ -90,7 +90,7 @@ class TokenFiles:
         """
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         probe = pa.array([_PROBE])
-        if by_word and _new_encoder(definition, True)(probe) != _new_encoder(definition, False)(probe):
+        if by_word and new_encoder(definition, True)(probe) != new_encoder(definition, False)(probe):
             raise ValueError(f"{tokenizer_file} cannot be applied word by word")
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         ranges = texts.repartitionByRange(shards, "doc_id") if shards else texts.repartitionByRange("doc_id")
@@ -154,7 +154,8 @@ def _shard_table(tokens: DataFrame) -> DataFrame:
     return totals.withColumn("start", F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens"))
 
 
-def _new_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Array]:
+def new_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to lists of ids, for the tokenizer with this JSON definition."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -167,7 +168,7 @@ def _new_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Arra
     return lambda texts: pa.array([encode([text or ""])[0] for text in texts.to_pylist()], pa.list_(pa.int32()))
 
 
-_worker_encoder = lru_cache(maxsize=1)(_new_encoder)
+_worker_encoder = lru_cache(maxsize=1)(new_encoder)
 
 
 def _encode_shard(
