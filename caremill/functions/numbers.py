@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from caremill.functions.base import ColumnOrName, as_column, if_matches, matches, or_default
 
-DECIMAL_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?"
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+_LONG_DIGITS = 19
 
 
 def digits(text: ColumnOrName, data_type: str = "int", max_length: int | None = None) -> Column:
@@ -37,10 +39,20 @@ def decimal_number(text: ColumnOrName) -> Column:
 def truncated_or_zero(text: ColumnOrName, data_type: str = "bigint") -> Column:
     """Decimal text cut toward zero: ``'-12.7'`` gives -12, ``'1e3'`` gives 1000, anything unreadable 0."""
     text = as_column(text)
-    # Plain decimals are cut as text, which is exact however many digits follow the point.
-    plain = F.substring_index(text, ".", 1).try_cast(data_type)
-    scientific = if_matches(text, DECIMAL_NUMBER).try_cast("decimal(38,19)").try_cast(data_type)
-    return or_default(F.when(matches(text, r"[+-]?[0-9]+\.?[0-9]*"), plain).otherwise(scientific), 0)
+    # Numbers are cut as text, which is exact however many digits they have.
+    plain = F.when(matches(text, r"[+-]?[0-9]+\.?[0-9]*"), F.substring_index(text, ".", 1))
+    return or_default(plain.when(matches(text, DECIMAL_NUMBER), _whole_part(text)).try_cast(data_type), 0)
+
+
+def _whole_part(number: Column) -> Column:
+    """The sign and the digits before the point once the exponent has moved it; null if none, or too many for a long."""
+    mantissa = F.regexp_extract(number, r"[0-9.]+", 0)
+    significant = F.ltrim(F.translate(mantissa, ".", ""), F.lit("0"))
+    decimals = F.length(F.regexp_extract(mantissa, r"\.([0-9]*)", 1))
+    exponent = F.regexp_extract(F.concat(number, F.lit("e0")), r"[eE]([+-]?[0-9]+)", 1).try_cast("int")
+    length = exponent.cast("bigint") + F.length(significant) - decimals
+    whole = F.rpad(significant, F.when(length.between(1, _LONG_DIGITS), length).cast("int"), "0")
+    return F.concat(F.regexp_extract(number, "^-?", 0), whole)
 
 
 def percent_or_zero(text: ColumnOrName) -> Column:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caremill.functions.base import ColumnOrName, as_column
+from caremill.functions.base import ColumnOrName, as_column, matches
 
 _UNPARSED = "_unparsed"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -35,15 +36,38 @@ def csv_record(line: ColumnOrName, fields: str, separator: str, quote: str) -> C
     """Parse a delimited line. It is :func:`parsed_well` only with exactly the DDL ``fields``."""
     options = {"sep": separator, "quote": quote, "escape": quote, "columnNameOfCorruptRecord": _UNPARSED}
     line = as_column(line)
-    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
-    within_reach = (F.octet_length(line) < _MAX_SEPARATORS) | (separators < _MAX_SEPARATORS)
+    within_reach = (F.octet_length(line) < _MAX_SEPARATORS) | (_separators(line, separator, quote) < _MAX_SEPARATORS)
     return F.from_csv(F.when((line != "") & within_reach, line), f"{fields}, {_UNPARSED} string", options)
 
 
+def csv_fields(line: ColumnOrName, separator: str) -> Column:
+    """The fields of a delimited line, however many it has. Empty fields are null."""
+    field = f"({_quoted()}|[^{separator}]*){re.escape(separator)}"
+
+    def unquoted(text: Column) -> Column:
+        inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(matches(text, _quoted()), inner).otherwise(text)
+
+    fields = F.regexp_extract_all(F.concat(as_column(line), F.lit(separator)), F.lit(field))
+    return F.transform(F.transform(fields, unquoted), lambda text: F.when(text != "", text))
+
+
 def parsed_well(record: str) -> Column:
     return F.col(record).isNotNull() & F.col(record)[_UNPARSED].isNull()
 
 
+def _quoted(quote: str = '"') -> str:
+    return f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}"
+
+
+def _separators(line: Column, separator: str, quote: str) -> Column:
+    """How many separators lie outside quoted fields. From a badly quoted field on, all of them count."""
+    if quote:
+        field = f"(?:{_quoted(quote)}|[^{quote}{separator}][^{separator}]*+)?"
+        line = F.regexp_replace(line, rf"\G{field}({re.escape(separator)}|\z)", "$1")
+    return F.regexp_count(line, F.lit(re.escape(separator)))
+
+
 def _if_enclosed(text: ColumnOrName, opening: str, closing: str) -> Column:
     # Spark's parser stops after the first value, and reads a lone object as an array of one.
     bare = F.btrim(as_column(text), F.lit(_JSON_BLANKS))

@@ -30,6 +30,8 @@ TEXT_CASES = {
     numbers.truncated_or_zero: {
         "12.7": 12, "-12.7": -12, "1e3": 1000, "1.99e1": 19, "-.5": 0, "x": 0, "": 0, "NaN": 0, None: 0, "1e30": 0,
         "0." + "9" * 30: 0, "9007199254740993.5": 9007199254740993, "1e-999999999": 0,
+        "1e0003": 1000, "9.99999999999999999999e0": 9, "-0.00012E+5": -12, "0e5": 0, "1e" + "9" * 30: 0, "+.5e1": 5,
+        "0." + "0" * 2000 + "7e2001": 7, "9.223372036854775807e18": 2**63 - 1, "9.223372036854775808e18": 0,
     },
     numbers.percent_or_zero: {"85%": 0.85, "90": 0.9, "": 0.0, "#DIV/0!": 0.0, None: 0.0},
     numbers.lab_reading: {
