@@ -1,17 +1,18 @@
 """Daily services per main site for a coming month.
 
-Demand is a site's recent level times a weekday pattern. The level comes from the last weeks, so that it follows
-growth; the pattern from a longer span and from all sites together, since a small site alone is mostly noise.
+Demand is a site's level times a weekday pattern. Both are medians over all earlier weeks, weighted by age, so a bulk
+entry under one date moves neither. The level forgets quickly, so that it follows growth; the pattern slowly, and it
+comes from all sites together, since a small site alone is mostly noise.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.dates import DateRange, add_days, month_end, month_start, period_of
+from caremill.dates import DateRange, month_end, month_start, period_of
 from caremill.functions.base import or_default
 from caremill.plans.forecasts import quality
 from caremill.runs import Monthly
@@ -32,40 +33,48 @@ FORECAST_QUALITY = Table(
     partition_by="period",
 )
 
-PATTERN_WEEKS = 26
-LEVEL_WEEKS = 8
+LEVEL_HALF_LIFE_WEEKS = 4
+PATTERN_HALF_LIFE_WEEKS = 26
 BASELINE_WEEKS = 4
-# More than twice a busy day's services is taken for a bulk entry under one date, not for demand.
-BUSY_DAY_QUANTILE = 0.9
 
-
-def daily_services(encounters: DataFrame, codebook: Codebook, period: date) -> DataFrame:
-    """``services`` per main site and ``visit_date``, over the weeks the model learns from and the month itself."""
-    span = DateRange(add_days(month_start(period), -7 * PATTERN_WEEKS), month_end(period))
-    counts = encounters.where(span.covers("ts")).groupBy("site_code", F.to_date("ts").alias("visit_date"))
-    return codebook.at_sites(counts.agg(F.count("*").alias("services")), main_only=True)
+# A weighted percentile takes whole weights. The latest week has this one, and no week less than 1.
+_FULL_WEIGHT = 1 << 40
 
 
-def forecast(daily: DataFrame, codebook: Codebook, period: date) -> DataFrame:
+def daily_services(encounters: DataFrame, codebook: Codebook, period: date) -> DataFrame:
+    """``services`` per main site and ``visit_date``, over all history up to the end of the month."""
+    so_far = encounters.where(DateRange(last=month_end(period)).covers("ts"))
+    counts = so_far.groupBy("site_code", F.to_date("ts").alias("visit_date")).agg(F.count("*").alias("services"))
+    return codebook.at_sites(counts, main_only=True)
+
+
+def forecast(
+    daily: DataFrame,
+    codebook: Codebook,
+    period: date,
+    level_half_life: float = LEVEL_HALF_LIFE_WEEKS,
+    pattern_half_life: float = PATTERN_HALF_LIFE_WEEKS,
+) -> DataFrame:
     """For each main site and day of the month: the ``forecast``, a flat ``baseline`` and the ``actual`` count.
 
-    Only days before the month shape the forecast.
+    Only days before the month shape the forecast. From a site's first service on, a week without any counts as 0.
     """
-    start = month_start(period)
-    busy_day = F.percentile("services", BUSY_DAY_QUANTILE).over(Window.partitionBy("site_code"))
-    past = daily.where(F.col("visit_date") < start).withColumn("demand", F.least("services", 2 * busy_day))
-
-    def daily_mean(column: str, weeks: int) -> Column:
-        return F.sum(F.when(F.col("visit_date") >= add_days(start, -7 * weeks), F.col(column))) / (7 * weeks)
-
-    levels = past.groupBy("site_code").agg(
-        daily_mean("demand", LEVEL_WEEKS).alias("level"), daily_mean("services", BASELINE_WEEKS).alias("baseline")
-    )
-    weekday_shares = (
-        F.try_divide(7 * F.sum(F.when(F.weekday("visit_date") == weekday, F.col("demand"))), F.sum("demand"))
-        for weekday in range(7)
+    start, services = month_start(period), F.col("services")
+    age = F.floor((F.datediff(F.lit(start), "visit_date") - 1) / 7)
+    past = daily.where(F.col("visit_date") < start).withColumn("age", age)
+
+    def typical(value: Column, half_life: float) -> Column:
+        return F.percentile(value, 0.5, 1 + F.floor(_FULL_WEIGHT * F.pow(0.5, F.col("age") / half_life)))
+
+    every_week = past.groupBy("site_code").agg(F.explode(F.sequence(F.lit(0), F.max("age"))).alias("age"))
+    site_weeks = past.unionByName(every_week.withColumn("services", F.lit(0)), allowMissingColumns=True)
+    levels = site_weeks.groupBy("site_code", "age").agg(F.sum(services).alias("services")).groupBy("site_code").agg(
+        (typical(services, level_half_life) / 7).alias("level"),
+        (F.sum(F.when(F.col("age") < BASELINE_WEEKS, services)) / (7 * BASELINE_WEEKS)).alias("baseline"),
     )
-    pattern = past.agg(F.array(*weekday_shares)).scalar()
+    on_weekday = (F.sum(F.when(F.weekday("visit_date") == weekday, services).otherwise(0)) for weekday in range(7))
+    weeks = past.groupBy("age").agg(F.array(*(7 * count / F.sum(services) for count in on_weekday)).alias("shares"))
+    pattern = weeks.agg(F.array(*(typical(F.col("shares")[day], pattern_half_life) for day in range(7)))).scalar()
     days = F.explode(F.sequence(F.lit(start), F.lit(month_end(period)))).alias("visit_date")
     grid = codebook.site_report(levels, [], main_only=True, total=None).select("*", days)
     return grid.join(daily, ["site_code", "visit_date"], "left").select(

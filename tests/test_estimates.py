@@ -120,3 +120,12 @@ def test_a_bulk_entry_on_one_date_does_not_inflate_the_forecast(warehouse):
     forecasts = warehouse.read(demand.VISIT_FORECAST)
     assert values_of(forecasts.where("site_code = '1'"), "forecast") == pytest.approx([1] * 30, abs=0.1)
     assert values_of(forecasts.where("site_code = '2'"), "forecast") == [0] * 30
+
+
+def test_the_forecast_learns_its_weekdays_from_all_history(spark):
+    """Two years of Mondays lie behind half a year in which only one Friday had services."""
+    mondays = [{"site_code": "1", "ts": at("2023-11-06") - timedelta(weeks=back)} for back in range(104)]
+    inputs = inputs_of(encounters=[*mondays, {"site_code": "1", "ts": at("2024-05-31")}])
+    daily = demand.daily_services(inputs.encounters, inputs.codebook, JUNE)
+    busy = demand.forecast(daily, inputs.codebook, JUNE, level_half_life=500).where("forecast > 0")
+    assert rows_of(busy, "visit_date", "forecast") == bag((day(f"2024-06-{n:02}"), 1.0) for n in (3, 10, 17, 24))
