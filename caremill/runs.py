@@ -40,8 +40,8 @@ class Daily:
 class Weekly:
     """A run on ``weekday`` takes the ``span`` days that end ``lag`` days before it.
 
-    Any day of a Monday-to-Sunday week stands for that week's run. With a span of more than seven days consecutive
-    runs overlap, and a row in the overlap is offered to each of them.
+    The run can be made up on any later day of its Monday-to-Sunday week, but never earlier. With a span of more than
+    seven days consecutive runs overlap, and a row in the overlap is offered to each of them.
     """
 
     weekday: int = MONDAY
@@ -84,27 +84,31 @@ Cadence = Daily | Weekly | Monthly
 
 @dataclass(frozen=True)
 class Runs:
-    """The runs of a cadence within ``run_dates``, less those already ``done``. False when none is left."""
+    """The runs of a cadence within ``run_dates``, less those ``left_out``. False when none is left."""
 
     cadence: Cadence
     run_dates: DateRange
-    done: frozenset[date] = frozenset()
+    left_out: frozenset[date] = frozenset()
 
     @classmethod
     def of(cls, cadence: Cadence, asked: Dates) -> Runs:
-        return cls(cadence, DateRange.of(asked).map(cadence.run_date))
+        """A weekly run whose day is still to come is left out: it would close its week before the rows are in."""
+        asked = DateRange.of(asked)
+        run_dates = asked.map(cadence.run_date)
+        too_early = isinstance(cadence, Weekly) and asked.last and run_dates.last > asked.last
+        return cls(cadence, run_dates, frozenset([run_dates.last] if too_early else []))
 
     def without(self, days: Iterable[date]) -> Runs:
         """Leave out each run that shares its day, week or month with one of ``days``."""
         closed = {self.cadence.run_date(day) for day in days}
-        return replace(self, done=self.done | {run_date for run_date in closed if run_date in self.run_dates})
+        return replace(self, left_out=self.left_out | {day for day in closed if day in self.run_dates})
 
     def __bool__(self) -> bool:
         first, last = self.run_dates.first, self.run_dates.last
         if first is None or last is None:
             return True
         days = (dates.add_days(first, offset) for offset in range((last - first).days + 1))
-        return any(self.cadence.run_date(day) not in self.done for day in days)
+        return any(self.cadence.run_date(day) not in self.left_out for day in days)
 
     @property
     def is_single(self) -> bool:
@@ -119,4 +123,4 @@ class Runs:
         """The rows these runs take, judged by the column ``time``, each with the ``run_date`` that takes it."""
         offered = rows.where(self.days.covers(time)).withColumn("run_date", self.cadence.taken_on(F.to_date(time)))
         on_calendar = DateRange(self.run_dates.first, self.run_dates.last or date.max)
-        return offered.where(on_calendar.covers("run_date") & ~dates.is_one_of("run_date", self.done))
+        return offered.where(on_calendar.covers("run_date") & ~dates.is_one_of("run_date", self.left_out))

@@ -55,6 +55,7 @@ def test_a_range_of_runs_takes_what_each_run_would(spark, cadence, first, last):
 
     asked = DateRange(day("2024-01-10"), day("2024-02-20"))
     run_dates = {cadence.run_date(asked_day) for asked_day in DAYS if asked_day in asked}
+    run_dates = {run_date for run_date in run_dates if run_date <= asked.last}
     one_by_one = [(taken, run) for run in run_dates for taken in DAYS if taken in Runs.of(cadence, run).days]
     rows = frame("day date", [(value,) for value in [*DAYS, None]])
     assert rows_of(Runs.of(cadence, asked).take(rows, "day")) == bag(one_by_one)
