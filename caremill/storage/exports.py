@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
@@ -40,9 +41,21 @@ class Export:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
-    def write(self, root: Folder, rows: DataFrame) -> int:
-        """Write the reports that ``rows`` fall in, replacing earlier versions of those and touching no others."""
-        return write_counted(self._as_text(rows).hint("rebalance", *self.folders), partial(self._save, root))
+    def write(self, root: Folder, rows: DataFrame, owned: Iterable[tuple] = ()) -> int:
+        """Write the reports that ``rows`` fall in, replacing earlier versions of those and touching no others.
+
+        ``owned`` names reports by their ``folders`` values. Any of them that exists and now has no rows is emptied.
+        """
+        seen = Observation()
+        spread = self._as_text(rows).hint("rebalance", *self.folders)
+        spread = spread.observe(seen, F.collect_set(F.concat_ws("/", *self.folders)).alias("reports"))
+        written = write_counted(spread, partial(self._save, root))
+        filled = set(seen.get["reports"]) if written else set()
+        for report in owned:
+            if "/".join(map(str, report)) not in filled and (folder := self._folder(root, report)).exists():
+                nothing = self._as_text(no_rows(root.spark, self.schema)).drop(*self.folders)
+                nothing.write.mode("overwrite").options(**_FORMAT).csv(folder.uri)
+        return written
 
     def write_and_check(self, root: Folder, rows: DataFrame) -> None:
         """:meth:`write` for rows that are cheap to read again, failing unless every report is there afterwards.
@@ -55,9 +68,8 @@ class Export:
         tasks = 1 + max(len(reports) // REPORTS_PER_TASK, sum(report["count"] for report in reports) // ROWS_PER_TASK)
         self._save(root, self._as_text(rows).repartitionByRange(tasks, *self.folders, F.xxhash64(*self.schema.names)))
         for report in reports:
-            path = "/".join([self.name, *(f"{column}={report[column]}" for column in self.folders)])
-            if not (root / path).exists():
-                raise FileNotFoundError(f"the report {root.uri}/{path} was not written")
+            if not (folder := self._folder(root, report)).exists():
+                raise FileNotFoundError(f"the report {folder.uri} was not written")
 
     def read(self, root: Folder) -> DataFrame:
         schema, folder = self.schema, root / self.name
@@ -65,6 +77,9 @@ class Export:
             return no_rows(root.spark, schema)
         return root.spark.read.schema(schema).options(**_FORMAT, **_READING).csv(folder.uri).select(*schema.names)
 
+    def _folder(self, root: Folder, report: tuple) -> Folder:
+        return root / "/".join([self.name, *(f"{column}={value}" for column, value in zip(self.folders, report))])
+
     def _as_text(self, rows: DataFrame) -> DataFrame:
         # The CSV writer would cut timestamps to milliseconds.
         times = [field.name for field in self.schema if isinstance(field.dataType, TimestampNTZType)]

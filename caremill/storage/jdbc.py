@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from datetime import date
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -16,6 +17,7 @@ from caremill.storage.table import REPLACED, Table, no_rows, write_counted
 
 INSERT_BATCH_ROWS = 20_000
 STAGING_ATTEMPTS = 3
+DEFAULT_CONNECTIONS = 8
 
 _SETTINGS = "spark.caremill.jdbc."
 
@@ -35,7 +37,7 @@ class JdbcStore:
         properties: Mapping[str, str] | None = None,
         *,
         name: str = "relational",
-        connections: int = 8,
+        connections: int = DEFAULT_CONNECTIONS,
     ) -> None:
         self.spark = spark
         self.url = url
@@ -46,10 +48,14 @@ class JdbcStore:
 
     @classmethod
     def configured(cls, spark: SparkSession) -> JdbcStore | None:
-        """The database at ``spark.caremill.jdbc.url``, if that is set. Its sibling settings are JDBC options."""
+        """The database at ``spark.caremill.jdbc.url``, if that is set.
+
+        Beside it, ``connections`` is how many tasks may read or write at once, and all other settings are JDBC options.
+        """
         settings = spark.conf.getAll.items()
         options = {key.removeprefix(_SETTINGS): value for key, value in settings if key.startswith(_SETTINGS)}
-        return cls(spark, options.pop("url"), options) if "url" in options else None
+        connections = int(options.pop("connections", DEFAULT_CONNECTIONS))
+        return cls(spark, options.pop("url"), options, connections=connections) if "url" in options else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> JdbcStore:
@@ -87,6 +93,12 @@ class JdbcStore:
             return no_rows(self.spark, table.stored_schema)
         return table.conform(self.scan(table.name, split_by))
 
+    def row_count(self, table: Table) -> DataFrame:
+        return self.spark.range(1).select(F.lit(self._count(table.name)).cast("bigint").alias("row_count"))
+
+    def has_load(self, table: Table, load_no: int) -> bool:
+        return self._count(table.name, f"{self._dialect.quoteIdentifier('load_no')} = {load_no}") > 0
+
     def loads(self, table: Table) -> set[int]:
         if not self._exists(table.name):
             return set()
@@ -99,12 +111,22 @@ class JdbcStore:
     def overwrite(self, table: Table, rows: DataFrame) -> int:
         return self._publish(table, rows, replace=True)
 
+    def clear(self, table: Table, load_no: int, partition: date) -> None:
+        if self._exists(table.name):
+            load, part = (self._dialect.quoteIdentifier(name) for name in ("load_no", table.partition_by))
+            self._transaction(f"DELETE FROM {table.name} WHERE {load} = {load_no} AND {part} = {{d '{partition}'}}")
+
+    def _count(self, name: str, condition: str = "1 = 1") -> int:
+        if not self._exists(name):
+            return 0
+        return self._query(f"SELECT COUNT(*) AS n FROM {name} WHERE {condition}").first()[0]
+
     def _publish(self, table: Table, rows: DataFrame, *, replace: bool) -> int:
         for _ in range(STAGING_ATTEMPTS):
             with self._staging_table() as staging:
                 spread = table.conform(rows).repartition(self.connections)
                 sent = write_counted(spread, lambda counted: self._insert(counted, staging))
-                if self._query(f"SELECT COUNT(*) AS n FROM {staging}").first()[0] != sent:
+                if self._count(staging) != sent:
                     continue
                 if sent:
                     self.create(table)
@@ -118,10 +140,10 @@ class JdbcStore:
         if not table.partition_by:
             return f"DELETE FROM {table.name}"
         load, part = (self._dialect.quoteIdentifier(name) for name in ("load_no", table.partition_by))
+        own_load, own_part = f"{table.name}.{load}", f"{table.name}.{part}"
         return (
-            f"DELETE FROM {table.name} WHERE {load} IN (SELECT DISTINCT {load} FROM {staging})"
-            f" AND ({part} IN (SELECT DISTINCT {part} FROM {staging})"
-            f" OR {part} IS NULL AND EXISTS (SELECT 1 FROM {staging} WHERE {part} IS NULL))"
+            f"DELETE FROM {table.name} WHERE EXISTS (SELECT 1 FROM (SELECT DISTINCT {load}, {part} FROM {staging}) s"
+            f" WHERE s.{load} = {own_load} AND (s.{part} = {own_part} OR s.{part} IS NULL AND {own_part} IS NULL))"
         )
 
     @contextmanager

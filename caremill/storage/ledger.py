@@ -5,25 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caremill.dates import ALL_DATES, DateRange
 from caremill.functions.times import drop_time_zone
 from caremill.storage.folders import Folder
 from caremill.storage.table import no_rows
 
-ENTRY_COLUMNS = "store string, run_date date, load_no bigint, loaded_at timestamp_ntz, row_count bigint"
+ENTRY_COLUMNS = "store string, run_date date, load_no bigint, loaded_at timestamp_ntz, row_count bigint, call string"
 
 
 class Ledger:
     """An append-only Parquet table, partitioned by ``target``. ``loaded_at`` is the UTC time of the write.
 
-    It grows with the calendar, not with the data: a target gains one row per store and run.
+    It grows with the calendar, not with the data: a target gains one row per store and run. ``call`` is the
+    scheduler's name, if it gave one, for the invocation that wrote an entry.
     """
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, call: str | None = None) -> None:
         self.folder = folder
+        self.call = call
 
     def read(self) -> DataFrame:
         schema = StructType.fromDDL(f"target string, {ENTRY_COLUMNS}")
@@ -31,19 +34,23 @@ class Ledger:
             return no_rows(self.folder.spark, schema)
         return self.folder.spark.read.schema(schema).parquet(self.folder.uri).select(*schema.names)
 
-    def entries(self, target: str) -> list[Row]:
-        """One target's entries: a row for each run and store so far."""
+    def entries(self, target: str, condition: Column | str = "true") -> list[Row]:
+        """Those of one target's entries, a row for each run and store, that meet the condition."""
         own = self.folder / f"target={target}"
-        return own.spark.read.schema(ENTRY_COLUMNS).parquet(own.uri).collect() if own.exists() else []
+        return own.spark.read.schema(ENTRY_COLUMNS).parquet(own.uri).where(condition).collect() if own.exists() else []
 
-    def run_dates(self, target: str, store: str) -> set[date]:
-        return {entry.run_date for entry in self.entries(target) if entry.store == store}
+    def run_dates(self, target: str, store: str, within: DateRange = ALL_DATES) -> set[date]:
+        return {entry.run_date for entry in self.entries(target, within.covers("run_date") & (F.col("store") == store))}
 
     def record(self, target: str, stores: Sequence[str], rows: DataFrame) -> None:
         """Log that the stores now hold a load, by counting its stored rows. All its entries share one file."""
         if not stores:
             return
         entries = rows.groupBy("run_date", "load_no").agg(F.count("*").alias("row_count")).withColumns(
-            {"store": F.explode(F.lit(list(stores))), "loaded_at": drop_time_zone(F.current_timestamp())}
+            {
+                "store": F.explode(F.lit(list(stores))),
+                "loaded_at": drop_time_zone(F.current_timestamp()),
+                "call": F.lit(self.call).cast("string"),
+            }
         )
         entries.coalesce(1).write.mode("append").parquet(f"{self.folder.uri}/target={target}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,11 +30,17 @@ class ParquetStore:
             return no_rows(self.root.spark, table.stored_schema)
         return self.root.spark.read.schema(table.stored_schema).parquet(f"{self.root.uri}/{table.name}")
 
-    def read_load(self, table: Table, load_no: int) -> DataFrame:
-        """The rows of one load, without listing the files of any other."""
+    def read_load(self, table: Table, *load_nos: int) -> DataFrame:
+        """The rows of one or more loads, without listing the files of any other."""
         base = f"{self.root.uri}/{table.name}"
         reader = self.root.spark.read.schema(table.stored_schema).option("basePath", base)
-        return reader.parquet(f"{base}/load_no={load_no}")
+        return reader.parquet(*(f"{base}/load_no={load_no}" for load_no in load_nos))
+
+    def row_count(self, table: Table) -> DataFrame:
+        return self.read(table).agg(F.count("*").alias("row_count"))
+
+    def has_load(self, table: Table, load_no: int) -> bool:
+        return (self.root / f"{table.name}/load_no={load_no}").exists()
 
     def loads(self, table: Table) -> set[int]:
         return {int(name.removeprefix("load_no=")) for name in self._load_folders(table)} - {REPLACED}
@@ -59,6 +67,12 @@ class ParquetStore:
 
         return write_counted(table.conform(rows), write)
 
+    def clear(self, table: Table, load_no: int, partition: date) -> None:
+        folder = self.root / f"{table.name}/load_no={load_no}/{table.partition_by}={partition}"
+        if folder.exists():
+            nothing = no_rows(self.root.spark, table.stored_schema).drop("load_no", table.partition_by)
+            nothing.write.mode("overwrite").parquet(folder.uri)
+
     def _load_folders(self, table: Table) -> list[str]:
         return [name for name in (self.root / table.name).names() if name.startswith("load_no=")]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from typing import Protocol
 
@@ -68,6 +69,12 @@ class Store(Protocol):
     def read(self, table: Table) -> DataFrame:
         """All rows; none if the table is absent."""
 
+    def row_count(self, table: Table) -> DataFrame:
+        """One row with the table's ``row_count``, counted where the rows are."""
+
+    def has_load(self, table: Table, load_no: int) -> bool:
+        """Whether the table holds this load."""
+
     def loads(self, table: Table) -> set[int]:
         """The numbers of the appended loads that the table holds."""
 
@@ -77,6 +84,9 @@ class Store(Protocol):
     def overwrite(self, table: Table, rows: DataFrame) -> int:
         """Replace each load's partitions that ``rows`` fall in, or a whole unpartitioned table. No rows, no change."""
 
+    def clear(self, table: Table, load_no: int, partition: date) -> None:
+        """Replace one partition of one load by nothing."""
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so that joins against it disappear."""

@@ -7,15 +7,16 @@ Errors are never swallowed.
 
 from __future__ import annotations
 
+import copy
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from caremill.dates import Dates
+from caremill.dates import DateRange, Dates
 from caremill.functions.base import any_of
 from caremill.operators.caching import cached
 from caremill.operators.incremental import new_keys
@@ -46,6 +47,7 @@ class Warehouse:
         self.relational = relational or ParquetStore("relational", self.root / "relational")
         self.ledger = Ledger(self.root / "ledger")
         self.exports = self.root / "exports"
+        self.decoded = ParquetStore("decoded", self.root / "decoded")
         self._rejects = ParquetStore("rejects", self.root / "rejects")
 
     @classmethod
@@ -53,6 +55,12 @@ class Warehouse:
         """An empty warehouse in the cluster's shared checkpoint folder, which lasts as long as the application."""
         return cls(spark, shared_folder(spark).session_child().uri)
 
+    def in_call(self, call: object) -> Warehouse:
+        """The same warehouse, marking its new ledger entries with the scheduler's name for this invocation."""
+        marked = copy.copy(self)
+        marked.ledger = Ledger(self.ledger.folder, str(call))
+        return marked
+
     def has_rows(self, table: Table) -> bool:
         return self.primary.has_rows(table)
 
@@ -62,17 +70,18 @@ class Warehouse:
 
     def due(self, table: Table, run_dates: Dates) -> Runs:
         """The runs within ``run_dates`` that the table still has to load."""
-        entries = self.recover(table)
         runs = Runs.of(table.cadence, run_dates)
-        if table.gated:
-            runs = runs.without(entry.run_date for entry in entries)
+        runs = runs.without(self.recover(table, DateRange(runs.run_dates.first) if table.gated else None))
         if not runs:
             log.info("%s: skipped, the ledger already shows these runs", table.name)
         return runs
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows, each with its ``run_date``, as one load and return their count. No rows, no load, no entry."""
-        load_no = max(self.primary.loads(table), default=0) + 1
+    def append(self, table: Table, rows: DataFrame, load_no: int | None = None) -> int:
+        """Add rows, each with its ``run_date``, as one load and return their count. No rows, no load, no entry.
+
+        A caller that knows the next ``load_no`` saves listing the table.
+        """
+        load_no = load_no or max(self.primary.loads(table), default=0) + 1
         written = self.primary.append(table, rows, load_no)
         if written:
             self._finish_load(table, load_no, self._stores(table))
@@ -85,8 +94,7 @@ class Warehouse:
         Nothing happens either if this run or a later one is done, so a backfill cannot put old content in place of
         new. Replacing twice does no harm, so the run is logged only when every store has been written.
         """
-        run_date = table.cadence.run_date(run_date)
-        if any(entry.run_date >= run_date for entry in self.ledger.entries(table.name)):
+        if self.ledger.entries(table.name, F.col("run_date") >= table.cadence.run_date(run_date)):
             log.info("%s: skipped, the ledger already shows this run or a later one", table.name)
             return 0
         written = self.replace_partitions(table, rows.withColumn("run_date", F.lit(run_date)))
@@ -98,29 +106,45 @@ class Warehouse:
         log.info("%s: replaced with %d rows", table.name, written)
         return written
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> int:
-        """Replace the warehouse partitions that ``rows``, each with its ``run_date``, fall in. Nothing is logged."""
-        return self.primary.overwrite(table, rows.withColumn("load_no", F.lit(REPLACED)))
+    def replace_partitions(self, table: Table, rows: DataFrame, owned: Collection[date] = ()) -> int:
+        """Replace the warehouse partitions that ``rows``, each with its ``run_date``, fall in. Nothing is logged.
+
+        The ``owned`` partitions are replaced even if no row falls in them.
+        """
+        seen = Observation()
+        if owned:
+            rows = rows.observe(seen, F.collect_set(F.col(table.partition_by).cast("string")).alias("partitions"))
+        written = self.primary.overwrite(table, rows.withColumn("load_no", F.lit(REPLACED)))
+        for partition in owned:
+            if not written or str(partition) not in seen.get["partitions"]:
+                self.primary.clear(table, REPLACED, partition)
+        return written
 
     def replace_period(self, table: Table, rows: DataFrame, period: date) -> int:
         """:meth:`replace_partitions` with rows that all belong to one period."""
-        return self.replace_partitions(table, rows.withColumns({"period": F.lit(period), "run_date": F.lit(period)}))
+        dated = rows.withColumns({"period": F.lit(period), "run_date": F.lit(period)})
+        return self.replace_partitions(table, dated, owned=[period])
+
+    def withdraw(self, table: Table, load_no: int, partition: date) -> None:
+        """Empty one partition of one load. The warehouse comes last, so a stopped job still finds the work to do."""
+        for store in reversed(self._stores(table)):
+            store.clear(table, load_no, partition)
 
     def update(self, table: Table, edit: Callable[[DataFrame], DataFrame]) -> int:
         """Change rows of a partitioned table in both stores, and return how many changed.
 
         ``edit`` maps the stored rows to their new versions, with a boolean column ``changed``. It may leave out whole
-        partitions, but no single rows. Only the loads and partitions with a change are written.
+        partitions, but no single rows. Changes are looked for in the columns that decide them; whole rows are then
+        read, edited and written only for the pairs of load and partition that have one.
         """
         self.recover(table)
-        edited = edit(self.primary.read(table))
-        changes = edited.where("changed").groupBy("load_no", table.partition_by).count().collect()
-        if not changes:
-            return 0
-        loads, partitions, counts = zip(*changes)
-        in_partitions = any_of(F.col(table.partition_by).eqNullSafe(value) for value in set(partitions))
-        self._rewrites(table).run(edited.where(F.col("load_no").isin(sorted(set(loads))) & in_partitions))
-        return sum(counts)
+        changed = edit(self.primary.read(table)).where("changed")
+        changes = changed.groupBy(table.partition_by).agg(F.collect_set("load_no"), F.count("*")).collect()
+        if changes:
+            partition, load_no = F.col(table.partition_by), F.col("load_no")
+            touched = any_of(partition.eqNullSafe(value) & load_no.isin(loads) for value, loads, _ in changes)
+            self._rewrites(table).run(edit(self.primary.read(table).where(touched)))
+        return sum(count for _, _, count in changes)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or update rows of a partitioned table by ``key``."""
@@ -130,24 +154,26 @@ class Warehouse:
             fresh = rows.withColumns({"run_date": F.current_date(), "load_no": F.lit(REPLACED)})
             self._rewrites(table).run(new_keys(touched, rows, key).unionByName(fresh))
 
-    def recover(self, table: Table) -> list[Row]:
-        """Finish the entries, copies and rewrites that a stopped job left undone, and return the table's entries."""
-        entries = self.ledger.entries(table.name)
-        logged = {(entry.store, entry.load_no) for entry in entries}
-        for load_no in sorted(self.primary.loads(table)):
-            behind = [store for store in self._stores(table) if (store.name, load_no) not in logged]
-            if behind:
-                self._finish_load(table, load_no, behind)
-                entries = self.ledger.entries(table.name)
+    def recover(self, table: Table, logged_within: DateRange | None = None) -> set[date]:
+        """Finish the entries, copies and rewrites that a stopped job left undone.
+
+        Every job recovers before it appends, so only the last load can be unfinished. The only other entries that are
+        read are those ``logged_within`` the given run dates, and their dates are returned.
+        """
+        last = max(self.primary.loads(table), default=None)
+        needed = (F.col("load_no") == last) | (logged_within.covers("run_date") if logged_within else False)
+        entries = self.ledger.entries(table.name, needed)
+        logged = {entry.store for entry in entries if entry.load_no == last}
+        if last and (behind := [store for store in self._stores(table) if store.name not in logged]):
+            self._finish_load(table, last, behind)
+            entries = self.ledger.entries(table.name, needed)
         self._rewrites(table).finish_stopped()
-        return entries
+        return {entry.run_date for entry in entries if logged_within and entry.run_date in logged_within}
 
     def inventory(self, tables: Sequence[Table]) -> DataFrame:
         """For each table and each of its stores, the rows it holds and the number of its ledger entries."""
         held = stack(
-            store.read(table).select(
-                F.lit(table.name).alias("target"), F.lit(store.name).alias("store"), F.count("*").alias("row_count")
-            )
+            store.row_count(table).select(F.lit(table.name).alias("target"), F.lit(store.name).alias("store"), "*")
             for table in tables
             for store in self._stores(table)
         )
@@ -175,8 +201,8 @@ class Warehouse:
         table = _rejects_table(job)
         return table.declared(self._rejects.read(table))
 
-    def export(self, export: Export, rows: DataFrame) -> int:
-        return export.write(self.exports, rows)
+    def export(self, export: Export, rows: DataFrame, owned: Iterable[tuple] = ()) -> int:
+        return export.write(self.exports, rows, owned)
 
     def read_export(self, export: Export) -> DataFrame:
         return export.read(self.exports)
@@ -200,7 +226,7 @@ class Warehouse:
         holding = []
         try:
             for store in stores:
-                if load_no not in store.loads(table):
+                if not store.has_load(table, load_no):
                     store.append(table, rows, load_no)
                 holding.append(store.name)
         finally:

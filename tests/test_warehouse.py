@@ -84,7 +84,7 @@ def test_replace_ignores_repeated_older_and_empty_runs(two_stores):
     two_stores.replace(table, frame("id int", [(4,)]), next_week)
     assert two_stores.replace(table, frame("id int", [(5,)]), day("2024-06-10")) == 0
     assert_both_hold(two_stores, [(4,)], table)
-    assert_logged(two_stores, {MON: 2, next_week: 1})
+    assert_logged(two_stores, {WED: 2, next_week: 1})
 
 
 def fill_gaps(stored):
@@ -171,3 +171,28 @@ def test_jobs_run_together_keep_their_order_and_raise_a_failure(spark):
     assert map_together(spark, job, [2, 1, 0]) == [4, 2, 0]
     with pytest.raises(Stop):
         map_together(spark, job, range(40))
+
+
+def test_an_update_rewrites_only_the_changed_pairs_of_load_and_partition(two_stores):
+    loads = [[(1, MON, None), (2, TUE, "kept")], [(3, MON, "kept"), (4, TUE, None)]]
+    for records in loads:
+        two_stores.append(FACTS, frame(FACTS.columns, records).withColumn("run_date", F.lit(WED)))
+    unchanged = [
+        f"{two_stores.primary.root.uri}/facts/load_no={load_no}/day={on}" for load_no, on in ((1, TUE), (2, MON))
+    ]
+    before = list(map(data_files, unchanged))
+    assert two_stores.update(FACTS, fill_gaps) == 2
+    assert list(map(data_files, unchanged)) == before
+    assert_both_hold(two_stores, [(1, MON, "filled"), (2, TUE, "kept"), (3, MON, "kept"), (4, TUE, "filled")])
+
+    two_stores.withdraw(FACTS, 1, TUE)
+    assert_both_hold(two_stores, [(1, MON, "filled"), (3, MON, "kept"), (4, TUE, "filled")])
+
+
+def test_a_run_reads_only_the_ledger_entries_of_its_days_and_of_the_last_load(warehouse, monkeypatch):
+    load(warehouse, MON)
+    load(warehouse, TUE)
+    entries, fetched = warehouse.ledger.entries, []
+    monkeypatch.setattr(warehouse.ledger, "entries", lambda *asked: fetched.extend(entries(*asked)) or entries(*asked))
+    assert warehouse.due(FACTS, WED)
+    assert {entry.run_date for entry in fetched} == {TUE}
