@@ -41,6 +41,11 @@ def profiles(staff: DataFrame) -> DataFrame:
     )
 
 
+def posts(staff: DataFrame) -> DataFrame:
+    """Each provider's current site and title."""
+    return profiles(staff).select("provider_id", "provider_site", "provider_title")
+
+
 def with_provider(rows: DataFrame, provider_profiles: DataFrame, *columns: str) -> DataFrame:
     """Add columns of :func:`profiles` by ``provider_id``. An unknown status, site or title reads as external."""
     defaults = {name: EXTERNAL for name in columns if name in _EXTERNAL_IF_UNKNOWN}

@@ -5,9 +5,10 @@ None of them uses a watermark: services arrive months late, and a watermark woul
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,9 +18,11 @@ from caremill.operators import incremental
 from caremill.plans.encounters import audit, visits
 from caremill.plans.feeds.clinical import typed_encounters
 from caremill.plans.population.denominators import site_populations, with_populations
+from caremill.plans.workforce.providers import posts
 from caremill.sources.codebook import Codebook
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
+from caremill.streaming.id_spans import IdSpans
 from caremill.streaming.runner import append_batch, for_each_batch
 
 INGESTED = Table(
@@ -56,14 +59,19 @@ CURRENT = "current"
 def ingest(stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Load each encounter id once, however often or late it is delivered, and log every write in the ledger."""
     warehouse.recover(INGESTED)
+    store = warehouse.primary
+    spans = IdSpans(store.read(INGESTED), "encounter_id", max(store.loads(INGESTED), default=0))
 
     def load(batch: DataFrame, _: int) -> None:
         # A file and its second delivery may well land in the same batch.
         rows = INGESTED.declared(typed_encounters(batch)).dropDuplicates(["encounter_id"])
-        if warehouse.has_rows(INGESTED):
-            stored = incremental.within_key_range(warehouse.read(INGESTED), batch, "encounter_id")
+        if loads := spans.loads_with(batch.select("encounter_id")):
+            stored = incremental.within_key_range(store.read_load(INGESTED, *loads), batch, "encounter_id")
             rows = rows.join(stored, "encounter_id", "left_anti")
-        warehouse.append(INGESTED, rows.withColumn("run_date", F.current_date()))
+        seen = Observation()
+        rows = rows.observe(seen, F.min("encounter_id").alias("lowest_id"), F.max("encounter_id").alias("highest_id"))
+        if warehouse.append(INGESTED, rows.withColumn("run_date", F.current_date()), spans.last_load + 1):
+            spans.add_load(**seen.get)
 
     return for_each_batch(stream, warehouse, INGESTED.name, load)
 
@@ -95,19 +103,29 @@ def drop_resent(stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return for_each_batch(stream, warehouse, FIRST_SENT.name, load)
 
 
-def enriched(encounters: DataFrame, members: DataFrame, staff: DataFrame, codebook: Codebook) -> DataFrame:
-    """Encounters with site, visit class and provider, and the populations of the newest roster."""
+def enricher(inputs: Inputs, warehouse: Warehouse) -> Callable[[DataFrame], DataFrame]:
+    """Give encounters their site, visit class and provider, and the populations of the newest roster.
+
+    Roster and staff are reduced here, once, and saved; the returned function never reads them again.
+    """
+    members, codebook = inputs.members, inputs.codebook
     newest = members.agg(F.max("period")).first()[0]
-    populations = site_populations(members.where(F.col("period") == newest), codebook)
-    described = audit.described(encounters, staff, codebook).withColumn("roster_period", F.lit(newest).cast("date"))
-    return with_populations(described, populations, "roster_period")
+    populations, _ = warehouse.save(site_populations(members.where(F.col("period") == newest), codebook))
+    provider_posts, _ = warehouse.save(posts(inputs.staff))
+
+    def enriched(encounters: DataFrame) -> DataFrame:
+        dated = encounters.withColumn("roster_period", F.lit(newest).cast("date"))
+        return with_populations(audit.described(dated, provider_posts, codebook), populations, "roster_period")
+
+    return enriched
 
 
 def enrich(stream: DataFrame, warehouse: Warehouse, inputs: Inputs) -> DataStreamWriter:
-    """Append every arrival, :func:`enriched`. Staff and roster are read afresh for each batch."""
+    """Append every arrival, enriched with the staff and roster as they are when the stream starts."""
+    enriched = enricher(inputs, warehouse)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        append_batch(warehouse, ENRICHED, enriched(batch, inputs.members, inputs.staff, inputs.codebook), batch_id)
+        append_batch(warehouse, ENRICHED, enriched(batch), batch_id)
 
     return for_each_batch(stream, warehouse, ENRICHED.name, load)
 

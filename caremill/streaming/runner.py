@@ -36,7 +36,7 @@ def for_each_batch(
 def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a micro-batch to a table that only this stream writes, unless that batch is already there."""
     load_no = batch_id + 1
-    if load_no not in warehouse.primary.loads(table):
+    if not warehouse.primary.has_load(table, load_no):
         warehouse.primary.append(table, rows.withColumn("run_date", F.current_date()), load_no)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 from caremill import Inputs
 from caremill.crosscheck import statement
 from caremill.streaming import encounters
+from caremill.streaming.id_spans import MAX_SPANS, IdSpans
 from caremill.streaming.runner import arriving_encounters, drain
-from tests.support import bag, day, duck, rows_of, stopping, values_of
+from tests.support import bag, day, duck, frame, rows_of, stopping, values_of
 
 DELIVERIES = 4
 
@@ -97,3 +99,24 @@ def test_late_rows_raise_the_counts_of_their_own_month(spark, data_dir, inbox, w
         lambda stream: encounters.count_visits(stream, warehouse, codebook), warehouse.primary, "overwrite"
     )
     assert rows_of(warehouse.read(encounters.VISIT_COUNTS)) == inbox.expected("stream_visit_counts")
+
+
+def test_roster_and_staff_are_read_once_per_start(spark, data_dir, inbox, warehouse):
+    inputs = Inputs(spark, data_dir)
+    inbox.deliver(1, 2, 3, 4)
+    enriched = encounters.enricher(inputs, warehouse)(spark.read.parquet(str(inbox.folder)))
+    assert not any("members" in file or "staff.parquet" in file for file in enriched.inputFiles())
+    writer = encounters.enrich(inbox.stream(2), warehouse, inputs)
+    with mock.patch.object(inputs, "table", side_effect=AssertionError):
+        drain(writer)
+    assert rows_of(warehouse.read(encounters.ENRICHED)) == inbox.expected("stream_enrich")
+
+
+def test_a_batch_is_checked_only_against_the_loads_that_may_hold_its_ids(spark):
+    stored = spark.range(10, 6010).selectExpr("id", "id div 10 AS load_no")
+    spans = IdSpans(stored, "id", last_load=600)
+    for load_no in range(601, 1200):
+        spans.add_load(10 * load_no, 10 * load_no + 9)
+    loads = spans.loads_with(frame("id long", [(55,), (11_111,), (None,), (99_999,)]))
+    assert len(spans.spans) == MAX_SPANS
+    assert {5, 1111} <= set(loads) and len(loads) < 20
