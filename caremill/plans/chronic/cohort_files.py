@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.dates import ALL_DATES, DateRange, Dates
-from caremill.plans.population.snapshots import current_listings
+from caremill.dates import ALL_DATES, DateRange, Dates, period_of
+from caremill.plans.population.snapshots import current_listings, roster_periods
 from caremill.sources.inputs import Inputs
 from caremill.storage import Warehouse
 from caremill.storage.exports import Export
@@ -15,10 +17,14 @@ DIABETIC_COHORT = Export("diabetic_cohort", "period date, member_id string, site
 
 
 def save_cohorts(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES) -> int:
-    """Write each period's diabetic members. Saving a period again replaces that period alone."""
+    """Write each period's diabetic members. Saving a period again replaces that period alone, even by nobody.
+
+    Within a range, a month that has no roster any more keeps its snapshot.
+    """
     members = inputs.members.where(DateRange.of(periods).whole_months().covers("period"))
     diabetics = current_listings(members, ["site_code", "diabetes"]).where(F.col("diabetes") == 1)
-    return warehouse.export(DIABETIC_COHORT, diabetics)
+    saved = [period_of(periods)] if isinstance(periods, date) else roster_periods(members)
+    return warehouse.export(DIABETIC_COHORT, diabetics, owned=[(period,) for period in saved])
 
 
 def with_newcomers_marked(cohorts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from caremill.plans.chronic.glycemia import with_control
 from caremill.sources.codebook import Codebook
 
 OUTREACH_ABOVE_AGE = 70
+OUTREACH_LISTS = ELDERLY, UNCONTROLLED = "over_70", "uncontrolled"
 
 _VISIT_COUNTS = ("month_nurse", "month_doctor", "year_nurse", "year_doctor", "year_visits")
 
@@ -73,8 +74,8 @@ def outreach(diabetics: DataFrame, encounters: DataFrame, codebook: Codebook, pe
     still_counts = ~F.col("service_code").isin(*programme.REMOTE_VISITS) | windows.remote_contacts.covers("ts")
     contacted = programme.programme_visits(encounters, codebook, windows).where(still_counts).select("member_id")
     lists = F.array(
-        F.when((F.col("age") > OUTREACH_ABOVE_AGE) & F.col("last_value").isNotNull(), "over_70"),
-        F.when((F.col("controlled") == 0) & (F.col("tested") == 1), "uncontrolled"),
+        F.when((F.col("age") > OUTREACH_ABOVE_AGE) & F.col("last_value").isNotNull(), ELDERLY),
+        F.when((F.col("controlled") == 0) & (F.col("tested") == 1), UNCONTROLLED),
     )
     lost = diabetics.join(contacted.distinct(), "member_id", "left_anti")
     return lost.withColumn("outreach", F.explode(F.array_compact(lists)))

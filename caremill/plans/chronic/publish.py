@@ -1,12 +1,14 @@
 """The monthly chronic-care job: seven tables in two stores, the cohort snapshot and the outreach lists.
 
 Registries hold the current month and are replaced. Totals and utilization are time series that gain whole periods.
+Utilization also shows the month that has just begun, and the next run replaces those provisional rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -19,6 +21,7 @@ from caremill.operators.caching import cached
 from caremill.operators.joins import drop_matching
 from caremill.plans.chronic import diabetes, hypertension, screening, utilization
 from caremill.plans.chronic.cohort_files import DIABETIC_COHORT
+from caremill.plans.chronic.programme import Windows
 from caremill.runs import Monthly
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
@@ -57,7 +60,10 @@ DIABETES_TOTALS = _table(
     emergency month_nurse_controlled month_doctor_controlled {_BY_COVERAGE} adults""",
 )
 HYPERTENSION_TOTALS = _table("hypertension_totals", _SITE, f"patients covered admitted emergency {_BY_COVERAGE}")
-UTILIZATION = _table("chronic_utilization", f"{_SITE}, provider_name string", "nurse_visits doctor_visits all_visits")
+UTILIZATION = replace(
+    _table("chronic_utilization", f"{_SITE}, provider_name string", "nurse_visits doctor_visits all_visits"),
+    partition_by="period",
+)
 
 REGISTRIES = (SCREENING, DIABETES_REGISTRY, HYPERTENSION_REGISTRY)
 TIME_SERIES = (SCREENING_TOTALS, DIABETES_TOTALS, HYPERTENSION_TOTALS, UTILIZATION)
@@ -113,16 +119,26 @@ class Month:
         if not warehouse.due(table, self.period):
             return 0
         if table is DIABETES_REGISTRY:
-            warehouse.export(DIABETIC_COHORT, self.diabetics)
+            warehouse.export(DIABETIC_COHORT, self.diabetics, owned=[(self.period,)])
         if table in REGISTRIES:
             return warehouse.replace(table, self.rows(table), self.period)
+        if table is UTILIZATION:
+            self._withdraw_provisional(table, warehouse)
         lacking = drop_matching(self.rows(table), warehouse.read(table), "period")
         return warehouse.append(table, lacking.withColumn("run_date", F.lit(self.period)))
 
     def export_outreach(self, warehouse: Warehouse) -> int:
         """Write the month's lists of diabetic members to call, one folder per list."""
         lists = diabetes.outreach(self.diabetics, self.inputs.encounters, self.codebook, self.period)
-        return warehouse.export(OUTREACH_LISTS, lists)
+        return warehouse.export(OUTREACH_LISTS, lists, owned=[(self.period, name) for name in diabetes.OUTREACH_LISTS])
+
+    def _withdraw_provisional(self, table: Table, warehouse: Warehouse) -> None:
+        """Take out the months that an earlier run stored before they had ended."""
+        unfinished = (F.col("period") > F.col("run_date")) & (F.col("run_date") < self.period)
+        still_reported = Windows(self.period).visits.covers("period")
+        stored = warehouse.primary.read(table).where(unfinished & still_reported)
+        for load_no, period in stored.select("load_no", "period").distinct().collect():
+            warehouse.withdraw(table, load_no, period)
 
     def _events(self) -> Sequence[DataFrame]:
         return self.inputs.members, self.inputs.encounters, self.inputs.hospital_events
