@@ -39,13 +39,15 @@ def borrow_last_month(populations: DataFrame) -> DataFrame:
 def with_populations(rows: DataFrame, populations: DataFrame, period: str = "period") -> DataFrame:
     """Add the counts of the row's month and site, 0 where there are none.
 
-    ``overall_population`` depends on the month alone, so rows of other sites get it too.
+    ``overall_population`` and any ``roster_period`` depend on the month alone, so rows of other sites get them too.
     """
     populations = broadcast_if_small(populations.withColumnRenamed("period", period))
     keys, is_total = [period, "site_code"], F.col("site_code") == ALL_SITES
-    zeros = {name: 0 for name in populations.columns if name not in keys}
-    overall = populations.where(is_total).select(period, F.col("site_population").alias("overall_population"))
-    return lookup(lookup(rows, populations.where(~is_total), keys, zeros), overall, period, {"overall_population": 0})
+    monthly = [name for name in populations.columns if name == "roster_period" and name != period]
+    per_site = populations.where(~is_total).drop(*monthly)
+    zeros = {name: 0 for name in per_site.columns if name not in keys}
+    overall = populations.where(is_total).select(period, *monthly, F.col("site_population").alias("overall_population"))
+    return lookup(lookup(rows, per_site, keys, zeros), overall, period, {"overall_population": 0})
 
 
 def projected_headcount() -> Column:

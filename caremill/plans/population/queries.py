@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from caremill.dates import ALL_DATES, Dates, reporting_period
+from caremill.operators.joins import drop_matching
 from caremill.plans.population import denominators, roster_files, snapshots
 from caremill.plans.population.households import households
 from caremill.plans.scratch import DEFAULT_RUN_DATE, run
@@ -45,11 +46,11 @@ def roster_archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_population_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 45 bands for the months whose rosters came by mail, as ZIP archives."""
-    warehouse = run(roster_files.unpack_roster_archives, spark, data_dir)
-    mailed = landed.under(Inputs(spark, data_dir).landed_files, "archive")
-    roster_files.load_population_bands(Inputs(spark, data_dir, landed_files=mailed), warehouse)
-    return warehouse.read(roster_files.POPULATION_BANDS)
+    """The 45 bands for the months whose rosters came only by mail, as ZIP archives."""
+    warehouse, files = run(roster_files.unpack_roster_archives, spark, data_dir), Inputs(spark, data_dir).landed_files
+    roster_files.load_population_bands(Inputs(spark, data_dir, landed_files=landed.under(files, "archive")), warehouse)
+    as_files = rejects.accepted(roster_files.read_rosters(files))
+    return drop_matching(warehouse.read(roster_files.POPULATION_BANDS), as_files, "period")
 
 
 def population_query(

@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.dates import ALL_DATES, DateRange, Dates, add_months, period_of
+from caremill.dates import ALL_DATES, DateRange, Dates, add_months, is_one_of, period_of
 from caremill.functions import times
-from caremill.operators.joins import broadcast_if_small, drop_matching, lookup
+from caremill.operators.joins import broadcast_if_small, drop_matching, lookup, splittable_join
 from caremill.operators.picks import drop_ends
 from caremill.plans.population.bands import DENTAL_BANDS, REPORT_BANDS, Band, band_columns, count_bands
+from caremill.plans.population.snapshots import roster_periods
 from caremill.runs import Monthly
-from caremill.sources import archives, delimited, landed
+from caremill.sources import archives, delimited, landed, rejects
 from caremill.sources.codebook import Codebook
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
@@ -25,7 +26,8 @@ ROSTER_FIELDS = ("member_id", "name", "last_name", "sex", "birth_date", "roster_
 BOTH_SEXES = "M - F"
 
 # All that a count needs of a parsed roster, and so all that is worth caching.
-_COUNTED = ("period", "roster_name", "sex", "birth_date", "reject")
+COUNTED = ("period", "roster_name", "sex", "birth_date", "reject")
+_SITE_MONTH = ["period", "roster_name"]
 
 ROSTER_MEMBERS = Table(
     "roster_members",
@@ -52,19 +54,39 @@ DENTAL_POPULATION = Table(
 def read_rosters(files: DataFrame, months: DateRange = ALL_DATES, unpacked: DataFrame | None = None) -> DataFrame:
     """The member lines of the months' roster files, between each file's header line and its two trailer lines.
 
-    A month without such files is read from ``unpacked``, the lines of the rosters that came in archives.
+    A site that has no record in a month's files is read from ``unpacked``, the lines of the rosters that came in
+    archives. A failed download therefore hides nothing.
     """
-    rosters = landed.in_month_folders(files, "roster", months).withColumn("period", landed.folder_period())
-    lines = delimited.read_lines(rosters, ROSTER_ENCODING, header=HEADER_LINES, trailer=TRAILER_LINES)
-    if unpacked is not None:
-        with_files = broadcast_if_small(rosters.select("period").distinct())
-        mailed = unpacked.where(months.whole_months().covers("period")).join(with_files, "period", "left_anti")
-        entries = mailed.withColumn("file_path", F.concat_ws("/", "file_path", "entry")).drop("entry")
-        lines = lines.unionByName(drop_ends(entries, "file_path", "line_no", HEADER_LINES, TRAILER_LINES))
+    rosters = roster_folder(files, months)
+    if unpacked is None:
+        return _parsed(_file_lines(rosters))
+    mailed = unpacked.where(months.whole_months().covers("period"))
+    entries = mailed.withColumn("file_path", F.concat_ws("/", "file_path", "entry")).drop("entry")
+    archived = _parsed(drop_ends(entries, "file_path", "line_no", HEADER_LINES, TRAILER_LINES))
+    rivals = rejects.accepted(_parsed(_file_lines(rosters.where(is_one_of("period", roster_periods(mailed))))))
+    delivered = broadcast_if_small(rivals.select(*_SITE_MONTH).distinct())
+    stand_ins = splittable_join(archived, delivered, _SITE_MONTH, "left_anti", nulls_match=True)
+    return _parsed(_file_lines(rosters)).unionByName(stand_ins)
+
+
+def roster_folder(files: DataFrame, months: DateRange = ALL_DATES, folder: str = "roster") -> DataFrame:
+    return landed.in_month_folders(files, folder, months).withColumn("period", landed.folder_period())
+
+
+def _file_lines(rosters: DataFrame) -> DataFrame:
+    return delimited.read_lines(rosters, ROSTER_ENCODING, header=HEADER_LINES, trailer=TRAILER_LINES)
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
     return delimited.parse_lines(lines, ROSTER_FIELDS).withColumn("birth_date", times.day_first_date("birth_date"))
 
 
-def _delivered_rosters(inputs: Inputs, warehouse: Warehouse, months: DateRange) -> DataFrame:
+def _reloaded(files: DataFrame, periods: Dates) -> list[date]:
+    """The months that a load replaces: the one that it names, or those of its range for which there are files."""
+    return [period_of(periods)] if isinstance(periods, date) else roster_periods(files)
+
+
+def delivered_rosters(inputs: Inputs, warehouse: Warehouse, months: DateRange) -> DataFrame:
     unpacked = warehouse.read(ROSTER_ARCHIVE_LINES) if warehouse.has_rows(ROSTER_ARCHIVE_LINES) else None
     return read_rosters(inputs.landed_files, months, unpacked)
 
@@ -100,19 +122,27 @@ def newcomers(records: DataFrame, period: date) -> DataFrame:
 
 
 def load_roster_members(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES) -> int:
-    """Store the months' rosters as one typed table. A month that is loaded again is replaced."""
-    parsed = _delivered_rosters(inputs, warehouse, DateRange.of(periods))
+    """Store the months' rosters as one typed table. A month that is loaded again is replaced, even by nobody."""
+    parsed = delivered_rosters(inputs, warehouse, DateRange.of(periods))
     with warehouse.screened(ROSTER_MEMBERS.name, parsed) as records:
         typed = typed_roster(records, inputs.codebook).withColumn("run_date", F.col("period"))
-        return warehouse.replace_partitions(ROSTER_MEMBERS, typed)
+        reloaded = _reloaded(roster_folder(inputs.landed_files, DateRange.of(periods)), periods)
+        return warehouse.replace_partitions(ROSTER_MEMBERS, typed, reloaded)
 
 
 def unpack_roster_archives(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES) -> int:
     """Store the text lines of the rosters that arrive by mail as ZIP archives, replacing each month unpacked."""
-    files = landed.in_month_folders(inputs.landed_files, "archive", DateRange.of(periods))
+    files = roster_folder(inputs.landed_files, DateRange.of(periods), "archive")
     with warehouse.screened(ROSTER_ARCHIVE_LINES.name, archives.read_archives(files)) as blocks:
         lines = archives.entry_lines(blocks.withColumn("period", landed.folder_period()), ROSTER_ENCODING)
-        return warehouse.replace_partitions(ROSTER_ARCHIVE_LINES, lines.withColumn("run_date", F.col("period")))
+        dated = lines.withColumn("run_date", F.col("period"))
+        return warehouse.replace_partitions(ROSTER_ARCHIVE_LINES, dated, _reloaded(files, periods))
+
+
+def all_sites_delivered(inputs: Inputs, warehouse: Warehouse, period: date) -> bool:
+    """Whether the stored roster of the month has members at every main site."""
+    listed = warehouse.read(ROSTER_MEMBERS).where(F.col("period") == period).select("site_code").distinct()
+    return inputs.codebook.sites.where("is_main").join(listed, "site_code", "left_anti").isEmpty()
 
 
 def load_population_bands(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES) -> int:
@@ -120,8 +150,8 @@ def load_population_bands(inputs: Inputs, warehouse: Warehouse, periods: Dates =
     runs = warehouse.due(POPULATION_BANDS, periods)
     if not runs:
         return 0
-    parsed = _delivered_rosters(inputs, warehouse, runs.days)
-    with warehouse.screened(POPULATION_BANDS.name, parsed.select(*_COUNTED)) as records:
+    parsed = delivered_rosters(inputs, warehouse, runs.days)
+    with warehouse.screened(POPULATION_BANDS.name, parsed.select(*COUNTED)) as records:
         return warehouse.append(POPULATION_BANDS, runs.take(site_bands(records, inputs.codebook), "period"))
 
 
@@ -131,8 +161,8 @@ def load_new_member_bands(inputs: Inputs, warehouse: Warehouse, period: date) ->
     runs = warehouse.due(NEW_MEMBER_BANDS, period)
     if not runs:
         return 0
-    parsed = _delivered_rosters(inputs, warehouse, runs.days.whole_months(months_before=1))
-    with warehouse.screened(NEW_MEMBER_BANDS.name, parsed.select("member_id", *_COUNTED)) as records:
+    parsed = delivered_rosters(inputs, warehouse, runs.days.whole_months(months_before=1))
+    with warehouse.screened(NEW_MEMBER_BANDS.name, parsed.select("member_id", *COUNTED)) as records:
         report = site_bands(newcomers(records, period), inputs.codebook, keys=[]).withColumn("period", F.lit(period))
         return warehouse.append(NEW_MEMBER_BANDS, runs.take(report, "period"))
 
@@ -142,7 +172,7 @@ def load_dental_population(inputs: Inputs, warehouse: Warehouse, periods: Dates
     runs = warehouse.due(DENTAL_POPULATION, periods)
     if not runs:
         return 0
-    parsed = _delivered_rosters(inputs, warehouse, runs.days)
-    with warehouse.screened(DENTAL_POPULATION.name, parsed.select("member_id", *_COUNTED)) as records:
+    parsed = delivered_rosters(inputs, warehouse, runs.days)
+    with warehouse.screened(DENTAL_POPULATION.name, parsed.select("member_id", *COUNTED)) as records:
         report = site_bands(records.where(F.col("member_id").isNotNull()), inputs.codebook, DENTAL_BANDS)
         return warehouse.append(DENTAL_POPULATION, runs.take(report.withColumn("sex", F.lit(BOTH_SEXES)), "period"))

@@ -37,6 +37,7 @@ class Inputs:
     dental_records = _source("dental_records", "Dental visits and their procedures.")
     feed_records = _source("feed_records", "JSON rows exported by the small source systems.")
     landed_files = _source("landed_files", "Files as delivered: a relative path and the bytes.")
+    lab_files = _source("lab_files", "The lab's billing workbooks and cost list as delivered.")
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame) -> None:
         unknown = sorted(tables.keys() - SCHEMAS.keys())
@@ -46,6 +47,10 @@ class Inputs:
         self.folder = folder
         self._given = tables
 
+    def with_tables(self, **tables: DataFrame) -> Inputs:
+        """The same inputs, with these tables in place of their namesakes."""
+        return Inputs(self.spark, self.folder, **(self._given | tables))
+
     def table(self, name: str) -> DataFrame:
         if name in self._given:
             return conform(self._given[name], StructType.fromDDL(SCHEMAS[name]))

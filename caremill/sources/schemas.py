@@ -45,4 +45,5 @@ SCHEMAS = {
         site_code string, controlled string, procedure_code string, starts_s int, ends_s int""",
     "feed_records": "record_id bigint, feed string, payload string",
     "landed_files": "file_path string, file_bytes binary",
+    "lab_files": "file_path string, file_bytes binary",
 }
