@@ -112,7 +112,7 @@ def _dental_feed(kind: str, key: str) -> Feed:
     columns = """kind string, run_date date, detail_id bigint, visit_key string, member_id string, provider_id string,
         visit_date date, site_code string, controlled string, procedure_code string, starts string, ends string"""
     return Feed(
-        Table(f"feed_dental_{kind}s", columns, LAST_WEEK_FROM_SUNDAY),
+        Table(f"dental_{kind}s", columns, LAST_WEEK_FROM_SUNDAY),
         source=lambda inputs, _: inputs.dental_records.where(F.col("kind") == kind),
         shape=with_clock_times,
         time="visit_date",

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 
 from caremill.dates import ALL_DATES, DateRange, Dates, add_months
 from caremill.operators import incremental
+from caremill.plans.feeds.decoding import Decoding, Transform
 from caremill.runs import Runs
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -23,6 +22,7 @@ class Feed:
 
     ``source`` reads the rows, and may use the days being loaded to read less. If it marks rejects, they are set
     aside. ``shape`` then names and types the rest, and the column ``time`` decides which run takes each row.
+    A source of undated raw items comes with a ``decoding`` instead, which opens each of them only once.
 
     With a ``key`` (column names or SQL expressions), a row loads only if the table lacks its key, or, given
     ``memory_months``, lacks it for that long before the run. Where one run brings several deliveries, ``turn`` is the
@@ -37,6 +37,7 @@ class Feed:
     memory_months: int | None = None
     turn: str = "run_date"
     unique: bool = False
+    decoding: Decoding | None = None
 
     def load(self, inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES) -> int:
         """Make every run within ``run_dates`` that is still due, and return the number of rows appended."""
@@ -44,6 +45,8 @@ class Feed:
         if not runs:
             return 0
         source = self.source(inputs, runs.days)
+        if self.decoding:
+            source = self.decoding.rows(self.table.name, source, warehouse, self.time, runs.days)
         with warehouse.screened(self.table.name, source) if "reject" in source.columns else nullcontext(source) as rows:
             batch = runs.take(self.shape(rows) if self.shape else rows, self.time)
             return warehouse.append(self.table, self._unseen(batch, warehouse, runs) if self.key else batch)

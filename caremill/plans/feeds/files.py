@@ -12,9 +12,10 @@ from caremill.functions import numbers, text, times
 from caremill.functions.base import or_default
 from caremill.operators.joins import flag_matching
 from caremill.operators.picks import take_until
+from caremill.plans.feeds.decoding import Decoding
 from caremill.plans.feeds.feed import Feed
 from caremill.runs import Monthly, Weekly
-from caremill.sources import delimited, landed, sheets, workbooks
+from caremill.sources import delimited, landed, rejects, sheets, workbooks
 from caremill.sources.inputs import Inputs
 from caremill.sources.parsing import text_fields
 from caremill.sources.schemas import MARKS
@@ -113,6 +114,12 @@ def appointments(workbook_rows: DataFrame) -> DataFrame:
     )
 
 
+def _decoded_appointments(parsed: DataFrame) -> DataFrame:
+    """Every readable workbook leaves a row. A failed download leaves none, so it is taken in once it is repeated."""
+    readable = rejects.accepted(parsed)
+    return appointments(readable).unionByName(readable.select("file_path").distinct(), allowMissingColumns=True)
+
+
 # Booked appointments. Workbooks are sent again with additions, so the first that lists an appointment counts.
 APPOINTMENTS = Feed(
     Table(
@@ -120,9 +127,8 @@ APPOINTMENTS = Feed(
         """file_path string, row_no bigint, visit_date date, visit_time string, site string, provider_name string,
         id_type string, member_id string, member_name string, attended string, seen string""",
     ),
-    # A workbook's folder does not bound the dates in it, so all of them are read.
-    source=lambda inputs, _: workbooks.read_workbooks(landed.under(inputs.landed_files, "appointments")),
-    shape=appointments,
+    source=lambda inputs, _: landed.under(inputs.landed_files, "appointments"),
+    decoding=Decoding("file_path", workbooks.read_workbooks, _decoded_appointments),
     time="visit_date",
     key=("visit_date", "member_id", "visit_time"),
     turn="file_path",

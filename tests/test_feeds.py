@@ -39,15 +39,15 @@ def test_loading_in_pieces_and_again_equals_one_catch_up(spark, data_dir, wareho
 
 
 def test_a_feed_survives_the_loss_of_everything_it_had_cached(spark, small_data_dir, warehouse, monkeypatch):
-    context, append, lost = spark.sparkContext._jsc, warehouse.append, []
+    context, append, lost = spark.sparkContext._jsc, warehouse.decoded.append, []
 
-    def lose_blocks_and_append(table, rows):
+    def lose_blocks_and_append(*arguments):
         lost.extend(context.getPersistentRDDs())
         for rdd_id in lost:
             context.sc().env().blockManager().master().removeRdd(rdd_id, True)
-        return append(table, rows)
+        return append(*arguments)
 
-    monkeypatch.setattr(warehouse, "append", lose_blocks_and_append)
+    monkeypatch.setattr(warehouse.decoded, "append", lose_blocks_and_append)
     systems.CYTOLOGY.load(Inputs(spark, small_data_dir), warehouse)
     assert lost
     expected = duck(small_data_dir).sql(statement("feed_cytology")).fetchall()
