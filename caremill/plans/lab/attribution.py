@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremill.functions import times
-from caremill.operators.joins import flag_matching, override
+from caremill.operators.joins import flag_matching, lookup
 from caremill.operators.picks import first_per_key, latest_first, nulls_last
 from caremill.sources.codebook import Caption, Codebook
 
@@ -14,6 +14,7 @@ OTHER_CONDITION = "OTRAS PATOLOGIAS"
 
 _ORDER_KEY = ["authorization_no", "member_id", "test_code", "year"]
 _ORDER_FACTS = ["diagnosis", "provider_id", "provider_name"]
+_VISIT_KEY = ["period", "member_id", "provider_id"]
 
 
 def authorized_orders(authorizations: DataFrame) -> DataFrame:
@@ -24,22 +25,34 @@ def authorized_orders(authorizations: DataFrame) -> DataFrame:
     return first_per_key(prints, _ORDER_KEY, [latest_first("printed_at"), *nulls_last(*_ORDER_FACTS)], _ORDER_FACTS)
 
 
-def attributed(lines: DataFrame, authorizations: DataFrame, encounters: DataFrame, codebook: Codebook) -> DataFrame:
-    """Give billed lines their diagnosis, condition and ordering provider, and ``attended``.
+def with_order(lines: DataFrame, authorizations: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The lookups of :func:`attributed` that need a shuffle. They read only a line's dates, ids and test code."""
+    orders = authorized_orders(authorizations).withColumnsRenamed({name: f"authorized_{name}" for name in _ORDER_FACTS})
+    ordered = lookup(lines.withColumn("year", F.year("file_date")), orders, _ORDER_KEY)
+    ordered = ordered.withColumn("provider_id", F.coalesce("authorized_provider_id", "provider_id"))
+    seen = encounters.withColumn("period", times.period_of("ts"))
+    return flag_matching(ordered.drop("year", "authorized_provider_id"), seen, _VISIT_KEY, "attended")
 
-    The insurer's authorization is trusted over what the lab typed. A line is attended if that provider had an
-    encounter with the member in the same month.
-    """
-    as_typed = lines.withColumns({"year": F.year("file_date"), "diagnosis": F.col("diagnosis_text")})
-    ordered = override(as_typed, authorized_orders(authorizations), _ORDER_KEY).drop("year")
+
+def with_order_named(lines: DataFrame, codebook: Codebook) -> DataFrame:
+    """The rest of :func:`attributed`, for lines that have been through :func:`with_order`."""
+    diagnosed = lines.withColumn("diagnosis", F.coalesce("authorized_diagnosis", "diagnosis_text"))
     named = codebook.with_listed(
-        ordered, "diagnosis", diagnosis_name=Caption("icd10"), health_condition=Caption("condition", OTHER_CONDITION)
+        diagnosed, "diagnosis", diagnosis_name=Caption("icd10"), health_condition=Caption("condition", OTHER_CONDITION)
     )
-    seen = encounters.withColumn("period", times.period_of("ts"))
-    return flag_matching(named, seen, ["period", "member_id", "provider_id"], "attended").withColumns(
+    return named.withColumns(
         {
-            "provider_name": F.upper("provider_name"),
+            "provider_name": F.upper(F.coalesce("authorized_provider_name", "provider_name")),
             "diagnosis_name": F.coalesce("diagnosis_name", "diagnosis_text"),
             "attended": F.when(F.col("attended") == 1, "SI").otherwise("NO"),
         }
     )
+
+
+def attributed(lines: DataFrame, authorizations: DataFrame, encounters: DataFrame, codebook: Codebook) -> DataFrame:
+    """Give billed lines their diagnosis, condition and ordering provider, and ``attended``.
+
+    The insurer's authorization is trusted over what the lab typed. A line is attended if that provider had an
+    encounter with the member in the same month.
+    """
+    return with_order_named(with_order(lines, authorizations, encounters), codebook)

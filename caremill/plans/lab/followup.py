@@ -17,7 +17,6 @@ from caremill.plans.workforce.providers import ACTIVE_STATE, EXTERNAL, profiles
 from caremill.sources.inputs import Inputs
 from caremill.storage import Warehouse
 from caremill.storage.exports import Export
-from caremill.storage.table import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +36,14 @@ FOLLOWUP_REPORT = Export(
 _RESULT = ("pathology", "order_no", "authorization_no", "test_name", "result", "ref_min", "ref_max", "validated_at")
 
 
-def reportable_results(lab_results: DataFrame, pathologies: Sequence[str]) -> DataFrame:
+def reportable_results(lab_results: DataFrame, pathologies: Sequence[str], *more: str) -> DataFrame:
     """The distinct results of both feeds that have a value and a normal range, with their ``report_date``."""
+    unknown = set(pathologies) - {ABNORMAL, NORMAL}
+    if unknown:
+        raise ValueError(f"pathology is {ABNORMAL!r} or {NORMAL!r}, not {sorted(unknown)}")
     usable = (F.col("result") != NO_RESULT) & (F.col("ref_min") != NO_RANGE) & F.col("validated_at").isNotNull()
     wanted = F.col("pathology").isin(*pathologies) & (F.col("authorization_no") != NO_AUTHORIZATION)
-    results = lab_results.where(usable & wanted).select(*_RESULT).distinct()
+    results = lab_results.where(usable & wanted).select(*_RESULT, *more).distinct()
     return results.withColumn("report_date", F.to_date("validated_at"))
 
 
@@ -89,22 +91,29 @@ def reports(
 def export_reports(
     inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES, pathologies: Sequence[str] = (ABNORMAL, NORMAL)
 ) -> DataFrame:
-    """Write the reports of the day before each run date, and return their rows.
+    """Write the reports of the day before each run date, if that day is invoiced, and return their rows."""
+    days = DateRange.of(run_dates).shifted(-1)
+    found = reports(inputs.lab_results, inputs.lab_lines, inputs.members, inputs.staff, days, pathologies)
+    return export_invoiced_days(warehouse, FOLLOWUP_REPORT, found, days).where("exported").drop("exported")
+
+
+def export_invoiced_days(warehouse: Warehouse, export: Export, rows: DataFrame, days: DateRange) -> DataFrame:
+    """Export the report rows of ``days``, and return them all, with whether they were ``exported``.
 
-    A run exports only once the ledger shows that day's lab invoice, since yesterday's orders are incomplete until
-    then. A day without results gets no report.
+    A day is exported only once the ledger shows its lab invoice, since its orders are incomplete until then. The other
+    days are reported by :func:`held_back` and in the log. A day without rows gets no report.
     """
-    unknown = set(pathologies) - {ABNORMAL, NORMAL}
-    if unknown:
-        raise ValueError(f"pathology is {ABNORMAL!r} or {NORMAL!r}, not {sorted(unknown)}")
-    asked = DateRange.of(run_dates)
-    invoiced = warehouse.ledger.run_dates(LAB_INVOICE.name, warehouse.primary.name)
-    ready = sorted(add_days(run_date, -1) for run_date in invoiced if run_date in asked)
-    if not ready:
-        log.warning("%s: skipped, the lab invoice has not been loaded", FOLLOWUP_REPORT.name)
-        return no_rows(warehouse.spark, FOLLOWUP_REPORT.schema)
-    days = DateRange(ready[0], ready[-1])
-    found = reports(inputs.lab_results, inputs.lab_lines, inputs.members, inputs.staff, days, pathologies)
-    rows, _ = warehouse.save(found.where(is_one_of("report_date", ready)))
-    FOLLOWUP_REPORT.write_and_check(warehouse.exports, rows)
+    invoiced = warehouse.ledger.run_dates(LAB_INVOICE.name, warehouse.primary.name, days.shifted(1))
+    ready = is_one_of("report_date", (add_days(run_date, -1) for run_date in invoiced))
+    rows, _ = warehouse.save(rows.withColumn("exported", ready))
+    export.write_and_check(warehouse.exports, rows.where("exported"))
+    if waiting := held_back(rows).collect():
+        counts = ", ".join(f"{day} ({count} rows)" for day, count in waiting)
+        log.warning("%s: held back until the lab invoice is loaded: %s", export.name, counts)
     return rows
+
+
+def held_back(rows: DataFrame) -> DataFrame:
+    """The ``row_count`` of each ``report_date`` that was not exported."""
+    waiting = rows.where(~F.col("exported"))
+    return waiting.groupBy("report_date").agg(F.count("*").alias("row_count")).sort("report_date")

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from caremill.dates import ALL_DATES, Dates
+from caremill.dates import ALL_DATES, DateRange, Dates
 from caremill.functions import numbers, times
 from caremill.functions.codes import recode
 from caremill.plans.finance import budget
 from caremill.plans.lab import attribution, placement, pricing
+from caremill.plans.population import snapshots
 from caremill.plans.workforce import providers, roles
 from caremill.runs import Daily
 from caremill.sources import landed, sheets
+from caremill.sources.codebook import Codebook
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
 
@@ -36,6 +39,9 @@ LAB_INVOICE = Table(
 
 SEX_LABELS = {"F": "Femenino", "M": "Masculino", "I": "Indefinido"}
 
+# All that the lookups in large tables need of a line.
+_LOOKUP_KEYS = ("file_date", "period", "order_no", "authorization_no", "member_id", "test_code")
+
 
 def with_typed_cells(lines: DataFrame) -> DataFrame:
     return lines.withColumns(
@@ -58,28 +64,63 @@ def with_ordering_provider(lines: DataFrame, staff: DataFrame, provider_roles: D
     return staffed.withColumn("tenure_flag", providers.tenure_flag(tenure)).drop("provider_hired_on")
 
 
+def invoiced(
+    lines: DataFrame,
+    line_key: Sequence[str],
+    inputs: Inputs,
+    kept_by_hand: DataFrame,
+    codebook: Codebook,
+    days: DateRange,
+) -> DataFrame:
+    """The invoice fact of the ``lines`` that are not blank. They lie within ``days``, and ``line_key`` is unique.
+
+    The five lookups in tables that grow with the data each need a shuffle, so they are made for the lines' keys alone.
+    The cells are shuffled twice: to meet those results, and to be clustered by month for writing.
+    """
+    charges = pricing.allergen_charges(landed.under(kept_by_hand, pricing.FOLDER))
+    attainment = budget.attainment(landed.under(kept_by_hand, budget.FOLDER), codebook)
+    provider_roles = roles.current_roles(landed.under(kept_by_hand, roles.FOLDER))
+    authorizations = inputs.authorizations.where(days.whole_years().covers("printed_at"))
+    encounters = inputs.encounters.where(days.whole_months().covers("ts"))
+    rosters = snapshots.rosters_in_force(inputs.members, days)
+
+    keys = lines.withColumn("period", times.period_of("file_date")).select(*line_key, *_LOOKUP_KEYS, "provider_id")
+    found = pricing.with_charge(keys, charges)
+    found = placement.with_member(found, inputs.members, inputs.feed_records, rosters)
+    found = attribution.with_order(found, authorizations, encounters)
+    found = with_ordering_provider(found, inputs.staff, provider_roles)
+
+    facts = pricing.billed_lines(lines).drop("provider_id").join(found.drop(*_LOOKUP_KEYS), list(line_key))
+    facts = pricing.with_prices(attribution.with_order_named(facts, codebook), codebook)
+    facts = placement.with_place(facts, inputs.members, attainment, codebook, rosters)
+    return with_typed_cells(facts).hint("rebalance", "period")
+
+
+def append_invoice(
+    table: Table,
+    lines: DataFrame,
+    line_key: Sequence[str],
+    inputs: Inputs,
+    warehouse: Warehouse,
+    codebook: Codebook,
+    days: DateRange,
+) -> int:
+    """Append the fact of ``lines``, and warn of those without a price."""
+    parsed = sheets.read_sheets(landed.under(inputs.landed_files, pricing.FOLDER, budget.FOLDER, roles.FOLDER))
+    unpriced = Observation()
+    with warehouse.screened(table.name, parsed) as kept_by_hand:
+        facts = invoiced(lines, line_key, inputs, kept_by_hand, codebook, days)
+        written = warehouse.append(table, facts.observe(unpriced, F.count_if(F.col("price") == 0).alias("n")))
+    if written and unpriced.get["n"]:
+        log.warning("%s: %d lines have no price; their tests need a tariff", table.name, unpriced.get["n"])
+    return written
+
+
 def load_lab_invoice(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES) -> int:
     """Append the billing workbook of the day before each run date to both stores."""
     runs = warehouse.due(LAB_INVOICE, run_dates)
     if not runs:
         return 0
     inputs.require_columns("lab_lines")
-    days, codebook = runs.days, inputs.codebook
-    parsed = sheets.read_sheets(landed.under(inputs.landed_files, pricing.FOLDER, budget.FOLDER, roles.FOLDER))
-    with warehouse.screened(LAB_INVOICE.name, parsed) as kept_by_hand:
-        charges = pricing.allergen_charges(landed.under(kept_by_hand, pricing.FOLDER))
-        attainment = budget.attainment(landed.under(kept_by_hand, budget.FOLDER), codebook)
-        provider_roles = roles.current_roles(landed.under(kept_by_hand, roles.FOLDER))
-        authorizations = inputs.authorizations.where(days.whole_years().covers("printed_at"))
-        encounters = inputs.encounters.where(days.whole_months().covers("ts"))
-
-        lines = pricing.billed_lines(runs.take(inputs.lab_lines, "file_date"))
-        lines = attribution.attributed(lines, authorizations, encounters, codebook)
-        unpriced = Observation()
-        lines = pricing.priced(lines, charges, codebook).observe(unpriced, F.count_if(F.col("price") == 0).alias("n"))
-        lines = placement.placed(lines, inputs.members, attainment, inputs.feed_records, codebook, days)
-        lines = with_ordering_provider(lines, inputs.staff, provider_roles)
-        written = warehouse.append(LAB_INVOICE, with_typed_cells(lines))
-    if written and unpriced.get["n"]:
-        log.warning("%s: %d lines have no price; their tests need a tariff", LAB_INVOICE.name, unpriced.get["n"])
-    return written
+    lines = runs.take(inputs.lab_lines, "file_date")
+    return append_invoice(LAB_INVOICE, lines, ["line_id"], inputs, warehouse, inputs.codebook, runs.days)

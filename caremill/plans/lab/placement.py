@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.dates import ALL_DATES, DateRange, is_one_of
+from caremill.dates import is_one_of
 from caremill.functions.numbers import decimal_number
 from caremill.operators.joins import broadcast_if_small, lookup, override
-from caremill.operators.picks import last_per_key
+from caremill.operators.stacking import stack
 from caremill.plans.finance.budget import BUDGET_YEAR
 from caremill.plans.population import snapshots
 from caremill.plans.population.denominators import site_populations, with_populations
@@ -26,20 +29,20 @@ def with_clean_site(lines: DataFrame, codebook: Codebook) -> DataFrame:
     return override(typed, codebook.side(own_names), "roster_name").drop("roster_name")
 
 
-def with_enrolment(lines: DataFrame, members: DataFrame, codebook: Codebook, days: DateRange = ALL_DATES) -> DataFrame:
-    """Add ``enrolled_site`` and both populations from the roster in force in the line's month.
+def with_member(lines: DataFrame, members: DataFrame, feed_records: DataFrame, rosters: Sequence[date]) -> DataFrame:
+    """Add the ``roster_period`` in force, the member's ``site_code`` in it, and their latest ``risk_percentile`` or 0.
 
-    ``days`` bounds the lines' dates, so that only the rosters they can use are read.
+    Listings and risk are combined per member first, so that the lines are shuffled only once for both.
     """
-    periods = snapshots.rosters_in_force(members, days)
-    rosters = members.where(is_one_of("period", periods))
-    dated = lines.withColumn("roster_period", snapshots.roster_in_force(periods, F.col("period")))
-    listings = snapshots.current_listings(rosters, ["site_code"]).withColumnRenamed("period", "roster_period")
-    enrolled = codebook.with_site(lookup(dated, listings, ["roster_period", "member_id"]), "site_name")
-    counted = with_populations(enrolled, site_populations(rosters, codebook), "roster_period")
-    return counted.withColumn("enrolled_site", F.coalesce("site_name", "site")).drop(
-        "roster_period", "site_code", "site_name"
+    listings = snapshots.current_listings(members.where(is_one_of("period", rosters)), ["site_code"])
+    facts = stack([listings, RISK.read(feed_records)])
+    known = facts.groupBy("member_id").agg(
+        F.collect_list(F.when(F.col("period").isNotNull(), F.struct("period", "site_code"))).alias("sites"),
+        F.max_by("percentile", "record_id").alias("risk_percentile"),
     )
+    dated = lines.withColumn("roster_period", snapshots.roster_in_force(rosters, F.col("period")))
+    found = lookup(dated, known, "member_id", {"risk_percentile": 0.0})
+    return found.withColumn("site_code", F.map_from_entries("sites")[F.col("roster_period")]).drop("sites")
 
 
 def with_income(lines: DataFrame, attainment: DataFrame, codebook: Codebook) -> DataFrame:
@@ -55,21 +58,19 @@ def with_income(lines: DataFrame, attainment: DataFrame, codebook: Codebook) ->
     return lookup(own, overall, "month_no", {"overall_income": 0}).drop("month_no")
 
 
-def with_risk(lines: DataFrame, feed_records: DataFrame) -> DataFrame:
-    """Add the insurer's latest cost percentile for the member, or 0."""
-    latest = last_per_key(RISK.read(feed_records), "member_id", "record_id", ["percentile"])
-    percentiles = latest.withColumnRenamed("percentile", "risk_percentile")
-    return lookup(lines, percentiles, "member_id", {"risk_percentile": 0.0})
+def with_place(
+    lines: DataFrame, members: DataFrame, attainment: DataFrame, codebook: Codebook, rosters: Sequence[date]
+) -> DataFrame:
+    """The rest of :func:`placed`, for lines that have been through :func:`with_member`. All its sides are small."""
+    enrolled = codebook.with_site(with_clean_site(lines, codebook), "site_name")
+    populations = site_populations(members.where(is_one_of("period", rosters)), codebook)
+    counted = with_populations(enrolled, populations, "roster_period")
+    return with_income(counted.withColumn("enrolled_site", F.coalesce("site_name", "site")), attainment, codebook)
 
 
 def placed(
-    lines: DataFrame,
-    members: DataFrame,
-    attainment: DataFrame,
-    feed_records: DataFrame,
-    codebook: Codebook,
-    days: DateRange = ALL_DATES,
+    lines: DataFrame, members: DataFrame, attainment: DataFrame, feed_records: DataFrame, codebook: Codebook
 ) -> DataFrame:
     """Billed lines with their site, enrolment, populations, incomes and risk."""
-    enrolled = with_enrolment(with_clean_site(lines, codebook), members, codebook, days)
-    return with_risk(with_income(enrolled, attainment, codebook), feed_records)
+    rosters = snapshots.rosters_in_force(members)
+    return with_place(with_member(lines, members, feed_records, rosters), members, attainment, codebook, rosters)

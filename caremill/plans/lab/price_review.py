@@ -9,7 +9,7 @@ from caremill.dates import ALL_DATES, Dates
 from caremill.functions import numbers, times
 from caremill.functions.base import once
 from caremill.operators.incremental import apply_corrections
-from caremill.operators.joins import drop_matching
+from caremill.operators.joins import drop_matching, flag_matching
 from caremill.operators.picks import last_per_key
 from caremill.plans.lab import pricing
 from caremill.plans.lab.invoice import LAB_INVOICE
@@ -65,8 +65,13 @@ def load_line_prices(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = AL
 
 
 def edits(workbook_rows: DataFrame) -> DataFrame:
-    """The rows of correction workbooks that have a whole key. An empty or unreadable price is a null price."""
-    rows = workbooks.by_header(workbooks.first_tab(workbook_rows), [*CORRECTION_KEY, "price"])
+    """The rows of correction workbooks that have a whole key. An empty or unreadable price is a null price.
+
+    Corrections stand on the first tab, and on every other that has all four headers.
+    """
+    headers = [*CORRECTION_KEY, "price"]
+    marked = flag_matching(workbook_rows, workbooks.tabs_with(workbook_rows, headers), ["file_path", "tab_no"], "whole")
+    rows = workbooks.by_header(marked.where("tab_no = 1 OR whole = 1"), headers)
     return rows.dropna(subset=CORRECTION_KEY).withColumn("price", numbers.signed_integer("price"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caremill.functions import numbers, text, times
 from caremill.functions.base import once, or_default
-from caremill.operators.joins import override
+from caremill.operators.joins import lookup
 from caremill.sources import landed, sheets
 from caremill.sources.codebook import Amount, Caption, Codebook
 
@@ -51,13 +51,22 @@ def allergen_charges(allergen_sheets: DataFrame) -> DataFrame:
 
 def priced(lines: DataFrame, charges: DataFrame, codebook: Codebook) -> DataFrame:
     """Add ``tariff``, ``price``, ``cost`` and ``section``. Allergen charges replace the price, but never the cost."""
+    return with_prices(with_charge(lines, charges), codebook)
+
+
+def with_charge(lines: DataFrame, charges: DataFrame) -> DataFrame:
+    """The lookup of :func:`priced` that needs a shuffle."""
+    return lookup(lines, charges.withColumnRenamed("total", "charge"), ["period", "order_no", "test_code"])
+
+
+def with_prices(lines: DataFrame, codebook: Codebook) -> DataFrame:
+    """The rest of :func:`priced`, for lines that have been through :func:`with_charge`."""
     known = codebook.with_listed(lines, "test_code", tariff=TARIFF, cost=COST, section=SECTION)
     referred_out = F.col("test_code").isin(*REFERRED_OUT_TESTS)
-    listed = known.withColumns(
+    return known.withColumns(
         {
-            "price": F.col("tariff"),
+            "price": F.coalesce("charge", "tariff"),
             "cost": F.coalesce("cost", F.when(referred_out, F.col("tariff")).otherwise(0)),
             "section": F.coalesce("section", F.when(referred_out, REFERRED_OUT_SECTION).otherwise(NO_SECTION)),
         }
     )
-    return override(listed, charges.withColumnRenamed("total", "price"), ["period", "order_no", "test_code"])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caremill.dates import ALL_DATES, Dates
 from caremill.plans.finance import budget
-from caremill.plans.lab import attribution, invoice, placement, price_review, pricing, results, spend
+from caremill.plans.lab import attribution, billing_files, invoice, placement, price_review, pricing, results, spend
+from caremill.plans.lab.call_lists import export_call_lists
 from caremill.plans.scratch import run
 from caremill.sources import rejects
 from caremill.sources.inputs import Inputs
@@ -18,6 +19,16 @@ def lab_invoice(spark: SparkSession, data_dir: str, run_dates: Dates = ALL_DATES
     return run(invoice.load_lab_invoice, spark, data_dir, run_dates).read(invoice.LAB_INVOICE)
 
 
+def lab_billing_load(spark: SparkSession, data_dir: str, run_dates: Dates = ALL_DATES) -> DataFrame:
+    """The same fact from the lab's billing workbooks and cost list, as they are delivered."""
+    return run(billing_files.load_billing, spark, data_dir, run_dates).read(billing_files.LAB_BILLING)
+
+
+def lab_call_lists(spark: SparkSession, data_dir: str, run_dates: Dates = ALL_DATES) -> DataFrame:
+    """The nurses' named result lists, built on the stored invoice, with whether each day could be exported."""
+    return export_call_lists(Inputs(spark, data_dir), Warehouse.scratch(spark), run_dates)
+
+
 def lab_line_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price and cost of every lab line, from tariffs, the cost list and allergen charges."""
     inputs = Inputs(spark, data_dir)

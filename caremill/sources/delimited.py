@@ -1,13 +1,14 @@
-"""Delimited text files, cut into numbered lines and parsed by position."""
+"""Delimited text files, cut into numbered lines and parsed by position or by header."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.functions.base import once
+from caremill.functions.base import all_of, once, or_default
+from caremill.operators.joins import lookup
 from caremill.sources import landed, parsing, rejects
 
 
@@ -46,3 +47,19 @@ def parse_lines(lines: DataFrame, names: Sequence[str], separator: str = ",", qu
         *(f"_record.{name}" for name in names),
         rejects.reject(reason, "file_path", "line_no", "line"),
     )
+
+
+def read_by_header(files: DataFrame, headers: Mapping[str, str], separator: str, required: Sequence[str]) -> DataFrame:
+    """A text column per entry of ``headers``, and ``reject``, for UTF-8 files whose first line names the columns.
+
+    Empty and missing fields are null. A file that lacks the header of a ``required`` column is unreadable.
+    """
+    lines = read_lines(files.select("file_path", "file_bytes"), "UTF-8")
+    names = parsing.csv_fields(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}")), separator).alias("_names")
+    named = lookup(lines, lines.where(F.col("line_no") == 1).select("file_path", names), "file_path")
+    readable = or_default(all_of(F.array_contains("_names", headers[name]) for name in required), False)
+    is_first = or_default("line_no", 1) == 1
+    rows = named.where(readable != is_first).withColumn("_fields", once(parsing.csv_fields("line", separator)))
+    places = {name: (F.array_position("_names", header) - 1).cast("int") for name, header in headers.items()}
+    values = (F.get("_fields", place).alias(name) for name, place in places.items())
+    return rows.select("file_path", "line_no", *values, rejects.reject_file(~readable))

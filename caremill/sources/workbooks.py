@@ -30,6 +30,12 @@ def first_tab(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("tab_no") == 1)
 
 
+def tabs_with(rows: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """``file_path`` and ``tab_no`` of the tabs that have all of these headers, exactly so written."""
+    has_all = F.size(F.array_except(F.lit(list(headers)), "cells")) == 0
+    return rows.where((F.col("row_no") == HEADER_ROW) & has_all).select("file_path", "tab_no")
+
+
 def by_position(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``file_path``, ``row_no`` and the cells below the header, named in order whatever the header says."""
     cells = (F.get("cells", index).alias(name) for index, name in enumerate(names))
