@@ -9,9 +9,11 @@ from caremill.dates import ALL_DATES, DateRange, Dates, add_months
 from caremill.functions import times
 from caremill.functions.base import or_default
 from caremill.operators.incremental import earliest_wins, new_keys
+from caremill.operators.joins import broadcast_if_small
 from caremill.plans.encounters import visits
 from caremill.plans.population import denominators
-from caremill.plans.workforce.providers import profiles, with_provider
+from caremill.plans.workforce.providers import posts, with_provider
+from caremill.runs import Runs
 from caremill.sources.codebook import Codebook
 from caremill.sources.inputs import Inputs
 from caremill.sources.schemas import SCHEMAS
@@ -29,26 +31,43 @@ ENCOUNTER_AUDIT = Table(
 OTHER_MONTHS = Table("encounter_audit_other_months", SCHEMAS["encounters"])
 
 
-def described(encounters: DataFrame, staff: DataFrame, codebook: Codebook) -> DataFrame:
+def described(encounters: DataFrame, provider_posts: DataFrame, codebook: Codebook) -> DataFrame:
     """Encounters with their period and visit class, their site's name and projection, and their provider's post."""
     projected = denominators.projected_headcount().alias("projected_population")
     placed = codebook.with_site(encounters.withColumn("period", times.period_of("ts")), "site_name", projected)
-    return with_provider(visits.with_visit_class(placed, codebook), profiles(staff), "provider_site", "provider_title")
+    return with_provider(visits.with_visit_class(placed, codebook), provider_posts, "provider_site", "provider_title")
 
 
-def audited(encounters: DataFrame, members: DataFrame, staff: DataFrame, codebook: Codebook) -> DataFrame:
-    """:func:`described`, with the populations of the encounter's month.
+def audited(encounters: DataFrame, populations: DataFrame, staff: DataFrame, codebook: Codebook) -> DataFrame:
+    """:func:`described`, with the populations of the encounter's month, and the ``roster_period`` they come from.
 
-    Until a month's roster arrives the one before stands in, and a site that never has one gets its projection.
+    Until a month's roster arrives the one before stands in, and a site that never has one gets its projection. The
+    rows come clustered by month, so that the number of files follows their bytes and not the number of tasks.
     """
-    populations = denominators.borrow_last_month(denominators.site_populations(members, codebook))
-    counted = denominators.with_populations(described(encounters, staff, codebook), populations.drop("roster_period"))
-    return counted.withColumns(
-        {
-            "site_population": F.coalesce("projected_population", "site_population"),
-            "age_years": or_default(visits.stated_age(), 0),
-        }
-    )
+    known = described(encounters, broadcast_if_small(posts(staff)), codebook)
+    counted = denominators.with_populations(known, denominators.borrow_last_month(populations))
+    figures = {
+        "site_population": F.coalesce("projected_population", "site_population"),
+        "age_years": or_default(visits.stated_age(), 0),
+    }
+    return counted.withColumns(figures).hint("rebalance", "period")
+
+
+def open_months(runs: Runs) -> DateRange:
+    return runs.days.shifted(-1).whole_months()
+
+
+def new_services(inputs: Inputs, warehouse: Warehouse, runs: Runs, table: Table, side_table: Table) -> DataFrame:
+    """The runs' arrivals that ``table`` lacks, once per service. Those of other months are put in ``side_table``."""
+    side_runs = warehouse.due(side_table, runs.run_dates).without(runs.left_out)
+    warehouse.append(side_table, side_runs.take(inputs.encounters, "loaded_at").where(~visits.in_open_period()))
+    batch = runs.take(inputs.encounters, "loaded_at").where(visits.in_open_period())
+    if not runs.is_single:
+        batch = earliest_wins(batch, visits.SERVICE_KEY)
+    if not warehouse.has_rows(table):
+        return batch
+    # The key holds the service date, so only the stored partitions of the open months can match.
+    return new_keys(batch, warehouse.read(table).where(open_months(runs).covers("period")), visits.SERVICE_KEY)
 
 
 def load_encounter_audit(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES) -> int:
@@ -56,19 +75,12 @@ def load_encounter_audit(inputs: Inputs, warehouse: Warehouse, run_dates: Dates
     runs = warehouse.due(ENCOUNTER_AUDIT, run_dates)
     if not runs:
         return 0
-    side_runs = warehouse.due(OTHER_MONTHS, run_dates).without(runs.done)
-    warehouse.append(OTHER_MONTHS, side_runs.take(inputs.encounters, "loaded_at").where(~visits.in_open_period()))
-
-    months = runs.days.shifted(-1).whole_months()
-    batch = runs.take(inputs.encounters, "loaded_at").where(visits.in_open_period())
-    if not runs.is_single:
-        batch = earliest_wins(batch, visits.SERVICE_KEY)
     if warehouse.has_rows(ENCOUNTER_AUDIT):
         refresh_denominators(inputs, warehouse, runs.run_dates)
-        # The key holds the service date, so only the stored partitions of the open months can match.
-        batch = new_keys(batch, warehouse.read(ENCOUNTER_AUDIT).where(months.covers("period")), visits.SERVICE_KEY)
-    members = inputs.members.where(months.whole_months(months_before=1).covers("period"))
-    return warehouse.append(ENCOUNTER_AUDIT, audited(batch, members, inputs.staff, inputs.codebook))
+    batch = new_services(inputs, warehouse, runs, ENCOUNTER_AUDIT, OTHER_MONTHS)
+    members = inputs.members.where(open_months(runs).whole_months(months_before=1).covers("period"))
+    populations = denominators.site_populations(members, inputs.codebook)
+    return warehouse.append(ENCOUNTER_AUDIT, audited(batch, populations, inputs.staff, inputs.codebook))
 
 
 def with_current_populations(facts: DataFrame, populations: DataFrame) -> DataFrame:

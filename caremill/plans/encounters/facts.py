@@ -57,13 +57,15 @@ def diagnosed_visits(encounters: DataFrame, staff: DataFrame, codebook: Codebook
     return named.withColumn("age_years", or_default(visits.stated_age(), 0))
 
 
-def load_diagnosis_facts(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES) -> int:
+def load_diagnosis_facts(
+    inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES, table: Table = DIAGNOSIS_FACTS
+) -> int:
     """Append the diagnosed visits among each day's arrivals of the open month to both stores."""
-    runs = warehouse.due(DIAGNOSIS_FACTS, run_dates)
+    runs = warehouse.due(table, run_dates)
     if not runs:
         return 0
     arrivals = runs.take(inputs.encounters, "loaded_at").where(visits.in_open_period())
-    return warehouse.append(DIAGNOSIS_FACTS, diagnosed_visits(arrivals, inputs.staff, inputs.codebook))
+    return warehouse.append(table, diagnosed_visits(arrivals, inputs.staff, inputs.codebook))
 
 
 def band_populations(members: DataFrame, codebook: Codebook, bands: Sequence[Band]) -> DataFrame:

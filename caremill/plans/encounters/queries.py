@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caremill.dates import ALL_DATES, Dates
 from caremill.plans.encounters import audit, facts, quality, referrals, reports
+from caremill.plans.encounters.roster_audit import ROSTER_AUDIT, RosterArrival, replay
 from caremill.plans.scratch import run
 from caremill.sources.inputs import Inputs
 
+JULY_ARCHIVES = RosterArrival(day=date(2024, 7, 4), first_period=date(2024, 7, 15))
+
 
 def encounter_audit(spark: SparkSession, data_dir: str, run_dates: Dates = ALL_DATES) -> DataFrame:
     """Each service once, with period, site, visit class, populations and provider."""
@@ -35,6 +41,13 @@ def referral_rates(spark: SparkSession, data_dir: str, periods: Dates = ALL_DATE
     return referrals.rates(referral_facts(spark, data_dir, periods), Inputs(spark, data_dir).codebook)
 
 
+def roster_to_audit(
+    spark: SparkSession, data_dir: str, run_dates: Dates = ALL_DATES, arrival: RosterArrival = JULY_ARCHIVES
+) -> DataFrame:
+    """The audit with the delivered rosters as its denominators, repaired on the day that the late ones arrive."""
+    return run(partial(replay, arrival=arrival), spark, data_dir, run_dates).read(ROSTER_AUDIT)
+
+
 def provider_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attended services per month, site and provider, with each provider's total."""
     inputs = Inputs(spark, data_dir)

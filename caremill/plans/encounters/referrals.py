@@ -61,11 +61,11 @@ def referrals(
 
 
 def rates(referral_facts: DataFrame, codebook: Codebook) -> DataFrame:
-    """Referrals per thousand of the people a specialty serves, by month, main site and referral code."""
+    """Referrals per thousand of the people a specialty serves, by month and main site, over all its codes."""
     own = (F.when(F.col("service_code").isin(*codes), F.col(served)) for served, codes in SERVED_BY.items())
     at_main_sites = codebook.at_sites(referral_facts, main_only=True)
-    counts = at_main_sites.groupBy("period", "site_code", "service_code", "specialty").agg(
-        F.count("*").alias("referrals"), F.max(F.coalesce(*own, "site_population")).alias("population")
+    counts = at_main_sites.groupBy("period", "site_code", "specialty").agg(
+        F.count("*").alias("referrals"), F.coalesce(*map(F.max, own), F.max("site_population")).alias("population")
     )
     return counts.withColumn("per_thousand", F.try_divide(F.col("referrals") * 1000, "population"))
 

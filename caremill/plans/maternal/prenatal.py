@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caremill.dates import ALL_DATES, DateRange, Dates, reporting_period
 from caremill.functions import times
+from caremill.functions.base import or_default
 from caremill.functions.codes import is_real_member
 from caremill.operators.joins import lookup
 from caremill.operators.picks import first_per_key
@@ -88,8 +89,8 @@ def positive_tests(lab_results: DataFrame) -> DataFrame:
 def intake_after_test(lab_results: DataFrame, encounters: DataFrame) -> DataFrame:
     """Each member's first positive test of a month, and the first prenatal intake that followed it in good time.
 
-    Those without ``intake_on`` are the members to call. Only a member's distinct intake days are gathered, so tests
-    and visits are never paired up.
+    A member who had an intake as shortly *before* the test is ``already_in_care``. Those with neither are ``to_call``.
+    Only a member's distinct intake days are gathered, so tests and visits are never paired up.
     """
     positive = positive_tests(lab_results).where(is_real_member("member_id"))
     tested = positive.groupBy("period", "member_id").agg(F.to_date(F.min("validated_at")).alias("tested_on"))
@@ -97,23 +98,31 @@ def intake_after_test(lab_results: DataFrame, encounters: DataFrame) -> DataFram
     intake_days = intakes.groupBy("member_id").agg(F.collect_set(F.to_date("ts")).alias("intake_days"))
     in_time = F.filter("intake_days", lambda day: F.datediff(day, "tested_on").between(0, INTAKE_WITHIN_DAYS))
     followed = lookup(tested, intake_days, "member_id").withColumn("intake_on", F.array_min(in_time))
-    return followed.withColumn("days_to_intake", F.datediff("intake_on", "tested_on")).drop("intake_days")
-
-
-def load_summary(inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES) -> int:
+    earlier = F.exists("intake_days", lambda day: F.datediff("tested_on", day).between(1, INTAKE_WITHIN_DAYS))
+    verdicts = {
+        "days_to_intake": F.datediff("intake_on", "tested_on"),
+        "already_in_care": or_default(earlier, False),
+        "to_call": F.col("intake_on").isNull() & ~or_default(earlier, False),
+    }
+    return followed.withColumns(verdicts).drop("intake_days")
+
+
+def load_summary(
+    inputs: Inputs, warehouse: Warehouse, periods: Dates = ALL_DATES, table: Table = PRENATAL_SUMMARY
+) -> int:
     """Append each month's prenatal visit counts to both stores."""
-    runs = warehouse.due(PRENATAL_SUMMARY, periods)
+    runs = warehouse.due(table, periods)
     if not runs:
         return 0
     report = summary(inputs.encounters.where(runs.days.covers("ts")), inputs.codebook)
-    return warehouse.append(PRENATAL_SUMMARY, runs.take(report, "period"))
+    return warehouse.append(table, runs.take(report, "period"))
 
 
-def load_ratio(inputs: Inputs, warehouse: Warehouse, run_date: date) -> int:
+def load_ratio(inputs: Inputs, warehouse: Warehouse, run_date: date, table: Table = PRENATAL_RATIO) -> int:
     """Append the reporting month's visits per intake to both stores."""
     period = reporting_period(run_date)
-    runs = warehouse.due(PRENATAL_RATIO, period)
+    runs = warehouse.due(table, period)
     if not runs:
         return 0
     report = visits_per_intake(inputs.encounters, inputs.codebook, period)
-    return warehouse.append(PRENATAL_RATIO, runs.take(report, "period"))
+    return warehouse.append(table, runs.take(report, "period"))

@@ -8,19 +8,20 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill import DateRange, Inputs
+from caremill import DateRange, Inputs, Warehouse
 from caremill.operators import incremental, joins, picks
 from caremill.plans.chronic.publish import HYPERTENSION_TOTALS, Month
 from caremill.plans.encounters import audit
 from caremill.plans.encounters import queries as encounters
 from caremill.plans.intake import mail
-from caremill.plans.lab import followup
+from caremill.plans.lab import followup, invoice
 from caremill.plans.lab import queries as lab
 from caremill.plans.population import queries as population
 from caremill.plans.population import roster_files
+from caremill.plans.population.denominators import site_populations
 from caremill.runs import Daily, Runs
-from caremill.sources import rejects, sheets
-from tests.support import day
+from caremill.sources import landed, rejects, sheets
+from tests.support import data_files, day
 
 RUN_DATE = day("2024-07-05")
 
@@ -36,6 +37,7 @@ def cluster_like(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     return session
@@ -64,7 +66,7 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(cluster_like, name):
 
 
 TRANSFORMS = {
-    "encounter audit": lambda i: audit.audited(i.encounters, i.members, i.staff, i.codebook),
+    "audit": lambda i: audit.audited(i.encounters, site_populations(i.members, i.codebook), i.staff, i.codebook),
     "encounter quality": lambda i: encounters.encounter_quality(i.spark, i.folder),
     "population query": lambda i: population.population_query(i.spark, i.folder),
     "projected population": lambda i: population.projected_population(i.spark, i.folder),
@@ -118,3 +120,32 @@ def test_the_codebook_is_broadcast_only_while_its_files_are_small(cluster_like,
     assert "Broadcast" in site_filter()
     monkeypatch.setattr("caremill.sources.inputs.MAX_CODEBOOK_BYTES", 100)
     assert "Broadcast" not in site_filter()
+
+
+def test_the_lab_invoice_moves_its_cells_twice_and_splits_a_hot_member_and_provider(cluster_like, data_dir):
+    inputs = Inputs(cluster_like, data_dir)
+    copies = inputs.lab_lines.repartition(8).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(11))))
+    hot = {name: F.when(F.col("copy") % 3 == 0, "hot").otherwise(F.col(name)) for name in ("member_id", "provider_id")}
+    lines, _ = Warehouse.scratch(cluster_like).save(
+        copies.withColumns({"line_id": F.xxhash64("line_id", "copy"), **hot})
+    )
+    kept_by_hand = rejects.accepted(sheets.read_sheets(landed.under(inputs.landed_files, "allergens", "roles")))
+    facts = invoice.invoiced(lines, ["line_id"], inputs, kept_by_hand, inputs.codebook, DateRange())
+    facts.toArrow()
+
+    described = facts._sc._jvm.PythonSQLUtils.explainString(facts._jdf.queryExecution(), "formatted")
+    final = described.split("== Initial Plan ==")[0]
+    carried = dict(re.findall(r"\((\d+)\) Exchange\nInput \[\d+\]: (.*)", described))
+    assert sum("test_name#" in carried[number] for number in re.findall(r" Exchange \((\d+)\)", final)) == 2
+    split_by = re.findall(r"Join\(skew=true\) \[coalesce\((\w+)#", plan_of(facts))
+    assert {"member_id", "provider_id"} <= set(split_by)
+
+
+def test_the_audit_writes_files_by_month_and_not_by_task(spark, data_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    audit.load_encounter_audit(Inputs(session, data_dir), Warehouse(session, str(tmp_path)))
+    files = data_files(tmp_path / "tables" / "encounter_audit")
+    assert len(files) == len({file.parent for file in files})
