@@ -8,15 +8,16 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from caremill.dates import DateRange
+from caremill.dates import DateRange, Dates, month_end, period_of, reporting_period
 from caremill.plans.chronic import cohort_files, publish
 from caremill.plans.closes import jobs as closes
+from caremill.plans.closes import marts
 from caremill.plans.dental import facts as dental
-from caremill.plans.encounters import audit, facts, referrals
+from caremill.plans.encounters import audit, facts, referrals, roster_audit
 from caremill.plans.feeds import catch_up, clinical, files, systems
 from caremill.plans.forecasts import demand, hospital_risk
 from caremill.plans.intake import completeness, mail
-from caremill.plans.lab import followup, invoice, price_review
+from caremill.plans.lab import billing_files, call_lists, followup, invoice, price_review
 from caremill.plans.maternal import family_planning, prenatal
 from caremill.plans.population import roster_files
 from caremill.plans.scratch import Job
@@ -27,6 +28,7 @@ from caremill.storage import JdbcStore, Warehouse
 
 RANGE_JOBS: dict[str, Job] = {
     "daily_close": closes.close_day,
+    "feed_daily_close": closes.close_small_feeds,
     "feed_encounters": clinical.ENCOUNTERS.load,
     "feed_authorizations": clinical.AUTHORIZATIONS.load,
     "feed_lab_results": clinical.LAB_RESULTS.load,
@@ -43,7 +45,6 @@ RANGE_JOBS: dict[str, Job] = {
     "feed_member_marks": files.load_member_marks,
     "feed_member_history": files.MEMBER_HISTORY.load,
     "feed_appointments": files.APPOINTMENTS.load,
-    "feed_program_visits": files.PROGRAM_VISITS.load,
     "expected_deliveries": mail.detect_deliveries,
     "complete_rosters": completeness.publish_complete_rosters,
     "roster_archives": roster_files.unpack_roster_archives,
@@ -53,20 +54,31 @@ RANGE_JOBS: dict[str, Job] = {
     "encounter_audit": audit.load_encounter_audit,
     "refresh_denominators": audit.refresh_denominators,
     "diagnosis_facts": facts.load_diagnosis_facts,
-    "encounter_demographics": facts.load_demographics,
-    "referral_facts": referrals.load_referrals,
-    "prenatal_summary": prenatal.load_summary,
-    "dental_activity": dental.load_activity,
-    "dental_controlled": dental.load_finished_treatments,
     "lab_invoice": invoice.load_lab_invoice,
     "lab_followup_abnormal": partial(followup.export_reports, pathologies=[followup.ABNORMAL]),
     "lab_followup_normal": partial(followup.export_reports, pathologies=[followup.NORMAL]),
+    "lab_billing": billing_files.load_billing,
+    "lab_call_lists_abnormal": partial(call_lists.export_call_lists, pathologies=[followup.ABNORMAL]),
+    "lab_call_lists_normal": partial(call_lists.export_call_lists, pathologies=[followup.NORMAL]),
     "lab_week_export": price_review.export_week,
     "lab_price_correction": lambda inputs, warehouse, _: price_review.correct_prices(inputs, warehouse),
     "diabetic_cohorts": cohort_files.save_cohorts,
 }
 
+# These take the months to report on, which the command line works out from the run dates.
+PERIOD_JOBS: dict[str, Job] = {
+    "feed_program_visits": files.PROGRAM_VISITS.load,
+    "encounter_demographics": facts.load_demographics,
+    "referral_facts": referrals.load_referrals,
+    "prenatal_summary": prenatal.load_summary,
+    "dental_activity": dental.load_activity,
+    "dental_controlled": dental.load_finished_treatments,
+}
+
 SINGLE_DATE_JOBS: dict[str, Job] = {
+    "weekly_close": closes.close_week,
+    "audit_marts": marts.build_marts,
+    "roster_audit": roster_audit.audit_day,
     "monthly_close": closes.close_month,
     "feed_staff": clinical.refresh_staff,
     "feed_chart_audits": files.refresh_chart_audits,
@@ -79,7 +91,14 @@ SINGLE_DATE_JOBS: dict[str, Job] = {
     "visit_forecast": demand.forecast_month,
 }
 
-JOBS = RANGE_JOBS | SINGLE_DATE_JOBS
+JOBS = RANGE_JOBS | PERIOD_JOBS | SINGLE_DATE_JOBS
+
+# Once one of these has stored its reporting month, the ledger keeps the rest of that month out.
+CLOSING_JOBS = {*PERIOD_JOBS, "feed_sick_leave", "monthly_close", "audit_marts", "prenatal_ratio", "chronic_care"}
+
+
+def _period(text: str) -> date:
+    return period_of(date.fromisoformat(f"{text}-01"))
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
@@ -91,7 +110,14 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     when = parser.add_mutually_exclusive_group(required=True)
     when.add_argument("--date", type=date.fromisoformat, metavar="DAY", help="make the run of this day")
     when.add_argument("--range", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="make all its runs")
+    when.add_argument("--period", type=_period, metavar="YYYY-MM", help=f"a month to load: {', '.join(PERIOD_JOBS)}")
+    parser.add_argument("--call", metavar="NAME", help="marks the ledger entries of this invocation")
     arguments = parser.parse_args(argv)
+    if arguments.period and arguments.job not in PERIOD_JOBS:
+        parser.error(f"{arguments.job} takes run dates, not --period")
+    last = arguments.range[1] if arguments.range else arguments.date
+    if last and arguments.job in CLOSING_JOBS and month_end(reporting_period(last)) >= last:
+        parser.error(f"a run on {last} would close {last:%Y-%m} before it has ended; run by the 15th of the next month")
     if arguments.range and arguments.job in SINGLE_DATE_JOBS:
         parser.error(f"{arguments.job} takes --date, not --range")
     if arguments.range and arguments.range[0] > arguments.range[1]:
@@ -99,6 +125,13 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     return arguments
 
 
+def dates_for_job(arguments: argparse.Namespace) -> Dates:
+    if arguments.period:
+        return arguments.period
+    run_dates = arguments.date or DateRange(*arguments.range)
+    return DateRange.of(run_dates).map(reporting_period) if arguments.job in PERIOD_JOBS else run_dates
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -107,4 +140,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = {"landed_files": landed.read_folder(spark, arguments.landed)} if arguments.landed else {}
     inputs = Inputs(spark, arguments.inputs, **given)
     warehouse = Warehouse(spark, arguments.warehouse, JdbcStore.configured(spark))
-    JOBS[arguments.job](inputs, warehouse, arguments.date or DateRange(*arguments.range))
+    if arguments.call:
+        warehouse = warehouse.in_call(arguments.call)
+    JOBS[arguments.job](inputs, warehouse, dates_for_job(arguments))

@@ -1,11 +1,12 @@
-"""The two closes. Each job skips what it has already done, so a close that failed is simply started again."""
+"""The closes. Each job skips what it has already done, so a close that failed is simply started again."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from caremill.concurrency import map_together
-from caremill.dates import ALL_DATES, DateRange, Dates, reporting_period
+from caremill.dates import ALL_DATES, DateRange, Dates, period_of, reporting_period
 from caremill.plans.chronic import publish
 from caremill.plans.dental import facts as dental
 from caremill.plans.encounters import audit, facts, referrals
@@ -18,6 +19,16 @@ from caremill.storage import Warehouse
 
 DAILY_TABLES = (clinical.ENCOUNTERS.table, audit.ENCOUNTER_AUDIT, facts.DIAGNOSIS_FACTS)
 
+SMALL_DAILY_FEEDS = (systems.CYTOLOGY, systems.PAYMENTS, systems.INVOICES, systems.QUEUE_TICKETS, files.APPOINTMENTS)
+
+WEEKLY_FEEDS = (
+    clinical.AUTHORIZATIONS,
+    clinical.LAB_RESULTS,
+    *clinical.DENTAL,
+    clinical.ADMISSIONS,
+    clinical.EMERGENCIES,
+)
+
 MONTHLY_TABLES = (
     roster_files.ROSTER_ARCHIVE_LINES,
     roster_files.ROSTER_MEMBERS,
@@ -45,12 +56,28 @@ def close_day(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES
     return sum(job(inputs, warehouse, run_dates) for job in jobs)
 
 
+def close_small_feeds(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES) -> int:
+    """Make the daily runs of all small source systems, decoding only the records and workbooks that are new."""
+    loads = [*(feed.load for feed in SMALL_DAILY_FEEDS), systems.load_imaging_star]
+    return _together(inputs, warehouse, [(load, run_dates) for load in loads])
+
+
+def close_week(inputs: Inputs, warehouse: Warehouse, today: date) -> int:
+    """Make every weekly run that is due by ``today``, which may be any weekday; a week is never closed early.
+
+    The first call of a Monday-to-Sunday week also replaces the staff and chart-audit tables.
+    """
+    appends = [(feed.load, DateRange(last=today)) for feed in WEEKLY_FEEDS]
+    replacements = [(clinical.refresh_staff, today), (files.refresh_chart_audits, today)]
+    return _together(inputs, warehouse, appends + replacements)
+
+
 def close_month(inputs: Inputs, warehouse: Warehouse, run_date: date) -> int:
     """Close the reporting month: delivered files first, then populations, facts and indicators.
 
     The insurer sends its member lists at the start of the month they are for, so those of the run date's own month
-    are taken in as well. The jobs of one stage run side by side, and a failure stops the stages after it. Returns
-    the number of rows written.
+    are taken in as well; but that month is counted only if every site's has come, and otherwise by the next close.
+    The jobs of one stage run side by side, and a failure stops the stages after it. Returns the number of rows written.
     """
     period = reporting_period(run_date)
     delivered = DateRange(period, max(period, run_date))
@@ -61,11 +88,12 @@ def close_month(inputs: Inputs, warehouse: Warehouse, run_date: date) -> int:
         (files.PROGRAM_VISITS.load, period),
         (systems.load_sick_leave, run_date),
     )
+    written = _together(inputs, warehouse, deliveries) + roster_files.load_roster_members(inputs, warehouse, delivered)
+    counted = delivered if roster_files.all_sites_delivered(inputs, warehouse, period_of(run_date)) else period
     populations = (
-        (roster_files.load_roster_members, delivered),
-        (roster_files.load_population_bands, delivered),
+        (roster_files.load_population_bands, counted),
         (roster_files.load_new_member_bands, period),
-        (roster_files.load_dental_population, delivered),
+        (roster_files.load_dental_population, counted),
         (audit.refresh_denominators, run_date),
     )
     monthly_facts = (
@@ -80,10 +108,12 @@ def close_month(inputs: Inputs, warehouse: Warehouse, run_date: date) -> int:
         (prenatal.load_ratio, run_date),
         (family_planning.load_cohort, run_date),
     )
+    return written + sum(_together(inputs, warehouse, stage) for stage in (populations, monthly_facts, indicators))
+
 
+def _together(inputs: Inputs, warehouse: Warehouse, steps: Iterable[tuple[Job, Dates]]) -> int:
     def run(step: tuple[Job, Dates]) -> int:
         job, dates = step
         return job(inputs, warehouse, dates)
 
-    stages = (deliveries, populations, monthly_facts, indicators)
-    return sum(sum(map_together(inputs.spark, run, stage)) for stage in stages)
+    return sum(map_together(inputs.spark, run, steps))

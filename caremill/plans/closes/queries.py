@@ -8,13 +8,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremill.dates import ALL_DATES, Dates
-from caremill.plans.closes import due, jobs
+from caremill.dates import ALL_DATES, DateRange, Dates
+from caremill.plans.closes import due, jobs, marts
 from caremill.plans.scratch import DEFAULT_RUN_DATE, run
 from caremill.sources.inputs import Inputs
+from caremill.storage import Warehouse
 
 # A midweek day, the Sunday that ends its week, and a Monday that also starts a month.
 DEFAULT_CHECK_DATES = (date(2024, 6, 19), date(2024, 6, 23), date(2024, 7, 1))
+# Three days of one week, ending on its Sunday, and a Monday after three weeks without a call.
+DEFAULT_WEEKLY_CALLS = (date(2024, 6, 12), date(2024, 6, 14), date(2024, 6, 16), date(2024, 7, 8))
+# A backfill, an ordinary night, and catching up afterwards.
+DEFAULT_DAILY_CALLS = (DateRange(last=date(2024, 6, 26)), date(2024, 6, 27), DateRange(date(2024, 6, 28)))
+DEFAULT_MART_RUNS = (date(2024, 6, 5), DEFAULT_RUN_DATE)
 
 
 def encounter_daily_close(spark: SparkSession, data_dir: str, run_dates: Dates = ALL_DATES) -> DataFrame:
@@ -27,6 +33,30 @@ def encounter_daily_close(spark: SparkSession, data_dir: str, run_dates: Dates =
     return own.select("target", "run_date", "row_count")
 
 
+def feed_daily_close(spark: SparkSession, data_dir: str, calls: Sequence[Dates] = DEFAULT_DAILY_CALLS) -> DataFrame:
+    """The ledger of the small systems' nine tables after the calls, with the number of the call behind each entry."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    for number, run_dates in enumerate(calls, 1):
+        jobs.close_small_feeds(inputs, warehouse.in_call(number), run_dates)
+    return warehouse.ledger.read().select("target", "run_date", F.col("call").cast("int").alias("call_no"), "row_count")
+
+
+def weekly_close(spark: SparkSession, data_dir: str, days: Sequence[date] = DEFAULT_WEEKLY_CALLS) -> DataFrame:
+    """The ledger of the nine weekly tables after a call on each of the days, with the day behind each entry."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    for day in days:
+        jobs.close_week(inputs, warehouse.in_call(day), day)
+    return warehouse.ledger.read().select("target", "run_date", F.to_date("call").alias("called_on"), "row_count")
+
+
+def audit_marts(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = DEFAULT_MART_RUNS) -> DataFrame:
+    """Control totals of the four tables that are built on the stored audit, after the monthly runs."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    for run_date in run_dates:
+        marts.build_marts(inputs, warehouse, run_date)
+    return marts.control_totals(warehouse.primary)
+
+
 def monthly_close(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """What each store holds of every monthly table after the close, beside the number of its ledger entries."""
     return run(jobs.close_month, spark, data_dir, run_date).inventory(jobs.MONTHLY_TABLES)

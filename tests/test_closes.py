@@ -61,6 +61,9 @@ def test_the_command_line_runs_a_job(spark, small_data_dir, warehouse, tmp_path)
         ["chronic_care", "--range", "2024-01-01", "2024-02-01"],
         ["lab_invoice", "--range", "2024-02-01", "2024-01-01"],
         ["lab_invoice"],
+        ["lab_invoice", "--period", "2024-06"],
+        ["referral_facts", "--date", "2024-06-16"],
+        ["monthly_close", "--date", "2024-06-30"],
         ["no_such_job", "--date", "2024-01-01"],
     ],
 )
