@@ -68,6 +68,11 @@ def payloads(feed: str, *objects: dict | str | None) -> list[dict]:
     return [{"feed": feed, "payload": json.dumps(item) if isinstance(item, dict) else item} for item in objects]
 
 
+def roster(roster_name: str, *member_ids: str) -> bytes:
+    lines = [f'{member_id},Ana,Paz,F,1/1/1990,"{roster_name}",' for member_id in member_ids]
+    return "\n".join(["header", *lines, "TOTAL", "END"]).encode("latin-1")
+
+
 def sheet(columns: list[str], *rows: list) -> bytes:
     return json.dumps({"columns": columns, "rows": rows}, ensure_ascii=False).encode()
 

@@ -21,7 +21,7 @@ PACKAGE = Path(caremill.__file__).parent
 
 def queries_with_sql() -> dict:
     found = {}
-    for path in sorted(PACKAGE.rglob("queries.py")):
+    for path in [*sorted(PACKAGE.glob("plans/*/queries.py")), PACKAGE / "streaming" / "queries.py"]:
         module = importlib.import_module(".".join(path.relative_to(PACKAGE.parent).with_suffix("").parts))
         functions = inspect.getmembers(module, inspect.isfunction)
         found |= {name: query for name, query in functions if path.with_name(f"{name}.sql").exists()}
