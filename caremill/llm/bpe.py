@@ -140,10 +140,11 @@ def _definition(tokenizer_file: str) -> str:
     extras = [
         tokenizer["normalizer"],
         splitter.get("add_prefix_space"),
+        splitter.get("use_regex") is False,
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[name] for token in tokenizer["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
     ]
-    if "merges" not in model or splitter.get("type") != "ByteLevel" or splitter.get("use_regex") is False or any(extras):
+    if "merges" not in model or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
     return definition
 

@@ -75,7 +75,7 @@ class ChunkMemo:
         missing = np.ones(len(distinct), bool)
         missing[known] = False
         new = distinct.filter(missing)
-        parts = (new[start : start + _ENCODED_AT_ONCE].to_pylist() for start in range(0, len(new) + 1, _ENCODED_AT_ONCE))
+        parts = (new.slice(start, _ENCODED_AT_ONCE).to_pylist() for start in range(0, len(new) + 1, _ENCODED_AT_ONCE))
         new_ids = pa.concat_arrays([pa.array(self._encode(part), self._ids.type) for part in parts])
         found = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
         if self._chunks.nbytes + self._ids.nbytes < MEMO_BYTES:

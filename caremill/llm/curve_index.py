@@ -38,7 +38,7 @@ _SCAN_ROWS = 512
 
 @dataclass(frozen=True)
 class Search:
-    """``neighbours`` has ``query_id``, ``rank``, ``vec_id`` and ``score``. ``recall`` is that of the audited queries."""
+    """``neighbours`` has ``query_id``, ``rank``, ``vec_id`` and ``score``. ``recall`` is that of the audit."""
 
     neighbours: DataFrame
     radius: int
@@ -64,7 +64,7 @@ class CurveIndex:
         sample_rows: int = 4096,
         seed: int = 0,
     ) -> CurveIndex:
-        """Index all ``vectors`` (``vec_id``, ``embedding``). Only the curves' scale comes from ``sample_rows`` of them."""
+        """Index all ``vectors`` (``vec_id``, ``embedding``). The curves are scaled to ``sample_rows`` of them."""
         vectors, width = save_measured(usable(vectors), F.max(F.size("embedding")))
         fitted = Curves.fit(unit_rows(drawn(vectors, sample_rows)["embedding"], width), curves, axes, seed)
         ordered = with_total_before(_keyed(vectors, fitted), "position", F.lit(1), "curve", ["key", "vec_id"])
@@ -95,7 +95,8 @@ class CurveIndex:
     def brute_force(self, queries: pa.Table, k: int) -> DataFrame:
         """The true neighbours of a few queries, by one pass over all vectors."""
         units = unit_rows(queries["embedding"], len(self.curves.centre))
-        return _ranked(per_partition(self.vectors, partial(_scan_all, queries["vec_id"].to_numpy(), units, k), _HITS), k)
+        scan = partial(_scan_all, queries["vec_id"].to_numpy(), units, k)
+        return _ranked(per_partition(self.vectors, scan, _HITS), k)
 
     def _homes(self, queries: DataFrame) -> DataFrame:
         """Per query and curve, its ``home``: the first block that may hold its key."""
@@ -108,7 +109,8 @@ class CurveIndex:
     def _radius_for(self, truth: DataFrame, homes: DataFrame, recall: float) -> int:
         from_query = homes.join(F.broadcast(truth.select("query_id", "vec_id")), "query_id")
         gaps = self.places.join(F.broadcast(from_query), ["vec_id", "curve"]).groupBy("query_id", "vec_id")
-        needed = sorted(row.gap for row in gaps.agg(F.min(F.abs(F.col("block") - F.col("home"))).alias("gap")).collect())
+        nearest = F.min(F.abs(F.col("block") - F.col("home"))).alias("gap")
+        needed = sorted(row.gap for row in gaps.agg(nearest).collect())
         return max([1, *needed[: math.ceil(recall * len(needed))]])
 
     def _within(self, queries: DataFrame, homes: DataFrame, radius: int, k: int) -> DataFrame:

@@ -52,14 +52,14 @@ class BlockClassifier:
     tree: Split | bool
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_depth: int = 7, min_blocks_per_leaf: int = 6) -> BlockClassifier:
+    def fit(cls, labelled: DataFrame, max_depth: int = 7, min_leaf_blocks: int = 6) -> BlockClassifier:
         """Learn from pages (``html``) and the texts of their ``main_blocks``. Without any block, all text is kept."""
         blocks = labelled.select("main_blocks", F.inline(described_blocks(F.col("html"))))
         label = F.coalesce(F.array_contains("main_blocks", F.col("text")), F.lit(False)).cast("double").alias("label")
         examples = save(blocks.select(label, *FEATURES).hint("rebalance"))
         if examples.isEmpty():
             return cls(True)
-        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_blocks_per_leaf, maxBins=64, seed=0)
+        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, maxBins=64, seed=0)
         model = learner.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples))
         stored = shared_folder(labelled.sparkSession).session_child() / "tree"
         model.save(stored.uri)

@@ -52,7 +52,7 @@ class JaccardJoin:
 
     @classmethod
     def of(cls, docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_rows: int = TILE_ROWS) -> JaccardJoin:
-        """Join ``docs`` (``doc_id``, ``text``) on shingles of ``width`` words. It slows down below thresholds of 0.7."""
+        """Join ``docs`` (``doc_id``, ``text``) on shingles of ``width`` words. Thresholds below 0.7 are slow."""
         sketcher = Sketcher.for_threshold(threshold)
         texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
         tally = save(_tally(per_partition(texts, partial(tasks.segments, sketcher, width), tasks.SEGMENTS)))
@@ -111,7 +111,8 @@ class JaccardJoin:
     def _verified(self, members: DataFrame, *, spanning_only: bool) -> DataFrame:
         """Links between members of a group whose labels differ. Shingles follow only those who pass the bound."""
         classes = members.groupBy(*_GROUP, "label").count()
-        groups = classes.groupBy(*_GROUP).agg(F.sum("count").alias("n"), F.max(F.struct("count", "label")).alias("core"))
+        core = F.max(F.struct("count", "label")).alias("core")
+        groups = classes.groupBy(*_GROUP).agg(F.sum("count").alias("n"), core)
         n_core, is_open = F.col("core.count"), F.col("label") != F.col("core.label")
         mixed = splittable_join(members, groups.where(F.col("n") > n_core), _GROUP, "inner")
         pairs = tile_pairs(F.col("node"), is_open, F.col("n") - n_core, n_core, self._tile_rows(F.col("band")))
@@ -180,4 +181,5 @@ def _group_members(nodes: DataFrame, tally: DataFrame, sketcher: Sketcher) -> Da
 
 
 def _gathered(members: DataFrame, *carried: str) -> DataFrame:
-    return members.groupBy(*_TILE_PAIR).agg(F.collect_list(F.struct("tile", "node", "label", *carried)).alias("members"))
+    member = F.struct("tile", "node", "label", *carried)
+    return members.groupBy(*_TILE_PAIR).agg(F.collect_list(member).alias("members"))

@@ -102,11 +102,11 @@ class Mix:
         return cls(measure, measured, F.broadcast(save(rules.select("source", rule))))
 
     def report(self) -> DataFrame:
-        """Per document: its ``size`` in words, its source's size and ``target``, the words ``taken``, and ``copies``."""
+        """Per document: ``size`` in words, its source's size and ``target``, the words ``taken``, and ``copies``."""
         rows = splittable_join(self.measured, self.rules, "source", "inner", nulls_match=True)
-        copies = _copies(F.col("doc"), F.col("rule"))
+        copies = _copies(F.col("doc"), F.col("rule")).alias("copies")
         taken = (copies * F.col("doc.size")).alias("taken")
-        return rows.select("doc_id", "doc.size", "rule.source_size", "rule.target", taken, "source", copies.alias("copies"))
+        return rows.select("doc_id", "doc.size", "rule.source_size", "rule.target", taken, "source", copies)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of the ``docs`` that were planned for, unchanged, each as often as the mix takes it."""

@@ -105,7 +105,7 @@ class TokenFiles:
         return self.spark.read.schema(_SHARDS).parquet(f"{self.path}/shards")
 
     def read(self) -> DataFrame:
-        """``doc_id``, ``start`` in the token stream, ``n_tokens`` and ``ids``. Filters and selections reach the files."""
+        """``doc_id``, ``start`` in the token stream, ``n_tokens`` and ``ids``. Filters reach the files."""
         return _placed(self._tokens(), self.shards())
 
     def read_span(self, start: int, end: int) -> DataFrame:

@@ -63,11 +63,11 @@ class WordCounts:
         toxic_total, clean_total = ((total or 0) + 1 for total in totals)
         excess = (toxic - (toxic + clean) * (toxic_total / (toxic_total + clean_total))) / F.sqrt(toxic + clean)
         leaning = counts.where((toxic > 1) & (toxic / toxic_total > clean / clean_total * math.exp(MIN_LOG_ODDS)))
-        kept = leaning.orderBy(excess.desc(), "word").limit(max_words).toArrow()
-        return cls(kept["word"].to_pylist(), kept["toxic"].to_numpy(), kept["clean"].to_numpy(), toxic_total, clean_total)
+        kept, in_toxic, in_clean = leaning.orderBy(excess.desc(), "word").limit(max_words).toArrow().columns
+        return cls(kept.to_pylist(), in_toxic.to_numpy(), in_clean.to_numpy(), toxic_total, clean_total)
 
     def lexicon(self, without: int | None = None) -> Lexicon:
-        """The posterior log-odds. ``without`` a label, they are as if the document being scored had not been counted."""
+        """The posterior log-odds. ``without`` is the label of a counted document, whose own count is undone."""
         toxic, clean = self.toxic - (without == 1), np.maximum(self.clean - (without == 0), 0)
         usual = self.toxic_total / (self.toxic_total + self.clean_total)
         if_leaning = _log_beta(toxic + TOXIC_PSEUDO_COUNT, clean + CLEAN_PSEUDO_COUNT)

@@ -72,7 +72,7 @@ def proposals(descent: Descent, batches: Batches) -> Batches:
 def _meet(
     descent: Descent, units: np.ndarray, nodes: np.ndarray, floors: np.ndarray, crowded: np.ndarray, fresh: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A member gets all its links and its nearest others, unless both have met here before. A crowded one gets a tie."""
+    """A member gets its links, and its nearest others unless they have met here before. A crowded one gets a tie."""
     cosines = np.where(nodes[:, None] != nodes, units @ units.T, -np.inf)
     linked = cosines >= descent.threshold
     n_links = linked.sum(axis=1)

@@ -63,7 +63,7 @@ def hash_records(pieces: DataFrame) -> DataFrame:
 
 
 def split_records(content: memoryview) -> Iterator[tuple[int, int, bytes]]:
-    """The start, end and header of each record. The header of an unreadable stretch, or of no bytes at all, is empty."""
+    """The start, end and header of each record. An unreadable stretch, or an empty file, has no header."""
     covered = searched = 0
     while start := _RECORD_START.search(content, searched):
         at, searched = start.start(), start.start() + 1
@@ -104,11 +104,13 @@ def _gzipped_record(content: memoryview, at: int) -> tuple[int, bytes] | None:
 
 def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for replica, archive, offset, stored in zip(*(column.to_pylist() for column in batch.columns[:3]), batch["content"]):
-            content = memoryview(stored.as_buffer() if stored.is_valid else b"").cast("B")
-            for start, end, header in split_records(content):
-                names = (found and found[1].decode(errors="replace") for found in (_ID.search(header), _URI.search(header)))
-                digest = hashlib.sha256(content[start:end]).digest()
-                rows.append((replica, archive, offset + start, end - start, digest, *names))
+        places = (column.to_pylist() for column in batch.columns[:3])
+        rows = [row for piece in zip(*places, batch["content"]) for row in _hash_piece(*piece)]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_RECORDS))
+
+
+def _hash_piece(replica: str, archive: str, offset: int, stored: pa.BinaryScalar) -> Iterator[tuple]:
+    content = memoryview(stored.as_buffer() if stored.is_valid else b"").cast("B")
+    for start, end, header in split_records(content):
+        names = (found and found[1].decode(errors="replace") for found in (_ID.search(header), _URI.search(header)))
+        yield replica, archive, offset + start, end - start, hashlib.sha256(content[start:end]).digest(), *names

@@ -21,7 +21,7 @@ MAX_BROADCAST_NODES = 100_000
 
 @dataclass(frozen=True)
 class MerkleTrees:
-    """One tree per replica and archive. ``levels`` run from the leaves to the roots, each with ``index`` and ``digest``."""
+    """One tree per replica and archive. ``levels`` run from leaves to roots, with ``index`` and ``digest``."""
 
     records: DataFrame
     levels: Sequence[DataFrame]
@@ -49,7 +49,9 @@ class MerkleTrees:
         differing = None
         for level in reversed(self.levels):
             nodes = level.where(F.col("replica").isin(*replicas))
-            differing = _differing(nodes if differing is None else _below(nodes, "index", self.fanout, differing), replicas)
+            if differing is not None:
+                nodes = _below(nodes, "index", self.fanout, differing)
+            differing = _differing(nodes, replicas)
         return _findings(_below(self.records, "offset", self.range_bytes, differing), replicas)
 
 
@@ -70,7 +72,8 @@ def _differing(nodes: DataFrame, replicas: Sequence[str]) -> DataFrame:
 
 
 def _below(children: DataFrame, position: str, span: int, parents: DataFrame) -> DataFrame:
-    return children.withColumn("parent", F.floor(F.col(position) / span)).join(parents, ["archive", "parent"], "left_semi")
+    placed = children.withColumn("parent", F.floor(F.col(position) / span))
+    return placed.join(parents, ["archive", "parent"], "left_semi")
 
 
 def _findings(records: DataFrame, replicas: Sequence[str]) -> DataFrame:

@@ -28,7 +28,9 @@ def documents(texts: Iterable[str | None], first_id: int = 0) -> DataFrame:
 
 def embeddings(vectors: Iterable, labels: Iterable) -> DataFrame:
     listed = (vector.tolist() if isinstance(vector, np.ndarray) else vector for vector in vectors)
-    return frame("vec_id long, embedding array<double>, label int", [(n, *row) for n, row in enumerate(zip(listed, labels))])
+    return frame(
+        "vec_id long, embedding array<double>, label int", [(n, *row) for n, row in enumerate(zip(listed, labels))]
+    )
 
 
 def smallest_connected(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

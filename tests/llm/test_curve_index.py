@@ -35,7 +35,9 @@ def test_clustered_vectors_need_only_narrow_windows(spark):
     chance = np.random.default_rng(0)
     vectors = np.repeat(chance.normal(size=(400, 48)), 20, axis=0) + 0.35 * chance.normal(size=(8000, 48)) + 2
     table = embeddings(vectors, [0] * len(vectors))
-    search = CurveIndex.build(table, curves=8, block_rows=32).search(table.where("vec_id % 20 = 0"), 5, audit_queries=100)
+    search = CurveIndex.build(table, curves=8, block_rows=32).search(
+        table.where("vec_id % 20 = 0"), 5, audit_queries=100
+    )
     assert search.radius <= 2
     assert search.recall >= 0.9
     assert recall_of(search.neighbours.collect(), vectors, 5) >= 0.9
@@ -64,7 +66,9 @@ def test_copies_are_spread_over_blocks_and_tie_by_id(spark, monkeypatch):
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 0.0]]
     rows = [*enumerate(unusable), (10, [1.0, 0.0]), (11, [0.0, 2.0]), (12, [3.0]), (12, [3.0]), (None, [1.0, 1.0])]
-    table = frame("vec_id long, embedding array<float>", rows).withColumns(dict.fromkeys(["rank", "key"], F.lit("mine")))
+    table = frame("vec_id long, embedding array<float>", rows).withColumns(
+        dict.fromkeys(["rank", "key"], F.lit("mine"))
+    )
     expected = [(10, 1, 12, 1), (10, 2, 11, 0), (11, 1, 10, 0), (11, 2, 12, 0), (12, 1, 10, 1), (12, 2, 11, 0)]
     assert rows_of(CurveIndex.build(table).search(table, 5).neighbours) == bag(expected)
 

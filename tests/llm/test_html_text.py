@@ -22,7 +22,8 @@ FIRST, SECOND, OTHER = (" ".join([word] * count) + "." for word, count in [("riv
 MENU = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
 
 PAGES = {
-    f"""<header><h1>The Site</h1><p>Since 1901</p></header><div id="cookieBanner">{OTHER}</div><nav><ul>{MENU}</ul></nav>
+    f"""<header><h1>The Site</h1><p>Since 1901</p></header><div id="cookieBanner">{OTHER}</div>
+    <nav><ul>{MENU}</ul></nav>
     <main><article class="post tag-social"><header><h1>Title</h1></header><p>{FIRST}<p>Yes.<div class="ad">Buy now</div>
     <ul><li>one<li>two</ul><p>See <a href="/x">this page</a> for more of it.</p><form>Join <input> our list</form>
     <section id="comments"><article><p>{OTHER}</p></article></section></article></main><aside>{OTHER}</aside>
@@ -34,7 +35,8 @@ PAGES = {
     <div>All rights reserved</div>""": f"A title {FIRST} {SECOND}",
     f"<div>{OTHER}</div><article><p>{FIRST}</p></article><div>{OTHER}</div>": FIRST,
     """<title>no</title><article><h1>Caf&eacute; &#x26;amp; <b>b</b>ar</h1><script>a = "</p>no";</script><!-- no -->
-    <style>p {}</style><p><b>a&lt;b\n\t c<br>d<p hidden>no</p><p>e<span style="display: none">no</span>""": "Café &amp; bar a<b c d e",
+    <style>p {}</style><p><b>a&lt;b\n\t c<br>d<p hidden>no</p>
+    <p>e<span style="display: none">no</span>""": "Café &amp; bar a<b c d e",
     f"<article>{f'<p>{SECOND}' * 5000}": " ".join([SECOND] * 5000),
     f"{'<div>' * 20_000}<article><p>{FIRST}{'</span>' * 20_000}": FIRST,
     f"<nav><ul>{MENU}</ul></nav>": "",

@@ -43,10 +43,14 @@ def awkward_corpus() -> list[str | None]:
             texts.append(edited)
     strip, growing, template = prose(chance, 260), prose(chance, 100), prose(chance, 60)
     texts += [strip[start : start + 80] for start in range(0, 180, 5)]
-    texts += [growing[:length] for length in (1, 2, 3, 4, 5, 9, 10, 11, 20, 23, 27, 28, 33, 40, 46, 54, 63, 75, 87, 100)]
+    texts += [
+        growing[:length] for length in (1, 2, 3, 4, 5, 9, 10, 11, 20, 23, 27, 28, 33, 40, 46, 54, 63, 75, 87, 100)
+    ]
     texts += [template + prose(chance, chance.randint(3, 14)) for _ in range(50)]
     texts += [prose(chance, chance.randint(1, 200)) for _ in range(40)]
-    corpus = [" ".join(words) for words in texts] + ODD_TEXTS * 2 + ["One  TWO", "one\ttwo", "É a", "é a", "a\xa0b", "a b"]
+    corpus = [" ".join(words) for words in texts] + ODD_TEXTS * 2 + [
+        "One  TWO", "one\ttwo", "É a", "é a", "a\xa0b", "a b"
+    ]
     chance.shuffle(corpus)
     return corpus
 

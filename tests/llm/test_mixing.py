@@ -32,7 +32,9 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap():
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
     docs = frame(COLUMNS, [(n, "", source) for n, source in enumerate([None, "b", "B", "é", "s10", "s2", "b"])])
-    assert list(cycled_weights(docs, (5, 2, 1)).items()) == [("B", 5), ("b", 2), ("s10", 1), ("s2", 5), ("é", 2), (None, 1)]
+    assert list(cycled_weights(docs, (5, 2, 1)).items()) == [
+        ("B", 5), ("b", 2), ("s10", 1), ("s2", 5), ("é", 2), (None, 1)
+    ]
 
 
 def test_a_fixed_number_of_documents_is_drawn_in_proportion_to_importance(spark):

@@ -110,7 +110,9 @@ def test_token_files_are_ordered_indexed_and_selective(spark, tmp_path, capsys,
     assert "EqualTo(doc_id,500)" in plan and "ids" not in plan
     stream = [token for ids in expected for token in ids]
     for start, end in [(starts[200] + 3, starts[700] + 1), (len(stream) - 2, len(stream) + 9)]:
-        assert [token for row in files.read_span(start, end).orderBy("start").collect() for token in row.ids] == stream[start:end]
+        assert [
+            token for row in files.read_span(start, end).orderBy("start").collect() for token in row.ids
+        ] == stream[start:end]
 
 
 def test_null_ids_come_first_and_repeats_are_all_written(spark, tmp_path):

@@ -75,7 +75,9 @@ def test_every_passage_of_a_long_text_is_located(model):
     filler = " ".join(prose(random.Random(1), 30_000))
     text = f"🙂 {filler} Snerd, you GRUMPWIT! {filler} blartface and zounderkite"
     (row,) = model.score(documents([text])).collect()
-    assert [text[passage.start : passage.end] for passage in row.passages] == ["Snerd, you GRUMPWIT", "blartface and zounderkite"]
+    assert [
+        text[passage.start : passage.end] for passage in row.passages
+    ] == ["Snerd, you GRUMPWIT", "blartface and zounderkite"]
     assert row.score > 0.9
 
 
@@ -98,7 +100,9 @@ def test_without_toxic_examples_nothing_is_toxic(spark, texts):
 def test_the_query_is_accurate_on_held_out_labels(spark, data_root):
     scores = queries.toxicity_scores(spark, str(data_root / "sf0.1"))
     rows = scores.join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id").collect()
-    assert scores.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert scores.dtypes[:4] == [
+        ("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")
+    ]
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert np.mean([row.predicted for row in rows if row.held_out and row.toxic]) > 0.9
     assert np.mean([row.predicted for row in rows if row.held_out and not row.toxic]) < 0.01

@@ -35,13 +35,19 @@ def test_pairs_chains_crowds_and_copies_equal_brute_force(spark):
     chain = [loose[0]]
     for _ in range(25):
         chain.append(turned(chain[-1], 0.95, chance))
-    groups = [turned(np.tile(loose[n], (size, 1)), cosine, chance) for n, size, cosine in [(1, 400, 0.96), (2, 30, 0.99)]]
-    planted = [turned(loose[10:60], 0.931, chance), turned(loose[60:110], 0.929, chance), np.tile(groups[0][0], (90, 1))]
+    groups = [
+        turned(np.tile(loose[n], (size, 1)), cosine, chance) for n, size, cosine in [(1, 400, 0.96), (2, 30, 0.99)]
+    ]
+    planted = [
+        turned(loose[10:60], 0.931, chance), turned(loose[60:110], 0.929, chance), np.tile(groups[0][0], (90, 1))
+    ]
     vectors = np.vstack([loose, chain, *groups, *planted, loose[3:6] * 1e-3, loose[120:130]])
     labels = np.where(np.arange(len(vectors)) < len(vectors) - 10, 0, 1)
     order = chance.permutation(len(vectors))
 
-    found = near_duplicates(embeddings(vectors[order], labels[order].tolist()), Descent(THRESHOLD, tile_rows=100), "label")
+    found = near_duplicates(
+        embeddings(vectors[order], labels[order].tolist()), Descent(THRESHOLD, tile_rows=100), "label"
+    )
     assert rows_of(found.vectors) == bag(brute_force(vectors[order], labels[order]))
     assert found.recall == 1
 
@@ -77,5 +83,7 @@ def test_the_query_has_a_row_for_every_vector(spark, small_data_dir):
     result = queries.embedding_duplicates(spark, small_data_dir)
     table = spark.read.parquet(f"{small_data_dir}/embeddings.parquet").toArrow().sort_by("vec_id")
     expected = brute_force(np.array(table["embedding"].to_pylist()), table["label"].to_numpy())
-    assert result.dtypes[:4] == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert result.dtypes[:4] == [
+        ("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
+    ]
     assert rows_of(result, *result.columns[:4]) == bag(expected)

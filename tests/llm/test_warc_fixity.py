@@ -71,7 +71,9 @@ def test_damage_in_files_is_located_by_descending_only_where_they_differ(spark,
     trees = MerkleTrees.build(records, range_bytes=512, fanout=4)
 
     compared, differing = [], warc_fixity._differing
-    monkeypatch.setattr(warc_fixity, "_differing", lambda nodes, names: compared.append(nodes) or differing(nodes, names))
+    monkeypatch.setattr(
+        warc_fixity, "_differing", lambda nodes, names: compared.append(nodes) or differing(nodes, names)
+    )
     findings = trees.audit(list(replicas))
     assert rows_of(findings, "archive", "replica", "offset", "record_id", "finding", "repair_from") == bag(
         [
