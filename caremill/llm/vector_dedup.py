@@ -5,8 +5,8 @@ orderings, and refined by *local joins*, in which the neighbours of a vector mee
 but links is saturated, and doubles. After each step, the links of a sample are counted by brute force; the descent
 goes on, with further orderings, until it has found enough of those and finds hardly any new ones.
 
-A vector with more links than the longest list holds is *crowded*. Its links are not listed but counted exactly, tile
-by tile, among the vectors that it is connected to, so a huge group of near copies yields no pairs and no hot task.
+A vector with more links than the longest list holds is *crowded*. Its links are not listed but counted exactly by
+:mod:`caremill.llm.crowds`, so a huge group of near copies yields no pairs and no hot task.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremill.llm import vector_dedup_tasks as tasks
-from caremill.llm.links import tile_pairs, with_component_id
+from caremill.llm.crowds import link_counts
+from caremill.llm.links import with_component_id
 from caremill.llm.ordering import with_total_before
 from caremill.llm.runtime import per_batch, per_partition, save, save_measured
 from caremill.llm.vector_dedup_tasks import Descent
@@ -51,7 +52,8 @@ def near_duplicates(vectors: DataFrame, descent: Descent, within: str | None = N
         warnings.warn(f"NN-descent found only {recall:.1%} of the audited links in {steps} steps", stacklevel=2)
     links = edges.where(F.col("score") >= descent.threshold).select("node", "other")
     members = save(with_component_id(copies, "vec_id", links.toDF("a", "b")))
-    counted = lookup(members, _link_counts(lists, links, members, descent), "node", {"linked": 0})
+    components = members.select("node", "component_id").distinct()
+    counted = lookup(members, link_counts(lists, links, components, descent), "node", {"linked": 0})
     found = counted.select("vec_id", (F.col("linked") + F.col("weight") - 1).alias("n_links"), "component_id")
     vec_id = F.col("vec_id").cast("long")
     everyone = found.union(vectors.where(vec_id.isNotNull()).select(vec_id, F.lit(0), F.lit(None))).groupBy("vec_id")
@@ -156,21 +158,3 @@ def _with_lists(nodes: DataFrame, edges: DataFrame, descent: Descent) -> DataFra
     )
     defaults = {"n_links": 0, "floor": -2.0, "crowded": False}
     return nodes.select("node", "weight", "embedding").join(states, "node", "left").fillna(defaults)
-
-
-def _link_counts(lists: DataFrame, links: DataFrame, members: DataFrame, descent: Descent) -> DataFrame:
-    """Per node, the number of ids of other nodes that it is ``linked`` to."""
-    calm = lists.where(~F.col("crowded"))
-    listed = links.join(calm.select("node"), "node", "left_semi")
-    listed = listed.join(calm.select(F.col("node").alias("other"), "weight"), "other").select("node", "weight")
-    if not lists.where("crowded").isEmpty():
-        placed = lists.join(members.select("node", "component_id").distinct(), "node")
-        sizes = [F.count_if("crowded").alias("n_crowded"), F.count_if(~F.col("crowded")).alias("n_calm")]
-        crowds = placed.groupBy("component_id").agg(*sizes).where("n_crowded > 0")
-        columns = (F.col(name) for name in ("node", "crowded", "n_crowded", "n_calm"))
-        tiled = splittable_join(placed, crowds, "component_id", "inner")
-        tiled = tiled.select("*", F.inline(tile_pairs(*columns, F.lit(descent.tile_rows))))
-        member = F.struct("tile", "node", "weight", "embedding")
-        tiles = tiled.groupBy("component_id", "low", "high").agg(F.collect_list(member).alias("members"))
-        listed = listed.union(per_partition(tiles, partial(tasks.tile_links, descent), tasks.COUNTS))
-    return listed.groupBy("node").agg(F.sum("weight").alias("linked"))

@@ -42,6 +42,10 @@ class Descent:
     seed: int = 0
 
 
+def unit_vectors(embeddings: pa.Array) -> pa.Array:
+    return to_lists(unit_rows(embeddings), np.float64)
+
+
 def hyperplane_codes(descent: Descent, step: int, embeddings: pa.Array) -> pa.Array:
     """Per vector and ordering, 64 sign bits. The planes do not depend on how long the batch's vectors are."""
     units = unit_rows(embeddings)

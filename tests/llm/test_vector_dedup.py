@@ -35,11 +35,10 @@ def test_pairs_chains_crowds_and_copies_equal_brute_force(spark):
     chain = [loose[0]]
     for _ in range(25):
         chain.append(turned(chain[-1], 0.95, chance))
-    groups = [
-        turned(np.tile(loose[n], (size, 1)), cosine, chance) for n, size, cosine in [(1, 400, 0.96), (2, 30, 0.99)]
-    ]
+    spreads = [(1, 400, 0.96), (2, 30, 0.99), (7, 300, 0.99), (7, 60, 0.94)]
+    groups = [turned(np.tile(loose[n], (size, 1)), cosine, chance) for n, size, cosine in spreads]
     planted = [
-        turned(loose[10:60], 0.931, chance), turned(loose[60:110], 0.929, chance), np.tile(groups[0][0], (90, 1))
+        turned(loose[10:60], 0.931, chance), turned(loose[60:110], 0.929, chance), np.tile(groups[2][0], (90, 1))
     ]
     vectors = np.vstack([loose, chain, *groups, *planted, loose[3:6] * 1e-3, loose[120:130]])
     labels = np.where(np.arange(len(vectors)) < len(vectors) - 10, 0, 1)
