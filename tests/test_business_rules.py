@@ -45,7 +45,12 @@ def test_a_specialty_with_two_codes_has_one_referral_rate(spark):
         referrals.referrals(i.authorizations, i.encounters, i.members, i.staff, i.codebook), i.codebook
     )
     assert rows_of(rates.drop("period")) == bag(
-        [("1", "OBSTETRICS", 3, 2, 1500), ("1", "CHILDREN", 1, 1, 1000), ("1", "SKIN", 1, 4, 250), ("2", "SKIN", 1, 0, None)]
+        [
+            ("1", "OBSTETRICS", 3, 2, 1500),
+            ("1", "CHILDREN", 1, 1, 1000),
+            ("1", "SKIN", 1, 4, 250),
+            ("2", "SKIN", 1, 0, None),
+        ]
     )
 
 
