@@ -18,7 +18,7 @@ SELF_ENDING = set("dd dt li option p td th tr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 # Elements, and words of a class, id or role, that mark a page's furniture, its masthead and its article.
-FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
+FURNITURE_TAGS = set("aside dialog footer menu nav".split())
 FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr login menu modal nav"
@@ -26,7 +26,8 @@ FURNITURE_WORDS = set(
     " responses search share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MASTHEAD_WORDS = set("head header masthead topbar".split())
-ARTICLE_WORDS = set("article content entry main post story".split())
+STORY_WORDS = set("article entry post story".split())
+ARTICLE_WORDS = STORY_WORDS | {"content", "main"}
 
 # Classes such as "has-sidebar" or "tag-social" describe an element without saying what it is.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*|[-_](?:has|no|with)[-_]\S*")
@@ -53,6 +54,7 @@ class _Region(NamedTuple):
     link: bool = False
     heading: bool = False
     furniture: bool = False
+    form: bool = False
     article: int = 0
 
 
@@ -99,7 +101,7 @@ class _Splitter(HTMLParser):
         if words := "".join(text for text, _ in parts).split():
             linked = sum(len(text.split()) for text, region in parts if region.link)
             _, region = max(parts, key=lambda part: len(part[0].strip()))
-            marks = int(region.heading), int(region.furniture), region.article
+            marks = int(region.heading), int(region.furniture or region.form), region.article
             self.blocks.append(Block(" ".join(words), len(words), min(linked / len(words), 1.0), *marks))
 
 
@@ -110,7 +112,8 @@ def _enter(parent: _Region, tag: str, attributes: dict[str, str | None]) -> _Reg
         names = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", naming))}
         hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style") or ""))
     article = 2 if tag == "article" else int(tag == "main" or not names.isdisjoint(ARTICLE_WORDS))
-    masthead = (tag == "header" or not names.isdisjoint(MASTHEAD_WORDS)) and not (parent.article or article)
+    heads_the_story = parent.article or not names.isdisjoint(STORY_WORDS)
+    masthead = (tag == "header" or not names.isdisjoint(MASTHEAD_WORDS)) and not heads_the_story
     furniture = masthead or tag in FURNITURE_TAGS or not names.isdisjoint(FURNITURE_WORDS)
     return _Region(
         tag,
@@ -118,5 +121,7 @@ def _enter(parent: _Region, tag: str, attributes: dict[str, str | None]) -> _Reg
         parent.link or tag == "a" and "href" in attributes,
         parent.heading or tag in HEADINGS,
         tag != "main" and (parent.furniture or furniture),
+        # Some frameworks wrap a whole page, article and all, in one form.
+        (parent.form or tag == "form") and not article,
         max(parent.article, article),
     )

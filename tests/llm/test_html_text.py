@@ -34,6 +34,7 @@ PAGES = {
     f"""<table><tr><td><ul>{MENU}</ul><td><h1>A title</h1><p>{FIRST}</p><p>{SECOND}</p></table><ul>{MENU}</ul>
     <div>All rights reserved</div>""": f"A title {FIRST} {SECOND}",
     f"<div>{OTHER}</div><article><p>{FIRST}</p></article><div>{OTHER}</div>": FIRST,
+    f"""<form><div class="main-header">The Site</div><div id="content"><p>{FIRST}</div><p>{OTHER}</form>""": FIRST,
     """<title>no</title><article><h1>Caf&eacute; &#x26;amp; <b>b</b>ar</h1><script>a = "</p>no";</script><!-- no -->
     <style>p {}</style><p><b>a&lt;b\n\t c<br>d<p hidden>no</p>
     <p>e<span style="display: none">no</span>""": "Café &amp; bar a<b c d e",
