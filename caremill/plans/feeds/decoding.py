@@ -39,18 +39,23 @@ class Decoding:
         """Take in the new items of the feed ``name``, and return its rows of the months of ``days``."""
         store = warehouse.decoded
         table = Table(name, f"{self.typed(self.parse(delivered)).schema.toDDL()}, {_MONTH} date", partition_by=_MONTH)
-        if not store.has_rows(table):
-            self._take_in(table, delivered, warehouse, time)
-        else:
-            known = store.read(table).select(self.identity).distinct()
-            new = delivered.select(self.identity).join(known, self.identity, "left_anti")
-            with warehouse.staging_table(new) as (ids, count):
-                if count:
-                    nearby = within_key_range(delivered, ids, self.identity)
-                    side = F.broadcast(ids) if count <= MAX_BROADCAST_ROWS else ids
-                    self._take_in(table, nearby.join(side, self.identity, "left_semi"), warehouse, time)
+        new = self._undecoded(delivered, store.read(table), warehouse) if store.has_rows(table) else delivered
+        if not new.isEmpty():
+            self._take_in(table, new, warehouse, time)
         return store.read(table).where(days.whole_months().covers(_MONTH)).drop(_MONTH, "run_date", "load_no")
 
+    def _undecoded(self, delivered: DataFrame, decoded: DataFrame, warehouse: Warehouse) -> DataFrame:
+        """Identities mostly rise. If a checksum shows that all up to the highest known are known, no join is needed."""
+        identity = F.col(self.identity)
+        checksum = F.bit_xor(F.xxhash64(identity))
+        highest, known = decoded.agg(F.max(identity), checksum).first()
+        if delivered.where(identity <= highest).agg(checksum).first()[0] == known:
+            return delivered.where(identity > highest)
+        lacking = delivered.select(identity).join(decoded.select(identity).distinct(), self.identity, "left_anti")
+        ids, count = warehouse.save(lacking)
+        side = F.broadcast(ids) if count <= MAX_BROADCAST_ROWS else ids
+        return within_key_range(delivered, ids, self.identity).join(side, self.identity, "left_semi")
+
     def _take_in(self, table: Table, items: DataFrame, warehouse: Warehouse, time: str) -> None:
         with cached(self.parse(items)) as parsed:
             warehouse.set_aside(table.name, parsed)

@@ -29,6 +29,10 @@ class Daily:
     def run_date(self, day: date) -> date:
         return day
 
+    def opens(self, day: date) -> date:
+        """The first day on which a load counts as this day's run."""
+        return day
+
     def days_taken(self, run_dates: DateRange) -> DateRange:
         return run_dates.shifted(-self.lag)
 
@@ -49,12 +53,15 @@ class Weekly:
     lag: int = 1
 
     def __post_init__(self) -> None:
-        if self.span < 7:
-            raise ValueError("a weekly run of fewer than seven days would leave days that no run takes")
+        if not 7 <= self.span <= 14:
+            raise ValueError("a weekly run takes at least its own week, and at most the week before as well")
 
     def run_date(self, day: date) -> date:
         return dates.add_days(day, self.weekday - day.weekday())
 
+    def opens(self, day: date) -> date:
+        return dates.add_days(day, -day.weekday())
+
     def days_taken(self, run_dates: DateRange) -> DateRange:
         return run_dates.shifted(-self.lag).map(lambda day: dates.add_days(day, 1 - self.span), lambda day: day)
 
@@ -72,6 +79,9 @@ class Monthly:
     def run_date(self, day: date) -> date:
         return dates.period_of(day)
 
+    def opens(self, day: date) -> date:
+        return dates.month_start(day)
+
     def days_taken(self, run_dates: DateRange) -> DateRange:
         return run_dates.whole_months()
 
@@ -121,6 +131,20 @@ class Runs:
 
     def take(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows these runs take, judged by the column ``time``, each with the ``run_date`` that takes it."""
+        if settled := self._settled_days():
+            rows = rows.where(~settled.covers(time))
         offered = rows.where(self.days.covers(time)).withColumn("run_date", self.cadence.taken_on(F.to_date(time)))
         on_calendar = DateRange(self.run_dates.first, self.run_dates.last or date.max)
         return offered.where(on_calendar.covers("run_date") & ~dates.is_one_of("run_date", self.left_out))
+
+    def _settled_days(self) -> DateRange | None:
+        """The days inside the latest unbroken series of runs that are left out, which the scan can skip.
+
+        That makes "all runs so far" as cheap as naming the new ones. The series' two ends may share days with others.
+        """
+        series: list[date] = []
+        for run_date in sorted(self.left_out, reverse=True):
+            if series and run_date != self.cadence.run_date(dates.add_days(self.cadence.opens(series[-1]), -1)):
+                break
+            series.append(run_date)
+        return self.cadence.days_taken(DateRange(series[-2], series[1])) if len(series) > 2 else None

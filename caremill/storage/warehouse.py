@@ -71,7 +71,8 @@ class Warehouse:
     def due(self, table: Table, run_dates: Dates) -> Runs:
         """The runs within ``run_dates`` that the table still has to load."""
         runs = Runs.of(table.cadence, run_dates)
-        runs = runs.without(self.recover(table, DateRange(runs.run_dates.first) if table.gated else None))
+        since_first = DateRange(runs.run_dates.first).map(table.cadence.opens)
+        runs = runs.without(self.recover(table, since_first if table.gated else None))
         if not runs:
             log.info("%s: skipped, the ledger already shows these runs", table.name)
         return runs
@@ -94,7 +95,7 @@ class Warehouse:
         Nothing happens either if this run or a later one is done, so a backfill cannot put old content in place of
         new. Replacing twice does no harm, so the run is logged only when every store has been written.
         """
-        if self.ledger.entries(table.name, F.col("run_date") >= table.cadence.run_date(run_date)):
+        if self.ledger.entries(table.name, F.col("run_date") >= table.cadence.opens(run_date)):
             log.info("%s: skipped, the ledger already shows this run or a later one", table.name)
             return 0
         written = self.replace_partitions(table, rows.withColumn("run_date", F.lit(run_date)))

@@ -149,3 +149,9 @@ def test_the_audit_writes_files_by_month_and_not_by_task(spark, data_dir, tmp_pa
     audit.load_encounter_audit(Inputs(session, data_dir), Warehouse(session, str(tmp_path)))
     files = data_files(tmp_path / "tables" / "encounter_audit")
     assert len(files) == len({file.parent for file in files})
+
+
+def test_all_runs_so_far_skip_the_days_that_are_done_in_the_scan(spark, small_data_dir, capsys):
+    runs = Runs.of(Daily(), DateRange(last=RUN_DATE)).without(day(f"2024-06-{number:02}") for number in range(1, 31))
+    runs.take(Inputs(spark, small_data_dir).lab_lines, "file_date").explain("formatted")
+    assert "Or(LessThan(file_date,2024-06-02),GreaterThanOrEqual(file_date,2024-06-30))" in capsys.readouterr().out
