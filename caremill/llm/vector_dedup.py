@@ -85,8 +85,7 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
         links_before = n_links
         merged = _merged(edges, _proposals(meetings, lists, descent), descent)
         edges, n_links = save_measured(merged, F.count_if(F.col("score") >= descent.threshold))
-        lists, audited = save_measured(_with_lists(nodes, edges, descent), _audited_links(true_links))
-        recall = audited / sum(true_links.values()) if true_links else 1.0
+        lists, recall = save_measured(_with_lists(nodes, edges, descent), _audited_recall(true_links))
         if step and recall >= descent.recall and n_links - links_before <= descent.tolerance * n_links:
             break
     return edges, lists, recall, step + 1
@@ -99,11 +98,12 @@ def _audit_counts(nodes: DataFrame, descent: Descent) -> dict[int, int]:
     return dict(per_partition(scoped, count, tasks.COUNTS).groupBy("node").agg(F.sum("linked")).collect())
 
 
-def _audited_links(true_links: dict[int, int]) -> Column:
-    """How many of the sample's links are found. Those of a crowded node will be, by the exact count."""
-    node, count = (F.lit(list(values)).cast("array<long>") for values in (true_links, true_links.values()))
-    found = F.when(F.col("crowded"), F.map_from_arrays(node, count)[F.col("node")]).otherwise(F.col("n_links"))
-    return F.sum(F.when(F.col("node").isin(list(true_links)), found))
+def _audited_recall(true_links: dict[int, int]) -> Column:
+    """The mean share of its links that a sampled node has found. Crowded ones will be counted exactly."""
+    nodes, counts = (F.lit(list(values)).cast("array<long>") for values in (true_links, true_links.values()))
+    share = F.col("n_links") / F.map_from_arrays(nodes, counts)[F.col("node")]
+    audited = F.col("node").isin(list(true_links)) & ~F.col("crowded")
+    return F.coalesce(F.avg(F.when(audited, share)), F.lit(1.0))
 
 
 def _leaves(nodes: DataFrame, descent: Descent, step: int) -> DataFrame:
