@@ -30,6 +30,7 @@ DENTAL_ACTIVITY = Table(
     Monthly(),
     mirrored=True,
     partition_by="period",
+    clustered=True,
 )
 DENTAL_CONTROLLED = Table(
     "dental_controlled",

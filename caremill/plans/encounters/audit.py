@@ -27,6 +27,7 @@ ENCOUNTER_AUDIT = Table(
     provider_title string, loaded_at timestamp_ntz""",
     mirrored=True,
     partition_by="period",
+    clustered=True,
 )
 OTHER_MONTHS = Table("encounter_audit_other_months", SCHEMAS["encounters"])
 
@@ -41,8 +42,7 @@ def described(encounters: DataFrame, provider_posts: DataFrame, codebook: Codebo
 def audited(encounters: DataFrame, populations: DataFrame, staff: DataFrame, codebook: Codebook) -> DataFrame:
     """:func:`described`, with the populations of the encounter's month, and the ``roster_period`` they come from.
 
-    Until a month's roster arrives the one before stands in, and a site that never has one gets its projection. The
-    rows come clustered by month, so that the number of files follows their bytes and not the number of tasks.
+    Until a month's roster arrives the one before stands in, and a site that never has one gets its projection.
     """
     known = described(encounters, broadcast_if_small(posts(staff)), codebook)
     counted = denominators.with_populations(known, denominators.borrow_last_month(populations))
@@ -50,7 +50,7 @@ def audited(encounters: DataFrame, populations: DataFrame, staff: DataFrame, cod
         "site_population": F.coalesce("projected_population", "site_population"),
         "age_years": or_default(visits.stated_age(), 0),
     }
-    return counted.withColumns(figures).hint("rebalance", "period")
+    return counted.withColumns(figures)
 
 
 def open_months(runs: Runs) -> DateRange:

@@ -26,6 +26,7 @@ DIAGNOSIS_FACTS = Table(
     diagnosis_name string""",
     mirrored=True,
     partition_by="period",
+    clustered=True,
 )
 ENCOUNTER_DEMOGRAPHICS = Table(
     "encounter_demographics",

@@ -26,6 +26,7 @@ REFERRAL_FACTS = Table(
     Monthly(),
     mirrored=True,
     partition_by="period",
+    clustered=True,
 )
 
 # Whom paediatrics, internal medicine and gynaecology serve. Obstetrics is set against the month's maternity patients.

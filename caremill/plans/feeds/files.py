@@ -36,6 +36,7 @@ MEMBER_MARKS = Table(
     Monthly(),
     mirrored=True,
     partition_by="period",
+    clustered=True,
 )
 
 
@@ -94,6 +95,7 @@ MEMBER_HISTORY = Feed(
         birth_date date, age int, {text_fields(_HISTORY_MARKS)}, scheme string""",
         Monthly(),
         partition_by="period",
+        clustered=True,
     ),
     source=lambda inputs, days: workbooks.read_workbooks(landed.in_month_folders(inputs.landed_files, "history", days)),
     shape=member_history,

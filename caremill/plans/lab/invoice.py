@@ -35,6 +35,7 @@ LAB_INVOICE = Table(
     Daily(lag=1),
     mirrored=True,
     partition_by="period",
+    clustered=True,
 )
 
 SEX_LABELS = {"F": "Femenino", "M": "Masculino", "I": "Indefinido"}
@@ -75,7 +76,7 @@ def invoiced(
     """The invoice fact of the ``lines`` that are not blank. They lie within ``days``, and ``line_key`` is unique.
 
     The five lookups in tables that grow with the data each need a shuffle, so they are made for the lines' keys alone.
-    The cells are shuffled twice: to meet those results, and to be clustered by month for writing.
+    The cells are shuffled only once, to meet those results.
     """
     charges = pricing.allergen_charges(landed.under(kept_by_hand, pricing.FOLDER))
     attainment = budget.attainment(landed.under(kept_by_hand, budget.FOLDER), codebook)
@@ -93,7 +94,7 @@ def invoiced(
     facts = pricing.billed_lines(lines).drop("provider_id").join(found.drop(*_LOOKUP_KEYS), list(line_key))
     facts = pricing.with_prices(attribution.with_order_named(facts, codebook), codebook)
     facts = placement.with_place(facts, inputs.members, attainment, codebook, rosters)
-    return with_typed_cells(facts).hint("rebalance", "period")
+    return with_typed_cells(facts)
 
 
 def append_invoice(

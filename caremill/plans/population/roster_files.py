@@ -35,12 +35,14 @@ ROSTER_MEMBERS = Table(
     birth_date date, roster_name string, site_code string, policy_holder_id string, age_years int, age_months int""",
     Monthly(),
     partition_by="period",
+    clustered=True,
 )
 ROSTER_ARCHIVE_LINES = Table(
     "roster_archive_lines",
     "file_path string, entry string, line_no bigint, period date, line string",
     Monthly(),
     partition_by="period",
+    clustered=True,
 )
 POPULATION_BANDS = Table(
     "population_bands", f"period date, site_code string, {band_columns(REPORT_BANDS)}", Monthly(), mirrored=True

@@ -24,7 +24,9 @@ class Table:
 
     Beside its declared ``columns`` (DDL), every stored row carries the ``run_date`` and ``load_no`` that brought it.
     A ``gated`` table loads at most once per day, week or month of its ``cadence``; an ungated one relies on its key
-    check. A ``mirrored`` table goes to the relational store as well as to the warehouse.
+    check. A ``mirrored`` table goes to the relational store as well as to the warehouse. A ``clustered`` one is
+    filled from a shuffle, which leaves every month in every task; its rows are regrouped by partition before they are
+    written, so that the number of files follows their bytes.
     """
 
     name: str
@@ -33,6 +35,7 @@ class Table:
     gated: bool = True
     mirrored: bool = False
     partition_by: str | None = None
+    clustered: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -47,6 +50,9 @@ class Table:
         """Exactly the stored columns, in their order and types. A missing column is an error."""
         return self._exactly(rows, self.stored_schema)
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition_by) if self.clustered else rows
+
     def declared(self, rows: DataFrame) -> DataFrame:
         """The declared columns alone, without those that the stores add."""
         return self._exactly(rows, self.schema)

@@ -83,7 +83,7 @@ class Warehouse:
         A caller that knows the next ``load_no`` saves listing the table.
         """
         load_no = load_no or max(self.primary.loads(table), default=0) + 1
-        written = self.primary.append(table, rows, load_no)
+        written = self.primary.append(table, table.arranged(rows), load_no)
         if written:
             self._finish_load(table, load_no, self._stores(table))
         log.info("%s: appended %d rows", table.name, written)
@@ -112,7 +112,7 @@ class Warehouse:
 
         The ``owned`` partitions are replaced even if no row falls in them.
         """
-        seen = Observation()
+        rows, seen = table.arranged(rows), Observation()
         if owned:
             rows = rows.observe(seen, F.collect_set(F.col(table.partition_by).cast("string")).alias("partitions"))
         written = self.primary.overwrite(table, rows.withColumn("load_no", F.lit(REPLACED)))

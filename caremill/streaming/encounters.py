@@ -31,6 +31,7 @@ INGESTED = Table(
     age_years int, provider_id string, service_code string, diagnosis string, loaded_at timestamp_ntz""",
     gated=False,
     partition_by="period",
+    clustered=True,
 )
 FIRST_SENT = Table(
     "stream_first_sent",

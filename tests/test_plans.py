@@ -122,7 +122,7 @@ def test_the_codebook_is_broadcast_only_while_its_files_are_small(cluster_like,
     assert "Broadcast" not in site_filter()
 
 
-def test_the_lab_invoice_moves_its_cells_twice_and_splits_a_hot_member_and_provider(cluster_like, data_dir):
+def test_the_lab_invoice_moves_its_cells_once_and_splits_a_hot_member_and_provider(cluster_like, data_dir):
     inputs = Inputs(cluster_like, data_dir)
     copies = inputs.lab_lines.repartition(8).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(11))))
     hot = {name: F.when(F.col("copy") % 3 == 0, "hot").otherwise(F.col(name)) for name in ("member_id", "provider_id")}
@@ -136,7 +136,7 @@ def test_the_lab_invoice_moves_its_cells_twice_and_splits_a_hot_member_and_provi
     described = facts._sc._jvm.PythonSQLUtils.explainString(facts._jdf.queryExecution(), "formatted")
     final = described.split("== Initial Plan ==")[0]
     carried = dict(re.findall(r"\((\d+)\) Exchange\nInput \[\d+\]: (.*)", described))
-    assert sum("test_name#" in carried[number] for number in re.findall(r" Exchange \((\d+)\)", final)) == 2
+    assert sum("test_name#" in carried[number] for number in re.findall(r" Exchange \((\d+)\)", final)) == 1
     split_by = re.findall(r"Join\(skew=true\) \[coalesce\((\w+)#", plan_of(facts))
     assert {"member_id", "provider_id"} <= set(split_by)
 
