@@ -6,7 +6,7 @@ A *period* is a reporting month, written as its 15th. Nothing here reads the clo
 from __future__ import annotations
 
 import calendar
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -91,12 +91,17 @@ class DateRange:
 
     def covers(self, column: str) -> Column:
         """Test a date or timestamp column. The raw column is compared, so the test reaches the scan."""
-        tests = [f"`{column}` IS NOT NULL"]
+        return F.expr(" AND ".join([f"`{column}` IS NOT NULL", *self._bounds(column)]))
+
+    def misses(self, column: str) -> Column:
+        """Whether the column lies outside the range. It is never true of a null, which lets the scan skip more."""
+        return F.expr(f"NOT ({' AND '.join(['true', *self._bounds(column)])})")
+
+    def _bounds(self, column: str) -> Iterator[str]:
         if self.first:
-            tests.append(f"`{column}` >= DATE '{self.first}'")
+            yield f"`{column}` >= DATE '{self.first}'"
         if self.last:
-            tests.append(f"`{column}` < date_add(DATE '{self.last}', 1)")
-        return F.expr(" AND ".join(tests))
+            yield f"`{column}` < date_add(DATE '{self.last}', 1)"
 
 
 Dates = date | DateRange

@@ -132,7 +132,7 @@ class Runs:
     def take(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows these runs take, judged by the column ``time``, each with the ``run_date`` that takes it."""
         if settled := self._settled_days():
-            rows = rows.where(~settled.covers(time))
+            rows = rows.where(settled.misses(time))
         offered = rows.where(self.days.covers(time)).withColumn("run_date", self.cadence.taken_on(F.to_date(time)))
         on_calendar = DateRange(self.run_dates.first, self.run_dates.last or date.max)
         return offered.where(on_calendar.covers("run_date") & ~dates.is_one_of("run_date", self.left_out))
