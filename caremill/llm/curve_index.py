@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by cosine, on shifted Hilbert curves (Liao, Lopez and Leutenegger, ICDE 2001).
 
 Every vector gets a key on each of several curves. Spark range-partitions the keys, which cuts each curve into *blocks*
-of consecutive vectors. A query is scored exactly against the blocks within a ``radius`` of its own key on each curve,
-and the best of all these windows are merged. How wide a window must be depends on the data, so it is measured: the
-true neighbours of a sample of queries are found by brute force and looked up on the curves.
+of consecutive vectors. A query visits the blocks within a ``radius`` of its own key on each curve. Blocks hold vectors
+at one byte per component; the best of all windows are merged into a shortlist, which is reranked on the originals. How
+wide a window must be depends on the data, so it is measured: the true neighbours of a sample of queries are found by
+brute force and looked up on the curves.
 
 Rows without an id, and vectors that are null, zero or not finite, take no part. A query never finds its own id, and a
 repeated id is returned once, with its best score. Equal keys are spread over blocks by id, so copies make no hot spot.
@@ -12,28 +13,30 @@ repeated id is returned once, with its best score. Equal keys are spread over bl
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+import warnings
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caremill.llm.arrays import field, to_lists, unnest
+from caremill.llm import curve_tasks as tasks
 from caremill.llm.hilbert import Curves
 from caremill.llm.ordering import with_total_before
 from caremill.llm.runtime import per_batch, per_partition, save, save_measured
-from caremill.llm.vectors import best_per_key, drawn, unit_rows, usable
-from caremill.operators.joins import splittable_join
+from caremill.llm.vectors import drawn, unit_rows, usable
+from caremill.operators.joins import broadcast_if_small, lookup, splittable_join
+from caremill.operators.stacking import stack
 
-_HITS = "query_id long, vec_id long, score double"
+# So many times as many neighbours as are asked for are reranked.
+SHORTLIST_FACTOR = 3
 
-# The most queries that are scored against a block at once, and the hits that a task gathers before it reduces them.
+# A block with more visitors than this is repeated, and a search that misses its recall is widened so many times.
 _QUERIES_PER_PACK = 512
-_HITS_PER_FLUSH = 200_000
-_SCAN_ROWS = 512
+_WIDENINGS = 3
+
+_BLOCK = ["curve", "block"]
 
 
 @dataclass(frozen=True)
@@ -72,10 +75,13 @@ class CurveIndex:
         opens_block = (F.col("position") % block_rows == 0).alias("opens_block")
         return cls(fitted, vectors, save(ordered.select("vec_id", "curve", "key", block, opens_block)))
 
-    def search(self, queries: DataFrame, k: int, *, recall: float = 0.95, audit_queries: int = 256) -> Search:
+    def search(
+        self, queries: DataFrame, k: int, *, recall: float = 0.95, min_recall: float = 0.9, audit_queries: int = 256
+    ) -> Search:
         """The ``k`` nearest of each query, with windows as wide as ``audit_queries`` of them need to reach ``recall``.
 
-        The recall reached is then measured on as many other queries, or on the same if there are no others.
+        The recall is then measured on as many other queries, or on the same if there are no others. Below
+        ``min_recall``, the search is repeated with wider windows and shortlists, and in the end a warning says so.
         """
         queries = save(usable(queries))
         sample = drawn(queries, 2 * audit_queries)
@@ -83,20 +89,26 @@ class CurveIndex:
         tuning = F.col("query_id").isin(sample["vec_id"][:audit_queries].to_pylist())
         homes = self._homes(queries)
         radius = self._radius_for(truth.where(tuning), homes, recall)
-        found = save(self._within(queries, homes, radius, k))
         audited = truth.where(~tuning) if sample.num_rows > audit_queries else truth
-        hits, wanted = found.join(F.broadcast(audited), ["query_id", "vec_id"], "left_semi").count(), audited.count()
-        return Search(found, radius, hits / wanted if wanted else 1.0)
+        wanted = audited.count()
+        for widening in range(_WIDENINGS + 1):
+            found = save(self._within(queries, homes, radius << widening, k, SHORTLIST_FACTOR * k * 4**widening))
+            hits = found.join(F.broadcast(audited), ["query_id", "vec_id"], "left_semi").count()
+            if hits >= min_recall * wanted:
+                break
+        else:
+            warnings.warn(f"the search found only {hits} of {wanted} audited neighbours", stacklevel=2)
+        return Search(found, radius << widening, hits / wanted if wanted else 1.0)
 
     def search_within(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
         """The ``k`` nearest of each query among the blocks up to a known ``radius`` from its own."""
-        return self._within(usable(queries), self._homes(usable(queries)), radius, k)
+        return self._within(usable(queries), self._homes(usable(queries)), radius, k, SHORTLIST_FACTOR * k)
 
     def brute_force(self, queries: pa.Table, k: int) -> DataFrame:
         """The true neighbours of a few queries, by one pass over all vectors."""
         units = unit_rows(queries["embedding"], len(self.curves.centre))
-        scan = partial(_scan_all, queries["vec_id"].to_numpy(), units, k)
-        return _ranked(per_partition(self.vectors, scan, _HITS), k)
+        scan = partial(tasks.scan_all, queries["vec_id"].to_numpy(), units, k)
+        return _ranked(per_partition(self.vectors, scan, tasks.HITS), k)
 
     def _homes(self, queries: DataFrame) -> DataFrame:
         """Per query and curve, its ``home``: the first block that may hold its key."""
@@ -113,81 +125,42 @@ class CurveIndex:
         needed = sorted(row.gap for row in gaps.agg(nearest).collect())
         return max([1, *needed[: math.ceil(recall * len(needed))]])
 
-    def _within(self, queries: DataFrame, homes: DataFrame, radius: int, k: int) -> DataFrame:
-        packed = F.collect_list(F.struct("vec_id", "embedding"))
-        placed = _with_embeddings(self.places, self.vectors, "curve", "block")
-        blocks = placed.groupBy("curve", "block").agg(packed.alias("vectors"))
+    def _within(self, queries: DataFrame, homes: DataFrame, radius: int, k: int, shortlist: int) -> DataFrame:
+        width = len(self.curves.centre)
+        scan = partial(tasks.scan_blocks, width, shortlist)
+        merged = _ranked(per_partition(self._meetings(queries, homes, radius), scan, tasks.HITS), shortlist)
+        asked = merged.join(queries.toDF("query_id", "query"), "query_id")
+        score = per_batch(partial(tasks.cosines, width), "double", "query", "embedding")
+        return _ranked(splittable_join(asked, self.vectors, "vec_id", "inner").withColumn("score", score), k)
+
+    def _meetings(self, queries: DataFrame, homes: DataFrame, radius: int) -> DataFrame:
+        """One row per block and pack of its visitors, with the codes of both, gathered by a single shuffle."""
         window = F.explode(F.sequence(F.greatest(F.col("home") - radius, F.lit(0)), F.col("home") + radius))
-        visits = homes.groupBy("curve", "home").count().withColumn("block", window).groupBy("curve", "block")
+        visits = homes.groupBy("curve", "home").count().withColumn("block", window).groupBy(*_BLOCK)
         busy = visits.agg(F.ceil(F.sum("count") / _QUERIES_PER_PACK).alias("packs")).where("packs > 1")
-        probes = _with_embeddings(homes.withColumnRenamed("query_id", "vec_id"), queries, "curve", "home")
-        probes = splittable_join(probes.withColumn("block", window), busy, ["curve", "block"], "left")
-        packs = probes.groupBy("curve", "block", F.pmod(F.xxhash64("vec_id"), "packs")).agg(packed.alias("queries"))
-        meetings = splittable_join(packs, blocks, ["curve", "block"], "inner").select("queries", "vectors")
-        return _ranked(per_partition(meetings, partial(_scan_blocks, len(self.curves.centre), k), _HITS), k)
+        busy = broadcast_if_small(busy)
+        visitors = self._with_codes(homes.withColumnRenamed("query_id", "vec_id"), queries, "curve", "home")
+        visitors = lookup(visitors.withColumn("block", window), busy, _BLOCK, {"packs": 1})
+        residents = lookup(self._with_codes(self.places, self.vectors, *_BLOCK), busy, _BLOCK, {"packs": 1})
+        member, every_pack = F.struct("vec_id", "code"), F.explode(F.sequence(F.lit(0), F.col("packs") - 1))
+        visitors = visitors.select(*_BLOCK, F.pmod(F.xxhash64("vec_id"), "packs").alias("pack"), member.alias("query"))
+        both = stack([visitors, residents.select(*_BLOCK, every_pack.alias("pack"), member.alias("vector"))])
+        gathered = F.collect_list("query").alias("queries"), F.collect_list("vector").alias("vectors")
+        return both.groupBy(*_BLOCK, "pack").agg(*gathered).where("size(queries) > 0 AND size(vectors) > 0")
+
+    def _with_codes(self, places: DataFrame, vectors: DataFrame, *columns: str) -> DataFrame:
+        """Join a vector once, not once per curve."""
+        code = per_batch(partial(tasks.codes, len(self.curves.centre)), "binary", "embedding").alias("code")
+        gathered = places.groupBy("vec_id").agg(F.collect_set(F.struct(*columns)).alias("places"))
+        return gathered.join(vectors.select("vec_id", code), "vec_id").select("vec_id", "code", F.inline("places"))
 
 
 def _keyed(vectors: DataFrame, curves: Curves) -> DataFrame:
-    keys = per_batch(partial(_keys, curves), "array<long>", "embedding")
+    keys = per_batch(partial(tasks.keys, curves), "array<long>", "embedding")
     return vectors.select("vec_id", F.posexplode(keys).alias("curve", "key"))
 
 
-def _keys(curves: Curves, embeddings: pa.Array) -> pa.Array:
-    return to_lists(curves.keys(unit_rows(embeddings, len(curves.centre))), np.int64)
-
-
-def _with_embeddings(places: DataFrame, vectors: DataFrame, *columns: str) -> DataFrame:
-    """Join a vector once, not once per curve."""
-    gathered = places.groupBy("vec_id").agg(F.collect_set(F.struct(*columns)).alias("places"))
-    return gathered.join(vectors, "vec_id").select("vec_id", "embedding", F.inline("places"))
-
-
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     distinct = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _scan_all(
-    query_ids: np.ndarray, queries: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    parts = (batch.slice(start, _SCAN_ROWS) for batch in batches for start in range(0, len(batch), _SCAN_ROWS))
-    blocks = ((part["vec_id"].to_numpy(), unit_rows(part["embedding"], queries.shape[1])) for part in parts)
-    return _reduced((_nearest(query_ids, queries, *block, k) for block in blocks), k)
-
-
-def _scan_blocks(width: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def unpacked(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        rows, offsets = unnest(lists)
-        ids, units = field(rows, "vec_id"), unit_rows(rows.field("embedding"), width)
-        return ((ids[start:end], units[start:end]) for start, end in zip(offsets, offsets[1:]))
-
-    meetings = (pair for batch in batches for pair in zip(unpacked(batch["queries"]), unpacked(batch["vectors"])))
-    return _reduced((_nearest(*pack, *block, k) for pack, block in meetings), k)
-
-
-def _nearest(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, ...]:
-    """A matrix product rounds by position, so the best are scored again one by one: copies then tie exactly."""
-    others = query_ids[:, None] != ids
-    rough = np.where(others, queries @ vectors.T, -np.inf)
-    depth = min(k + len(ids) - len(np.unique(ids)), len(ids))
-    rows, columns = np.nonzero(others & (rough >= np.partition(rough, -depth)[:, -depth, None] - 1e-12))
-    return query_ids[rows], ids[columns], (queries[rows] * vectors[columns]).sum(axis=1)
-
-
-def _reduced(hits: Iterable[tuple[np.ndarray, ...]], k: int) -> Iterator[pa.RecordBatch]:
-    def flush(pending: list) -> pa.RecordBatch:
-        columns = best_per_key(*map(np.concatenate, zip(*pending)), k)
-        return pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
-
-    pending, count = [], 0
-    for found in hits:
-        pending.append(found)
-        count += len(found[0])
-        if count >= _HITS_PER_FLUSH:
-            yield flush(pending)
-            pending, count = [], 0
-    if pending:
-        yield flush(pending)

@@ -31,11 +31,3 @@ def unit_rows(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np
     # Scaling by a power of two is exact, and keeps the squares of huge and tiny components finite.
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :width]
-
-
-def best_per_key(keys: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Of each key, the ``k`` different ids with the highest scores; ties go to the smaller id."""
-    order = np.lexsort((ids, -scores, keys))
-    order = order[(np.diff(keys[order], prepend=keys[order[:1]] - 1) != 0) | (np.diff(ids[order], prepend=0) != 0)]
-    order = order[np.arange(len(order)) - np.searchsorted(keys[order], keys[order]) < k]
-    return keys[order], ids[order], scores[order]
