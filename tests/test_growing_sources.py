@@ -167,15 +167,16 @@ def test_a_month_with_both_kinds_of_file_is_no_archived_month(spark, tmp_path):
     assert set(values_of(population.archived_population_bands(spark, str(tmp_path)), "period")) == {JULY}
 
 
-def test_a_later_run_decodes_no_old_record_or_workbook(warehouse):
+@pytest.mark.parametrize("step", [1, -1], ids=["rising ids", "falling ids"])
+def test_a_later_run_decodes_no_old_record_or_workbook(warehouse, step):
     """The old items are then deliberately spoiled, which a run that opened them again would report."""
 
     def delivery(*days: str, spoiled: int = 0) -> Inputs:
-        header, paths = ["header"], [f"appointments/2024-06/{9 - n}.xlsx" for n in range(len(days))]
+        header, paths = ["header"], [f"appointments/2024-06/{5 + step * n}.xlsx" for n in range(len(days))]
         invoices = [{"item_id": on, "invoiced_at": f"{on} 10:00:00"} for on in days]
         books = [None if on == "lost" else workbook(tab=[header, [on, "9:00", None, None, "CC 1"]]) for on in days]
         invoices[:spoiled], books[:spoiled] = ["spoiled"] * spoiled, [b"spoiled"] * spoiled
-        records = [record | {"record_id": 9 - n} for n, record in enumerate(payloads("invoice", *invoices))]
+        records = [record | {"record_id": 5 + step * n} for n, record in enumerate(payloads("invoice", *invoices))]
         return inputs_of(feed_records=records, landed_files=landed(dict(zip(paths, books))))
 
     for feed in (systems.INVOICES, files.APPOINTMENTS):
