@@ -49,7 +49,7 @@ def results(request, spark, folders):
         result = QUERIES[name](spark, folders[tables])
         return result.columns, rows_of(result)
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
