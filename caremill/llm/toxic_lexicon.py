@@ -1,11 +1,17 @@
-"""The log-odds by which each word speaks for a toxic text, learned from labelled documents."""
+"""The log-odds by which each word speaks for a toxic text, learned from labelled documents.
+
+A language with few labels shows each inflection of an insult too rarely to learn it. Words are therefore also counted
+by their *stem*, their first letters, and a word takes its stem's log-odds unless its own documents speak against that.
+"""
 
 from __future__ import annotations
 
 import math
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +19,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremill.llm.logistic import sigmoid
-from caremill.llm.runtime import per_batch, save_measured
+from caremill.llm.runtime import local_table, per_batch, save_measured
 
 WORD = re.compile(r"\w+")
+STEM_LETTERS = 4
 
-# How a word's documents divide between toxic and clean has a mixture of two Dirichlet priors. Nearly all words follow
+# How a term's documents divide between toxic and clean has a mixture of two Dirichlet priors. Nearly all terms follow
 # the corpus's own split exactly. The rest, this share of them, follow a loose prior with these pseudo-counts.
 SHARE_OF_LEANING_WORDS = 0.002
 TOXIC_PSEUDO_COUNT, CLEAN_PSEUDO_COUNT = 3.0, 1.0
 
+# The prior odds that a word with a telling stem is as toxic as that stem, like "idiots" and unlike "idiom".
+ODDS_OF_FOLLOWING_THE_STEM = 9.0
+
 # Weaker words count as background: they mostly reflect which languages and topics happened to be labelled toxic.
 MIN_LOG_ODDS = 1.0
 
+# Stems are counted beside words, under their letters and this mark, which no word has.
+_STEM_MARK = "-"
+
+_stem = itemgetter(slice(STEM_LETTERS))
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 
 
@@ -34,20 +48,30 @@ def words_of(text: str | None) -> list[str]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of the telling words, and the slightly negative log-odds of any other word."""
+    """The log-odds of the telling words and ``stems``, and the slightly negative log-odds of any other word.
+
+    The ``harmless`` words have a telling stem, but are known from clean texts.
+    """
 
     log_odds: dict[str, float]
+    stems: dict[str, float]
+    harmless: frozenset[str]
     background: float
 
     def scores(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.log_odds.get, words, repeat(self.background)), float, len(words))
+        by_stem = map(self.stems.get, map(_stem, words), repeat(self.background))
+        return np.fromiter(map(self._known.get, words, by_stem), float, len(words))
+
+    @cached_property
+    def _known(self) -> dict[str, float]:
+        return dict.fromkeys(self.harmless, self.background) | self.log_odds
 
 
 @dataclass(frozen=True)
 class WordCounts:
-    """In how many toxic and clean documents each candidate word occurs, and the sums of that over all words."""
+    """In how many toxic and clean documents each candidate word or stem occurs, and the sums of that over all words."""
 
-    words: list[str]
+    terms: list[str]
     toxic: np.ndarray
     clean: np.ndarray
     toxic_total: int
@@ -55,36 +79,70 @@ class WordCounts:
 
     @classmethod
     def of(cls, examples: DataFrame, max_words: int) -> WordCounts:
-        """Count all words of ``examples`` (``text``, ``label``) and keep the ``max_words`` that lean most clearly."""
-        toxic, clean = F.col("toxic"), F.col("clean")
-        words = examples.select("label", F.explode(per_batch(_distinct_words, "array<string>", "text")).alias("word"))
-        counts = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        counts, totals = save_measured(counts, F.array(F.sum(toxic), F.sum(clean)))
+        """Count all words and stems of ``examples`` (``text``, ``label``).
+
+        Kept are the ``max_words`` that lean most clearly, and as many of the commonest clean words with such a stem.
+        """
+        term, toxic, clean = F.col("term"), F.col("toxic"), F.col("clean")
+        is_word = ~term.endswith(_STEM_MARK)
+        terms = examples.select("label", F.explode(per_batch(_distinct_terms, "array<string>", "text")).alias("term"))
+        counts = terms.groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        counts, totals = save_measured(counts, F.array(*(F.sum(F.when(is_word, each)) for each in (toxic, clean))))
         toxic_total, clean_total = ((total or 0) + 1 for total in totals)
+
         excess = (toxic - (toxic + clean) * (toxic_total / (toxic_total + clean_total))) / F.sqrt(toxic + clean)
-        leaning = counts.where((toxic > 1) & (toxic / toxic_total > clean / clean_total * math.exp(MIN_LOG_ODDS)))
-        kept, in_toxic, in_clean = leaning.orderBy(excess.desc(), "word").limit(max_words).toArrow().columns
+        leans = (toxic > 1) & (toxic / toxic_total > clean / clean_total * math.exp(MIN_LOG_ODDS))
+        leaning = counts.where(leans).orderBy(excess.desc(), term).limit(max_words).toArrow()
+        stems = [(_stem(each),) for each in leaning["term"].to_pylist() if each.endswith(_STEM_MARK)]
+        stems = local_table(examples.sparkSession, stems, "stem string")
+        related = counts.join(stems, F.substring(term, 1, STEM_LETTERS) == F.col("stem"), "left_semi")
+        doubtful = related.where(~leans & (clean > 0)).orderBy(clean.desc(), term).limit(max_words).toArrow()
+        kept, in_toxic, in_clean = pa.concat_tables([leaning, doubtful]).columns
         return cls(kept.to_pylist(), in_toxic.to_numpy(), in_clean.to_numpy(), toxic_total, clean_total)
 
     def lexicon(self, without: int | None = None) -> Lexicon:
         """The posterior log-odds. ``without`` is the label of a counted document, whose own count is undone."""
-        toxic, clean = self.toxic - (without == 1), np.maximum(self.clean - (without == 0), 0)
+        toxic, clean = np.maximum(self.toxic - (without == 1), 0), np.maximum(self.clean - (without == 0), 0)
         usual = self.toxic_total / (self.toxic_total + self.clean_total)
-        if_leaning = _log_beta(toxic + TOXIC_PSEUDO_COUNT, clean + CLEAN_PSEUDO_COUNT)
-        if_leaning = if_leaning - _log_beta(TOXIC_PSEUDO_COUNT, CLEAN_PSEUDO_COUNT)
-        if_usual = toxic * math.log(usual) + clean * math.log(1 - usual)
-        leans = sigmoid(if_leaning - if_usual + math.log(SHARE_OF_LEANING_WORDS))
-        own_share = (toxic + TOXIC_PSEUDO_COUNT) / (toxic + clean + TOXIC_PSEUDO_COUNT + CLEAN_PSEUDO_COUNT)
-        share = leans * own_share + (1 - leans) * usual
-        log_odds = np.log(share / (1 - share)) - math.log(usual / (1 - usual))
-        telling = np.flatnonzero(log_odds >= MIN_LOG_ODDS)
+        own = _posterior_log_odds(toxic, clean, usual)
+        is_word = np.array([not term.endswith(_STEM_MARK) for term in self.terms], bool)
+        stems = {_stem(self.terms[at]): float(own[at]) for at in np.flatnonzero(~is_word & (own >= MIN_LOG_ODDS))}
+
+        of_stem = np.array([stems.get(_stem(term), 0.0) for term in self.terms])
+        if_following = _log_likelihood(toxic, clean, sigmoid(of_stem + _logit(usual)))
+        follows = if_following + math.log(ODDS_OF_FOLLOWING_THE_STEM) >= _log_likelihood(toxic, clean, usual)
+        log_odds = np.where(follows, np.maximum(own, of_stem), own)
+        harmless = frozenset(self.terms[at] for at in np.flatnonzero(is_word & ~follows))
+        telling = np.flatnonzero(is_word & (own >= MIN_LOG_ODDS))
         rest = (1 - self.toxic[telling].sum() / self.toxic_total) / (1 - self.clean[telling].sum() / self.clean_total)
-        return Lexicon({self.words[at]: float(log_odds[at]) for at in telling}, min(math.log(rest), -1e-3))
+        words = {self.terms[at]: float(log_odds[at]) for at in telling}
+        return Lexicon(words, stems, harmless, min(math.log(rest), -1e-3))
+
+
+def _posterior_log_odds(toxic: np.ndarray, clean: np.ndarray, usual: float) -> np.ndarray:
+    """How much likelier than ``usual`` a term with these counts is to lie in a toxic document."""
+    if_leaning = _log_beta(toxic + TOXIC_PSEUDO_COUNT, clean + CLEAN_PSEUDO_COUNT)
+    if_leaning = if_leaning - _log_beta(TOXIC_PSEUDO_COUNT, CLEAN_PSEUDO_COUNT)
+    leans = sigmoid(if_leaning - _log_likelihood(toxic, clean, usual) + math.log(SHARE_OF_LEANING_WORDS))
+    own_share = (toxic + TOXIC_PSEUDO_COUNT) / (toxic + clean + TOXIC_PSEUDO_COUNT + CLEAN_PSEUDO_COUNT)
+    return _logit(leans * own_share + (1 - leans) * usual) - _logit(usual)
+
+
+def _log_likelihood(toxic: np.ndarray, clean: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+    return toxic * np.log(share) + clean * np.log1p(-share)
+
+
+def _logit(share: np.ndarray | float) -> np.ndarray:
+    return np.log(share) - np.log1p(-share)
 
 
 def _log_beta(one: np.ndarray | float, other: np.ndarray | float) -> np.ndarray:
     return _lgamma(one) + _lgamma(other) - _lgamma(one + other)
 
 
-def _distinct_words(texts: pa.Array) -> pa.Array:
-    return pa.array([list(set(words_of(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    def terms(text: str | None) -> list[str]:
+        words = set(words_of(text))
+        return [*words, *(stem + _STEM_MARK for stem in set(map(_stem, words)) if len(stem) == STEM_LETTERS)]
+
+    return pa.array([terms(text) for text in texts.to_pylist()], pa.list_(pa.string()))

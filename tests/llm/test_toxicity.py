@@ -74,6 +74,22 @@ def test_the_insults_lead_the_lexicon_and_a_copied_text_adds_nothing(model):
     assert "teapot" not in ranking and len(ranking) <= 6
 
 
+def test_an_unseen_inflection_is_caught_and_a_known_word_with_its_stem_is_not(spark):
+    """No made-up inflection occurs twice, and "snerkel" only in a few clean texts."""
+    chance, texts = random.Random(0), []
+    for n in range(400):
+        words = prose(chance, 100)
+        if n % 5 == 0:
+            words[10:100:30] = [f"snerd{n}{ending}" for ending in "abc"]
+        elif n % 50 == 1:
+            words[10] = "snerkel"
+        texts.append(" ".join(words))
+    taught = ToxicityModel.fit(documents(texts), frame(LABELS, [(n, int(n % 5 == 0)) for n in range(400)]))
+    asked = documents(["you snerdy snerdish snerds", "a snerkel, a snerkel and a snerkel"])
+    assert values_of(taught.keep_clean(asked), "doc_id") == [1]
+    assert "snerkel" in taught.lexicon.harmless
+
+
 def test_every_passage_of_a_long_text_is_located(model):
     filler = " ".join(prose(random.Random(1), 30_000))
     text = f"🙂 {filler} Snerd, you GRUMPWIT! {filler} blartface and zounderkite"
