@@ -6,15 +6,22 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.llm.runtime import per_partition
+from caremill.llm.stored_bytes import StoredBytes, opened
 from caremill.storage.folders import Folder
 
+Content = memoryview | StoredBytes
+
+# A record with a longer header is hashed like any unreadable stretch: whole, but without its id.
+MAX_HEADER_BYTES = 1 << 20
+
 _RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d+\r\n")
 _HEADER = re.compile(rb"WARC/\d\.\d+\r\n(?:[^\r\n]+\r\n){1,1000}+\r\n")
 _LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r", re.IGNORECASE)
@@ -22,8 +29,10 @@ _ID = re.compile(rb"\nWARC-Record-ID:[ \t]*([^\r]*)", re.IGNORECASE)
 _URI = re.compile(rb"\nWARC-Target-URI:[ \t]*([^\r]*)", re.IGNORECASE)
 _RECORD_END = b"\r\n\r\n"
 
-# A gzip member is inflated from so many bytes at a time, which bounds the memory that any record can take.
-_INFLATE_BYTES = 16 << 10
+# So many bytes are searched, inflated or hashed at a time, which bounds the memory that any record can take.
+_STEP_BYTES = 16 << 10
+_OVERLAP_BYTES = 32
+_RECORDS_PER_BATCH = 4096
 
 _RECORDS = "replica string, archive string, offset long, length long, digest binary, record_id string, uri string"
 _ARROW_RECORDS = pa.struct(
@@ -39,15 +48,19 @@ _ARROW_RECORDS = pa.struct(
 )
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The WARC files, of up to 2 GB each, below each replica's folder, as the input of :func:`hash_records`."""
+def hash_replicas(spark: SparkSession, folders: Mapping[str, str], block_bytes: int = 8 << 20) -> DataFrame:
+    """The rows of :func:`hash_records` for the WARC files, of any size, below each replica's folder.
 
-    def files(replica: str, folder: str) -> DataFrame:
-        reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-        archive = F.substring("path", len(Folder(spark, folder).qualified_uri) + 2, 1 << 20).alias("archive")
-        return reader.load(folder).select(F.lit(replica).alias("replica"), archive, F.lit(0).alias("offset"), "content")
+    Spark lists the files and deals them out, and a task streams its own in blocks of ``block_bytes``. Tasks open them
+    through Arrow; for a file system that only Spark can open, use :func:`read_replicas`.
+    """
+    files = _replica_files(spark, folders).select("replica", "archive", "path")
+    return per_partition(files, partial(_hash_files, block_bytes), _RECORDS)
 
-    return reduce(DataFrame.union, (files(replica, folder) for replica, folder in folders.items()))
+
+def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The WARC files, of up to 2 GB each, below each replica's folder, as the input of :func:`hash_records`."""
+    return _replica_files(spark, folders).select("replica", "archive", F.lit(0).alias("offset"), "content")
 
 
 def hash_records(pieces: DataFrame) -> DataFrame:
@@ -62,12 +75,12 @@ def hash_records(pieces: DataFrame) -> DataFrame:
     return per_partition(named.select("replica", "archive", offset, "content"), _hash_pieces, _RECORDS)
 
 
-def split_records(content: memoryview) -> Iterator[tuple[int, int, bytes]]:
+def split_records(content: Content) -> Iterator[tuple[int, int, bytes]]:
     """The start, end and header of each record. An unreadable stretch, or an empty file, has no header."""
     covered = searched = 0
-    while start := _RECORD_START.search(content, searched):
-        at, searched = start.start(), start.start() + 1
-        if record := (_plain_record if start[0].startswith(b"WARC") else _gzipped_record)(content, at):
+    while (at := _next_start(content, searched)) is not None:
+        searched = at + 1
+        if record := (_plain_record if content[at : at + 4] == b"WARC" else _gzipped_record)(content, at):
             if covered < at:
                 yield covered, at, b""
             yield at, *record
@@ -76,27 +89,47 @@ def split_records(content: memoryview) -> Iterator[tuple[int, int, bytes]]:
         yield covered, len(content), b""
 
 
-def _declared(content: bytes | memoryview, at: int) -> tuple[int, bytes] | None:
-    """Where the record at ``at`` ends according to its header, and that header."""
-    if (header := _HEADER.match(content, at)) and (length := _LENGTH.search(header[0])):
+def _replica_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    def files(replica: str, folder: str) -> DataFrame:
+        reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+        archive = F.substring("path", len(Folder(spark, folder).qualified_uri) + 2, 1 << 20)
+        return reader.load(folder).withColumns({"replica": F.lit(replica), "archive": archive})
+
+    return reduce(DataFrame.union, (files(replica, folder) for replica, folder in folders.items()))
+
+
+def _next_start(content: Content, searched: int) -> int | None:
+    """Stretches overlap, so that no start is missed by lying across two of them."""
+    for at in range(searched, len(content), _STEP_BYTES):
+        if start := _RECORD_START.search(content[at : at + _STEP_BYTES + _OVERLAP_BYTES]):
+            return at + start.start()
+    return None
+
+
+def _declared(opening: bytes | memoryview) -> tuple[int, bytes] | None:
+    """The length that the header of a record with this opening gives it, and that header."""
+    if (header := _HEADER.match(opening)) and (length := _LENGTH.search(header[0])):
         return header.end() + int(length[1]) + len(_RECORD_END), header[0]
     return None
 
 
-def _plain_record(content: memoryview, at: int) -> tuple[int, bytes] | None:
-    record = _declared(content, at)
-    return record if record and content[record[0] - len(_RECORD_END) : record[0]] == _RECORD_END else None
+def _plain_record(content: Content, at: int) -> tuple[int, bytes] | None:
+    record = _declared(content[at : at + _STEP_BYTES]) or _declared(content[at : at + MAX_HEADER_BYTES])
+    if not record:
+        return None
+    end = at + record[0]
+    return (end, record[1]) if content[end - len(_RECORD_END) : end] == _RECORD_END else None
 
 
-def _gzipped_record(content: memoryview, at: int) -> tuple[int, bytes] | None:
+def _gzipped_record(content: Content, at: int) -> tuple[int, bytes] | None:
     inflater, record, size = zlib.decompressobj(wbits=31), None, 0
     while not inflater.eof and at < len(content):
-        stretch = content[at : at + _INFLATE_BYTES]
+        stretch = content[at : at + _STEP_BYTES]
         try:
             inflated = inflater.decompress(stretch)
         except zlib.error:
             return None
-        if not (record := record or _declared(inflated, 0)):
+        if not (record := record or _declared(inflated)):
             return None
         at, size = at + len(stretch), size + len(inflated)
     return (at - len(inflater.unused_data), record[1]) if inflater.eof and size >= record[0] else None
@@ -105,12 +138,26 @@ def _gzipped_record(content: memoryview, at: int) -> tuple[int, bytes] | None:
 def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         places = (column.to_pylist() for column in batch.columns[:3])
-        rows = [row for piece in zip(*places, batch["content"]) for row in _hash_piece(*piece)]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_RECORDS))
+        contents = (memoryview(each.as_buffer() if each.is_valid else b"").cast("B") for each in batch["content"])
+        yield from _batched(row for piece in zip(*places, contents) for row in _hash_piece(*piece))
+
+
+def _hash_files(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file in batch.to_pylist():
+            with opened(file["path"], block_bytes) as content:
+                yield from _batched(_hash_piece(file["replica"], file["archive"], 0, content))
 
 
-def _hash_piece(replica: str, archive: str, offset: int, stored: pa.BinaryScalar) -> Iterator[tuple]:
-    content = memoryview(stored.as_buffer() if stored.is_valid else b"").cast("B")
+def _hash_piece(replica: str, archive: str, offset: int, content: Content) -> Iterator[tuple]:
     for start, end, header in split_records(content):
+        digest = hashlib.sha256()
+        for at in range(start, end, _STEP_BYTES):
+            digest.update(content[at : min(at + _STEP_BYTES, end)])
         names = (found and found[1].decode(errors="replace") for found in (_ID.search(header), _URI.search(header)))
-        yield replica, archive, offset + start, end - start, hashlib.sha256(content[start:end]).digest(), *names
+        yield replica, archive, offset + start, end - start, digest.digest(), *names
+
+
+def _batched(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _RECORDS_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, _ARROW_RECORDS))

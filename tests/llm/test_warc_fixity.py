@@ -7,13 +7,15 @@ import hashlib
 import random
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from caremill.llm import warc_fixity
-from caremill.llm.warc import hash_records, read_replicas, split_records
+from caremill.llm.stored_bytes import StoredBytes
+from caremill.llm.warc import hash_records, hash_replicas, read_replicas, split_records
 from caremill.llm.warc_fixity import MerkleTrees
 from tests.support import bag, frame, rows_of
 
@@ -90,6 +92,34 @@ def test_damage_in_files_is_located_by_descending_only_where_they_differ(spark,
     assert compared[-1].count() < trees.levels[0].count() / 10
 
 
+@given(st.binary(max_size=40), st.integers(1, 9), st.integers(0, 50), st.integers(0, 50))
+def test_stored_bytes_are_sliced_like_bytes(content, block_bytes, start, count):
+    assert StoredBytes(pa.BufferReader(content), block_bytes)[start : start + count] == content[start : start + count]
+
+
+@pytest.mark.parametrize("sound", [PLAIN[2], ZIPPED[2]], ids=["plain", "zipped"])
+def test_a_record_is_found_after_damage_of_any_length(sound):
+    for lost in [*range((16 << 10) - 12, (16 << 10) + 40), 100_000]:
+        found = [(start, end) for start, end, _ in split_records(memoryview(bytes(lost) + sound))]
+        assert found == [(0, lost), (lost, lost + len(sound))]
+
+
+def test_streamed_files_give_the_same_records_even_if_too_large_for_a_row(spark, tmp_path):
+    long_header = PLAIN[2].replace(b"Content-", b"WARC-Target-URI: " + b"u" * 100_000 + b"\r\nContent-")
+    (tmp_path / "a b%20#.warc").write_bytes(flipped(b"".join(PLAIN * 15), 5_000) + long_header)
+    (tmp_path / "b.warc.gz").write_bytes(flipped(b"".join(ZIPPED), 5_000)[:-9])
+    folders = {"only": str(tmp_path)}
+    whole = rows_of(hash_records(read_replicas(spark, folders)))
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    try:
+        streamed = hash_replicas(spark, folders, block_bytes=7_001)
+        assert rows_of(streamed) == whole
+        assert streamed.agg(F.sum("length")).first()[0] == sum(file.stat().st_size for file in tmp_path.iterdir())
+        assert streamed.where("length(uri) = 100000").count() == 1
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def test_pieces_repeats_and_nulls_have_defined_roots(spark):
     head, tail = b"".join(PLAIN[:4]), b"".join(PLAIN[4:9])
     rows = [("x", "a", None, head + tail), ("y", "a", 0, head), *[("y", "a", len(head), tail)] * 2]
