@@ -23,14 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremill.llm import jaccard_tasks as tasks
+from caremill.llm.id_filter import with_ids, without_ids
 from caremill.llm.links import tile_pairs, with_component_id
 from caremill.llm.parity_sketch import Sketcher
 from caremill.llm.runtime import per_partition, save, save_measured
 from caremill.operators.joins import drop_matching, lookup, splittable_join
 
-# Up to so many document ids are broadcast. More are joined by shuffle.
-MAX_BROADCAST_IDS = 1_000_000
-
 # One task compares two tiles at a time. A tile has at most about so many documents, and about so many shingles.
 TILE_ROWS = 2048
 TILE_SHINGLES = 1_000_000
@@ -57,7 +55,7 @@ class JaccardJoin:
         texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
         tally = save(_tally(per_partition(texts, partial(tasks.segments, sketcher, width), tasks.SEGMENTS)))
         screened, n_candidates = save_measured(_screen(texts, tally, sketcher), F.count_if(~F.col("alone")))
-        candidates = texts.join(_ids(screened.where(~F.col("alone")), n_candidates), "doc_id", "left_semi")
+        candidates = with_ids(texts, screened.where(~F.col("alone")), n_candidates)
         sets = per_partition(candidates, partial(tasks.sets, sketcher, width), tasks.SETS)
         sets = save(sets.withColumn("node", F.monotonically_increasing_id()))
         first = F.min("node").alias("node"), F.min("doc_id").alias("representative")
@@ -130,16 +128,12 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     """``docs`` with only the smallest id of each component, once. Rows without an id stay."""
     join = JaccardJoin.of(docs, width, threshold)
     dropped, n_dropped = save_measured(join.components().where("doc_id != component_id").select("doc_id"))
-    kept = docs.join(_ids(dropped, n_dropped), "doc_id", "left_anti")
+    kept = without_ids(docs, dropped, n_dropped)
     repeated = join.screened.where("n_rows > 1").select("doc_id")
     if not repeated.isEmpty():
         once = splittable_join(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
         kept = drop_matching(kept, repeated, "doc_id").unionByName(once)
-    return kept.select(*docs.columns)
-
-
-def _ids(rows: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(rows.select("doc_id")) if count <= MAX_BROADCAST_IDS else rows.select("doc_id")
+    return kept
 
 
 def _tally(segments: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def test_a_large_family_of_near_copies_costs_rows_in_proportion(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch):
-    monkeypatch.setattr("caremill.llm.jaccard_join.MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr("caremill.llm.id_filter.MAX_BROADCAST_IDS", 0)
     text = " ".join(prose(random.Random(3), 100))
     rows = [(7, text), (3, text + " more"), (3, text + " more"), (5, None), (6, None), (None, text), (8, "b"), (8, "b")]
     docs = frame("doc_id long, text string", rows).withColumns(dict.fromkeys(["component_id", "size"], F.lit("mine")))
