@@ -3,16 +3,23 @@
 Each stage takes ``(spark, docs, sf_dir)``. The two classifiers learn from the ``documents`` and ``labels`` tables in
 ``sf_dir``, and judge the ``docs`` that they are given. All stages but the last return their input's columns. Odd rows
 are treated as each operator describes, and an empty input gives an empty result.
+
+``python corpus_pipeline.py CORPUS OUTPUT`` keeps every stage's result, and resumes if it was stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.llm import bpe, corpus
 from caremill.llm.jaccard_join import keep_one_per_group
 from caremill.llm.runtime import save
+from caremill.session import build_session
+from caremill.storage.folders import Folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +64,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """As :func:`run`, but each stage's result stays in a folder of its own below ``output``. Returns them by name.
+
+    A result is written out of sight and then renamed, so a build that is started again skips the stages that it has
+    finished and never reads half of one. A changed corpus needs a new ``output``.
+    """
+    root, docs, results = Folder(spark, output), corpus.table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        finished = root / name
+        if not finished.exists():
+            with (root / "_incoming").temporary_child() as incoming:
+                stage(spark, docs, sf_dir).write.parquet((incoming / name).uri)
+                (incoming / name).rename_to(finished)
+        docs = results[name] = spark.read.parquet(finished.uri)
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mix.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that receives one table per stage")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, rows in build(spark, arguments.corpus, arguments.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
