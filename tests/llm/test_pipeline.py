@@ -61,3 +61,28 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     frame(DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame("doc_id long, quality int, toxic int", []).write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_build_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    documents(["one", "two", "three"]).write.parquet(str(tmp_path / "documents.parquet"))
+    started = []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        survives = F.assert_true((F.col("doc_id") < 2) | F.lit(started.count("second") > 1), "stopped")
+        return docs.where(survives.isNull()).where("doc_id > 1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    arguments = [str(tmp_path), str(tmp_path / "built")]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    assert not (tmp_path / "built" / "second").exists()
+    for _ in range(2):
+        capsys.readouterr()
+        corpus_pipeline.main(arguments)
+        assert capsys.readouterr().out == "first: 2 rows\nsecond: 1 rows\n"
+    assert started == ["first", "second", "second"]
