@@ -1,4 +1,4 @@
-"""The only Python that runs on executors: opening ZIP containers, for which Spark has no function.
+"""The only Python that the care jobs run on executors: opening ZIP containers, for which Spark has no function.
 
 Both readers take Arrow batches of ``(file_path, file_bytes)`` and hand back raw text or bytes; all typing, naming and
 filtering is left to Spark. A file that cannot be opened gives a single row that is null but for its path. The module
@@ -37,6 +37,7 @@ ARCHIVE_BLOCKS = pa.schema(
 )
 
 ROWS_PER_BATCH = 10_000
+MAX_ROWS_HELD = 100_000
 BLOCK_BYTES = 1 << 18
 BLOCKS_PER_BATCH = 128
 
@@ -55,10 +56,10 @@ def workbook_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def rows() -> Iterator[tuple]:
         for path, content in _files(batches):
             try:
-                found = [(path, *row) for row in _read_workbook(zipfile.ZipFile(content))]
+                found = _checked_rows(zipfile.ZipFile(content))
             except _DAMAGE:
-                found = [(path, None, None, None, None)]
-            yield from found
+                found = [(None, None, None, None)]
+            yield from ((path, *row) for row in found)
 
     return _batched(rows(), WORKBOOK_ROWS, ROWS_PER_BATCH)
 
@@ -104,6 +105,14 @@ def _read_archive(archive: zipfile.ZipFile) -> Iterator[tuple[str, int, bytes]]:
                 line_no += block.count(b"\n")
 
 
+def _checked_rows(book: zipfile.ZipFile) -> Iterable[tuple]:
+    """No row is given out before the last has been read. A workbook too long to hold is therefore read twice."""
+    rows = _read_workbook(book)
+    held = list(islice(rows, MAX_ROWS_HELD))
+    n_further = sum(1 for _ in rows)
+    return _read_workbook(book) if n_further else held
+
+
 def _read_workbook(book: zipfile.ZipFile) -> Iterator[tuple[str, int, int, list[str | None]]]:
     parts, shared = {}, []
     for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
