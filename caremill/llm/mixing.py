@@ -12,20 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremill.llm.ordering import with_total_before
-from caremill.llm.runtime import given, local_table, save
+from caremill.llm.runtime import given, local_table, save, save_measured
 from caremill.operators.joins import splittable_join
 
 Source = str | None
 
-MAX_SOURCES = 100_000
+# Tables with a row per source are broadcast up to this size, and joined by shuffle beyond it.
+MAX_BROADCAST_BYTES = 16 << 20
+_BYTES_BESIDE_A_NAME = 96
 
 # Importances are rounded to so many steps per doubling, which keeps a source's histogram of them small.
 _STEPS_PER_DOUBLING = 8
@@ -35,25 +35,31 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def cycled_weights(docs: DataFrame, pattern: Sequence[float]) -> dict[Source, float]:
-    """Give the sources of ``docs``, by code point and null last, the weights of ``pattern`` in turn."""
-    sources = docs.select("source").distinct().orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"a mix weighs at most {MAX_SOURCES} sources; group them first")
-    return {row.source: weight for row, weight in zip(sources, cycle(pattern))}
+def cycled_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
+    """Give each ``source`` of ``docs``, by code point and null last, the next ``weight`` of ``pattern``."""
+    sources = docs.select("source").distinct().withColumns({"all": F.lit(True), "unnamed": F.isnull("source")})
+    placed = with_total_before(sources, "place", F.lit(1), "all", ["unnamed", "source"])
+    weight = F.lit([float(each) for each in pattern])[F.col("place") % len(pattern)]
+    return placed.select("source", weight.alias("weight"))
 
 
-def capped_shares(
-    weights: Mapping[Source, float], caps: Mapping[Source, Fraction], total: Fraction
-) -> dict[Source, Fraction]:
-    """Share ``total`` by weight. What exceeds a source's cap is shared again among the others."""
-    shares = dict.fromkeys(caps, Fraction(0))
-    weighted = {source: Fraction(weights[source]) for source in caps if weights[source] > 0}
-    weight_left = sum(weighted.values())
-    for source in sorted(weighted, key=lambda source: caps[source] / weighted[source]):
-        shares[source] = min(caps[source], total * weighted[source] / weight_left)
-        total, weight_left = total - shares[source], weight_left - weighted[source]
-    return shares
+def capped_shares(sources: DataFrame, total: float) -> DataFrame:
+    """Add ``target``: a share of ``total`` by ``weight``. What exceeds a row's ``cap`` goes to the others.
+
+    Each pass is one aggregate, and caps all the rows that the last one put above their cap. Weights are summed as
+    decimals, so that the order of the rows cannot change a target. One that is null, negative or not finite is 0.
+    """
+    cap, stated = F.col("cap"), F.col("weight").cast("double")
+    exact = F.when((stated > 0) & (stated < float("inf")), stated).otherwise(0).cast("decimal(38,18)")
+    share, n_capped = F.lit(0.0), -1
+    while True:
+        full = share > cap
+        n_full, spent, weight_left = sources.agg(
+            F.count_if(full), F.sum(F.when(full, cap).otherwise(0)), F.sum(F.when(~full, exact))
+        ).first()
+        if n_full <= n_capped or not weight_left:
+            return sources.withColumn("target", F.least(cap.cast("double"), share))
+        share, n_capped = exact.cast("double") * float(total - spent) / float(weight_left), n_full
 
 
 @dataclass(frozen=True)
@@ -68,7 +74,7 @@ class Mix:
     def plan(
         cls,
         docs: DataFrame,
-        weights: Mapping[Source, float],
+        weights: Mapping[Source, float] | DataFrame,
         *,
         budget: float = 1.0,
         max_copies: int = 3,
@@ -78,10 +84,11 @@ class Mix:
     ) -> Mix:
         """Share ``budget`` times the words of ``docs`` (``doc_id``, ``text``, ``source``) among ``weights``' sources.
 
-        Other sources are left out. ``importance`` is a function of a document's size, and may read other columns; a
-        document whose importance is not positive gets whole copies only. A sample that is ``fixed_in`` words meets
-        its target to within half a document. One fixed in documents has as many as its probabilities sum to, and
-        meets the target on average.
+        Other sources are left out. Any number of them can be weighed by a table of ``source`` and ``weight``, in which
+        the greatest of a source's weights counts. ``importance`` is a function of a document's size, and may read
+        other columns; a document whose importance is not positive gets whole copies only. A sample that is
+        ``fixed_in`` words meets its target to within half a document. One fixed in documents has as many as its
+        probabilities sum to, and meets the target on average.
         """
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
 
@@ -91,15 +98,20 @@ class Mix:
             return F.struct(size.alias("size"), weight.alias("weight"), (uniform / (1 - uniform)).alias("odds"))
 
         measure = given(word_count(F.col("text")), described)
-        names = local_table(docs.sparkSession, [(source,) for source in weights], "source string")
-        weighed = splittable_join(docs, names, "source", "left_semi", nulls_match=True)
-        measured = save(weighed.select("doc_id", "source", measure.alias("doc")))
-        quotas = _quotas(measured, weights, budget, max_copies)
-        rates = F.broadcast(save(_inclusion_rates(measured, quotas)))
-        cutoffs = _cutoffs(measured, rates, fixed_in)
-        rules = splittable_join(quotas, cutoffs, "source", "left", nulls_match=True)
+        measured = save(docs.select("doc_id", "source", measure.alias("doc")))
+        if isinstance(weights, Mapping):
+            listed = [(source, float(weight)) for source, weight in weights.items()]
+            weights = local_table(docs.sparkSession, listed, "source string, weight double")
+        row_bytes = F.coalesce(F.octet_length("source"), F.lit(0)) + _BYTES_BESIDE_A_NAME
+        quotas, n_bytes = save_measured(_quotas(measured, weights, budget, max_copies), F.sum(row_bytes))
+
+        def side(per_source: DataFrame) -> DataFrame:
+            return F.broadcast(per_source) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else per_source
+
+        rates = side(save(_inclusion_rates(measured, side(quotas))))
+        rules = splittable_join(quotas, _cutoffs(measured, rates, fixed_in), "source", "left", nulls_match=True)
         rule = F.struct("source_size", "target", "certain", "rate", "cutoff").alias("rule")
-        return cls(measure, measured, F.broadcast(save(rules.select("source", rule))))
+        return cls(measure, measured, side(save(rules.select("source", rule))))
 
     def report(self) -> DataFrame:
         """Per document: ``size`` in words, its source's size and ``target``, the words ``taken``, and ``copies``."""
@@ -115,17 +127,15 @@ class Mix:
         return rows.select(F.inline(F.array_repeat("row", _copies(F.col("doc"), F.col("rule")))))
 
 
-def _quotas(measured: DataFrame, weights: Mapping[Source, float], budget: float, max_copies: int) -> DataFrame:
+def _quotas(measured: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Per source: its target, as a number of ``certain`` copies and the words that ``remain`` for the sample."""
-    sizes = dict(measured.groupBy("source").agg(F.sum("doc.size")).collect())
-    caps = {source: Fraction(max_copies * size) for source, size in sizes.items()}
-    targets = capped_shares(weights, caps, Fraction(budget) * sum(sizes.values()))
-    rows = []
-    for source, size in sizes.items():
-        certain, remain = divmod(targets[source], size or 1)
-        rows.append((source, size, float(targets[source]), certain, float(remain)))
-    schema = "source string, source_size long, target double, certain int, remain double"
-    return local_table(measured.sparkSession, rows, schema)
+    size, target = F.col("source_size"), F.col("target")
+    sizes = measured.groupBy("source").agg(F.sum("doc.size").alias("source_size"))
+    weights = weights.groupBy("source").agg(F.max("weight").alias("weight"))
+    sources, words = save_measured(splittable_join(sizes, weights, "source", "inner", nulls_match=True), F.sum(size))
+    shared = capped_shares(sources.withColumn("cap", size * max_copies), budget * (words or 0))
+    certain = F.floor(target / F.greatest(size, F.lit(1))).cast("int")
+    return shared.select("source", size, target, certain.alias("certain"), (target - certain * size).alias("remain"))
 
 
 def _inclusion_rates(measured: DataFrame, quotas: DataFrame) -> DataFrame:
@@ -151,7 +161,7 @@ def _cutoffs(measured: DataFrame, rates: DataFrame, fixed_in: str) -> DataFrame:
         amount, wanted = F.lit(1), rows.groupBy("source", "rate").agg(F.sum(_probability(doc, rate)).alias("wanted"))
     ranked = rows.select("source", "doc_id", "doc.size", _rank(doc, rate).alias("rank"))
     ranked = with_total_before(ranked, "before", amount, "source", ["rank", "doc_id"])
-    ranked = splittable_join(ranked, F.broadcast(wanted), "source", "inner", nulls_match=True)
+    ranked = splittable_join(ranked, wanted, "source", "inner", nulls_match=True)
     head = ranked.where(F.col("before") + amount / 2 <= F.col("wanted"))
     return head.groupBy("source", "rate").agg(F.max("rank").alias("cutoff"))
 

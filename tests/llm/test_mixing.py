@@ -3,11 +3,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
 
-from caremill.llm import queries
+from caremill.llm import mixing, queries
 from caremill.llm.mixing import Mix, capped_shares, cycled_weights
 from caremill.llm.ordering import with_total_before
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, plan_of
@@ -25,16 +26,50 @@ def test_running_totals_continue_across_ranges(spark):
     assert rows_of(totals, "id", "before") == bag(expected)
 
 
-def test_excess_is_shared_again_until_no_source_is_above_its_cap():
-    weights, caps = {"a": 5, "b": 2, "c": 1, "d": 0, None: 4}, {"a": 10, "b": 50, "c": 900, "d": 900, None: 0}
-    assert capped_shares(weights, caps, Fraction(100)) == {"a": 10, "b": 50, "c": 40, "d": 0, None: 0}
+def targets_of(weights: dict, caps: dict, total: int) -> dict:
+    sources = frame("source string, weight double, cap long", [(name, weights[name], caps[name]) for name in caps])
+    return dict(capped_shares(sources, total).select("source", "target").collect())
+
+
+def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
+    weights, caps = {"a": 5.0, "b": 2.0, "c": 1.0, "d": 0.0, None: 4.0}, {"a": 10, "b": 50, "c": 900, "d": 900, None: 0}
+    assert targets_of(weights, caps, 100) == {"a": 10, "b": 50, "c": 40, "d": 0, None: 0}
+    assert targets_of(weights, caps, 5000) == caps | {"d": 0}
+
+
+def test_a_weight_that_is_no_positive_number_gets_nothing(spark):
+    weights = {"a": 0.1, "b": None, "c": -1.0, "d": float("nan"), "e": float("inf")}
+    assert targets_of(weights, dict.fromkeys(weights, 90), 60) == dict.fromkeys(weights, 0) | {"a": 60}
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
     docs = frame(COLUMNS, [(n, "", source) for n, source in enumerate([None, "b", "B", "é", "s10", "s2", "b"])])
-    assert list(cycled_weights(docs, (5, 2, 1)).items()) == [
-        ("B", 5), ("b", 2), ("s10", 1), ("s2", 5), ("é", 2), (None, 1)
-    ]
+    expected = [("B", 5.0), ("b", 2.0), ("s10", 1.0), ("s2", 5.0), ("é", 2.0), (None, 1.0)]
+    assert rows_of(cycled_weights(docs, (5, 2, 1))) == bag(expected)
+
+
+def test_more_sources_than_can_be_broadcast_get_their_exact_targets(spark, monkeypatch):
+    """One source has a third of the documents, and each of the others has a single one."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", 1 << 20)
+    source, text = "if(id % 3 = 0, 'hot', concat('s', id)) AS source", "repeat('w ', int(id % 40)) AS text"
+    docs = session.range(180_000).selectExpr("id AS doc_id", text, source)
+    report = Mix.plan(docs, cycled_weights(docs, (5, 2, 1))).report()
+    assert "Broadcast" not in plan_of(report)
+    found = report.toPandas().groupby("source").agg({"size": "sum", "target": "max", "taken": "sum"})
+    assert len(found) == 120_001
+
+    caps = (3 * found["size"]).to_dict()
+    uncapped, words = dict(zip(sorted(caps), cycle((5, 2, 1)))), int(found["size"].sum())
+    while True:
+        level = Fraction(words, sum(uncapped.values()))
+        if not (above := {name for name, weight in uncapped.items() if weight * level > caps[name]}):
+            break
+        words -= sum(caps[name] for name in above)
+        uncapped = {name: weight for name, weight in uncapped.items() if name not in above}
+    assert found.target.to_dict() == caps | {name: float(weight * level) for name, weight in uncapped.items()}
+    assert (found.taken - found.target).abs().max() <= 20
 
 
 def test_a_fixed_number_of_documents_is_drawn_in_proportion_to_importance(spark):
