@@ -2,22 +2,27 @@
 
 A leaf hashes, in order, the records that start in one range of offsets, and each higher node hashes its children.
 Because nodes stand for fixed ranges, damage in one place leaves the rest of a tree as it was. Replicas are compared at
-their roots, and only the branches that differ are followed, down to the records.
+their roots, and only the branches that differ are followed, down to the records. Bytes that were inserted or lost
+shift all later records; those are recognised by their digests, so that the damage itself stands out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremill.llm.runtime import save, save_measured
+from caremill.operators.joins import lookup
 
 # Up to so many differing nodes are broadcast to the level below. More are joined by shuffle.
 MAX_BROADCAST_NODES = 100_000
 
+# Up to so many damaged archives are named to the scans, which then skip the others' nodes and records unread.
+MAX_NAMED_ARCHIVES = 1000
+
 
 @dataclass(frozen=True)
 class MerkleTrees:
@@ -43,16 +48,20 @@ class MerkleTrees:
     def audit(self, replicas: Sequence[str]) -> DataFrame:
         """One row per record in which one of ``replicas`` departs from most of them; the first named wins a tie.
 
-        The ``finding`` is ``altered``, ``missing`` or ``unexpected``, and ``repair_from`` names a replica that has it
-        right. Records are matched by offset, so bytes inserted or lost put all later records in question.
+        The ``finding`` is ``altered``, ``missing`` or ``unexpected``; or ``moved``, for a record that is intact but
+        lies at ``found_offset`` instead of ``offset``. ``repair_from`` names a replica that has it right. Records
+        that repeat byte for byte within an archive cannot be told apart, and are matched by their offsets alone.
         """
-        differing = None
-        for level in reversed(self.levels):
-            nodes = level.where(F.col("replica").isin(*replicas))
-            if differing is not None:
-                nodes = _below(nodes, "index", self.fanout, differing)
-            differing = _differing(nodes, replicas)
-        return _findings(_below(self.records, "offset", self.range_bytes, differing), replicas)
+        wanted = F.col("replica").isin(*replicas)
+        *branches, roots = self.levels
+        differing = _differing(roots.where(wanted), replicas)
+        damaged = [root.archive for root in differing.take(MAX_NAMED_ARCHIVES + 1)]
+        if len(damaged) <= MAX_NAMED_ARCHIVES:
+            wanted &= F.col("archive").isin(damaged)
+        for level in reversed(branches if damaged else []):
+            differing = _differing(_below(level.where(wanted), "index", self.fanout, differing), replicas)
+        suspects = save(_below(self.records.where(wanted), "offset", self.range_bytes, differing))
+        return _findings(_aligned(suspects, replicas), replicas)
 
 
 def _parents(children: DataFrame, position: str, span: int, level: int) -> DataFrame:
@@ -61,7 +70,7 @@ def _parents(children: DataFrame, position: str, span: int, level: int) -> DataF
     entries = F.transform(ordered, lambda child: F.concat_ws(":", child[position], _hex(child["digest"])))
     digest = F.unhex(F.sha2(F.concat_ws(" ", F.lit(level), entries), 256))
     groups = children.groupBy("replica", "archive", F.floor(F.col(position) / span).alias("parent"))
-    return groups.agg(digest.alias("digest")).withColumnRenamed("parent", "index")
+    return groups.agg(digest.alias("digest")).withColumnRenamed("parent", "index").sortWithinPartitions("archive")
 
 
 def _differing(nodes: DataFrame, replicas: Sequence[str]) -> DataFrame:
@@ -76,27 +85,61 @@ def _below(children: DataFrame, position: str, span: int, parents: DataFrame) ->
     return placed.join(parents, ["archive", "parent"], "left_semi")
 
 
+def _aligned(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
+    """Add a record's ``place``: the offset at which most of its holders have these bytes.
+
+    An inserted record shares its place with the one that it pushed on. The more widely held has the first ``turn``.
+    """
+    offset, firsts = F.col("offset"), F.col("firsts")
+    held = records.groupBy("archive", "digest").agg(
+        F.array_compact(_per_replica(F.min, offset, replicas)).alias("firsts"),
+        F.array_compact(_per_replica(F.max, offset, replicas)).alias("lasts"),
+    )
+    usual = firsts[_commonest(firsts)].alias("place"), F.size(firsts).alias("holders")
+    placed = lookup(records, held.where("firsts = lasts").select("archive", "digest", *usual), ["archive", "digest"])
+    rivals = Window.partitionBy("archive", "place", "replica").orderBy(F.desc("holders"), "digest")
+    return placed.withColumn("place", F.coalesce("place", offset)).withColumn("turn", F.dense_rank().over(rivals))
+
+
 def _findings(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
-    """Each replica has one version of the record at an offset, or none; and none can be the majority's."""
-    record, names, versions = F.struct("digest", "length", "record_id", "uri"), F.lit(list(replicas)), F.col("versions")
-    held = F.array(*(F.max(F.when(F.col("replica") == name, record)) for name in replicas))
-    votes = F.transform(versions, lambda own: F.size(F.filter(versions, lambda other: other.eqNullSafe(own))))
-    places = records.groupBy("archive", "offset").agg(held.alias("versions"))
-    places = places.withColumn("winner", (F.array_position(votes, F.array_max(votes)) - 1).cast("int"))
-    compared = places.select("*", F.posexplode(versions).alias("holder", "found"))
-    found, expected = F.col("found"), versions[F.col("winner")]
-    finding = F.when(found.isNull(), "missing").when(expected.isNull(), "unexpected").otherwise("altered")
-    return compared.where(~found.eqNullSafe(expected)).select(
+    """Each replica has one version of the record of a place, or none; and none can be the majority's."""
+    names, versions, offsets, place = F.lit(list(replicas)), F.col("versions"), F.col("offsets"), F.col("place")
+    found, expected, holder = F.col("found"), F.col("expected"), F.col("holder")
+    places = records.groupBy("archive", "place", "turn").agg(
+        _per_replica(F.max, F.struct("digest", "length", "record_id", "uri"), replicas).alias("versions"),
+        _per_replica(F.max, F.col("offset"), replicas).alias("offsets"),
+    )
+
+    def soundness(version: Column, offset: Column) -> Column:
+        return F.struct(version.eqNullSafe(expected).alias("intact"), (F.coalesce(offset, place) == place).alias("put"))
+
+    states = F.zip_with(versions, offsets, soundness)
+    soundest = F.array_position(states, F.array_max(states)) - 1
+    judged = places.withColumn("expected", versions[_commonest(versions)]).withColumn("repair_from", names[soundest])
+    compared = judged.select("*", F.posexplode(versions).alias("holder", "found"))
+    finding = F.when(found.isNull(), "missing").when(expected.isNull(), "unexpected").when(found == expected, "moved")
+    return compared.where(~found.eqNullSafe(expected) | (offsets[holder] != place)).select(
         "archive",
-        names[F.col("holder")].alias("replica"),
-        "offset",
+        names[holder].alias("replica"),
+        place.alias("offset"),
         *(F.coalesce(expected[name], found[name]).alias(name) for name in ("length", "record_id", "uri")),
-        finding.alias("finding"),
+        finding.otherwise("altered").alias("finding"),
         _hex(expected["digest"]).alias("expected_sha256"),
         _hex(found["digest"]).alias("found_sha256"),
-        names[F.col("winner")].alias("repair_from"),
+        "repair_from",
+        offsets[holder].alias("found_offset"),
     )
 
 
+def _per_replica(aggregate: Callable[[Column], Column], value: Column, replicas: Sequence[str]) -> Column:
+    return F.array(*(aggregate(F.when(F.col("replica") == name, value)) for name in replicas))
+
+
+def _commonest(values: Column) -> Column:
+    """The index of the first of the most frequent values. Null counts as one."""
+    votes = F.transform(values, lambda own: F.size(F.filter(values, lambda other: other.eqNullSafe(own))))
+    return F.array_position(votes, F.array_max(votes)) - 1
+
+
 def _hex(digest: Column) -> Column:
     return F.lower(F.hex(digest))

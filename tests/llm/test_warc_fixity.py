@@ -17,6 +17,7 @@ from caremill.llm import warc_fixity
 from caremill.llm.stored_bytes import StoredBytes
 from caremill.llm.warc import hash_records, hash_replicas, read_replicas, split_records
 from caremill.llm.warc_fixity import MerkleTrees
+from tests.llm.support import plan_of
 from tests.support import bag, frame, rows_of
 
 PIECES = "replica string, archive string, offset long, content binary"
@@ -92,6 +93,49 @@ def test_damage_in_files_is_located_by_descending_only_where_they_differ(spark,
     assert compared[-1].count() < trees.levels[0].count() / 10
 
 
+def audit_of(**replicas: list[bytes]):
+    pieces = frame(PIECES, [(name, "a", 0, b"".join(records)) for name, records in replicas.items()])
+    return MerkleTrees.build(hash_records(pieces), range_bytes=1024).audit(list(replicas))
+
+
+def test_records_behind_inserted_or_lost_bytes_are_only_moved(spark):
+    """Two replicas are shifted by different amounts, so that no majority agrees on any later offset."""
+    sound, at = ZIPPED[:40], starts(ZIPPED)
+    longer = [*sound[:5], ZIPPED[77], *sound[5:]]
+    shorter = [*sound[:9], sound[9][:30] + sound[9][31:], *sound[10:20], *sound[21:]]
+    findings = audit_of(sound=sound, longer=longer, shorter=shorter)
+    columns = "replica", "finding", "offset", "found_offset", "repair_from"
+    moved = [
+        (name, "moved", at[sound.index(each)], offset, "sound")
+        for name, records, first in [("longer", longer, 6), ("shorter", shorter, 10)]
+        for each, offset in zip(records[first:], starts(records)[first:])
+    ]
+    damage = [
+        ("longer", "unexpected", at[5], at[5], "sound"),
+        ("shorter", "altered", at[9], at[9], "sound"),
+        ("shorter", "missing", at[20], None, "sound"),
+    ]
+    assert rows_of(findings, *columns) == bag(moved + damage)
+
+
+def test_a_record_is_repaired_from_a_replica_that_has_it_in_its_place(spark):
+    sound = PLAIN[2:6]
+    findings = audit_of(shifted=[b"?", *sound], broken=sound[:3], one=sound, other=sound)
+    assert rows_of(findings.where("replica = 'broken'"), "offset", "repair_from") == bag([(starts(sound)[3], "one")])
+
+
+@pytest.mark.parametrize("most_named", [0, 1])
+def test_the_scans_are_told_the_damaged_archives_if_they_are_few(spark, monkeypatch, most_named):
+    whole = b"".join(PLAIN[:30])
+    rows = [("x", "sound", 0, whole), ("y", "sound", 0, whole), ("x", "bad", 0, whole)]
+    trees = MerkleTrees.build(hash_records(frame(PIECES, [*rows, ("y", "bad", 0, flipped(whole, 2000))])), 1024)
+    compared, differing = [], warc_fixity._differing
+    monkeypatch.setattr(warc_fixity, "MAX_NAMED_ARCHIVES", most_named)
+    monkeypatch.setattr(warc_fixity, "_differing", lambda *given: compared.append(given[0]) or differing(*given))
+    assert rows_of(trees.audit(["x", "y"]), "archive", "replica", "finding") == bag([("bad", "y", "altered")])
+    assert ("EqualTo(archive,bad)" in plan_of(compared[-1])) == bool(most_named)
+
+
 @given(st.binary(max_size=40), st.integers(1, 9), st.integers(0, 50), st.integers(0, 50))
 def test_stored_bytes_are_sliced_like_bytes(content, block_bytes, start, count):
     assert StoredBytes(pa.BufferReader(content), block_bytes)[start : start + count] == content[start : start + count]
