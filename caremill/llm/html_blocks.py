@@ -17,6 +17,12 @@ UNSEEN = set("audio button canvas iframe noscript object script select style svg
 SELF_ENDING = set("dd dt li option p td th tr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
+# The elements before which HTML lets a paragraph's end tag be left out.
+ENDING_A_PARAGRAPH = HEADINGS | set(
+    "address article aside blockquote details dialog div dl fieldset figcaption figure footer form header hgroup hr"
+    " main menu nav ol p pre search section table ul".split()
+)
+
 # Elements, and words of a class, id or role, that mark a page's furniture, its masthead and its article.
 FURNITURE_TAGS = set("aside dialog footer menu nav".split())
 FURNITURE_WORDS = set(
@@ -56,6 +62,7 @@ class _Region(NamedTuple):
     furniture: bool = False
     form: bool = False
     article: int = 0
+    paragraph: bool = False
 
 
 def text_blocks(html: str | None) -> list[Block]:
@@ -77,6 +84,8 @@ class _Splitter(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
+        elif tag in ENDING_A_PARAGRAPH and self._open[-1].paragraph:
+            self.handle_endtag("p")
         elif tag not in INLINE and tag not in UNSEEN:
             self.end_block()
         if tag not in VOID:
@@ -106,9 +115,13 @@ class _Splitter(HTMLParser):
 
 
 def _enter(parent: _Region, tag: str, attributes: dict[str, str | None]) -> _Region:
-    names, hidden = set(), False
+    names, hidden, heading = set(), False, parent.heading or tag in HEADINGS
     if attributes and tag not in ("html", "body"):
-        naming = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+        anchor = attributes.get("id") or ""
+        # A heading's id of several words, such as "social-history", is made from its text and names no region.
+        if heading and len(_NAME_WORD.findall(anchor)) > 1:
+            anchor = ""
+        naming = " ".join([anchor, *(attributes.get(name) or "" for name in ("class", "role", "itemprop"))])
         names = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", naming))}
         hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style") or ""))
     article = 2 if tag == "article" else int(tag == "main" or not names.isdisjoint(ARTICLE_WORDS))
@@ -119,9 +132,10 @@ def _enter(parent: _Region, tag: str, attributes: dict[str, str | None]) -> _Reg
         tag,
         parent.unseen or hidden or tag in UNSEEN,
         parent.link or tag == "a" and "href" in attributes,
-        parent.heading or tag in HEADINGS,
-        tag != "main" and (parent.furniture or furniture),
+        heading,
+        "main" not in (tag, attributes.get("role")) and (parent.furniture or furniture),
         # Some frameworks wrap a whole page, article and all, in one form.
         (parent.form or tag == "form") and not article,
         max(parent.article, article),
+        tag == "p" or parent.paragraph and tag in INLINE and tag != "a",
     )

@@ -38,6 +38,9 @@ PAGES = {
     """<title>no</title><article><h1>Caf&eacute; &#x26;amp; <b>b</b>ar</h1><script>a = "</p>no";</script><!-- no -->
     <style>p {}</style><p><b>a&lt;b\n\t c<br>d<p hidden>no</p>
     <p>e<span style="display: none">no</span>""": "Café &amp; bar a<b c d e",
+    f'<p class="notice"><b>{OTHER}<article><p>{FIRST}<button><div>no</div></button></article>': FIRST,
+    f'<div class="content-sidebar-wrap"><div role="main"><p>{FIRST}</div><div class="sidebar">{OTHER}</div>': FIRST,
+    f'<article><h2 id="social-history">Social history</h2><p>{FIRST}<h3 id="comments">No': f"Social history {FIRST}",
     f"<article>{f'<p>{SECOND}' * 5000}": " ".join([SECOND] * 5000),
     f"{'<div>' * 20_000}<article><p>{FIRST}{'</span>' * 20_000}": FIRST,
     f"<nav><ul>{MENU}</ul></nav>": "",
