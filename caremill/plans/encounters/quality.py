@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caremill.functions import times
 from caremill.functions.base import matches, or_default
 from caremill.functions.codes import is_real_member
-from caremill.operators.joins import drop_matching
+from caremill.operators.joins import flag_matching
 from caremill.operators.stacking import stack
 from caremill.plans.encounters import visits
 from caremill.sources.codebook import Codebook
@@ -19,7 +19,7 @@ UNKNOWN_DAY = "UNKNOWN"
 def daily_checks(encounters: DataFrame, staff: DataFrame, codebook: Codebook) -> DataFrame:
     """Per load day, the number of rows and of those that fail each check. A row may fail several."""
     rows = encounters.withColumn("day", F.to_date("loaded_at"))
-    row_checks = codebook.with_site(rows, F.lit(True).alias("known_site")).groupBy("day").agg(
+    by_provider = codebook.with_site(rows, F.lit(True).alias("known_site")).groupBy("day", "provider_id").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("ts").isNull()).alias("no_time"),
         F.count_if(times.period_of("ts") != visits.open_period()).alias("other_month"),
@@ -27,8 +27,8 @@ def daily_checks(encounters: DataFrame, staff: DataFrame, codebook: Codebook) ->
         F.count_if(F.col("known_site").isNull()).alias("unknown_site"),
         F.count_if(~or_default(matches("age_years", "[0-9]+"), False)).alias("bad_age"),
     )
-    by_provider = rows.groupBy("day", "provider_id").agg(F.count("*").alias("unknown_provider"))
-    strangers = drop_matching(by_provider, staff, "provider_id").drop("provider_id")
+    strangers = F.col("row_count") * (1 - F.col("on_staff"))
+    row_checks = flag_matching(by_provider, staff, "provider_id", "on_staff").withColumn("unknown_provider", strangers)
     # Every row but the first of its service is a repeat, so counting the firsts spares a join back to the rows.
     services = rows.groupBy(*map(F.expr, visits.SERVICE_KEY)).agg(F.min_by("day", "encounter_id").alias("day"))
     firsts = services.select("day", F.lit(1).alias("first_sent"))
@@ -37,7 +37,7 @@ def daily_checks(encounters: DataFrame, staff: DataFrame, codebook: Codebook) ->
         return or_default(F.sum(name), 0)
 
     checks = ("row_count", "no_time", "other_month", "bad_member", "unknown_site", "unknown_provider", "bad_age")
-    per_day = stack([row_checks, strangers, firsts]).groupBy("day").agg(
+    per_day = stack([row_checks, firsts]).groupBy("day").agg(
         *(total(name).alias(name) for name in checks), (total("row_count") - total("first_sent")).alias("repeated")
     )
     return per_day.select(or_default(F.col("day").cast("string"), UNKNOWN_DAY).alias("load_date"), *checks, "repeated")
