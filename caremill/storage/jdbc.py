@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from datetime import date
 from typing import Any
@@ -11,6 +11,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
 from caremill.storage.folders import shared_folder
 from caremill.storage.table import REPLACED, Table, no_rows, write_counted
@@ -71,18 +72,20 @@ class JdbcStore:
         return cls(spark, f"jdbc:derby:{medium}:{home.path}/database;create=true")
 
     def scan(self, source: str, split_by: str | None = None) -> DataFrame:
-        """Read a table, a view or ``(subquery) alias``; in parallel ranges if given a numeric or date column.
+        """Read a table, a view or ``(subquery) alias`` in parallel ranges of the numeric or date column ``split_by``.
 
-        Filters and column choices on the result are pushed down to the database.
+        By default that is the first whole-number or date column whose range can occupy all connections, or else the
+        widest. Filters and column choices on the result are pushed down to the database.
         """
         reader = self._reader().option("dbtable", source)
-        if split_by:
-            column = self._dialect.quoteIdentifier(split_by)
-            lowest, highest = self._query(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {source}").first()
-            if lowest is not None:
-                bounds = {"lowerBound": str(lowest), "upperBound": str(highest)}
-                reader = reader.options(partitionColumn=split_by, numPartitions=self.connections, **bounds)
-        return reader.load()
+        whole = reader.load()
+        countable = [field.name for field in whole.schema if isinstance(field.dataType, (IntegralType, DateType))]
+        ranges = self._ranges(source, [split_by] if split_by else countable)
+        if not ranges:
+            return whole
+        split_by = split_by or max(ranges, key=lambda name: min(_steps(*ranges[name]), self.connections))
+        bounds = dict(zip(("lowerBound", "upperBound"), map(str, ranges[split_by])))
+        return reader.options(partitionColumn=split_by, numPartitions=self.connections, **bounds).load()
 
     def create(self, table: Table) -> None:
         if not self._exists(table.name):
@@ -116,6 +119,15 @@ class JdbcStore:
             load, part = (self._dialect.quoteIdentifier(name) for name in ("load_no", table.partition_by))
             self._transaction(f"DELETE FROM {table.name} WHERE {load} = {load_no} AND {part} = {{d '{partition}'}}")
 
+    def _ranges(self, source: str, columns: Sequence[str]) -> dict[str, tuple[Any, Any]]:
+        """The least and greatest value of those columns that hold any, from one pass inside the database."""
+        if not columns:
+            return {}
+        quoted = enumerate(map(self._dialect.quoteIdentifier, columns))
+        extremes = ", ".join(f"MIN({column}) AS lo{n}, MAX({column}) AS hi{n}" for n, column in quoted)
+        found = self._query(f"SELECT {extremes} FROM {source}").first()
+        return {name: (low, high) for name, low, high in zip(columns, found[::2], found[1::2]) if low is not None}
+
     def _count(self, name: str, condition: str = "1 = 1") -> int:
         if not self._exists(name):
             return 0
@@ -188,3 +200,7 @@ class JdbcStore:
         settings = jvm.PythonUtils.toScalaMap(self.properties)
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
         return closing(self._dialect.createConnectionFactory(options).apply(-1))
+
+
+def _steps(lowest: int | date, highest: int | date) -> int:
+    return (highest - lowest).days if isinstance(lowest, date) else highest - lowest
