@@ -1,10 +1,10 @@
 """Approximate nearest neighbours by cosine, on shifted Hilbert curves (Liao, Lopez and Leutenegger, ICDE 2001).
 
 Every vector gets a key on each of several curves. Spark range-partitions the keys, which cuts each curve into *blocks*
-of consecutive vectors. A query visits the blocks within a ``radius`` of its own key on each curve. Blocks hold vectors
-at one byte per component; the best of all windows are merged into a shortlist, which is reranked on the originals. How
-wide a window must be depends on the data, so it is measured: the true neighbours of a sample of queries are found by
-brute force and looked up on the curves.
+of consecutive vectors. A query is scored exactly against the blocks within a ``radius`` of its own key on each curve,
+and the best of all these windows are merged. Blocks hold the original vectors, because near copies differ by less than
+a compact code can tell. How wide a window must be depends on the data, so it is measured: the true neighbours of a
+sample of queries are found by brute force and looked up on the curves.
 
 Rows without an id, and vectors that are null, zero or not finite, take no part. A query never finds its own id, and a
 repeated id is returned once, with its best score. Equal keys are spread over blocks by id, so copies make no hot spot.
@@ -13,7 +13,6 @@ repeated id is returned once, with its best score. Equal keys are spread over bl
 from __future__ import annotations
 
 import math
-import warnings
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,15 +25,11 @@ from caremill.llm.hilbert import Curves
 from caremill.llm.ordering import with_total_before
 from caremill.llm.runtime import per_batch, per_partition, save, save_measured
 from caremill.llm.vectors import drawn, unit_rows, usable
-from caremill.operators.joins import broadcast_if_small, lookup, splittable_join
+from caremill.operators.joins import broadcast_if_small, lookup
 from caremill.operators.stacking import stack
 
-# So many times as many neighbours as are asked for are reranked.
-SHORTLIST_FACTOR = 3
-
-# A block with more visitors than this is repeated, and a search that misses its recall is widened so many times.
+# A block with more visitors than this is repeated.
 _QUERIES_PER_PACK = 512
-_WIDENINGS = 3
 
 _BLOCK = ["curve", "block"]
 
@@ -81,7 +76,7 @@ class CurveIndex:
         """The ``k`` nearest of each query, with windows as wide as ``audit_queries`` of them need to reach ``recall``.
 
         The recall is then measured on as many other queries, or on the same if there are no others. Below
-        ``min_recall``, the search is repeated with wider windows and shortlists, and in the end a warning says so.
+        ``min_recall``, the radius doubles, if need be until the windows hold every block and the search is exact.
         """
         queries = save(usable(queries))
         sample = drawn(queries, 2 * audit_queries)
@@ -91,18 +86,16 @@ class CurveIndex:
         radius = self._radius_for(truth.where(tuning), homes, recall)
         audited = truth.where(~tuning) if sample.num_rows > audit_queries else truth
         wanted = audited.count()
-        for widening in range(_WIDENINGS + 1):
-            found = save(self._within(queries, homes, radius << widening, k, SHORTLIST_FACTOR * k * 4**widening))
+        while True:
+            found = save(self._within(queries, homes, radius, k))
             hits = found.join(F.broadcast(audited), ["query_id", "vec_id"], "left_semi").count()
-            if hits >= min_recall * wanted:
-                break
-        else:
-            warnings.warn(f"the search found only {hits} of {wanted} audited neighbours", stacklevel=2)
-        return Search(found, radius << widening, hits / wanted if wanted else 1.0)
+            if hits >= min_recall * wanted or self.places.where(F.col("block") > radius).isEmpty():
+                return Search(found, radius, hits / wanted if wanted else 1.0)
+            radius *= 2
 
     def search_within(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
         """The ``k`` nearest of each query among the blocks up to a known ``radius`` from its own."""
-        return self._within(usable(queries), self._homes(usable(queries)), radius, k, SHORTLIST_FACTOR * k)
+        return self._within(usable(queries), self._homes(usable(queries)), radius, k)
 
     def brute_force(self, queries: pa.Table, k: int) -> DataFrame:
         """The true neighbours of a few queries, by one pass over all vectors."""
@@ -125,34 +118,30 @@ class CurveIndex:
         needed = sorted(row.gap for row in gaps.agg(nearest).collect())
         return max([1, *needed[: math.ceil(recall * len(needed))]])
 
-    def _within(self, queries: DataFrame, homes: DataFrame, radius: int, k: int, shortlist: int) -> DataFrame:
-        width = len(self.curves.centre)
-        scan = partial(tasks.scan_blocks, width, shortlist)
-        merged = _ranked(per_partition(self._meetings(queries, homes, radius), scan, tasks.HITS), shortlist)
-        asked = merged.join(queries.toDF("query_id", "query"), "query_id")
-        score = per_batch(partial(tasks.cosines, width), "double", "query", "embedding")
-        return _ranked(splittable_join(asked, self.vectors, "vec_id", "inner").withColumn("score", score), k)
+    def _within(self, queries: DataFrame, homes: DataFrame, radius: int, k: int) -> DataFrame:
+        scan = partial(tasks.scan_blocks, len(self.curves.centre), k)
+        return _ranked(per_partition(self._meetings(queries, homes, radius), scan, tasks.HITS), k)
 
     def _meetings(self, queries: DataFrame, homes: DataFrame, radius: int) -> DataFrame:
-        """One row per block and pack of its visitors, with the codes of both, gathered by a single shuffle."""
+        """One row per block and pack of its visitors, with the vectors of both, gathered by a single shuffle."""
         window = F.explode(F.sequence(F.greatest(F.col("home") - radius, F.lit(0)), F.col("home") + radius))
         visits = homes.groupBy("curve", "home").count().withColumn("block", window).groupBy(*_BLOCK)
         busy = visits.agg(F.ceil(F.sum("count") / _QUERIES_PER_PACK).alias("packs")).where("packs > 1")
         busy = broadcast_if_small(busy)
-        visitors = self._with_codes(homes.withColumnRenamed("query_id", "vec_id"), queries, "curve", "home")
+        visitors = _with_embeddings(homes.withColumnRenamed("query_id", "vec_id"), queries, "curve", "home")
         visitors = lookup(visitors.withColumn("block", window), busy, _BLOCK, {"packs": 1})
-        residents = lookup(self._with_codes(self.places, self.vectors, *_BLOCK), busy, _BLOCK, {"packs": 1})
-        member, every_pack = F.struct("vec_id", "code"), F.explode(F.sequence(F.lit(0), F.col("packs") - 1))
+        residents = lookup(_with_embeddings(self.places, self.vectors, *_BLOCK), busy, _BLOCK, {"packs": 1})
+        member, every_pack = F.struct("vec_id", "embedding"), F.explode(F.sequence(F.lit(0), F.col("packs") - 1))
         visitors = visitors.select(*_BLOCK, F.pmod(F.xxhash64("vec_id"), "packs").alias("pack"), member.alias("query"))
         both = stack([visitors, residents.select(*_BLOCK, every_pack.alias("pack"), member.alias("vector"))])
         gathered = F.collect_list("query").alias("queries"), F.collect_list("vector").alias("vectors")
         return both.groupBy(*_BLOCK, "pack").agg(*gathered).where("size(queries) > 0 AND size(vectors) > 0")
 
-    def _with_codes(self, places: DataFrame, vectors: DataFrame, *columns: str) -> DataFrame:
-        """Join a vector once, not once per curve."""
-        code = per_batch(partial(tasks.codes, len(self.curves.centre)), "binary", "embedding").alias("code")
-        gathered = places.groupBy("vec_id").agg(F.collect_set(F.struct(*columns)).alias("places"))
-        return gathered.join(vectors.select("vec_id", code), "vec_id").select("vec_id", "code", F.inline("places"))
+
+def _with_embeddings(places: DataFrame, vectors: DataFrame, *columns: str) -> DataFrame:
+    """Join a vector once, not once per curve."""
+    gathered = places.groupBy("vec_id").agg(F.collect_set(F.struct(*columns)).alias("places"))
+    return gathered.join(vectors, "vec_id").select("vec_id", "embedding", F.inline("places"))
 
 
 def _keyed(vectors: DataFrame, curves: Curves) -> DataFrame:

@@ -25,17 +25,6 @@ def keys(curves: Curves, embeddings: pa.Array) -> pa.Array:
     return to_lists(curves.keys(unit_rows(embeddings, len(curves.centre))), np.int64)
 
 
-def codes(width: int, embeddings: pa.Array) -> pa.Array:
-    """Each vector's direction, at one byte per component."""
-    units = unit_rows(embeddings, width)
-    scaled = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True).clip(1e-300)).astype(np.int8)
-    return pa.array([row.tobytes() for row in scaled], pa.binary())
-
-
-def cosines(width: int, ones: pa.Array, others: pa.Array) -> pa.Array:
-    return pa.array((unit_rows(ones, width) * unit_rows(others, width)).sum(axis=1))
-
-
 def scan_all(query_ids: np.ndarray, queries: np.ndarray, k: int, batches: Batches) -> Batches:
     """The ``k`` nearest of each of a few queries among the vectors of this partition."""
     parts = (batch.slice(start, _SCAN_ROWS) for batch in batches for start in range(0, len(batch), _SCAN_ROWS))
@@ -44,12 +33,11 @@ def scan_all(query_ids: np.ndarray, queries: np.ndarray, k: int, batches: Batche
 
 
 def scan_blocks(width: int, k: int, batches: Batches) -> Batches:
-    """The ``k`` nearest, going by their codes, of each query among the blocks that it visits in this partition."""
+    """The ``k`` nearest of each query among the blocks that it visits in this partition."""
 
     def unpacked(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         rows, offsets = unnest(lists)
-        directions = np.frombuffer(b"".join(rows.field("code").to_pylist()), np.int8).reshape(-1, width).astype(float)
-        ids, units = field(rows, "vec_id"), directions / np.linalg.norm(directions, axis=1, keepdims=True).clip(1)
+        ids, units = field(rows, "vec_id"), unit_rows(rows.field("embedding"), width)
         return ((ids[start:end], units[start:end]) for start, end in zip(offsets, offsets[1:]))
 
     meetings = (pair for batch in batches for pair in zip(unpacked(batch["queries"]), unpacked(batch["vectors"])))

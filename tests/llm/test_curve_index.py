@@ -63,6 +63,24 @@ def test_copies_are_spread_over_blocks_and_tie_by_id(spark, monkeypatch):
     assert rows_of(found, "query_id", "rank", "vec_id") == bag(expected)
 
 
+def test_tight_near_copies_are_ranked_by_their_true_cosines(spark):
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=(3600, 64))
+    vectors[::3] = vectors[0] + 1e-4 * chance.normal(size=(1200, 64))
+    table = embeddings(vectors, [0] * len(vectors))
+    index, asked = CurveIndex.build(table, curves=4), table.where("vec_id % 120 = 0")
+    assert recall_of(index.search_within(asked, 5, radius=15).collect(), vectors, 5) == 1
+    assert recall_of(index.search(asked, 5).neighbours.collect(), vectors, 5) >= 0.95
+
+
+def test_windows_keep_doubling_until_the_audit_is_met(spark):
+    vectors = np.random.default_rng(4).normal(size=(256, 64))
+    table = embeddings(vectors, [0] * len(vectors))
+    search = CurveIndex.build(table, curves=1, block_rows=8).search(table, 5, recall=0, min_recall=1)
+    assert search.recall == 1
+    assert recall_of(search.neighbours.collect(), vectors, 5) == 1
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 0.0]]
     rows = [*enumerate(unusable), (10, [1.0, 0.0]), (11, [0.0, 2.0]), (12, [3.0]), (12, [3.0]), (None, [1.0, 1.0])]
