@@ -1,4 +1,8 @@
-"""Exact link counts in components whose vectors have too many links to list.
+"""Exact components and link counts for vectors that have too many links to list.
+
+The crowded vectors of a component are its *crowd*. A vector outside the component can link with the crowd only if it
+lies within the threshold angle of the ball that holds it. All such vectors are compared with the crowd, tile by tile,
+so no link of a crowded vector leads out of its final component.
 
 Every member of such a component is either *settled* or *open*. Links between settled members are known without
 comparing them, and open members are compared with everyone, tile by tile. Settled are, whichever are more,
@@ -6,7 +10,7 @@ comparing them, and open members are compared with everyone, tile by tile. Settl
 - the *core*, within half the threshold angle of the crowd's centre, who all link by the triangle inequality; or
 - the members that are not crowded, whose lists hold all their links.
 
-A tight group of near copies is nearly all core, so its cost is linear however large it is.
+A tight group of near copies is nearly all core, so counting its links is linear however large it is.
 """
 
 from __future__ import annotations
@@ -19,9 +23,34 @@ from pyspark.sql import functions as F
 
 from caremill.llm import vector_dedup_tasks as tasks
 from caremill.llm.links import tile_pairs
-from caremill.llm.runtime import per_batch, per_partition, save
+from caremill.llm.runtime import per_batch, per_partition, save, save_measured
 from caremill.llm.vector_dedup_tasks import Descent
-from caremill.operators.joins import drop_matching, splittable_join
+from caremill.operators.components import connected_components
+from caremill.operators.joins import broadcast_if_small, drop_matching, lookup, splittable_join
+from caremill.operators.stacking import stack
+
+
+def connections(nodes: DataFrame, links: DataFrame, descent: Descent) -> DataFrame:
+    """Pairs (``a``, ``b``) that connect what the listed ``links`` do, and each crowded node to all that it links with.
+
+    ``nodes`` has ``scope``, ``embedding`` and ``crowded``.
+    """
+    listed = links.toDF("a", "b")
+    if nodes.where("crowded").isEmpty():
+        return listed
+    labelled = lookup(nodes, connected_components(listed, save_measured), "node")
+    component = F.coalesce("component", "node").alias("component")
+    members = save(labelled.select("scope", "node", "crowded", "embedding", component))
+    crowds = members.where("crowded").select("scope", "node", "embedding", F.col("component").alias("crowd"))
+
+    sightings = _tiles_across(save(_balls(crowds)), members, "scope", descent)
+    near = save(per_partition(sightings, partial(tasks.within_reach, descent), "crowd long, node long"))
+    pairs = members.select("node", "component").toDF("a", "b")
+    if near.isEmpty():
+        return pairs
+    outsiders = splittable_join(near, members.select("node", "embedding", "component"), "node", "inner")
+    meetings = _tiles_across(crowds.drop("scope"), outsiders, "crowd", descent)
+    return pairs.union(per_partition(meetings, partial(tasks.bridges, descent), "a long, b long"))
 
 
 def link_counts(nodes: DataFrame, links: DataFrame, components: DataFrame, descent: Descent) -> DataFrame:
@@ -47,9 +76,7 @@ def _classified(nodes: DataFrame, descent: Descent) -> DataFrame:
     unit = per_batch(tasks.unit_vectors, "array<double>", "embedding").alias("unit")
     members = save(members.select("component_id", "node", "weight", "crowded", "embedding", unit))
 
-    axes = members.where("crowded").select("component_id", F.posexplode("unit")).groupBy("component_id", "pos")
-    centre = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre")
-    centres = axes.agg(F.sum("col").alias("total")).groupBy("component_id").agg(centre)
+    centres = _centres(members.where("crowded"), "component_id")
     half_angle_cosine = math.sqrt((1 + descent.threshold) / 2) + 1e-9
     is_core = _dot("unit", "centre") > half_angle_cosine * F.sqrt(_dot("centre", "centre"))
     centred = splittable_join(members, centres, "component_id", "inner")
@@ -74,6 +101,35 @@ def _compared(members: DataFrame, descent: Descent) -> DataFrame:
     return per_partition(tiles, partial(tasks.tile_links, descent), tasks.COUNTS)
 
 
+def _centres(members: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the sum of its members' ``unit`` vectors."""
+    axes = members.select(key, F.posexplode("unit")).groupBy(key, "pos")
+    centre = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre")
+    return axes.agg(F.sum("col").alias("total")).groupBy(key).agg(centre)
+
+
+def _balls(crowds: DataFrame) -> DataFrame:
+    """Per crowd, the ``node`` that names it, its ``centre``, and as ``rim`` the cosine of its farthest member."""
+    units = crowds.withColumn("unit", per_batch(tasks.unit_vectors, "array<double>", "embedding"))
+    centres = save(_centres(units, "crowd"))
+    centred = splittable_join(units, centres, "crowd", "inner").groupBy("scope", "crowd")
+    balls = centred.agg(F.min(_dot("unit", "centre")).alias("least")).join(centres, "crowd")
+    rim = F.try_divide("least", F.sqrt(_dot("centre", "centre"))).alias("rim")
+    return balls.select("scope", F.col("crowd").alias("node"), "centre", rim)
+
+
+def _tiles_across(ones: DataFrame, others: DataFrame, key: str, descent: Descent) -> DataFrame:
+    """Per ``key``, a row for every tile of ``ones`` with every tile of ``others``. Both are hashed by ``node``."""
+    sides = {"ones": ones, "others": others}
+    both = stack(rows.select(key, "node", F.struct(*rows.drop(key).columns).alias(s)) for s, rows in sides.items())
+    sizes = both.groupBy(key).agg(*(F.ceil(F.count(side) / descent.tile_rows).alias(f"n_{side}") for side in sides))
+    tiled = splittable_join(both, broadcast_if_small(sizes.where("n_ones > 0 AND n_others > 0")), key, "inner")
+    for side in sides:
+        own, every = F.array(F.pmod(F.xxhash64("node"), f"n_{side}")), F.sequence(F.lit(0), F.col(f"n_{side}") - 1)
+        tiled = tiled.withColumn(f"{side}_tile", F.explode(F.when(F.col(side).isNull(), every).otherwise(own)))
+    return tiled.groupBy(key, "ones_tile", "others_tile").agg(*(F.collect_list(side).alias(side) for side in sides))
+
+
 def _dot(one: str, other: str) -> Column:
     products = F.zip_with(one, other, lambda left, right: F.coalesce(left * right, F.lit(0.0)))
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -5,8 +5,8 @@ orderings, and refined by *local joins*, in which the neighbours of a vector mee
 but links is saturated, and doubles. After each step, the links of a sample are counted by brute force; the descent
 goes on, with further orderings, until it has found enough of those and finds hardly any new ones.
 
-A vector with more links than the longest list holds is *crowded*. Its links are not listed but counted exactly by
-:mod:`caremill.llm.crowds`, so a huge group of near copies yields no pairs and no hot task.
+A vector with more links than the longest list holds is *crowded*. Its links are not listed but followed and counted
+exactly by :mod:`caremill.llm.crowds`, so a huge group of near copies yields no pairs and no hot task.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremill.llm import vector_dedup_tasks as tasks
-from caremill.llm.crowds import link_counts
+from caremill.llm.crowds import connections, link_counts
 from caremill.llm.links import with_component_id
 from caremill.llm.ordering import with_total_before
 from caremill.llm.runtime import per_batch, per_partition, save, save_measured
@@ -51,7 +51,7 @@ def near_duplicates(vectors: DataFrame, descent: Descent, within: str | None = N
     if recall < descent.recall:
         warnings.warn(f"NN-descent found only {recall:.1%} of the audited links in {steps} steps", stacklevel=2)
     links = edges.where(F.col("score") >= descent.threshold).select("node", "other")
-    members = save(with_component_id(copies, "vec_id", links.toDF("a", "b")))
+    members = save(with_component_id(copies, "vec_id", connections(lists, links, descent)))
     components = members.select("node", "component_id").distinct()
     counted = lookup(members, link_counts(lists, links, components, descent), "node", {"linked": 0})
     found = counted.select("vec_id", (F.col("linked") + F.col("weight") - 1).alias("n_links"), "component_id")
@@ -99,7 +99,7 @@ def _audit_counts(nodes: DataFrame, descent: Descent) -> dict[int, int]:
 
 
 def _audited_recall(true_links: dict[int, int]) -> Column:
-    """The mean share of its links that a sampled node has found. Crowded ones will be counted exactly."""
+    """The mean share of its links that a sampled node has found. Crowded ones will get all of theirs."""
     nodes, counts = (F.lit(list(values)).cast("array<long>") for values in (true_links, true_links.values()))
     share = F.col("n_links") / F.map_from_arrays(nodes, counts)[F.col("node")]
     audited = F.col("node").isin(list(true_links)) & ~F.col("crowded")
@@ -157,4 +157,4 @@ def _with_lists(nodes: DataFrame, edges: DataFrame, descent: Descent) -> DataFra
         ((n_links >= descent.max_neighbours) | (F.max("score") == tasks.CROWDED)).alias("crowded"),
     )
     defaults = {"n_links": 0, "floor": -2.0, "crowded": False}
-    return nodes.select("node", "weight", "embedding").join(states, "node", "left").fillna(defaults)
+    return nodes.select("node", "scope", "weight", "embedding").join(states, "node", "left").fillna(defaults)

@@ -121,3 +121,27 @@ def tile_links(descent: Descent, batches: Batches) -> Batches:
             apart = nodes[:, None] != nodes if within else tiles[:, None] != tiles
             linked = apart & (units @ units.T >= descent.threshold)
             yield pa.record_batch({"node": nodes, "linked": np.where(linked, weights, 0).sum(axis=1)})
+
+
+def within_reach(descent: Descent, batches: Batches) -> Batches:
+    """Per crowd, the nodes of other components that the triangle inequality cannot rule out. Two crowds meet once."""
+    for batch in batches:
+        for balls, members in zip(each_list(batch["ones"]), each_list(batch["others"])):
+            crowds, centres = field(balls, "node"), unit_rows(balls.field("centre"))
+            nodes, components, crowded = (field(members, name) for name in ("node", "component", "crowded"))
+            reach = np.arccos(field(balls, "rim").clip(-1, 1)) + np.arccos(descent.threshold) + 1e-6
+            cosines = centres @ unit_rows(members.field("embedding"), centres.shape[1]).T
+            too_far = cosines < np.cos(reach.clip(max=np.pi))[:, None] - 1e-9
+            outside = np.where(crowded, crowds[:, None] < components, crowds[:, None] != components)
+            rows, columns = np.nonzero(outside & ~too_far)
+            yield pa.record_batch({"crowd": crowds[rows], "node": nodes[columns]})
+
+
+def bridges(descent: Descent, batches: Batches) -> Batches:
+    """For a tile of a crowd and a tile of outsiders, one pair per component that links with the crowd."""
+    for batch in batches:
+        for crowd, ones, others in zip(batch["crowd"].to_numpy(), each_list(batch["ones"]), each_list(batch["others"])):
+            units = unit_rows(ones.field("embedding"))
+            linked = units @ unit_rows(others.field("embedding"), units.shape[1]).T >= descent.threshold
+            components = np.unique(field(others, "component")[linked.any(axis=0)])
+            yield pa.record_batch({"a": np.full(len(components), crowd), "b": components})

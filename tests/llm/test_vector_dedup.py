@@ -51,6 +51,21 @@ def test_pairs_chains_crowds_and_copies_equal_brute_force(spark):
     assert found.recall == 1
 
 
+def test_a_single_pair_joins_two_crowds(spark):
+    # Groups lie along a circle, so far apart that only vectors which lean the same way link across them.
+    groups = np.repeat(np.arange(6), [1, 300, 300, 300, 300, 300])
+    angles = groups * np.arccos(THRESHOLD)
+    leanings = unit(np.random.default_rng(2).normal(size=(len(groups), 30)))
+    leanings[[0, 400, 700, 1300]] = leanings[[50, 100, 500, 1000]]
+    vectors = np.column_stack([0.98 * np.cos(angles), 0.98 * np.sin(angles), np.sqrt(1 - 0.98**2) * leanings])
+    labels = (groups == 5).astype(int)
+
+    descent = Descent(THRESHOLD, max_neighbours=12, orderings=3, leaf_rows=48, tile_rows=100)
+    found = near_duplicates(embeddings(vectors, labels.tolist()), descent, "label")
+    assert rows_of(found.vectors.where("kept"), "vec_id") == bag([(0,), (901,), (1201,)])
+    assert rows_of(found.vectors) == bag(brute_force(vectors, labels))
+
+
 def test_descent_fills_lists_that_a_poor_seeding_left_short(spark):
     chance = np.random.default_rng(1)
     vectors = turned(np.repeat(unit(chance.normal(size=(8, 16))), 30, axis=0), 0.99, chance)
