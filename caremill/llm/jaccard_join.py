@@ -3,7 +3,7 @@
 Partners differ in at most ``slack`` shingles, hence in at most ``slack`` segments of their sketches.
 
 1. Segments are counted over the corpus. A document with more than ``slack`` segments that no other has is alone. That
-   settles most of a corpus with one aggregate, and without moving any text.
+   settles most of a corpus with one count, and without moving any text.
 2. Of the others, equal sets collapse into one *node*.
 3. Partners share a segment among the ``slack + 1`` rarest of each, and these segments put them into common groups.
 4. Within a group, pairs must pass the Hamming bound. Only nodes in such a pair are verified on their shingles.
@@ -26,13 +26,16 @@ from caremill.llm import jaccard_tasks as tasks
 from caremill.llm.id_filter import with_ids, without_ids
 from caremill.llm.links import tile_pairs, with_component_id
 from caremill.llm.parity_sketch import Sketcher
-from caremill.llm.runtime import per_partition, save, save_measured
+from caremill.llm.runtime import per_group, per_partition, save, save_measured
 from caremill.operators.joins import drop_matching, lookup, splittable_join
 
 # One task compares two tiles at a time. A tile has at most about so many documents, and about so many shingles.
 TILE_ROWS = 2048
 TILE_SHINGLES = 1_000_000
 
+# Segments are counted in one bucket for every so many bytes of text. A task holds one bucket at a time.
+BUCKET_TEXT_BYTES = 8 << 20
+
 _GROUP = ["band", "leader"]
 _TILE_PAIR = [*_GROUP, "low", "high"]
 
@@ -53,15 +56,15 @@ class JaccardJoin:
         """Join ``docs`` (``doc_id``, ``text``) on shingles of ``width`` words. Thresholds below 0.7 are slow."""
         sketcher = Sketcher.for_threshold(threshold)
         texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-        tally = save(_tally(per_partition(texts, partial(tasks.segments, sketcher, width), tasks.SEGMENTS)))
-        screened, n_candidates = save_measured(_screen(texts, tally, sketcher), F.count_if(~F.col("alone")))
+        shared, own = _tally(texts, sketcher, width)
+        screened, n_candidates = save_measured(_screen(texts, own, sketcher), F.count_if(~F.col("alone")))
         candidates = with_ids(texts, screened.where(~F.col("alone")), n_candidates)
         sets = per_partition(candidates, partial(tasks.sets, sketcher, width), tasks.SETS)
         sets = save(sets.withColumn("node", F.monotonically_increasing_id()))
         first = F.min("node").alias("node"), F.min("doc_id").alias("representative")
         nodes = sets.groupBy("digest").agg(*first)
         copies = lookup(sets.select("doc_id", "size", "digest"), nodes, "digest").drop("digest")
-        members = save(_group_members(sets.join(nodes.select("node"), "node", "left_semi"), tally, sketcher))
+        members = save(_group_members(sets.join(nodes.select("node"), "node", "left_semi"), shared, sketcher))
         return cls(sketcher, tile_rows, screened, sets, copies, members)
 
     def components(self) -> DataFrame:
@@ -136,17 +139,22 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     return kept
 
 
-def _tally(segments: DataFrame) -> DataFrame:
-    """``n`` rows have each shared ``signature``; with a null signature, a document has ``n`` of its own in a band."""
-    owner = [F.min(name).alias(name) for name in ("doc_id", "size", "band")]
-    counted = segments.groupBy("signature").agg(F.count("*").alias("n"), *owner)
-    shared = F.when(F.col("n") > 1, F.col("signature")).alias("signature")
-    return counted.groupBy(shared, "doc_id", "size", "band").agg(F.sum("n").alias("n"))
+def _tally(texts: DataFrame, sketcher: Sketcher, width: int) -> tuple[DataFrame, DataFrame]:
+    """Each shared ``signature`` with its ``n`` rows and first ``doc_id``; and per id and band, ``n`` own segments.
+
+    There is about one segment for every two words, and most occur once, so they are shuffled in arrays, not as rows.
+    """
+    n_buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_TEXT_BYTES
+    segments = per_partition(texts, partial(tasks.segments, sketcher, width, n_buckets), tasks.SEGMENTS)
+    counted = save(per_group(segments, "bucket", tasks.tally, tasks.TALLY))
+    own = counted.where(F.col("signature").isNull()).groupBy("doc_id", "band")
+    own = own.agg(F.max("size").alias("size"), F.sum("n").alias("n"))
+    return counted.where(F.col("signature").isNotNull()), own
 
 
-def _screen(texts: DataFrame, tally: DataFrame, sketcher: Sketcher) -> DataFrame:
+def _screen(texts: DataFrame, own: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Per id, ``n_rows`` and whether it is ``alone``: has too many segments of its own in each of its bands."""
-    closed = tally.where(F.col("signature").isNull() & (F.col("n") > sketcher.slack(F.col("size"))))
+    closed = own.where(F.col("n") > sketcher.slack(F.col("size"), F.col("band")))
     marks = closed.select("doc_id", "size").unionByName(texts.select("doc_id"), allowMissingColumns=True)
     n_rows = F.count_if(F.col("size").isNull()).alias("n_rows")
     ids = marks.groupBy("doc_id").agg(n_rows, F.count("size").alias("n_closed"), F.max("size").alias("size"))
@@ -154,20 +162,22 @@ def _screen(texts: DataFrame, tally: DataFrame, sketcher: Sketcher) -> DataFrame
     return ids.select("doc_id", "size", "n_rows", alone.alias("alone"))
 
 
-def _group_members(nodes: DataFrame, tally: DataFrame, sketcher: Sketcher) -> DataFrame:
+def _group_members(nodes: DataFrame, shared: DataFrame, sketcher: Sketcher) -> DataFrame:
     """One row per node and group, with its folded sketch and its ``support``: how typical its segments are.
 
     A group is named after the first document that has the segment, so the many segments of one family of copies
     make few groups.
     """
     sketches = nodes.select("node", "size", F.inline("sketches"))
-    shared = tally.select("signature", "n", F.col("doc_id").alias("leader"))
+    leaders = shared.select("signature", "n", F.col("doc_id").alias("leader"))
     segments = sketches.select("node", "band", F.explode("signatures").alias("signature"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("n", "signature", "leader")))["leader"]
-    ranked = splittable_join(segments, shared, "signature", "inner").groupBy("node", "band")
-    ranked = ranked.agg(rarest_first.alias("leaders"), F.sum(F.log("n")).alias("sharing"))
-    n_own = F.col("n_segments") - F.size("leaders")
-    prefix = F.slice("leaders", 1, F.greatest(sketcher.slack(F.col("size")) + 1 - n_own, F.lit(0)).cast("int"))
+    alike = splittable_join(segments, leaders, "signature", "inner").groupBy("node", "band", "n", "leader").count()
+    runs = F.sort_array(F.collect_list(F.struct("n", "leader", "count")))
+    rarest_first = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["leader"], run["count"].cast("int"))))
+    sharing = F.sum(F.log("n") * F.col("count")).alias("sharing")
+    ranked = alike.groupBy("node", "band").agg(rarest_first.alias("leaders"), sharing)
+    n_own, slack = F.col("n_segments") - F.size("leaders"), sketcher.slack(F.col("size"), F.col("band"))
+    prefix = F.slice("leaders", 1, F.greatest(slack + 1 - n_own, F.lit(0)).cast("int"))
     described = sketches.select("node", "band", "size", "bits", F.size("signatures").alias("n_segments"))
     support = (F.col("sharing") / F.col("n_segments")).alias("support")
     leader = F.explode(F.array_distinct(prefix)).alias("leader")

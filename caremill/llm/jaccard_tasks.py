@@ -8,31 +8,96 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from caremill.llm.arrays import each_list, field, to_arrays, to_lists, unnest, utf8_texts
-from caremill.llm.parity_sketch import Sketcher
-from caremill.llm.shingles import shingle_set
+from caremill.llm.arrays import each_list, field, offsets_of, to_arrays, to_lists, unnest
+from caremill.llm.parity_sketch import Sketcher, slot_of
+from caremill.llm.shingles import shingle_sets
 
 Batches = Iterator[pa.RecordBatch]
 
 # The most 64-bit words that are compared at once.
 _WORDS_AT_ONCE = 1 << 20
 
-SEGMENTS = "signature long, doc_id long, size long, band int"
+SEGMENTS = (
+    "bucket int, signature array<long>, n array<int>, doc_id array<long>, band array<byte>, size array<int>,"
+    " claimed array<int>"
+)
+
 
+def segments(sketcher: Sketcher, width: int, n_buckets: int, batches: Batches) -> Batches:
+    """Each batch's distinct segments, in one row per range of signatures, with their count and first document.
 
-def segments(sketcher: Sketcher, width: int, batches: Batches) -> Batches:
-    """One row per segment of each document's sketches."""
+    A sketch claims as its own the segments that occur once in the batch. One of them carries the number ``claimed``
+    and the set's ``size``; both are 0 on all others.
+    """
     for batch in batches:
         signatures, owners = [], []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_texts(batch["text"])):
-            shingles = shingle_set(text, width)
+        for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], width)):
             for band in sketcher.bands(len(shingles)):
-                signatures.append(sketcher.signatures(shingles, band).view(np.int64))
+                signatures.append(sketcher.signatures(shingles, band))
                 owners.append((doc_id, len(shingles), band))
         if owners:
-            doc_ids, sizes, bands = np.repeat(np.array(owners).T, [len(each) for each in signatures], axis=1)
-            columns = [np.concatenate(signatures), doc_ids, sizes, bands.astype(np.int32)]
-            yield pa.record_batch(columns, ["signature", "doc_id", "size", "band"])
+            yield _bucketed(signatures, np.array(owners), n_buckets)
+
+
+def _bucketed(signatures: list[np.ndarray], owners: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    doc_ids, sizes, bands = owners.T
+    distinct, order, starts = _runs(np.concatenate(signatures))
+    holders = np.repeat(np.arange(len(owners)), [len(each) for each in signatures])[order]
+    counts, holder = np.diff(starts, append=len(order)), holders[starts]
+    single = np.flatnonzero(counts == 1)
+    carriers = np.full(len(owners), -1)
+    carriers[holder[single]] = single
+    carries = carriers[holder] == np.arange(len(distinct))
+    columns = {
+        "signature": distinct.view(np.int64),
+        "n": counts.astype(np.int32),
+        "doc_id": np.minimum.reduceat(doc_ids[holders], starts),
+        "band": bands[holder].astype(np.int8),
+        "size": (sizes[holder] * carries).astype(np.int32),
+        "claimed": (np.bincount(holder[single], minlength=len(owners))[holder] * carries).astype(np.int32),
+    }
+    buckets, lengths = np.unique(slot_of(distinct, n_buckets), return_counts=True)
+    offsets = offsets_of(lengths).astype(np.int32)
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets.astype(np.int32)} | lists)
+
+
+TALLY = "signature long, doc_id long, band int, size long, n long"
+
+
+def tally(bucket: pa.Table) -> pa.Table:
+    """A bucket's shared segments and, without a signature, what to add to each sketch's number of own segments.
+
+    Only claims and the segments that refute them give a row, so an original document costs one however many buckets
+    its segments are dealt over.
+    """
+    found = {name: bucket[name].combine_chunks().flatten().to_numpy() for name in bucket.column_names[1:]}
+    distinct, order, starts = _runs(found["signature"])
+    totals = np.add.reduceat(found["n"][order], starts, dtype=np.int64)
+    shared = totals > 1
+    change = found["claimed"].astype(np.int64)
+    repeated = order[np.repeat(shared, np.diff(starts, append=len(order)))]
+    change[repeated] -= found["n"][repeated] == 1
+    changed = np.flatnonzero(change)
+    rows = np.concatenate([order[starts[shared]], changed])
+    leaders = np.minimum.reduceat(found["doc_id"][order], starts)[shared]
+    return pa.table(
+        {
+            "signature": pa.concat_arrays([pa.array(distinct[shared]), pa.nulls(len(changed), pa.int64())]),
+            "doc_id": np.concatenate([leaders, found["doc_id"][changed]]),
+            "band": found["band"][rows].astype(np.int32),
+            "size": found["size"][rows].astype(np.int64),
+            "n": np.concatenate([totals[shared], change[changed]]),
+        }
+    )
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values, the order that sorts all values, and where each distinct one starts in that order."""
+    order = np.argsort(values)
+    ordered = values[order]
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return ordered[starts], order, starts
 
 
 SETS = (
@@ -49,7 +114,7 @@ def sets(sketcher: Sketcher, width: int, batches: Batches) -> Batches:
         return band, sketcher.signatures(shingles, band).view(np.int64), sketcher.bits(shingles, band).view(np.int64)
 
     for batch in batches:
-        found = [shingle_set(text, width) for text in utf8_texts(batch["text"])]
+        found = shingle_sets(batch["text"], width)
         doc_ids = batch["doc_id"].to_pylist()
         digests = [xxh3_128_digest(each) if len(each) else b"%d" % doc_id for doc_id, each in zip(doc_ids, found)]
         sketches = [[sketch(each, band) for band in sketcher.bands(len(each))] for each in found]

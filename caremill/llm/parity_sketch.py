@@ -13,6 +13,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column
@@ -61,10 +62,17 @@ class Sketcher:
 
         return 1 + F.exists(F.lit(list(self.band_starts)), partner_lies_below).cast("int")
 
-    def slack(self, size: Column) -> Column:
-        """The largest symmetric difference between a set of this size and any partner."""
-        scaled = size.cast("long") * (self.denominator - self.numerator)
-        return F.call_function("div", scaled, F.lit(self.numerator))
+    def slack(self, size: Column, band: Column) -> Column:
+        """The largest symmetric difference between a set of this size and any partner that it meets in ``band``.
+
+        In the band below its own, a set meets only that band's smaller sets. The slack for larger partners would
+        exceed the band's segments, and unrelated sets would then be grouped by their empty ones.
+        """
+        size, gap = size.cast("long"), self.denominator - self.numerator
+        largest = F.lit(list(self.band_starts))[band + 1] - 1
+        with_larger = F.call_function("div", size * gap, F.lit(self.numerator))
+        with_smaller = F.call_function("div", (size + largest) * gap, F.lit(self.denominator + self.numerator))
+        return F.when(size > largest, with_smaller).otherwise(with_larger)
 
     def allows(self, difference: np.ndarray | Column, total_size: np.ndarray | Column) -> np.ndarray | Column:
         """Whether two sets with this symmetric difference and this sum of sizes reach the threshold."""
@@ -80,15 +88,21 @@ class Sketcher:
 
     def signatures(self, shingles: np.ndarray, band: int) -> np.ndarray:
         count = self.segments(band)
-        signatures = scramble(np.arange(count, dtype=np.uint64) + np.uint64((band + 1) << 40))
-        np.bitwise_xor.at(signatures, _slot(shingles, count), shingles)
+        signatures = _empty_signatures(band, count).copy()
+        np.bitwise_xor.at(signatures, slot_of(shingles, count), shingles)
         return signatures
 
     def bits(self, shingles: np.ndarray, band: int) -> np.ndarray:
         """The folded sketch, in 64-bit words."""
         count = self.segments(band) * BITS_PER_SEGMENT
-        return np.packbits(np.bincount(_slot(shingles, count), minlength=count) & 1).view(np.uint64)
+        return np.packbits(np.bincount(slot_of(shingles, count), minlength=count) & 1).view(np.uint64)
+
+
+@lru_cache(maxsize=32)
+def _empty_signatures(band: int, count: int) -> np.ndarray:
+    return scramble(np.arange(count, dtype=np.uint64) + np.uint64((band + 1) << 40))
 
 
-def _slot(hashes: np.ndarray, count: int) -> np.ndarray:
+def slot_of(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` equal ranges each unsigned 64-bit hash lies in."""
     return (((hashes >> 32) * np.uint64(count)) >> 32).astype(np.intp)

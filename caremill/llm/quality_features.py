@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import string
 import zlib
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from caremill.llm.arrays import utf8_texts
+from caremill.llm.words import Words, split_words
 
 # Each categorical metadata column is hashed into so many indicators.
 CATEGORY_SLOTS = 32
@@ -63,7 +63,7 @@ class Views:
         counts = np.column_stack([np.nan_to_num(amounts, posinf=0).clip(0), sizes[:, 1], sizes[:, 0] / sizes[:, 1]])
         packing = (sizes[:, 2] / (sizes[:, 0] + 1)).clip(max=1)
         metadata = np.column_stack([np.ones(len(stored)), indicators, _ramps(counts), packing, packing**2])
-        return np.array([_content(page) for page in stored], np.float32), metadata.astype(np.float32)
+        return _content(stored, split_words(texts)).astype(np.float32), metadata.astype(np.float32)
 
 
 def _ramps(counts: np.ndarray) -> np.ndarray:
@@ -71,20 +71,41 @@ def _ramps(counts: np.ndarray) -> np.ndarray:
     return rise.clip(0, 1).reshape(*counts.shape[:-1], counts.shape[-1] * _RAMPS)
 
 
-def _content(page: bytes) -> np.ndarray:
+def _content(pages: list[bytes], words: Words) -> np.ndarray:
+    lengths = np.fromiter(map(len, words.vocabulary), int)
+    is_alphabetic = np.fromiter(map(bytes.isalpha, words.vocabulary), bool)
+    traits = np.column_stack([lengths, is_alphabetic, lengths == 1, lengths <= 3, lengths > 20]).astype(float)
+    measured = np.array([_measures(page, words.codes[slice(*span)], traits) for page, span in zip(pages, words.spans)])
+    counts, shares = np.hsplit(measured, [2])
+    return np.column_stack([np.ones(len(pages)), shares, _ramps(counts)])
+
+
+def _measures(page: bytes, codes: np.ndarray, traits: np.ndarray) -> np.ndarray:
+    """The numbers of words and of distinct words, then the mean word length and the shares of bytes and words."""
     byte_shares = _IN_CLASS @ np.bincount(np.frombuffer(page, np.uint8), minlength=256) / max(len(page), 1)
-    words, lines = page.split(), page.splitlines()
-    n_words, frequencies = max(len(words), 1), Counter(words)
-    lengths = np.fromiter(map(len, words), int, len(words))
+    n_words, lines = max(len(codes), 1), page.splitlines()
+    distinct, frequencies = _counted(codes)
+    mean_length, *trait_shares = frequencies @ traits.take(distinct, axis=0) / n_words
     word_shares = [
-        len(frequencies) / n_words,
-        max(frequencies.values(), default=0) / n_words,
-        1 - len(set(zip(words, words[1:], words[2:]))) / (n_words - 2) if n_words > 2 else 0,
+        len(distinct) / n_words,
+        frequencies.max(initial=0) / n_words,
+        1 - _distinct_triples(codes, len(traits)) / (n_words - 2) if n_words > 2 else 0,
         1 - len(set(lines)) / len(lines) if lines else 0,
-        sum(map(bytes.isalpha, words)) / n_words,
-        np.count_nonzero(lengths == 1) / n_words,
-        np.count_nonzero(lengths <= 3) / n_words,
-        np.count_nonzero(lengths > 20) / n_words,
+        *trait_shares,
     ]
-    counts = _ramps(np.array([len(words), len(frequencies)]))
-    return np.concatenate([[1, math.log1p(lengths.sum() / n_words)], np.sqrt(byte_shares), word_shares, counts])
+    return np.concatenate([[len(codes), len(distinct), math.log1p(mean_length)], np.sqrt(byte_shares), word_shares])
+
+
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ordered, is_bound = np.sort(values), np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = ordered[1:] != ordered[:-1]
+    (bounds,) = is_bound.nonzero()
+    return ordered[bounds[:-1]], bounds[1:] - bounds[:-1]
+
+
+def _distinct_triples(codes: np.ndarray, n_codes: int) -> int:
+    pairs = codes[:-2].astype(np.int64) * n_codes + codes[1:-1]
+    if n_codes**3 >= 1 << 63:
+        pairs = np.unique_inverse(pairs).inverse_indices
+    triples = np.sort(pairs * n_codes + codes[2:])
+    return 1 + np.count_nonzero(triples[1:] != triples[:-1])

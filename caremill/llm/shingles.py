@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from caremill.llm.words import split_words
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map of unsigned 64-bit numbers in which every bit affects every other."""
@@ -18,14 +22,37 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
 
     Words are separated by ASCII white space, and only A to Z are lower-cased. A text without words has no shingle.
     """
-    words = text.lower().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    if not words:
-        return hashes
-    width = min(width, len(words))
-    count = len(words) - width + 1
-    shingles = hashes[:count]
+    return _set_of(_hashed(text.lower().split()), width)
+
+
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The :func:`shingle_set` of each text of a batch, with every distinct word hashed once. Null is the empty text."""
+    words = split_words(pc.ascii_lower(texts))
+    hashes = _hashed(words.vocabulary)[words.codes]
+    runs = _runs(hashes, width)
+    return [
+        _distinct(runs[start : end - width + 1]) if end - start >= width else _set_of(hashes[start:end], width)
+        for start, end in words.spans
+    ]
+
+
+def _hashed(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _set_of(hashes: np.ndarray, width: int) -> np.ndarray:
+    return _distinct(_runs(hashes, min(width, len(hashes)))) if len(hashes) else hashes
+
+
+def _runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    count = max(len(hashes) - width + 1, 0)
+    runs = hashes[:count].copy()
     for step in range(1, width):
-        shingles = shingles * 0x9E3779B97F4A7C15 + hashes[step : step + count]
-    shingles = np.sort(scramble(shingles))
+        runs *= 0x9E3779B97F4A7C15
+        runs += hashes[step : step + count]
+    return scramble(runs)
+
+
+def _distinct(shingles: np.ndarray) -> np.ndarray:
+    shingles = np.sort(shingles)
     return shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]

@@ -6,16 +6,17 @@ from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from caremill.crosscheck import statement
-from caremill.llm import queries
+from caremill.llm import jaccard_tasks, queries
 from caremill.llm.jaccard_join import JaccardJoin, keep_one_per_group
 from caremill.llm.parity_sketch import Sketcher
-from caremill.llm.shingles import scramble
+from caremill.llm.shingles import scramble, shingle_set, shingle_sets
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, smallest_connected
 from tests.support import bag, frame, rows_of
 
@@ -97,6 +98,37 @@ def test_a_large_family_of_near_copies_costs_rows_in_proportion(spark):
     assert join.members.count() < 15 * 1500
 
 
+def test_unrelated_texts_at_the_top_of_a_band_are_no_candidates(spark):
+    chance, sketcher = random.Random(4), Sketcher.for_threshold(0.8)
+    largest_guest = (sketcher.band_starts[13] - 1) * 5 // 4
+    footer = prose(chance, 200)
+    texts = [" ".join(prose(chance, largest_guest + 4 - len(footer)) + footer) for _ in range(200)]
+    assert JaccardJoin.of(documents(texts), 5, 0.8).sets.count() == 0
+
+
+def test_segments_are_shuffled_in_one_row_per_bucket():
+    chance = random.Random(5)
+    batch = pa.record_batch({"doc_id": range(100), "text": [" ".join(prose(chance, 300)) for _ in range(100)]})
+    (rows,) = jaccard_tasks.segments(Sketcher.for_threshold(0.8), 5, 7, iter([batch]))
+    assert rows["bucket"].to_pylist() == list(range(7))
+
+
+def test_many_buckets_and_batches_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("caremill.llm.jaccard_join.BUCKET_TEXT_BYTES", 20_000)
+    texts = awkward_corpus()
+    sets = [shingles_of(text, 5) for text in texts]
+    components = smallest_connected(range(len(texts)), true_links(sets, "0.8"))
+    found = JaccardJoin.of(documents(texts).repartition(8, "doc_id"), 5, 0.8).components()
+    assert rows_of(found) == bag((n, len(sets[n]), first) for n, first in components.items())
+
+
+@pytest.mark.parametrize("width", [1, 5])
+def test_a_batch_has_the_shingles_of_its_single_texts(width):
+    for texts in (awkward_corpus(), [None], ["two words"]):
+        expected = [shingle_set((text or "").encode(), width).tolist() for text in texts]
+        assert [each.tolist() for each in shingle_sets(pa.array(texts, pa.string()), width)] == expected
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch):
     monkeypatch.setattr("caremill.llm.id_filter.MAX_BROADCAST_IDS", 0)
     text = " ".join(prose(random.Random(3), 100))
