@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremill.functions import times
-from caremill.operators.joins import flag_matching, lookup
+from caremill.operators.joins import flag_matching, lookup, sift
 from caremill.operators.picks import first_per_key, latest_first, nulls_last
 from caremill.sources.codebook import Caption, Codebook
 
@@ -30,7 +30,7 @@ def with_order(lines: DataFrame, authorizations: DataFrame, encounters: DataFram
     orders = authorized_orders(authorizations).withColumnsRenamed({name: f"authorized_{name}" for name in _ORDER_FACTS})
     ordered = lookup(lines.withColumn("year", F.year("file_date")), orders, _ORDER_KEY)
     ordered = ordered.withColumn("provider_id", F.coalesce("authorized_provider_id", "provider_id"))
-    seen = encounters.withColumn("period", times.period_of("ts"))
+    seen, _ = sift(encounters.withColumn("period", times.period_of("ts")), lines, ["period", "member_id"])
     return flag_matching(ordered.drop("year", "authorized_provider_id"), seen, _VISIT_KEY, "attended")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caremill.dates import ALL_DATES, DateRange, Dates, add_months, is_one_of
 from caremill.functions import times
-from caremill.operators.joins import lookup, splittable_join
+from caremill.operators.joins import lookup, sift, splittable_join
 from caremill.operators.picks import first_per_key, last_per_key
 from caremill.plans.lab.followup import ABNORMAL, NO_AUTHORIZATION, NORMAL, export_invoiced_days, reportable_results
 from caremill.plans.lab.invoice import LAB_INVOICE, load_lab_invoice
@@ -31,6 +31,7 @@ CALL_LISTS = Export(
 _ORDER = ["authorization_no", "member_id", "provider_id"]
 _PROVIDER = ["provider_name", "provider_title", "provider_site", "role"]
 _REPORTED = ["authorization_no", "report_date"]
+_LISTED = ["period", "member_id"]
 
 
 def ordering_providers(results: DataFrame, invoice: DataFrame) -> DataFrame:
@@ -46,17 +47,24 @@ def ordering_providers(results: DataFrame, invoice: DataFrame) -> DataFrame:
     return first_per_key(matches, [*_ORDER, "report_date"], "line_id", _PROVIDER)
 
 
-def call_lists(inputs: Inputs, invoice: DataFrame, days: DateRange, pathologies: Sequence[str]) -> DataFrame:
-    """The results validated on ``days``, once for each enrolled member and provider that ``invoice`` ties them to."""
+def call_lists(
+    inputs: Inputs, warehouse: Warehouse, invoice: DataFrame, days: DateRange, pathologies: Sequence[str]
+) -> DataFrame:
+    """The results validated on ``days``, once for each enrolled member and provider that ``invoice`` ties them to.
+
+    The orders are settled first, so that only their members' contact details are shuffled, and not whole rosters.
+    """
     results = reportable_results(inputs.lab_results.where(days.covers("validated_at")), pathologies, "entered_at")
     rosters = snapshots.rosters_in_force(inputs.members, days)
+    in_force = snapshots.roster_in_force(rosters, times.period_of("report_date"))
+    orders, _ = warehouse.save(ordering_providers(results, invoice).withColumn("period", in_force))
+
     members = inputs.members.where(is_one_of("period", rosters)).withColumn("email", F.upper("email"))
-    listings = snapshots.current_listings(members, ["first_name", "last_name", "mobile", "email"])
+    called, _ = sift(members, orders, _LISTED)
+    listings = snapshots.current_listings(called, ["first_name", "last_name", "mobile", "email"])
     active = inputs.staff.where(F.col("state") == ACTIVE_STATE).withColumnRenamed("email", "provider_email")
 
-    orders = ordering_providers(results, invoice)
-    orders = orders.withColumn("period", snapshots.roster_in_force(rosters, times.period_of("report_date")))
-    orders = splittable_join(orders, listings, ["period", "member_id"], "inner")
+    orders = splittable_join(orders, listings, _LISTED, "inner")
     orders = lookup(orders, last_per_key(active, "provider_id", "staff_id", ["provider_email"]), "provider_id")
     return splittable_join(results, orders, _REPORTED, "inner").select(*CALL_LISTS.schema.names)
 
@@ -70,4 +78,4 @@ def export_call_lists(
     recent = DateRange(days.first).map(lambda day: add_months(day, -1))
     stored = warehouse.primary.read(LAB_INVOICE).where(recent.covers("entered_at"))
     invoice = stored.withColumn("file_date", F.date_sub("run_date", LAB_INVOICE.cadence.lag))
-    return export_invoiced_days(warehouse, CALL_LISTS, call_lists(inputs, invoice, days, pathologies), days)
+    return export_invoiced_days(warehouse, CALL_LISTS, call_lists(inputs, warehouse, invoice, days, pathologies), days)

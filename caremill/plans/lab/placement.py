@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caremill.dates import is_one_of
 from caremill.functions.numbers import decimal_number
-from caremill.operators.joins import broadcast_if_small, lookup, override
+from caremill.operators.joins import broadcast_if_small, lookup, override, sift
 from caremill.operators.stacking import stack
 from caremill.plans.finance.budget import BUDGET_YEAR
 from caremill.plans.population import snapshots
@@ -34,13 +34,15 @@ def with_member(lines: DataFrame, members: DataFrame, feed_records: DataFrame, r
 
     Listings and risk are combined per member first, so that the lines are shuffled only once for both.
     """
-    listings = snapshots.current_listings(members.where(is_one_of("period", rosters)), ["site_code"])
+    dated = lines.withColumn("roster_period", snapshots.roster_in_force(rosters, F.col("period")))
+    billed = dated.select(F.col("roster_period").alias("period"), "member_id")
+    needed, _ = sift(members.where(is_one_of("period", rosters)), billed, ["period", "member_id"])
+    listings = snapshots.current_listings(needed, ["site_code"])
     facts = stack([listings, RISK.read(feed_records)])
     known = facts.groupBy("member_id").agg(
         F.collect_list(F.when(F.col("period").isNotNull(), F.struct("period", "site_code"))).alias("sites"),
         F.max_by("percentile", "record_id").alias("risk_percentile"),
     )
-    dated = lines.withColumn("roster_period", snapshots.roster_in_force(rosters, F.col("period")))
     found = lookup(dated, known, "member_id", {"risk_percentile": 0.0})
     return found.withColumn("site_code", F.map_from_entries("sites")[F.col("roster_period")]).drop("sites")
 
