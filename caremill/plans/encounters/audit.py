@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caremill.dates import ALL_DATES, DateRange, Dates, add_months
 from caremill.functions import times
 from caremill.functions.base import or_default
-from caremill.operators.incremental import earliest_wins, new_keys
+from caremill.operators.incremental import earliest_wins, new_keys, within_key_range
 from caremill.operators.joins import broadcast_if_small
 from caremill.plans.encounters import visits
 from caremill.plans.population import denominators
@@ -61,13 +61,16 @@ def new_services(inputs: Inputs, warehouse: Warehouse, runs: Runs, table: Table,
     """The runs' arrivals that ``table`` lacks, once per service. Those of other months are put in ``side_table``."""
     side_runs = warehouse.due(side_table, runs.run_dates).without(runs.left_out)
     warehouse.append(side_table, side_runs.take(inputs.encounters, "loaded_at").where(~visits.in_open_period()))
-    batch = runs.take(inputs.encounters, "loaded_at").where(visits.in_open_period())
-    if not runs.is_single:
-        batch = earliest_wins(batch, visits.SERVICE_KEY)
+    arrivals = runs.take(inputs.encounters, "loaded_at").where(visits.in_open_period())
+    batch = arrivals if runs.is_single else earliest_wins(arrivals, visits.SERVICE_KEY)
     if not warehouse.has_rows(table):
         return batch
     # The key holds the service date, so only the stored partitions of the open months can match.
-    return new_keys(batch, warehouse.read(table).where(open_months(runs).covers("period")), visits.SERVICE_KEY)
+    stored = warehouse.read(table).where(open_months(runs).covers("period"))
+    if not runs.is_single:
+        # A range such as "all runs so far" also spans the months that are done.
+        stored = within_key_range(stored, arrivals.select(visits.open_period().alias("period")), "period")
+    return new_keys(batch, stored, visits.SERVICE_KEY)
 
 
 def load_encounter_audit(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES) -> int:
