@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremill.llm.ordering import with_total_before
-from caremill.llm.runtime import given, local_table, save, save_measured
+from caremill.llm.runtime import given, local_table, per_batch, save, save_measured
+from caremill.llm.words import count_words
 from caremill.operators.joins import splittable_join
 
 Source = str | None
@@ -32,7 +33,7 @@ _STEPS_PER_DOUBLING = 8
 
 
 def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return per_batch(count_words, "long", text.cast("string"))
 
 
 def cycled_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:

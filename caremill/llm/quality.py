@@ -10,8 +10,8 @@ at the current weights, which Spark sums into one small matrix per view.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremill.llm.arrays import to_lists
+from caremill.llm.id_filter import without_ids
 from caremill.llm.labels import label_sample
 from caremill.llm.logistic import calibrate, fit_logistic, sigmoid
 from caremill.llm.quality_features import Views
-from caremill.llm.runtime import per_batch, per_partition, save
+from caremill.llm.runtime import per_batch, per_partition, save, save_measured
 
 VIEW_NAMES = ("content", "metadata")
 
@@ -51,12 +52,19 @@ class ViewModel:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """``pseudo_labels`` tells how many labels the content and the metadata model received in each exchange."""
+    """``pseudo_labels`` tells how many labels the content and the metadata model received in each exchange.
+
+    ``studied`` holds the features of the documents that the model was fitted on. It is left behind in pickling.
+    """
 
     views: Views
     models: tuple[ViewModel, ...]
     blend: np.ndarray
     pseudo_labels: tuple[tuple[int, ...], ...]
+    studied: DataFrame | None = field(default=None, compare=False, repr=False)
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"studied": None}
 
     @classmethod
     def fit(
@@ -76,7 +84,7 @@ class QualityModel:
         ``pseudo_weight`` times the true labels, however large the corpus. Without any label, all scores are one half.
         """
         described = per_batch(partial(_describe, views), "content array<float>, metadata array<float>", *views.inputs())
-        features = docs.select("doc_id", described.alias("views")).select("doc_id", "views.*")
+        features = docs.select("doc_id", _digest(views), described.alias("views")).select("doc_id", "digest", "views.*")
         features = save(features.join(label_sample(labels, "quality", max_labels), "doc_id", "left"))
         known = features.where("label IS NOT NULL").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
         if not known.num_rows:
@@ -90,7 +98,7 @@ class QualityModel:
             history.append(tuple(lesson.count for lesson in lessons))
         models, unseen_log_odds = zip(*fits)
         blend = calibrate(np.column_stack(unseen_log_odds), targets, default=np.array([0, 0.5, 0.5]))
-        return cls(views, models, blend, tuple(history))
+        return cls(views, models, blend, tuple(history), features)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, the probability of good quality: ``score``, ``content_score`` and ``metadata_score``."""
@@ -98,20 +106,50 @@ class QualityModel:
         return docs.withColumns({name: scores[name] for name in _SCORES})
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows that score at least ``threshold``, unchanged."""
+        """The rows that score at least ``threshold``, unchanged.
+
+        The corpus that the model was fitted on is judged by its saved features, if ids can single out its bad rows.
+        """
+        if self._has_studied(docs):
+            scored = self.studied.select("doc_id", per_batch(self._score_saved, "double", *VIEW_NAMES).alias("score"))
+            ids = scored.groupBy("doc_id").agg(F.min("score").alias("worst"), F.max("score").alias("best"))
+            unclear = F.col("doc_id").isNull() | (F.col("best") >= threshold)
+            counts = F.array(F.count("*"), F.count_if(unclear))
+            bad, (n_bad, n_unclear) = save_measured(ids.where(F.col("worst") < threshold), counts)
+            if not n_unclear:
+                return without_ids(docs, bad, n_bad)
         return docs.where(self._scores()["score"] >= threshold)
 
+    def _has_studied(self, docs: DataFrame) -> bool:
+        """Compared by content, since the same path may hold other documents by now."""
+        if self.studied is None or self.studied.sparkSession is not docs.sparkSession:
+            return False
+        if docs.isStreaming or ("doc_id", "bigint") not in docs.dtypes:
+            return False
+        checksum = F.count("*"), F.sum(F.col("digest").cast("decimal(38,0)"))
+        return docs.select(_digest(self.views)).agg(*checksum).first() == self.studied.agg(*checksum).first()
+
     def _scores(self) -> Column:
         return per_batch(self._score_batch, ", ".join(f"{name} double" for name in _SCORES), *self.views.inputs())
 
     def _score_batch(self, texts: pa.Array, entries: pa.Array) -> pa.Array:
-        log_odds = np.zeros((len(VIEW_NAMES), len(texts)))
-        for view, (model, features) in enumerate(zip(self.models, self.views.features(texts, entries))):
+        return self._score_features(self.views.features(texts, entries))
+
+    def _score_saved(self, *views: pa.Array) -> pa.Array:
+        return self._score_features([_matrix(each) for each in views]).field("score")
+
+    def _score_features(self, matrices: Sequence[np.ndarray]) -> pa.StructArray:
+        log_odds = np.zeros((len(VIEW_NAMES), len(matrices[0])))
+        for view, (model, features) in enumerate(zip(self.models, matrices)):
             log_odds[view] = model.log_odds(features)
         combined = self.blend[0] + self.blend[1:] @ log_odds
         return pa.StructArray.from_arrays([pa.array(sigmoid(each)) for each in (combined, *log_odds)], _SCORES)
 
 
+def _digest(views: Views) -> Column:
+    return F.xxhash64("doc_id", *views.inputs()).alias("digest")
+
+
 def _describe(views: Views, texts: pa.Array, entries: pa.Array) -> pa.Array:
     columns = [to_lists(matrix, np.float32) for matrix in views.features(texts, entries)]
     return pa.StructArray.from_arrays(columns, VIEW_NAMES)

@@ -10,7 +10,7 @@ import math
 import re
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import repeat
+from itertools import compress, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremill.llm.arrays import offsets_of, unnest
 from caremill.llm.logistic import sigmoid
 from caremill.llm.runtime import local_table, per_batch, save_measured
+from caremill.llm.words import Words, split_words
 
 WORD = re.compile(r"\w+")
 STEM_LETTERS = 4
@@ -38,6 +40,8 @@ MIN_LOG_ODDS = 1.0
 # Stems are counted beside words, under their letters and this mark, which no word has.
 _STEM_MARK = "-"
 
+_WORD_OR_SPACE = re.compile(f"{WORD.pattern}| ")
+
 _stem = itemgetter(slice(STEM_LETTERS))
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 
@@ -46,6 +50,17 @@ def words_of(text: str | None) -> list[str]:
     return [word.lower() for word in WORD.findall(text or "")]
 
 
+def words_of_each(texts: pa.Array) -> Words:
+    """The :func:`words_of` a batch. No word spans white space, so each distinct chunk between it is searched once."""
+    chunks = split_words(texts)
+    pieces = _WORD_OR_SPACE.findall(b" ".join([b"", *chunks.vocabulary, b""]).decode())
+    is_word = np.fromiter(map(" ".__ne__, pieces), bool, len(pieces))
+    vocabulary = list(map(str.lower, compress(pieces, is_word.tolist())))
+    per_chunk = pa.LargeListArray.from_arrays(offsets_of(is_word)[:-1][~is_word], np.arange(len(vocabulary)))
+    codes, offsets = unnest(per_chunk.take(chunks.codes))
+    return Words(vocabulary, codes.to_numpy(), [(offsets[start], offsets[end]) for start, end in chunks.spans])
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The log-odds of the telling words and ``stems``, and the slightly negative log-odds of any other word.
@@ -62,6 +77,10 @@ class Lexicon:
         by_stem = map(self.stems.get, map(_stem, words), repeat(self.background))
         return np.fromiter(map(self._known.get, words, by_stem), float, len(words))
 
+    def scores_of_each(self, words: Words) -> list[np.ndarray]:
+        scores = self.scores(words.vocabulary)[words.codes]
+        return [scores[start:end] for start, end in words.spans]
+
     @cached_property
     def _known(self) -> dict[str, float]:
         return dict.fromkeys(self.harmless, self.background) | self.log_odds

@@ -15,7 +15,7 @@ from caremill.llm.arrays import offsets_of, unnest
 class Words(NamedTuple):
     """``codes`` has every word as its position in ``vocabulary``, and each text is one of the ``spans`` of it."""
 
-    vocabulary: list[bytes]
+    vocabulary: list[bytes] | list[str]
     codes: np.ndarray
     spans: list[tuple[int, int]]
 
@@ -28,3 +28,9 @@ def split_words(texts: pa.Array) -> Words:
     spans = list(pairwise(offsets_of(is_word)[offsets].tolist()))
     vocabulary = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
     return Words(vocabulary, coded.indices.to_numpy()[is_word], spans)
+
+
+def count_words(texts: pa.Array) -> pa.Array:
+    """How many words :func:`split_words` finds in each text."""
+    pieces, offsets = unnest(pc.ascii_split_whitespace(texts))
+    return pa.array(np.diff(offsets_of(pc.binary_length(pieces).to_numpy() > 0)[offsets]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from caremill.llm import queries
 from caremill.llm.quality import QualityModel
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, plan_of, prose
-from tests.support import frame, values_of
+from tests.support import frame, rows_of, values_of
 
 LABELS = "doc_id long, quality int"
 
@@ -55,6 +55,23 @@ def test_odd_rows_get_a_probability_and_columns_are_kept(model):
     assert "Exchange" not in plan_of(kept)
 
 
+def test_the_fitted_corpus_is_not_described_again_but_a_changed_one_is(corpus, model):
+    changed = corpus[0].withColumn("text", F.upper("text"))
+    for docs, described_again in ((corpus[0], False), (changed, True)):
+        kept = model.keep_good(docs)
+        assert ("ArrowEvalPython" in plan_of(kept)) == described_again
+        assert rows_of(kept) == rows_of(model.score(docs).where("score >= 0.5").select(*docs.columns))
+    assert model.keep_good(corpus[0], threshold=0).count() == 1800
+
+
+@pytest.mark.parametrize("doc_id", [None, 1200])
+def test_junk_without_an_id_of_its_own_is_dropped_alone(corpus, doc_id):
+    docs = corpus[0].union(corpus[0].where("doc_id = 1").withColumn("doc_id", F.lit(doc_id).cast("long")))
+    fitted = QualityModel.fit(docs, corpus[1], exchanges=0)
+    kept = fitted.keep_good(docs).where(F.col("doc_id").eqNullSafe(doc_id))
+    assert values_of(kept, "source") == (["site0"] if doc_id else [])
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (0, 1), (3, 1), (4, None), (None, 0)]])
 def test_without_an_example_of_junk_everything_is_kept(spark, labels):
     docs = documents(ODD_TEXTS)
