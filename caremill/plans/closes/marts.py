@@ -28,7 +28,8 @@ def _mart(table: Table, **changes: object) -> Table:
     return replace(table, name=_PREFIX + table.name, **changes)
 
 
-DIAGNOSES = _mart(facts.DIAGNOSIS_FACTS)
+# The audit is stored by month, so its rows need no regrouping by month.
+DIAGNOSES = _mart(facts.DIAGNOSIS_FACTS, clustered=False)
 PRENATAL_SUMMARY = _mart(prenatal.PRENATAL_SUMMARY)
 PRENATAL_RATIO = _mart(prenatal.PRENATAL_RATIO)
 UTILIZATION = _mart(publish.UTILIZATION, partition_by=None)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caremill.dates import ALL_DATES, DateRange, Dates, add_months
 from caremill.functions import times
 from caremill.functions.base import or_default
-from caremill.operators.incremental import earliest_wins, new_keys, within_key_range
+from caremill.operators.incremental import new_keys, within_key_range, without_rare_repeats
 from caremill.operators.joins import broadcast_if_small
 from caremill.plans.encounters import visits
 from caremill.plans.population import denominators
@@ -62,7 +62,7 @@ def new_services(inputs: Inputs, warehouse: Warehouse, runs: Runs, table: Table,
     side_runs = warehouse.due(side_table, runs.run_dates).without(runs.left_out)
     warehouse.append(side_table, side_runs.take(inputs.encounters, "loaded_at").where(~visits.in_open_period()))
     arrivals = runs.take(inputs.encounters, "loaded_at").where(visits.in_open_period())
-    batch = arrivals if runs.is_single else earliest_wins(arrivals, visits.SERVICE_KEY)
+    batch = arrivals if runs.is_single else without_rare_repeats(arrivals, visits.SERVICE_KEY, warehouse.save)
     if not warehouse.has_rows(table):
         return batch
     # The key holds the service date, so only the stored partitions of the open months can match.

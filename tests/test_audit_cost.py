@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import product
 from unittest import mock
 
 from caremill import DateRange, Warehouse
+from caremill.operators import incremental
 from caremill.plans.encounters import audit
 from caremill.storage import Table
-from tests.support import at, day, inputs_of, values_of
+from tests.support import at, day, frame, inputs_of, rows_of, values_of
 
 OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -36,3 +38,17 @@ def test_clustered_loads_are_not_sorted_unless_the_session_asks_for_it(spark, tm
     session.conf.set(OPEN_WRITERS, "0")
     Warehouse(session, str(tmp_path)).append(table, rows)
     assert session.conf.get(OPEN_WRITERS) == "0"
+
+
+def test_only_services_that_were_sent_again_are_joined(warehouse):
+    inputs = inputs_of(encounters=[*(service(str(n), 6) for n in range(200)), service("7", 6, 20)])
+    with mock.patch.object(incremental, "splittable_join", wraps=incremental.splittable_join) as join:
+        assert audit.load_encounter_audit(inputs, warehouse) == 200
+    assert values_of(join.call_args.args[0], "order_no") == ["7", "7"]
+
+
+def test_keys_that_only_share_a_hash_are_no_repeats(warehouse):
+    keys = [*product(["x", None], repeat=2), ("y", "y"), (None, None), ("y", "y")]
+    batch = frame("a string, b string, turn int", [(*key, turn) for turn, key in enumerate(keys)] * 2)
+    kept = incremental.without_rare_repeats(batch, ["a", "b"], warehouse.save, "turn")
+    assert rows_of(kept) == rows_of(batch.where("turn < 5"))
