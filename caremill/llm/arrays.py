@@ -40,5 +40,16 @@ def to_lists(arrays: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of([len(array) for array in arrays]).astype(np.int32), values)
 
 
+def to_packed(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The numbers between consecutive offsets as bytes, which Spark copies at once and not number by number."""
+    bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values.tobytes())])
+
+
+def unpacked(pieces: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """All the numbers in pieces that :func:`to_packed` made."""
+    return np.frombuffer(b"".join(pieces.to_pylist()), dtype)
+
+
 def field(structs: pa.StructArray, name: str) -> np.ndarray:
     return structs.field(name).to_numpy(zero_copy_only=False)

@@ -171,7 +171,8 @@ def _group_members(nodes: DataFrame, shared: DataFrame, sketcher: Sketcher) -> D
     sketches = nodes.select("node", "size", F.inline("sketches"))
     leaders = shared.select("signature", "n", F.col("doc_id").alias("leader"))
     segments = sketches.select("node", "band", F.explode("signatures").alias("signature"))
-    alike = splittable_join(segments, leaders, "signature", "inner").groupBy("node", "band", "n", "leader").count()
+    # Neither side is an aggregate, so a plain join can split a hot segment too, and it sorts by a single number.
+    alike = segments.join(leaders, "signature").groupBy("node", "band", "n", "leader").count()
     runs = F.sort_array(F.collect_list(F.struct("n", "leader", "count")))
     rarest_first = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["leader"], run["count"].cast("int"))))
     sharing = F.sum(F.log("n") * F.col("count")).alias("sharing")

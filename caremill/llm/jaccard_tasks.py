@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from caremill.llm.arrays import each_list, field, offsets_of, to_arrays, to_lists, unnest
+from caremill.llm.arrays import each_list, field, offsets_of, to_arrays, to_lists, to_packed, unnest, unpacked
 from caremill.llm.parity_sketch import Sketcher, slot_of
 from caremill.llm.shingles import shingle_sets
 
@@ -17,10 +17,8 @@ Batches = Iterator[pa.RecordBatch]
 # The most 64-bit words that are compared at once.
 _WORDS_AT_ONCE = 1 << 20
 
-SEGMENTS = (
-    "bucket int, signature array<long>, n array<int>, doc_id array<long>, band array<byte>, size array<int>,"
-    " claimed array<int>"
-)
+_PACKED = {"signature": "<i8", "n": "<i4", "doc_id": "<i8", "band": "i1", "size": "<i4", "claimed": "<i4"}
+SEGMENTS = "bucket int, " + ", ".join(f"{name} binary" for name in _PACKED)
 
 
 def segments(sketcher: Sketcher, width: int, n_buckets: int, batches: Batches) -> Batches:
@@ -50,16 +48,16 @@ def _bucketed(signatures: list[np.ndarray], owners: np.ndarray, n_buckets: int)
     carries = carriers[holder] == np.arange(len(distinct))
     columns = {
         "signature": distinct.view(np.int64),
-        "n": counts.astype(np.int32),
+        "n": counts,
         "doc_id": np.minimum.reduceat(doc_ids[holders], starts),
-        "band": bands[holder].astype(np.int8),
-        "size": (sizes[holder] * carries).astype(np.int32),
-        "claimed": (np.bincount(holder[single], minlength=len(owners))[holder] * carries).astype(np.int32),
+        "band": bands[holder],
+        "size": sizes[holder] * carries,
+        "claimed": np.bincount(holder[single], minlength=len(owners))[holder] * carries,
     }
     buckets, lengths = np.unique(slot_of(distinct, n_buckets), return_counts=True)
-    offsets = offsets_of(lengths).astype(np.int32)
-    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets.astype(np.int32)} | lists)
+    offsets = offsets_of(lengths)
+    packed = {name: to_packed(columns[name].astype(dtype, copy=False), offsets) for name, dtype in _PACKED.items()}
+    return pa.record_batch({"bucket": buckets.astype(np.int32)} | packed)
 
 
 TALLY = "signature long, doc_id long, band int, size long, n long"
@@ -71,7 +69,7 @@ def tally(bucket: pa.Table) -> pa.Table:
     Only claims and the segments that refute them give a row, so an original document costs one however many buckets
     its segments are dealt over.
     """
-    found = {name: bucket[name].combine_chunks().flatten().to_numpy() for name in bucket.column_names[1:]}
+    found = {name: unpacked(bucket[name], dtype) for name, dtype in _PACKED.items()}
     distinct, order, starts = _runs(found["signature"])
     totals = np.add.reduceat(found["n"][order], starts, dtype=np.int64)
     shared = totals > 1

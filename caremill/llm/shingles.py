@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from caremill.llm.words import split_words
+from caremill.llm.arrays import offsets_of, utf8_texts
+
+# Words of up to so many bytes are hashed together, eight bytes at a time. The few longer ones are hashed singly.
+_SHORT_WORD = 32
+_BLANKS = b" " * 8
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -17,27 +25,49 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
+def shingle_set(text: bytes, width: int, word_hash: Callable[[bytes], int] | None = None) -> np.ndarray:
     """The distinct hashes, ascending, of all runs of ``width`` words; of the whole sequence if it is shorter.
 
     Words are separated by ASCII white space, and only A to Z are lower-cased. A text without words has no shingle.
+    Sets that are made with a ``word_hash`` of the caller's own are comparable only with each other.
     """
-    return _set_of(_hashed(text.lower().split()), width)
+    words = text.lower().split()
+    hashes = np.fromiter(map(word_hash, words), np.uint64) if word_hash else _hashed_words(b" ".join(words))[0]
+    return _set_of(hashes, width)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The :func:`shingle_set` of each text of a batch, with every distinct word hashed once. Null is the empty text."""
-    words = split_words(pc.ascii_lower(texts))
-    hashes = _hashed(words.vocabulary)[words.codes]
+    """The :func:`shingle_set` of each text of a batch, with all words hashed at once. Null is the empty text."""
+    lowered = utf8_texts(pc.ascii_lower(texts))
+    hashes, word_starts = _hashed_words(b" ".join(lowered))
+    bounds = np.searchsorted(word_starts, offsets_of([len(text) + 1 for text in lowered]))
     runs = _runs(hashes, width)
     return [
         _distinct(runs[start : end - width + 1]) if end - start >= width else _set_of(hashes[start:end], width)
-        for start, end in words.spans
+        for start, end in pairwise(bounds.tolist())
     ]
 
 
-def _hashed(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+def _hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each whole word, and the byte at which it starts."""
+    padded = b"".join([b" ", text, _BLANKS])
+    codes = np.frombuffer(padded, np.uint8)
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    starts, ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T.copy()
+    eight_bytes_at = np.ndarray(len(text), "<u8", padded, offset=1, strides=1)
+
+    def block(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        # No word holds a blank, so after the XOR only the bytes past its end are zero.
+        return (eight_bytes_at[start] ^ int.from_bytes(_BLANKS)) & _FIRST_BYTES[np.minimum(end - start, 8)]
+
+    hashes, longer = scramble(block(starts, ends)), np.flatnonzero(ends - starts > 8)
+    for done in range(8, _SHORT_WORD, 8):
+        start, end = starts[longer] + done, ends[longer]
+        hashes[longer] = scramble(hashes[longer] ^ block(start, end))
+        longer = longer[end - start > 8]
+    long_words = (text[start:end] for start, end in zip(starts[longer].tolist(), ends[longer].tolist()))
+    hashes[longer] = np.fromiter(map(xxh3_64_intdigest, long_words), np.uint64, len(longer))
+    return hashes, starts
 
 
 def _set_of(hashes: np.ndarray, width: int) -> np.ndarray:

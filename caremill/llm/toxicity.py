@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from caremill.llm.arrays import to_arrays, to_lists, utf8_texts
 from caremill.llm.labels import label_sample
@@ -146,7 +147,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 def _min_hashes(texts: pa.Array) -> pa.Array:
     salts = np.arange(_MIN_HASHES, dtype=np.uint64)[:, None]
     highest = np.iinfo(np.uint64).max
-    marks = [scramble(shingle_set(text, 5) + salts).min(axis=1, initial=highest) for text in utf8_texts(texts)]
+    sets = (shingle_set(text, 5, xxh3_64_intdigest) for text in utf8_texts(texts))
+    marks = [scramble(shingles + salts).min(axis=1, initial=highest) for shingles in sets]
     return to_lists(marks, np.int64)
 
 

@@ -113,6 +113,26 @@ def test_segments_are_shuffled_in_one_row_per_bucket():
     assert rows["bucket"].to_pylist() == list(range(7))
 
 
+def test_segments_travel_as_bytes_and_are_counted_across_batches():
+    sketcher, text = Sketcher.for_threshold(0.8), " ".join(prose(random.Random(6), 300))
+    batches = [pa.record_batch({"doc_id": [doc_id], "text": [text]}) for doc_id in (2**40, -(2**40))]
+    rows = pa.Table.from_batches(jaccard_tasks.segments(sketcher, 5, 1, iter(batches)))
+    assert set(rows.schema.types[1:]) == {pa.binary()}
+    shingles = shingle_set(text.encode(), 5)
+    signatures = np.concatenate([sketcher.signatures(shingles, band) for band in sketcher.bands(len(shingles))])
+    shared = jaccard_tasks.tally(rows).drop_null().select(["signature", "doc_id", "n"]).to_pydict()
+    assert sorted(zip(*shared.values())) == [(each, -(2**40), 2) for each in sorted(signatures.view(np.int64))]
+
+
+def test_every_byte_of_a_word_counts_and_its_neighbours_do_not():
+    words = {"x" * at + mark + "x" * rest for at in range(42) for rest in range(42 - at) for mark in "xy\0\x1f!é"}
+    words = sorted(words)
+    alone = np.concatenate(shingle_sets(pa.array(words), 1))
+    assert len(set(alone.tolist())) == len(words)
+    for together in shingle_sets(pa.array([space.join(words) for space in " \t\n\v\f\r"]), 1):
+        assert together.tolist() == sorted(alone.tolist())
+
+
 def test_many_buckets_and_batches_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr("caremill.llm.jaccard_join.BUCKET_TEXT_BYTES", 20_000)
     texts = awkward_corpus()
