@@ -11,12 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.dates import DateRange, reporting_period
+from caremill.dates import DateRange, is_one_of, reporting_period
 from caremill.operators.stacking import stack_tagged
 from caremill.plans.chronic import publish, utilization
 from caremill.plans.chronic.programme import Windows
 from caremill.plans.encounters import audit, facts
 from caremill.plans.maternal import prenatal
+from caremill.runs import Runs
 from caremill.sources.inputs import Inputs
 from caremill.storage import Table, Warehouse
 from caremill.storage.table import Store
@@ -39,19 +40,35 @@ def build_marts(inputs: Inputs, warehouse: Warehouse, run_date: date) -> int:
     """Bring the audit up to ``run_date``, then fill the four tables from it. A job that fails stops those after it.
 
     Utilization is a rolling year and is replaced, so a month that was first stored unfinished ends up complete.
+    Each job is given only the stored months that it needs: Spark cannot skip files by a time without a zone.
     """
     period, so_far = reporting_period(run_date), DateRange(last=run_date)
     written = audit.load_encounter_audit(inputs, warehouse, so_far)
     stored = warehouse.read(audit.ENCOUNTER_AUDIT)
-    audited = inputs.with_tables(encounters=stored)
-    written += facts.load_diagnosis_facts(audited, warehouse, so_far, DIAGNOSES)
-    written += prenatal.load_summary(audited, warehouse, DateRange(last=period), PRENATAL_SUMMARY)
-    written += prenatal.load_ratio(audited, warehouse, run_date, PRENATAL_RATIO)
+
+    arrived = _months_with_arrivals(stored, warehouse.due(DIAGNOSES, so_far))
+    written += facts.load_diagnosis_facts(inputs.with_tables(encounters=arrived), warehouse, so_far, DIAGNOSES)
+
+    periods = DateRange(last=period)
+    unreported = warehouse.due(PRENATAL_SUMMARY, periods).take(stored, "period")
+    written += prenatal.load_summary(inputs.with_tables(encounters=unreported), warehouse, periods, PRENATAL_SUMMARY)
+
+    pregnancy = stored.where(prenatal.ratio_months(period).covers("period"))
+    written += prenatal.load_ratio(inputs.with_tables(encounters=pregnancy), warehouse, run_date, PRENATAL_RATIO)
+
     year = stored.where(Windows(period).visits.covers("period"))
     workload = utilization.visits_by_provider(year, inputs.codebook, period)
     return written + warehouse.replace(UTILIZATION, workload, period)
 
 
+def _months_with_arrivals(stored: DataFrame, runs: Runs) -> DataFrame:
+    """The audit's months in which the runs find any row. Of the others only the arrival times are read."""
+    if not runs.left_out:
+        return stored
+    months = runs.take(stored, "loaded_at").select("period").distinct().collect()
+    return stored.where(is_one_of("period", [period for (period,) in months]))
+
+
 def control_totals(store: Store) -> DataFrame:
     """Per ``target``, period and site: the rows that a store holds, the visits in them, and the prenatal ratio."""
     measures = {

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from caremill.dates import ALL_DATES, DateRange, Dates, add_months
 from caremill.functions import times
 from caremill.functions.base import or_default
-from caremill.operators.incremental import new_keys, within_key_range, without_rare_repeats
+from caremill.operators.incremental import (
+    earliest_wins,
+    new_keys,
+    possible_repeats,
+    within_key_range,
+    without_rare_repeats,
+)
 from caremill.operators.joins import broadcast_if_small
 from caremill.plans.encounters import visits
 from caremill.plans.population import denominators
@@ -62,15 +68,16 @@ def new_services(inputs: Inputs, warehouse: Warehouse, runs: Runs, table: Table,
     side_runs = warehouse.due(side_table, runs.run_dates).without(runs.left_out)
     warehouse.append(side_table, side_runs.take(inputs.encounters, "loaded_at").where(~visits.in_open_period()))
     arrivals = runs.take(inputs.encounters, "loaded_at").where(visits.in_open_period())
-    batch = arrivals if runs.is_single else without_rare_repeats(arrivals, visits.SERVICE_KEY, warehouse.save)
     if not warehouse.has_rows(table):
-        return batch
+        return arrivals if runs.is_single else without_rare_repeats(arrivals, visits.SERVICE_KEY, warehouse.save)
     # The key holds the service date, so only the stored partitions of the open months can match.
     stored = warehouse.read(table).where(open_months(runs).covers("period"))
-    if not runs.is_single:
-        # A range such as "all runs so far" also spans the months that are done.
-        stored = within_key_range(stored, arrivals.select(visits.open_period().alias("period")), "period")
-    return new_keys(batch, stored, visits.SERVICE_KEY)
+    if runs.is_single:
+        return new_keys(arrivals, stored, visits.SERVICE_KEY)
+    # A range such as "all runs so far" also spans the months that are done.
+    stored = within_key_range(stored, arrivals.select(visits.open_period().alias("period")), "period")
+    suspects, others = possible_repeats(arrivals, visits.SERVICE_KEY, warehouse.save, stored=stored)
+    return others.unionByName(new_keys(earliest_wins(suspects, visits.SERVICE_KEY), stored, visits.SERVICE_KEY))
 
 
 def load_encounter_audit(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES) -> int:

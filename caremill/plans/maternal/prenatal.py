@@ -55,10 +55,14 @@ def summary(encounters: DataFrame, codebook: Codebook) -> DataFrame:
     return with_all_sites(codebook.at_sites(per_site), keys)
 
 
+def ratio_months(period: date) -> DateRange:
+    """The months of a pregnancy that ends in the period."""
+    return DateRange.of(period).whole_months(months_before=PREGNANCY_MONTHS - 1)
+
+
 def visits_per_intake(encounters: DataFrame, codebook: Codebook, period: date) -> DataFrame:
     """All prenatal visits divided by intake visits over the length of a pregnancy. The total divides the sums."""
-    months = DateRange.of(period).whole_months(months_before=PREGNANCY_MONTHS - 1)
-    per_site = _prenatal_visits(encounters.where(months.covers("ts"))).groupBy("site_code").agg(
+    per_site = _prenatal_visits(encounters.where(ratio_months(period).covers("ts"))).groupBy("site_code").agg(
         F.count("*").alias("visits"), F.count_if(F.col("programme").isin(*INTAKE)).alias("intakes")
     )
     report = codebook.site_report(per_site, []).where((F.col("visits") > 0) | (F.col("site_code") == ALL_SITES))

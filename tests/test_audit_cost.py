@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from itertools import product
+from pathlib import Path
 from unittest import mock
 
-from caremill import DateRange, Warehouse
+import pytest
+
+from caremill import DateRange, Inputs, Warehouse
+from caremill.crosscheck import statement
 from caremill.operators import incremental
-from caremill.plans.encounters import audit
-from caremill.storage import Table
-from tests.support import at, day, frame, inputs_of, rows_of, values_of
+from caremill.plans.closes import marts
+from caremill.plans.encounters import audit, facts
+from caremill.plans.maternal import prenatal
+from caremill.storage import Table, parquet
+from tests.support import at, bag, data_files, day, duck, frame, inputs_of, rows_of, values_of
 
 OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
+MIRRORED = Table("facts", "id int, day date, value string", mirrored=True, partition_by="day")
+RECORDS = [(1, day("2024-06-17"), "a"), (1, day("2024-06-17"), "a"), (2, day("2024-06-18"), None), (3, None, "")]
+
 
 def service(order_no: str, month: int, arrival_day: int = 3) -> dict:
     return {"order_no": order_no, "ts": at(f"2024-0{month}-02"), "loaded_at": at(f"2024-0{month}-{arrival_day:02}")}
@@ -52,3 +61,105 @@ def test_keys_that_only_share_a_hash_are_no_repeats(warehouse):
     batch = frame("a string, b string, turn int", [(*key, turn) for turn, key in enumerate(keys)] * 2)
     kept = incremental.without_rare_repeats(batch, ["a", "b"], warehouse.save, "turn")
     assert rows_of(kept) == rows_of(batch.where("turn < 5"))
+
+
+def test_only_services_that_may_be_known_are_joined_with_the_stored_ones(warehouse):
+    fresh = [service(str(n), 6, 20) for n in range(200)]
+    inputs = inputs_of(encounters=[service("7", 6), service("other", 6), *fresh, service("8", 6, 21)])
+    audit.load_encounter_audit(inputs, warehouse, DateRange(last=day("2024-06-05")))
+    with mock.patch.object(audit, "new_keys", wraps=audit.new_keys) as key_check:
+        assert audit.load_encounter_audit(inputs, warehouse) == 199
+    assert values_of(key_check.call_args.args[0], "order_no") == ["7", "8"]
+
+
+def test_a_service_that_only_shares_a_hash_with_a_stored_one_is_loaded(warehouse):
+    swapped = service(None, 6, 20) | {"service_code": "x"}
+    sent_twice = [service(order_no, 6, arrival_day) for arrival_day, order_no in product([3, 20], ["x", None])]
+    inputs = inputs_of(encounters=[*sent_twice, swapped])
+    audit.load_encounter_audit(inputs, warehouse, DateRange(last=day("2024-06-05")))
+    audit.load_encounter_audit(inputs, warehouse)
+    assert values_of(warehouse.read(audit.ENCOUNTER_AUDIT), "encounter_id") == [1, 2, 5]
+
+
+def test_stored_keys_of_another_type_are_refused(warehouse):
+    batch, stored = frame("k int, turn int", [(1, 1)]), frame("k bigint", [(1,)])
+    with pytest.raises(TypeError, match="different types"):
+        incremental.possible_repeats(batch, ["k"], warehouse.save, "turn", stored)
+
+
+def test_a_later_build_hands_each_mart_only_the_months_it_needs(warehouse):
+    visit = {"site_code": "1", "member_id": "a"}
+    months = ["2023-01", "2024-05", "2024-06"]
+    encounters = [
+        visit | {"service_code": code, "ts": at(f"{month}-19"), "loaded_at": at(f"{month}-20")}
+        for month, code in product(months, ["50110", "70100"])
+    ]
+    inputs = inputs_of(encounters=encounters)
+    marts.build_marts(inputs, warehouse, day("2024-06-05"))
+    with (
+        mock.patch.object(facts, "load_diagnosis_facts", wraps=facts.load_diagnosis_facts) as diagnoses,
+        mock.patch.object(prenatal, "load_summary", wraps=prenatal.load_summary) as summary,
+        mock.patch.object(prenatal, "load_ratio", wraps=prenatal.load_ratio) as ratio,
+    ):
+        marts.build_marts(inputs, warehouse, day("2024-07-05"))
+    for job, needed in ((diagnoses, months[2:]), (summary, months[2:]), (ratio, months[1:])):
+        assert {f"{ts:%Y-%m}" for ts in values_of(job.call_args.args[0].encounters, "ts")} == set(needed)
+    assert values_of(warehouse.read(marts.DIAGNOSES), "encounter_id") == [1, 3, 5]
+
+
+def append_records(warehouse: Warehouse) -> int:
+    dated = frame(f"{MIRRORED.columns}, run_date date", [(*record, day("2024-06-19")) for record in RECORDS])
+    return warehouse.append(MIRRORED, dated)
+
+
+def assert_mirrored(warehouse: Warehouse):
+    assert rows_of(MIRRORED.declared(warehouse.relational.read(MIRRORED))) == bag(RECORDS)
+    assert rows_of(warehouse.ledger.read(), "store", "row_count") == bag([("warehouse", 4), ("relational", 4)])
+
+
+@pytest.fixture
+def every_load_is_large(monkeypatch):
+    monkeypatch.setattr(parquet, "MIN_COPIED_BYTES", 0, raising=False)
+
+
+def test_a_large_load_is_encoded_once_for_both_stores(spark, tmp_path, every_load_is_large):
+    def contents(root: str) -> dict[Path, bytes]:
+        return {file.relative_to(root): file.read_bytes() for file in Path(root, "facts").rglob("*") if file.is_file()}
+
+    warehouse = Warehouse(spark, f"file://{tmp_path}/año 1")
+    assert append_records(warehouse) == 4
+    assert contents(f"{tmp_path}/año 1/relational") == contents(f"{tmp_path}/año 1/tables") != {}
+    for file in data_files(f"{tmp_path}/año 1/tables"):
+        file.write_bytes(b"")
+    assert_mirrored(warehouse)
+
+
+def test_a_copy_that_is_cut_short_is_not_published_and_is_made_again(warehouse, every_load_is_large):
+    copy_files = parquet.copy_files
+
+    def cut_short(spark, source: str, target: str) -> None:
+        copy_files(spark, source, target)
+        # The damage is made up for the test.
+        file = min(data_files(target))
+        file.write_bytes(file.read_bytes()[:20])
+
+    with mock.patch.object(parquet, "copy_files", cut_short), pytest.raises(Exception, match="FAILED_READ_FILE"):
+        append_records(warehouse)
+    assert not data_files(warehouse.relational.root.uri)
+    warehouse.recover(MIRRORED)
+    assert_mirrored(warehouse)
+
+
+def test_a_large_load_is_mirrored_on_a_file_system_that_only_spark_can_open(spark, tmp_path, every_load_is_large):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mirrored.link./data", tmp_path.as_uri())
+    warehouse = Warehouse(spark, "viewfs://mirrored/data/warehouse")
+    assert append_records(warehouse) == 4
+    assert_mirrored(warehouse)
+
+
+def test_an_audit_loaded_and_copied_in_two_parts_equals_its_sql(spark, data_dir, warehouse, every_load_is_large):
+    for run_dates in (DateRange(last=day("2024-06-05")), DateRange()):
+        audit.load_encounter_audit(Inputs(spark, data_dir), warehouse, run_dates)
+    expected = bag(duck(data_dir).sql(statement("encounter_audit")).fetchall())
+    for store in (warehouse.primary, warehouse.relational):
+        assert rows_of(audit.ENCOUNTER_AUDIT.declared(store.read(audit.ENCOUNTER_AUDIT))) == expected
