@@ -2,11 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+# Working on all the words of some texts at once takes tens of times their bytes, so no more than this is taken at once.
+SLICE_BYTES = 1_250_000
+
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
+
+def slices(rows: Rows) -> Iterator[Rows]:
+    """All rows in order, in parts of at most ``SLICE_BYTES``. A larger row is a part of its own."""
+    if len(rows) < 2 or rows.nbytes <= SLICE_BYTES:
+        yield rows
+    else:
+        yield from slices(rows[: len(rows) // 2])
+        yield from slices(rows[len(rows) // 2 :])
+
+
+def slice_by_slice(function: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """``function(*columns)`` for a function that treats each row by itself, and whose result has a fixed type."""
+    rows = pa.record_batch(list(columns), [str(place) for place in range(len(columns))])
+    return pa.concat_arrays([function(*part.columns) for part in slices(rows)])
+
 
 def utf8_texts(texts: pa.Array) -> list[bytes]:
     """The bytes of each text. Null is the empty text."""

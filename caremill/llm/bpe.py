@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from caremill.llm.arrays import unnest
 from caremill.llm.chunks import ChunkMemo
 from caremill.llm.runtime import per_batch
+from caremill.llm.worker_memory import kept_while_used
 
 # The pieces of a text within which byte-level BPE merges.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -149,7 +150,7 @@ def _definition(tokenizer_file: str) -> str:
     return definition
 
 
-_vocabulary = lru_cache(maxsize=1)(Vocabulary)
+_vocabulary = partial(kept_while_used, Vocabulary)
 
 
 def _encode(definition: str, texts: pa.Array) -> pa.Array:

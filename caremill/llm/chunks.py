@@ -18,8 +18,16 @@ from caremill.llm.arrays import offsets_of
 # The memo stops growing at this size. By then it has met the frequent words.
 MEMO_BYTES = 64 << 20
 
+# Adding to an Arrow array copies it, so the memo is held in pages, and one of this size takes no more.
+_PAGE_BYTES = 1 << 20
+
+# Chunks are hashed into so many slots. Only remembered chunks whose slot occurs in a batch are compared with it.
+_SLOTS = 1 << 20
+
 _LONGEST_REMEMBERED = 64
 _ENCODED_AT_ONCE = 2000
+_IDS = pa.list_(pa.int32())
+_PAGE = pa.schema({"slot": pa.int32(), "chunk": pa.string(), "ids": _IDS})
 
 
 def _bytes_in(characters: bytes) -> np.ndarray:
@@ -45,7 +53,7 @@ class ChunkMemo:
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], unbreakable: Sequence[str]) -> None:
         self._encode, self._unbreakable = encode, unbreakable
-        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._pages = [pa.record_batch([[], [], []], schema=_PAGE)]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids per text. Null is the empty text."""
@@ -70,16 +78,27 @@ class ChunkMemo:
         return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), joined), bounds.searchsorted(starts)
 
     def _look_up(self, distinct: pa.StringArray) -> pa.ListArray:
-        places = pc.index_in(self._chunks, value_set=distinct)
+        slots = (np.fromiter(map(hash, distinct.to_numpy(zero_copy_only=False)), np.int64) % _SLOTS).astype(np.int32)
+        candidates = self._entries_in(slots)
+        places = pc.index_in(candidates["chunk"], value_set=distinct)
         known = places.drop_null().to_numpy()
         missing = np.ones(len(distinct), bool)
         missing[known] = False
         new = distinct.filter(missing)
         parts = (new.slice(start, _ENCODED_AT_ONCE).to_pylist() for start in range(0, len(new) + 1, _ENCODED_AT_ONCE))
-        new_ids = pa.concat_arrays([pa.array(self._encode(part), self._ids.type) for part in parts])
-        found = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
-        if self._chunks.nbytes + self._ids.nbytes < MEMO_BYTES:
+        new_ids = pa.concat_arrays([pa.array(self._encode(part), _IDS) for part in parts])
+        found = pa.concat_arrays([candidates["ids"].filter(places.is_valid()), new_ids])
+        if sum(page.nbytes for page in self._pages) < MEMO_BYTES:
             short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED)
-            self._chunks = pa.concat_arrays([self._chunks, new.filter(short)])
-            self._ids = pa.concat_arrays([self._ids, new_ids.filter(short)])
+            self._remember(pa.record_batch([slots[missing], new, new_ids], schema=_PAGE).filter(short))
         return found.take(np.argsort(np.concatenate([known, np.flatnonzero(missing)])))
+
+    def _entries_in(self, slots: np.ndarray) -> pa.RecordBatch:
+        wanted = np.zeros(_SLOTS, bool)
+        wanted[slots] = True
+        return pa.concat_batches([page.take(np.flatnonzero(wanted[page["slot"].to_numpy()])) for page in self._pages])
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        if self._pages[-1].nbytes < _PAGE_BYTES:
+            entries = pa.concat_batches([self._pages.pop(), entries])
+        self._pages.append(entries)

@@ -69,7 +69,10 @@ def tally(bucket: pa.Table) -> pa.Table:
     Only claims and the segments that refute them give a row, so an original document costs one however many buckets
     its segments are dealt over.
     """
-    found = {name: unpacked(bucket[name], dtype) for name, dtype in _PACKED.items()}
+    matters = _is_repeated(unpacked(bucket["signature"], _PACKED["signature"]))
+    matters |= unpacked(bucket["n"], _PACKED["n"]) > 1
+    matters |= unpacked(bucket["claimed"], _PACKED["claimed"]) > 0
+    found = {name: unpacked(bucket[name], dtype)[matters] for name, dtype in _PACKED.items()}
     distinct, order, starts = _runs(found["signature"])
     totals = np.add.reduceat(found["n"][order], starts, dtype=np.int64)
     shared = totals > 1
@@ -90,11 +93,19 @@ def tally(bucket: pa.Table) -> pa.Table:
     )
 
 
+def _is_repeated(values: np.ndarray) -> np.ndarray:
+    order, repeated = np.argsort(values), np.zeros(len(values), bool)
+    ordered = values[order]
+    ties = np.flatnonzero(ordered[1:] == ordered[:-1])
+    repeated[order[ties]] = repeated[order[ties + 1]] = True
+    return repeated
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct values, the order that sorts all values, and where each distinct one starts in that order."""
     order = np.argsort(values)
     ordered = values[order]
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    starts = np.flatnonzero(np.concatenate([[len(values) > 0], ordered[1:] != ordered[:-1]]))
     return ordered[starts], order, starts
 
 

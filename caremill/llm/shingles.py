@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from caremill.llm.arrays import offsets_of, utf8_texts
+from caremill.llm.arrays import offsets_of, slices, utf8_texts
 
 # Words of up to so many bytes are hashed together, eight bytes at a time. The few longer ones are hashed singly.
 _SHORT_WORD = 32
@@ -37,7 +37,11 @@ def shingle_set(text: bytes, width: int, word_hash: Callable[[bytes], int] | Non
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The :func:`shingle_set` of each text of a batch, with all words hashed at once. Null is the empty text."""
+    """The :func:`shingle_set` of each text of a batch, with many words hashed at once. Null is the empty text."""
+    return [shingles for part in slices(texts) for shingles in _sets_of_slice(part, width)]
+
+
+def _sets_of_slice(texts: pa.Array, width: int) -> list[np.ndarray]:
     lowered = utf8_texts(pc.ascii_lower(texts))
     hashes, word_starts = _hashed_words(b" ".join(lowered))
     bounds = np.searchsorted(word_starts, offsets_of([len(text) + 1 for text in lowered]))

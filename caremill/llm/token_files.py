@@ -14,7 +14,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 from typing import Literal
 
@@ -28,6 +28,7 @@ from tokenizers import Tokenizer
 from caremill.llm.arrays import to_arrays, unnest
 from caremill.llm.chunks import ChunkMemo
 from caremill.llm.runtime import per_batch, per_partition
+from caremill.llm.worker_memory import kept_while_used
 from caremill.operators.joins import broadcast_if_small
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
@@ -168,7 +169,7 @@ def new_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Array
     return lambda texts: pa.array([encode([text or ""])[0] for text in texts.to_pylist()], pa.list_(pa.int32()))
 
 
-_worker_encoder = lru_cache(maxsize=1)(new_encoder)
+_worker_encoder = partial(kept_while_used, new_encoder)
 
 
 def _encode_shard(
