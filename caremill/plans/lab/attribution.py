lab_billing_load: work out the invoice's intermediate results once

Symptom: Loading the billing workbooks repeated the same work several times, and ran Spark's driver past 1,500 MB.
Evidence: On 0.12 GB, all cells were shuffled to their headers four times (171 MB), the cached workbooks were scanned 19 times and the members three times, and the cost list and the filter of billed members were each built twice.
Fix: The lines are staged once and the workbook cache is freed before the joins; the cost list is parsed once, one filter sifts listings and encounters, and one count gives both roster months and populations.
Effect: at 1 GB of input CPU 2357 -> 1868 s, shuffle 5.73 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 26.38 -> 10.77 GB, longest task 55 -> 47 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 8757 -> 6981 s, shuffle 34.93 -> 26.59 GB, spill 0.00 -> 0.00 GB, read 155.58 -> 65.03 GB, longest task 111 -> 100 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 2264 -> 1826 s, shuffle 5.33 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 26.38 -> 10.76 GB, longest task 45 -> 49 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -25,12 +25,15 @@ def authorized_orders(authorizations: DataFrame) -> DataFrame:
     return first_per_key(prints, _ORDER_KEY, [latest_first("printed_at"), *nulls_last(*_ORDER_FACTS)], _ORDER_FACTS)
 
 
-def with_order(lines: DataFrame, authorizations: DataFrame, encounters: DataFrame) -> DataFrame:
-    """The lookups of :func:`attributed` that need a shuffle. They read only a line's dates, ids and test code."""
+def with_order(lines: DataFrame, authorizations: DataFrame, encounters: DataFrame, billed: DataFrame) -> DataFrame:
+    """The lookups of :func:`attributed` that need a shuffle. They read only a line's dates, ids and test code.
+
+    ``billed`` holds at least every line's ``period`` and ``member_id``.
+    """
     orders = authorized_orders(authorizations).withColumnsRenamed({name: f"authorized_{name}" for name in _ORDER_FACTS})
     ordered = lookup(lines.withColumn("year", F.year("file_date")), orders, _ORDER_KEY)
     ordered = ordered.withColumn("provider_id", F.coalesce("authorized_provider_id", "provider_id"))
-    seen, _ = sift(encounters.withColumn("period", times.period_of("ts")), lines, ["period", "member_id"])
+    seen, _ = sift(encounters.withColumn("period", times.period_of("ts")), billed, ["period", "member_id"])
     return flag_matching(ordered.drop("year", "authorized_provider_id"), seen, _VISIT_KEY, "attended")
 
 
@@ -55,4 +58,4 @@ def attributed(lines: DataFrame, authorizations: DataFrame, encounters: DataFram
     The insurer's authorization is trusted over what the lab typed. A line is attended if that provider had an
     encounter with the member in the same month.
     """
-    return with_order_named(with_order(lines, authorizations, encounters), codebook)
+    return with_order_named(with_order(lines, authorizations, encounters, billed=lines), codebook)

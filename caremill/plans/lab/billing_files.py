@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -74,19 +75,24 @@ def read_cost_lists(lab_files: DataFrame) -> DataFrame:
 
 
 def load_billing(inputs: Inputs, warehouse: Warehouse, run_dates: Dates = ALL_DATES) -> int:
-    """Append the workbooks of the day before each run date to both stores. No other day's are opened."""
+    """Append the workbooks of the day before each run date to both stores. No other day's are opened.
+
+    Matching cells to their headers takes a shuffle, and the invoice reads its lines more than once. They are therefore
+    staged, which also frees the cached workbooks before the invoice's joins start.
+    """
     runs = warehouse.due(LAB_BILLING, run_dates)
     if not runs:
         return 0
     files = landed.in_day_folders(inputs.lab_files, "billing", runs.days).withColumn("file_date", landed.folder_day())
     files = runs.take(files, "file_date")
-    costs = warehouse.set_aside(LAB_BILLING.name, read_cost_lists(inputs.lab_files))
-    with (
-        warehouse.screened(LAB_BILLING.name, workbooks.read_workbooks(files)) as workbook_rows,
-        warehouse.staging_table(costs.dropna(subset="code")) as staged_costs,
-    ):
-        warehouse.set_aside(LAB_BILLING.name, unusable_workbooks(files, workbook_rows))
-        lines, codebook = runs.take(billing_lines(workbook_rows), "file_date"), _costed(inputs.codebook, *staged_costs)
+    with ExitStack() as staged:
+        with warehouse.screened(LAB_BILLING.name, read_cost_lists(inputs.lab_files)) as costs:
+            staged_costs = staged.enter_context(warehouse.staging_table(costs.dropna(subset="code")))
+        with warehouse.screened(LAB_BILLING.name, workbooks.read_workbooks(files)) as workbook_rows:
+            warehouse.set_aside(LAB_BILLING.name, unusable_workbooks(files, workbook_rows))
+            taken = runs.take(billing_lines(workbook_rows), "file_date")
+            lines, _ = staged.enter_context(warehouse.staging_table(taken))
+        codebook = _costed(inputs.codebook, *staged_costs)
         return invoice.append_invoice(LAB_BILLING, lines, _LINE, inputs, warehouse, codebook, runs.days)
 
 

@@ -13,7 +13,6 @@ from caremill.functions import numbers, times
 from caremill.functions.codes import recode
 from caremill.plans.finance import budget
 from caremill.plans.lab import attribution, placement, pricing
-from caremill.plans.population import snapshots
 from caremill.plans.workforce import providers, roles
 from caremill.runs import Daily
 from caremill.sources import landed, sheets
@@ -76,24 +75,26 @@ def invoiced(
     """The invoice fact of the ``lines`` that are not blank. They lie within ``days``, and ``line_key`` is unique.
 
     The five lookups in tables that grow with the data each need a shuffle, so they are made for the lines' keys alone.
-    The cells are shuffled only once, to meet those results.
+    The cells are shuffled only once, to meet those results. Listings and encounters are sifted by the same members
+    and months, so that Spark builds that filter once.
     """
     charges = pricing.allergen_charges(landed.under(kept_by_hand, pricing.FOLDER))
     attainment = budget.attainment(landed.under(kept_by_hand, budget.FOLDER), codebook)
     provider_roles = roles.current_roles(landed.under(kept_by_hand, roles.FOLDER))
     authorizations = inputs.authorizations.where(days.whole_years().covers("printed_at"))
     encounters = inputs.encounters.where(days.whole_months().covers("ts"))
-    rosters = snapshots.rosters_in_force(inputs.members, days)
+    rosters, populations = placement.counted_rosters(inputs.members, codebook, days)
 
     keys = lines.withColumn("period", times.period_of("file_date")).select(*line_key, *_LOOKUP_KEYS, "provider_id")
+    billed = placement.billed_members(keys, rosters)
     found = pricing.with_charge(keys, charges)
-    found = placement.with_member(found, inputs.members, inputs.feed_records, rosters)
-    found = attribution.with_order(found, authorizations, encounters)
+    found = placement.with_member(found, inputs.members, inputs.feed_records, rosters, billed)
+    found = attribution.with_order(found, authorizations, encounters, billed)
     found = with_ordering_provider(found, inputs.staff, provider_roles)
 
     facts = pricing.billed_lines(lines).drop("provider_id").join(found.drop(*_LOOKUP_KEYS), list(line_key))
     facts = pricing.with_prices(attribution.with_order_named(facts, codebook), codebook)
-    facts = placement.with_place(facts, inputs.members, attainment, codebook, rosters)
+    facts = placement.with_place(facts, populations, attainment, codebook)
     return with_typed_cells(facts)
 
 

@@ -8,12 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.dates import is_one_of
+from caremill.dates import ALL_DATES, DateRange, is_one_of
 from caremill.functions.numbers import decimal_number
+from caremill.operators.caching import cached
 from caremill.operators.joins import broadcast_if_small, lookup, override, sift
 from caremill.operators.stacking import stack
 from caremill.plans.finance.budget import BUDGET_YEAR
 from caremill.plans.population import snapshots
+from caremill.plans.population.bands import Band, count_bands
 from caremill.plans.population.denominators import site_populations, with_populations
 from caremill.sources.codebook import Codebook
 from caremill.sources.payloads import Payload, as_text
@@ -29,13 +31,35 @@ def with_clean_site(lines: DataFrame, codebook: Codebook) -> DataFrame:
     return override(typed, codebook.side(own_names), "roster_name").drop("roster_name")
 
 
-def with_member(lines: DataFrame, members: DataFrame, feed_records: DataFrame, rosters: Sequence[date]) -> DataFrame:
+def counted_rosters(members: DataFrame, codebook: Codebook, days: DateRange) -> tuple[list[date], DataFrame]:
+    """The rosters in force on ``days``, and their :func:`site_populations`.
+
+    The populations start from counts per month and site, which also tell which months have a roster. They are cached,
+    so Spark takes both from one pass. Of an earlier roster only the period is read, unless it is still in force.
+    """
+    months = days.whole_months()
+    own, others = members.where(months.covers("period")), members.where(months.misses("period"))
+    with cached(count_bands(own, ["period", "site_code"], [Band("site_population")])) as counts:
+        rosters = snapshots.rosters_in_force(stack([counts, others]), days)
+        earlier = members.where(is_one_of("period", [roster for roster in rosters if roster not in months]))
+        return rosters, broadcast_if_small(stack(site_populations(listed, codebook) for listed in (own, earlier)))
+
+
+def billed_members(lines: DataFrame, rosters: Sequence[date]) -> DataFrame:
+    """Each line's ``member_id``, under the line's own ``period`` and under that of the roster in force."""
+    periods = F.array_distinct(F.array("period", snapshots.roster_in_force(rosters, F.col("period"))))
+    return lines.select(F.explode(periods).alias("period"), "member_id").dropna()
+
+
+def with_member(
+    lines: DataFrame, members: DataFrame, feed_records: DataFrame, rosters: Sequence[date], billed: DataFrame
+) -> DataFrame:
     """Add the ``roster_period`` in force, the member's ``site_code`` in it, and their latest ``risk_percentile`` or 0.
 
-    Listings and risk are combined per member first, so that the lines are shuffled only once for both.
+    Listings and risk are combined per member first, so that the lines are shuffled only once for both. ``billed`` holds
+    the lines' :func:`billed_members`.
     """
     dated = lines.withColumn("roster_period", snapshots.roster_in_force(rosters, F.col("period")))
-    billed = dated.select(F.col("roster_period").alias("period"), "member_id")
     needed, _ = sift(members.where(is_one_of("period", rosters)), billed, ["period", "member_id"])
     listings = snapshots.current_listings(needed, ["site_code"])
     facts = stack([listings, RISK.read(feed_records)])
@@ -60,12 +84,9 @@ def with_income(lines: DataFrame, attainment: DataFrame, codebook: Codebook) ->
     return lookup(own, overall, "month_no", {"overall_income": 0}).drop("month_no")
 
 
-def with_place(
-    lines: DataFrame, members: DataFrame, attainment: DataFrame, codebook: Codebook, rosters: Sequence[date]
-) -> DataFrame:
+def with_place(lines: DataFrame, populations: DataFrame, attainment: DataFrame, codebook: Codebook) -> DataFrame:
     """The rest of :func:`placed`, for lines that have been through :func:`with_member`. All its sides are small."""
     enrolled = codebook.with_site(with_clean_site(lines, codebook), "site_name")
-    populations = site_populations(members.where(is_one_of("period", rosters)), codebook)
     counted = with_populations(enrolled, populations, "roster_period")
     return with_income(counted.withColumn("enrolled_site", F.coalesce("site_name", "site")), attainment, codebook)
 
@@ -74,5 +95,6 @@ def placed(
     lines: DataFrame, members: DataFrame, attainment: DataFrame, feed_records: DataFrame, codebook: Codebook
 ) -> DataFrame:
     """Billed lines with their site, enrolment, populations, incomes and risk."""
-    rosters = snapshots.rosters_in_force(members)
-    return with_place(with_member(lines, members, feed_records, rosters), members, attainment, codebook, rosters)
+    rosters, populations = counted_rosters(members, codebook, ALL_DATES)
+    enrolled = with_member(lines, members, feed_records, rosters, billed_members(lines, rosters))
+    return with_place(enrolled, populations, attainment, codebook)
