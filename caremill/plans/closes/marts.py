@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.dates import DateRange, is_one_of, reporting_period
+from caremill.dates import DateRange, add_days, is_one_of, period_of, reporting_period
 from caremill.operators.stacking import stack_tagged
 from caremill.plans.chronic import publish, utilization
 from caremill.plans.chronic.programme import Windows
@@ -46,7 +46,7 @@ def build_marts(inputs: Inputs, warehouse: Warehouse, run_date: date) -> int:
     written = audit.load_encounter_audit(inputs, warehouse, so_far)
     stored = warehouse.read(audit.ENCOUNTER_AUDIT)
 
-    arrived = _months_with_arrivals(stored, warehouse.due(DIAGNOSES, so_far))
+    arrived = _months_with_arrivals(stored, warehouse, warehouse.due(DIAGNOSES, so_far))
     written += facts.load_diagnosis_facts(inputs.with_tables(encounters=arrived), warehouse, so_far, DIAGNOSES)
 
     periods = DateRange(last=period)
@@ -61,12 +61,15 @@ def build_marts(inputs: Inputs, warehouse: Warehouse, run_date: date) -> int:
     return written + warehouse.replace(UTILIZATION, workload, period)
 
 
-def _months_with_arrivals(stored: DataFrame, runs: Runs) -> DataFrame:
-    """The audit's months in which the runs find any row. Of the others only the arrival times are read."""
+def _months_with_arrivals(stored: DataFrame, warehouse: Warehouse, runs: Runs) -> DataFrame:
+    """The audit's months in which the runs find any row.
+
+    The ledger shows every day on which the audit took rows, and those all belong to the month of the day before.
+    """
     if not runs.left_out:
         return stored
-    months = runs.take(stored, "loaded_at").select("period").distinct().collect()
-    return stored.where(is_one_of("period", [period for (period,) in months]))
+    loaded = warehouse.ledger.run_dates(audit.ENCOUNTER_AUDIT.name, warehouse.primary.name, runs.days)
+    return stored.where(is_one_of("period", {period_of(add_days(day, -1)) for day in loaded - runs.left_out}))
 
 
 def control_totals(store: Store) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caremill.dates import ALL_DATES, DateRange, Dates, add_months
 from caremill.functions import times
 from caremill.functions.base import or_default
+from caremill.operators.caching import cached
 from caremill.operators.incremental import (
     earliest_wins,
     new_keys,
@@ -66,8 +67,12 @@ def open_months(runs: Runs) -> DateRange:
 def new_services(inputs: Inputs, warehouse: Warehouse, runs: Runs, table: Table, side_table: Table) -> DataFrame:
     """The runs' arrivals that ``table`` lacks, once per service. Those of other months are put in ``side_table``."""
     side_runs = warehouse.due(side_table, runs.run_dates).without(runs.left_out)
-    warehouse.append(side_table, side_runs.take(inputs.encounters, "loaded_at").where(~visits.in_open_period()))
-    arrivals = runs.take(inputs.encounters, "loaded_at").where(visits.in_open_period())
+    taken = runs.take(inputs.encounters, "loaded_at")
+    if warehouse.has_rows(table):
+        # Spark cannot skip files by a time without a zone, so every pass below would read the finished days again.
+        taken, _ = warehouse.save(taken)
+    warehouse.append(side_table, side_runs.take(taken, "loaded_at").where(~visits.in_open_period()))
+    arrivals = taken.where(visits.in_open_period())
     if not warehouse.has_rows(table):
         return arrivals if runs.is_single else without_rare_repeats(arrivals, visits.SERVICE_KEY, warehouse.save)
     # The key holds the service date, so only the stored partitions of the open months can match.
@@ -85,12 +90,14 @@ def load_encounter_audit(inputs: Inputs, warehouse: Warehouse, run_dates: Dates
     runs = warehouse.due(ENCOUNTER_AUDIT, run_dates)
     if not runs:
         return 0
-    if warehouse.has_rows(ENCOUNTER_AUDIT):
-        refresh_denominators(inputs, warehouse, runs.run_dates)
-    batch = new_services(inputs, warehouse, runs, ENCOUNTER_AUDIT, OTHER_MONTHS)
-    members = inputs.members.where(open_months(runs).whole_months(months_before=1).covers("period"))
-    populations = denominators.site_populations(members, inputs.codebook)
-    return warehouse.append(ENCOUNTER_AUDIT, audited(batch, populations, inputs.staff, inputs.codebook))
+    rosters, repairing = open_months(runs).whole_months(months_before=1), warehouse.has_rows(ENCOUNTER_AUDIT)
+    # One count serves the load and the repair, which also looks at any stored months after the runs.
+    members = inputs.members.where((DateRange(rosters.first) if repairing else rosters).covers("period"))
+    with cached(denominators.site_populations(members, inputs.codebook)) as populations:
+        if repairing:
+            refresh_denominators(inputs, warehouse, runs.run_dates, populations=populations)
+        batch = new_services(inputs, warehouse, runs, ENCOUNTER_AUDIT, OTHER_MONTHS)
+        return warehouse.append(ENCOUNTER_AUDIT, audited(batch, populations, inputs.staff, inputs.codebook))
 
 
 def with_current_populations(facts: DataFrame, populations: DataFrame) -> DataFrame:
@@ -103,15 +110,22 @@ def with_current_populations(facts: DataFrame, populations: DataFrame) -> DataFr
 
 
 def refresh_denominators(
-    inputs: Inputs, warehouse: Warehouse, run_dates: Dates, table: Table = ENCOUNTER_AUDIT, marker: str | None = None
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_dates: Dates,
+    table: Table = ENCOUNTER_AUDIT,
+    marker: str | None = None,
+    populations: DataFrame | None = None,
 ) -> int:
     """Bring stored populations up to date for the periods from a month before the first run date on.
 
     Facts loaded before their month's roster carry the figures of the month before. Older periods are closed and are
     not even read. Returns the number of rows changed; ``marker`` names a column in which the table remembers them.
+    A caller that already has the ``populations`` of those periods saves counting the rosters again.
     """
     recent = DateRange(DateRange.of(run_dates).first).map(lambda day: add_months(day, -1)).covers("period")
-    populations = denominators.site_populations(inputs.members.where(recent), inputs.codebook)
+    if populations is None:
+        populations = denominators.site_populations(inputs.members.where(recent), inputs.codebook)
 
     def refreshed(facts: DataFrame) -> DataFrame:
         current = with_current_populations(facts.where(recent), populations)

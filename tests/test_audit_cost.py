@@ -15,7 +15,7 @@ from caremill.plans.closes import marts
 from caremill.plans.encounters import audit, facts
 from caremill.plans.maternal import prenatal
 from caremill.storage import Table, parquet
-from tests.support import at, bag, data_files, day, duck, frame, inputs_of, rows_of, values_of
+from tests.support import at, bag, data_files, day, duck, frame, inputs_of, metered, rows_of, values_of
 
 OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -107,6 +107,58 @@ def test_a_later_build_hands_each_mart_only_the_months_it_needs(warehouse):
     assert values_of(warehouse.read(marts.DIAGNOSES), "encounter_id") == [1, 3, 5]
 
 
+@pytest.mark.parametrize("run_dates", [day("2024-06-20"), DateRange(last=day("2024-07-05"))])
+def test_a_later_load_reads_encounters_and_rosters_once(warehouse, run_dates):
+    inputs = inputs_of(
+        encounters=[service("a", 3), service("b", 6), service("b", 6, 20), service("c", 6, 20)],
+        members=[{"period": day("2024-06-15"), "site_code": "1"}],
+    )
+    audit.load_encounter_audit(inputs, warehouse, DateRange(last=day("2024-06-05")))
+    encounters, encounters_read = metered(inputs.encounters)
+    members, members_read = metered(inputs.members)
+    counted = inputs.with_tables(encounters=encounters, members=members)
+    assert audit.load_encounter_audit(counted, warehouse, run_dates) == 1
+    assert (encounters_read.value, members_read.value) == (4, 1)
+
+
+def test_a_later_load_keeps_null_keys_and_repeated_ids_and_sets_other_months_aside(warehouse):
+    twice = service(None, 6, 20) | {"encounter_id": 9}
+    odd = [service("b", 6, 20) | change for change in ({"ts": at("2024-05-02")}, {"ts": None}, {"loaded_at": None})]
+    inputs = inputs_of(encounters=[service("a", 6), *odd, twice, twice])
+    loads = [day("2024-06-03"), day("2024-06-10"), DateRange()]
+    assert [audit.load_encounter_audit(inputs, warehouse, run_dates) for run_dates in loads] == [1, 0, 2]
+    assert values_of(warehouse.read(audit.ENCOUNTER_AUDIT), "encounter_id") == [1, 9, 9]
+    assert values_of(warehouse.read(audit.OTHER_MONTHS), "encounter_id") == [2, 3]
+
+
+def test_making_up_an_earlier_day_also_repairs_the_months_after_it(warehouse):
+    encounters = [service("a", month) | {"site_code": "1"} for month in (3, 6)]
+    members = [{"period": day(f"2024-0{month}-15"), "site_code": "1"} for month in (2, 6, 6)]
+    audit.load_encounter_audit(inputs_of(encounters=encounters), warehouse, day("2024-06-03"))
+    audit.load_encounter_audit(inputs_of(encounters=encounters, members=members), warehouse, day("2024-03-03"))
+    assert rows_of(warehouse.read(audit.ENCOUNTER_AUDIT), "encounter_id", "site_population") == bag([(1, 1), (2, 2)])
+
+
+def test_the_months_with_new_diagnoses_are_found_without_reading_the_audit(warehouse):
+    visit = {"site_code": "1", "service_code": "50110"}
+    days = [("2024-05-19", "2024-05-20"), ("2024-06-30", "2024-07-01")]
+    inputs = inputs_of(
+        encounters=[visit | {"ts": at(seen), "loaded_at": at(loaded)} for seen, loaded in days],
+        code_lists=[{"list_name": "diabetes_visit", "code": "50110"}],
+    )
+    marts.build_marts(inputs, warehouse, day("2024-06-05"))
+    audit.load_encounter_audit(inputs, warehouse, day("2024-07-01"))
+    stored, read = metered(warehouse.read(audit.ENCOUNTER_AUDIT))
+    with (
+        mock.patch.object(audit, "load_encounter_audit", return_value=0),
+        mock.patch.object(warehouse, "read", return_value=stored),
+    ):
+        marts.build_marts(inputs, warehouse, day("2024-07-05"))
+    assert values_of(warehouse.read(marts.DIAGNOSES), "encounter_id") == [1, 2]
+    # Each of the four tables makes one pass.
+    assert read.value == 4 * len(days)
+
+
 def append_records(warehouse: Warehouse) -> int:
     dated = frame(f"{MIRRORED.columns}, run_date date", [(*record, day("2024-06-19")) for record in RECORDS])
     return warehouse.append(MIRRORED, dated)
