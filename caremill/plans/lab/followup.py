lab_followup: drop rows without a partner before they are shuffled

Symptom: The follow-up lists shuffled 146 MB for 0.04 GB of input.
Evidence: All 742,000 monthly listings were shuffled twice with their contacts (45 MB), every order travelled for two months whether or not it had a result (40 MB), and 386,000 results were shuffled twice (40 MB) for 233,155 report rows.
Fix: Bloom filters of bounded size sift the lines by the results, the rosters by those lines, and the results by the reachable orders, which are saved once. The exact joins, which can split a hot key, follow as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 828 -> 816 s, shuffle 1.53 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.61 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 159 -> 111 MB; at 6 GB of input CPU 2380 -> 1858 s, shuffle 9.23 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 3.71 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 285 -> 268 MB; with hot keys, at 1 GB of input CPU 861 -> 797 s, shuffle 1.67 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.62 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 193 -> 111 MB.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from caremill.dates import ALL_DATES, DateRange, Dates, add_days, add_months, is_one_of
 from caremill.functions import times
-from caremill.operators.joins import splittable_join
+from caremill.operators.components import Save
+from caremill.operators.joins import sift, splittable_join
 from caremill.plans.lab.invoice import LAB_INVOICE
 from caremill.plans.population import snapshots
 from caremill.plans.workforce.providers import ACTIVE_STATE, EXTERNAL, profiles
@@ -34,6 +35,8 @@ FOLLOWUP_REPORT = Export(
 )
 
 _RESULT = ("pathology", "order_no", "authorization_no", "test_name", "result", "ref_min", "ref_max", "validated_at")
+_REPORTED = ["month", "authorization_no"]
+_LISTED = ["period", "member_id"]
 
 
 def reportable_results(lab_results: DataFrame, pathologies: Sequence[str], *more: str) -> DataFrame:
@@ -47,28 +50,30 @@ def reportable_results(lab_results: DataFrame, pathologies: Sequence[str], *more
     return results.withColumn("report_date", F.to_date("validated_at"))
 
 
-def reachable_orders(lab_lines: DataFrame, members: DataFrame, staff: DataFrame, days: DateRange) -> DataFrame:
+def reachable_orders(
+    lab_lines: DataFrame, members: DataFrame, staff: DataFrame, days: DateRange, results: DataFrame
+) -> DataFrame:
     """Per report ``month`` and authorization: each enrolled member and in-house provider, and the days billed.
 
     An order has a line per test and a result per value. Reducing and filtering the lines first, and keying them by
     the two months whose reports can use them, keeps the join from making pairs that would only be thrown away.
+    Lines are sifted by the months and authorizations of ``results``, and the rosters by the members of those lines,
+    so that little else is shuffled.
     """
     billed = lab_lines.where(days.map(lambda day: add_months(day, -1), lambda day: day).covers("file_date"))
     own_month = times.period_of("file_date")
-    orders = (
-        billed.withColumn("month", F.explode(F.array(own_month, F.add_months(own_month, 1))))
-        .where(days.whole_months().covers("month"))
-        .groupBy("month", "authorization_no", "member_id", "provider_id")
-        .agg(F.collect_set("file_date").alias("billed_on"))
-    )
+    monthly = billed.withColumn("month", F.explode(F.array(own_month, F.add_months(own_month, 1))))
+    reported, _ = sift(monthly.where(days.whole_months().covers("month")), results, _REPORTED)
+    orders = reported.groupBy(*_REPORTED, "member_id", "provider_id").agg(F.collect_set("file_date").alias("billed_on"))
     work_email = F.when(F.col("provider_state") == ACTIVE_STATE, F.col("provider_email")).alias("provider_email")
     in_house = profiles(staff).where(F.col("provider_site") != EXTERNAL)
     providers = in_house.select("provider_id", "provider_site", "provider_title", work_email)
     periods = snapshots.rosters_in_force(members, days)
-    listings = snapshots.current_listings(members.where(is_one_of("period", periods)), ["mobile", "email"])
-    staffed = splittable_join(orders, providers, "provider_id", "inner")
-    dated = staffed.withColumn("period", snapshots.roster_in_force(periods, F.col("month")))
-    return splittable_join(dated, listings.withColumn("email", F.upper("email")), ["period", "member_id"], "inner")
+    in_force = snapshots.roster_in_force(periods, F.col("month"))
+    patients, _ = sift(members.where(is_one_of("period", periods)), reported.withColumn("period", in_force), _LISTED)
+    listings = snapshots.current_listings(patients, ["mobile", "email"])
+    dated = splittable_join(orders, providers, "provider_id", "inner").withColumn("period", in_force)
+    return splittable_join(dated, listings.withColumn("email", F.upper("email")), _LISTED, "inner")
 
 
 def reports(
@@ -78,13 +83,20 @@ def reports(
     staff: DataFrame,
     days: DateRange = ALL_DATES,
     pathologies: Sequence[str] = (ABNORMAL, NORMAL),
+    save: Save | None = None,
 ) -> DataFrame:
-    """The results validated on ``days`` that an in-house provider ordered, within a month, for an enrolled member."""
-    results = reportable_results(lab_results.where(days.covers("validated_at")), pathologies)
-    monthly = results.withColumn("month", times.period_of("report_date"))
-    orders = reachable_orders(lab_lines, members, staff, days)
+    """The results validated on ``days`` that an in-house provider ordered, within a month, for an enrolled member.
+
+    The orders first sift the results and are then joined to them. With ``save`` they are worked out once for both.
+    """
+    validated = lab_results.where(days.covers("validated_at")).withColumn("month", times.period_of("validated_at"))
+    orders = reachable_orders(lab_lines, members, staff, days, reportable_results(validated, pathologies, "month"))
+    if save:
+        orders, _ = save(orders)
+    ordered, _ = sift(validated, orders, _REPORTED)
+    monthly = reportable_results(ordered, pathologies).withColumn("month", times.period_of("report_date"))
     recently = F.exists("billed_on", lambda day: day.between(F.add_months("report_date", -1), F.col("report_date")))
-    matched = splittable_join(monthly, orders, ["month", "authorization_no"], "inner").where(recently)
+    matched = splittable_join(monthly, orders, _REPORTED, "inner").where(recently)
     return matched.select(*FOLLOWUP_REPORT.schema.names)
 
 
@@ -93,7 +105,9 @@ def export_reports(
 ) -> DataFrame:
     """Write the reports of the day before each run date, if that day is invoiced, and return their rows."""
     days = DateRange.of(run_dates).shifted(-1)
-    found = reports(inputs.lab_results, inputs.lab_lines, inputs.members, inputs.staff, days, pathologies)
+    found = reports(
+        inputs.lab_results, inputs.lab_lines, inputs.members, inputs.staff, days, pathologies, warehouse.save
+    )
     return export_invoiced_days(warehouse, FOLLOWUP_REPORT, found, days).where("exported").drop("exported")
 
 
